@@ -1,0 +1,183 @@
+"""The stored tables: plain folders of Parquet or JSON files that any Spark job can read."""
+
+import random
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StringType, StructType
+
+from accesslake.schema import (
+    ANOMALY_SCHEMA,
+    DATED_LOG_SCHEMA,
+    LOG_SCHEMA,
+    MESSAGE_SCHEMA,
+    METRICS_SCHEMA,
+    POSITION_FIELDS,
+    RAW_SCHEMA,
+    with_columns,
+)
+from accesslake.sources.storage import Location
+
+_SINK_LOG = "_spark_metadata"
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """`path` as a file stream accepts it: a single file has to be given as a pattern."""
+    if not Location(spark, path).is_file():
+        return path
+    folder, separator, name = path.rpartition("/")
+    return f"{folder}{separator}{{{name}}}"
+
+
+@dataclass(frozen=True)
+class Table:
+    """A folder with a fixed schema and partitioning. One job writes to it at a time."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partitions: tuple[str, ...] = ()
+    file_format: str = "parquet"
+
+    @property
+    def location(self) -> Location:
+        return Location(self.spark, self.path)
+
+    def created(self) -> "Table":
+        """Make sure that the folder exists, so that the table reads as empty before any write."""
+        self.location.make_folder()
+        return self
+
+    def read(self) -> DataFrame:
+        return self.spark.read.load(self.path, self.file_format, self.schema)
+
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """The rows under these values of the first partition column, of which one may be null."""
+        values, column = set(values), F.col(self.partitions[0])
+        wanted = column.isin(list(values - {None}))
+        return self.read().where(wanted | column.isNull() if None in values else wanted)
+
+    def read_stream(self, **options: str) -> DataFrame:
+        path = stream_path(self.spark, self.path)
+        return self.spark.readStream.load(path, self.file_format, self.schema, **options)
+
+    def packed(self, rows: DataFrame) -> DataFrame:
+        """Regroup shuffled rows into few files per partition; a large partition is split."""
+        return rows.hint("rebalance", *self.partitions)
+
+    def replace(self, rows: DataFrame) -> "Table":
+        """Make `rows` the whole table."""
+        self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").save()
+        return self
+
+    def replace_partitions(self, rows: DataFrame) -> "Table":
+        """Swap in the partitions that `rows` has, once all are written. The others stay."""
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
+        return self
+
+    def replace_partition(self, value: str, rows: DataFrame) -> "Table":
+        """Make `rows` the content of one partition, even if there are none."""
+        (name,) = self.partitions
+        written = Observation()
+        rows = rows.withColumn(name, F.lit(value).cast(self.schema[name].dataType))
+        self.replace_partitions(rows.observe(written, F.count("*").alias("rows")))
+        if not written.get["rows"]:
+            fields = StructType([field for field in self.schema if field.name != name])
+            folder = replace(self, path=f"{self.path}/{name}={value}", schema=fields, partitions=())
+            folder.replace(rows.limit(0))
+        return self
+
+    def append(self, rows: DataFrame) -> "Table":
+        # Appends share a staging folder by default, so that this one would also publish the files
+        # that a killed one left there. An attempt number of its own keeps them apart.
+        attempt = random.SystemRandom().randrange(1, 2**31)
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
+        writer.mode("append").save()
+        return self
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        """A streaming writer that appends every row exactly once."""
+        writer = rows.select(self._columns()).writeStream.format(self.file_format)
+        writer = writer.outputMode("append").option("path", self.path)
+        return writer.partitionBy(*self.partitions) if self.partitions else writer
+
+    def require_own_layout(self) -> None:
+        """Refuse a folder that holds anything but this table: most likely the path is a mistake."""
+        names = self.location.names()
+        if _SINK_LOG in names:
+            raise ValueError(f"{self.path} belongs to a streaming sink; a batch must not change it")
+        own_prefix = f"{self.partitions[0]}=" if self.partitions else "part-"
+        for name in names:
+            if not name.startswith((own_prefix, "_", ".")):
+                raise ValueError(f"{self.path} holds {name}, which is no part of this table")
+
+    def _columns(self) -> list[str]:
+        return ["`" + name.replace("`", "``") + "`" for name in self.schema.fieldNames()]
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self.require_own_layout()
+        writer = rows.select(self._columns()).write.format(self.file_format)
+        return writer.option("path", self.path).partitionBy(*self.partitions)
+
+
+def store(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Make `rows` the Parquet table at `path`, in files of a good size, and return that table."""
+    table = Table(rows.sparkSession, path, rows.schema, partitions)
+    return table.replace(table.packed(rows)).read().select(rows.columns)
+
+
+def partition_values(rows: DataFrame, column: str) -> list:
+    """The partitions that `rows` fall in: one value for each folder, however many rows there are."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
+
+
+def raw_table(spark: SparkSession, path: str, positions: bool = False) -> Table:
+    """Messages as they were landed; with `positions`, after their partition and offset."""
+    position = [MESSAGE_SCHEMA[name] for name in POSITION_FIELDS if positions]
+    return Table(spark, path, StructType([*position, *RAW_SCHEMA]))
+
+
+def junk_table(spark: SparkSession, path: str) -> Table:
+    """All-null raw rows, with the landed file that each was found in."""
+    return Table(spark, path, with_columns(RAW_SCHEMA, source_file=StringType()))
+
+
+def logs_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, DATED_LOG_SCHEMA, ("log_date",))
+
+
+def merged_logs_table(spark: SparkSession, path: str) -> Table:
+    """The logs table with `merged_by`: the batch that inserted a row, null for the other rows."""
+    return Table(spark, path, with_columns(DATED_LOG_SCHEMA, merged_by=StringType()), ("log_date",))
+
+
+def metrics_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, METRICS_SCHEMA, ("window_date",))
+
+
+def anomaly_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, ANOMALY_SCHEMA, ("run_stamp",), "json")
+
+
+def read_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Any logs table. One that is partitioned by date also has `log_date`, which look-backs use."""
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
+
+
+def stream_logs(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of any logs table, as its files appear."""
+    return logs_table(spark, path).read_stream().drop("log_date")
+
+
+def read_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """Any metrics table, whether its writer called the window `time_window` or `window`."""
+    try:
+        return spark.read.parquet(path).withColumnRenamed("window", "time_window")
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return metrics_table(spark, path).read()
