@@ -1,0 +1,135 @@
+"""Reports on scored windows, to tune the detector and to explain its alerts."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from accesslake.anomaly.model import FEATURES, AnomalyModel
+from accesslake.anomaly.scoring import DEFAULT_THRESHOLD, score
+from accesslake.functions.measures import is_client_error, is_server_error, percent
+from accesslake.functions.times import HOUR, window_start
+from accesslake.operators.ranking import exact_percentile, ranked_values
+from accesslake.operators.windows import WINDOW, aggregate_windows
+
+SWEEP_THRESHOLDS = (1, 2, 3, 5, 10, 20)
+
+# Many points can lie on a calibrated threshold itself, give or take rounding.
+_CALIBRATION_MARGIN = 1e-6
+
+
+def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
+    """The windows and addresses that each threshold would flag, from one pass over the points."""
+    beyond = (F.count_if(F.col("distance") > threshold) for threshold in thresholds)
+    per_ip = scored.groupBy("ip").agg(F.count("*").alias("points"), F.array(*beyond).alias("beyond"))
+    rows = (
+        F.struct(
+            F.lit(threshold).alias("threshold"),
+            F.zeroifnull(F.sum("points")).alias("scored_points"),
+            F.zeroifnull(F.sum(F.col("beyond")[index])).alias("anomaly_count"),
+            F.count(F.when(F.col("beyond")[index] > 0, F.col("ip"))).alias("flagged_ips"),
+        )
+        for index, threshold in enumerate(thresholds)
+    )
+    sweep = per_ip.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return sweep.withColumn("anomaly_rate", percent("anomaly_count", "scored_points"))
+
+
+def calibrate(
+    points: DataFrame, model: AnomalyModel, share: float = 0.99
+) -> tuple[AnomalyModel, DataFrame]:
+    """Set each cluster's threshold at the exact percentile `share` of its points' distances.
+
+    Returns the calibrated model, in which a cluster without points has the default threshold, and
+    a row for each other cluster on what the new and the default threshold flag.
+    """
+    distances = ranked_values(score(points, model), ["cluster"], "distance")
+    percentiles = distances.groupBy("cluster").agg(exact_percentile("distance", share))
+    found = dict(percentiles.collect())
+    thresholds = [found.get(cluster, DEFAULT_THRESHOLD) for cluster in range(len(model.centres))]
+
+    def points_beyond(limit):
+        return F.sum(F.when(F.col("distance") > limit, F.col("size")).otherwise(0))
+
+    threshold = F.lit(thresholds)[F.col("cluster")]
+    report = distances.groupBy("cluster").agg(
+        F.sum("size").alias("point_count"),
+        F.max(threshold).alias("threshold"),
+        points_beyond(threshold + _CALIBRATION_MARGIN).alias("flagged_count"),
+        points_beyond(DEFAULT_THRESHOLD).alias("default_flagged_count"),
+    )
+    return replace(model, thresholds=tuple(thresholds)), report
+
+
+def episodes(anomalies: DataFrame) -> DataFrame:
+    """One row per unbroken run of an address's anomalous windows.
+
+    However many requests an address makes, it has one row for each window at most.
+    """
+    in_order = Window.partitionBy("ip").orderBy("window_start")
+    continues = F.col("window_start") == F.lag("window_end").over(in_order)
+    return (
+        anomalies.withColumn("opened", F.when(continues, None).otherwise(F.col("window_start")))
+        .withColumn("episode_start", F.max("opened").over(in_order))
+        .groupBy("ip", "episode_start")
+        .agg(
+            F.max("window_end").alias("episode_end"),
+            F.count("*").alias("window_count"),
+            F.sum("request_count").alias("total_requests"),
+            F.max("distance").alias("max_distance"),
+        )
+    )
+
+
+def endpoint_breakdown(
+    logs: DataFrame, model: AnomalyModel, threshold: float | None = None
+) -> DataFrame:
+    """The anomalies, each with the endpoints, errors and bytes of its requests.
+
+    Features and explanation come from the same aggregation, so the logs are read once and the
+    anomalies, among which are the busiest addresses, are not joined back to them.
+    """
+    per_endpoint = aggregate_windows(
+        logs,
+        ["ip", "endpoint"],
+        [
+            F.count("*").alias("requests"),
+            F.count("response_time").alias("timed"),
+            F.sum("response_time").alias("time"),
+            F.count_if(is_client_error() | is_server_error()).alias("errors"),
+            F.sum("bytes_sent").alias("bytes"),
+        ],
+    )
+    standing = F.when(F.col("endpoint").isNotNull(), F.struct(-F.col("requests"), "endpoint"))
+    explanation = {
+        "distinct_endpoints": F.count("endpoint"),
+        "top_endpoint": F.min(standing)["endpoint"],
+        "error_count": F.sum("errors"),
+        "total_bytes_sent": F.sum("bytes"),
+    }
+    points = per_endpoint.groupBy(*WINDOW, "ip").agg(
+        F.sum("requests").alias("request_count"),
+        F.try_divide(F.sum("time"), F.sum("timed")).alias("avg_response_time"),
+        *(figure.alias(name) for name, figure in explanation.items()),
+    )
+    scored = score(points.where(F.col("avg_response_time").isNotNull()), model, threshold)
+    return scored.where("is_anomaly").select(*WINDOW, "ip", *FEATURES, "distance", *explanation)
+
+
+def hourly_drift(scored: DataFrame) -> DataFrame:
+    """Per hour and cluster: its share of the points, their mean distance and the anomalies."""
+    hourly = scored.groupBy(window_start("window_start", HOUR).alias("hour_start"), "cluster").agg(
+        F.count("*").alias("point_count"),
+        F.avg("distance").alias("mean_distance"),
+        F.count_if("is_anomaly").alias("anomaly_count"),
+    )
+    share = percent("point_count", F.sum("point_count").over(Window.partitionBy("hour_start")))
+    return hourly.select(
+        "hour_start",
+        "cluster",
+        "point_count",
+        share.alias("point_share"),
+        "mean_distance",
+        "anomaly_count",
+    )
