@@ -62,16 +62,21 @@ class TrainingSet:
         Spark ML may stop at its iteration limit or leave a centre without points, so its result is
         checked, and iterated further until it has settled.
         """
-        if self.points.isEmpty():
+        some = self.points.select("x", "y").take(k + 1)
+        if not some:
             raise NoTrainingPointsError("there are no timed requests to train on")
-        assembler = VectorAssembler(inputCols=["x", "y"], outputCol="features")
-        k_means = KMeans(k=k, seed=seed, weightCol="weight")
-        fitted = Pipeline(stages=[assembler, k_means]).fit(self.points).stages[-1]
-        centres, settled = sorted(centre.tolist() for centre in fitted.clusterCenters()), False
+        settled = len(some) <= k
+        centres = sorted(some if settled else self._spark_ml_centres(k, seed))
         while not settled:
             centres, settled = improve(self.around(centres), k).first()
         return AnomalyModel(tuple(map(tuple, centres)), self.scaling)
 
+    def _spark_ml_centres(self, k: int, seed: int) -> list[list[float]]:
+        assembler = VectorAssembler(inputCols=["x", "y"], outputCol="features")
+        k_means = KMeans(k=k, seed=seed, weightCol="weight")
+        fitted = Pipeline(stages=[assembler, k_means]).fit(self.points).stages[-1]
+        return [centre.tolist() for centre in fitted.clusterCenters()]
+
     def refine(
         self, centres: Sequence[Point], tolerance: float = 1e-4, max_iterations: int = 20
     ) -> tuple[AnomalyModel, int]:

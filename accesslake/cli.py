@@ -1,0 +1,108 @@
+"""Run the access-log jobs and reports.
+
+A command is a function of the library, and its options are that function's parameters. Times are
+ISO 8601, in UTC unless they say otherwise. Lengths of time are written like 30s, 5m, 2h or 1d.
+"""
+
+import argparse
+import inspect
+import logging
+import re
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date, datetime, timedelta
+from types import NoneType, UnionType
+from typing import Any, get_args, get_origin
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from accesslake.commands import COMMANDS, INPUTS
+from accesslake.landing.compaction import Compaction
+from accesslake.session import create_session
+from accesslake.streaming.run import finish_all
+
+_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+
+
+def duration(text: str) -> timedelta:
+    match = re.fullmatch(r"(\d+)([smhd])", text)
+    if not match:
+        raise ValueError(text)
+    return timedelta(**{_UNITS[match[2]]: int(match[1])})
+
+
+_PARSERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: duration,
+}
+
+
+def _options(function: Callable) -> Iterator[inspect.Parameter]:
+    """The plain parameters of a function, and those of the inputs that it is given."""
+    for name, parameter in inspect.signature(function).parameters.items():
+        if name in INPUTS:
+            yield from _options(INPUTS[name])
+        elif name != "spark":
+            yield parameter
+
+
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, kind, settings = "--" + parameter.name.replace("_", "-"), parameter.annotation, {}
+    if get_origin(kind) is UnionType:
+        (kind,) = set(get_args(kind)) - {NoneType}
+    if get_origin(kind) in (Sequence, tuple):
+        kind, settings["nargs"] = get_args(kind)[0], "+"
+    if kind is bool:
+        parser.add_argument(flag, action="store_true")
+    elif parameter.default is parameter.empty:
+        parser.add_argument(flag, type=_PARSERS[kind], required=True, **settings)
+    elif kind in _PARSERS:
+        settings |= {"default": parameter.default, "help": "default: %(default)s"}
+        parser.add_argument(flag, type=_PARSERS[kind], **settings)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="accesslake", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, function in COMMANDS.items():
+        about = inspect.getdoc(function)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        for parameter in {option.name: option for option in _options(function)}.values():
+            _add_option(command, parameter)
+        if inspect.signature(function).return_annotation in (DataFrame, Compaction):
+            command.add_argument("--show", type=int, default=20, help="rows of the result to print")
+            command.add_argument("--save", help="a new folder for the whole result, as Parquet")
+    return parser
+
+
+def _call(function: Callable, given: dict[str, Any]) -> Any:
+    """Call a function with the `given` values, to which each input is added when first needed."""
+    names = inspect.signature(function).parameters
+    for name in names:
+        if name in INPUTS and name not in given:
+            given[name] = _call(INPUTS[name], given)
+    return function(**{name: given[name] for name in names if name in given})
+
+
+def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a command to its end, and print or save its result if it has one."""
+    match _call(COMMANDS[arguments.command], {"spark": spark, **vars(arguments)}):
+        case StreamingQuery() as query:
+            finish_all(query)
+        case (StreamingQuery(), *_) as queries:
+            finish_all(*queries)
+        case (DataFrame() as result) | Compaction(summary=result):
+            if arguments.save:
+                result.write.parquet(arguments.save)
+            else:
+                result.show(arguments.show, truncate=False)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig()
+    run(create_session(f"accesslake {arguments.command}"), arguments)

@@ -1,0 +1,193 @@
+"""The commands of the command line, and how their inputs are made from plain options."""
+
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from accesslake.anomaly import grouped, reports, scoring, selection
+from accesslake.anomaly.model import AnomalyModel, ModelStore
+from accesslake.anomaly.training import TrainingSet
+from accesslake.functions.times import DEFAULT_HOURS, LookBack, utc_now
+from accesslake.jobs import detection, logs, metrics, quality
+from accesslake.landing import compaction, inspection
+from accesslake.landing.folder import DATA_FILE_PATTERN, LandingFolder
+from accesslake.operators import (
+    audits,
+    calls,
+    lookback,
+    sessions,
+    sketches,
+    trends,
+    validation,
+    windows,
+)
+from accesslake.operators.validation import ValueRules
+from accesslake.sources.data_folder import read_allowed_values, read_calls
+from accesslake.sources.tables import raw_table, read_logs, read_metrics
+from accesslake.sources.topics import (
+    DEFAULT_TOPIC,
+    ArchivedTopic,
+    JsonLinesTopic,
+    KafkaTopic,
+    Topic,
+)
+from accesslake.streaming import chain, ingest
+from accesslake.streaming import detection as live_detection
+from accesslake.streaming import metrics as live_metrics
+from accesslake.streaming.run import StreamRun
+
+
+def _topic(
+    brokers: str | None = None,
+    topic_name: str = DEFAULT_TOPIC,
+    archive_path: str | None = None,
+    lines_path: str | None = None,
+    topic_options: Sequence[str] = (),
+) -> Topic:
+    options = dict(option.split("=", 1) for option in topic_options)
+    if sum(map(bool, (brokers, archive_path, lines_path))) != 1:
+        raise ValueError("name the topic with one of --brokers, --archive-path and --lines-path")
+    if brokers:
+        return KafkaTopic(brokers, topic_name, options)
+    if archive_path:
+        return ArchivedTopic(archive_path, options)
+    return JsonLinesTopic(lines_path, options)
+
+
+def _messages(spark: SparkSession, topic: Topic) -> DataFrame:
+    return topic.read(spark)
+
+
+def _raw(spark: SparkSession, raw_path: str) -> DataFrame:
+    return raw_table(spark, raw_path).read()
+
+
+def _sketches(spark: SparkSession, sketches_path: str) -> DataFrame:
+    return spark.read.parquet(sketches_path)
+
+
+def _look_back(end: datetime | None = None, hours: float = DEFAULT_HOURS) -> LookBack:
+    return LookBack(end or utc_now(), hours)
+
+
+def _folder(spark: SparkSession, folder_path: str, pattern: str = DATA_FILE_PATTERN) -> LandingFolder:
+    return LandingFolder(spark, folder_path, pattern)
+
+
+def _model(spark: SparkSession, model_path: str) -> AnomalyModel:
+    return ModelStore(spark, model_path).load()
+
+
+def _points(logs: DataFrame) -> DataFrame:
+    return scoring.ip_points(logs)
+
+
+def _anomalies(scored: DataFrame) -> DataFrame:
+    return scored.where("is_anomaly")
+
+
+def _training(logs: DataFrame, look_back: LookBack) -> TrainingSet:
+    return TrainingSet.of(scoring.ip_points(lookback.within(logs, look_back)))
+
+
+# A parameter with one of these names gets the result of this function instead of an option.
+INPUTS: dict[str, Callable] = {
+    "topic": _topic,
+    "messages": _messages,
+    "raw": _raw,
+    "logs": read_logs,
+    "metrics": read_metrics,
+    "calls": read_calls,
+    "sketches": _sketches,
+    "allowed_values": read_allowed_values,
+    "rules": ValueRules,
+    "run": StreamRun,
+    "look_back": _look_back,
+    "folder": _folder,
+    "model": _model,
+    "points": _points,
+    "scored": scoring.score,
+    "anomalies": _anomalies,
+    "training": _training,
+}
+
+COMMANDS: dict[str, Callable] = {
+    # From the topic to the logs table
+    "ingest": ingest.start_ingest,
+    "ingest-distinct": ingest.start_deduped_ingest,
+    "ingest-validated": ingest.start_validation,
+    "live-logs": ingest.start_raw_to_logs,
+    "catch-up": chain.catch_up_and_report,
+    "build-logs": logs.build_logs,
+    "import-logs": logs.import_logs,
+    "merge-raw": logs.merge_raw,
+    "backfill": logs.backfill_day,
+    "dedupe": logs.dedupe_logs,
+    "replay": logs.replay_topic,
+    "publish": logs.publish_logs,
+    # Metrics tables
+    "build-metrics": metrics.build_metrics,
+    "upsert-metrics": metrics.upsert_raw,
+    "roll-up": metrics.roll_up_metrics,
+    "build-ip-table": metrics.build_ip_table,
+    "build-ip-sketches": metrics.build_ip_sketches,
+    "live-metrics": live_metrics.start_window_metrics,
+    "live-upsert": live_metrics.start_metrics_upsert,
+    "live-features": live_metrics.start_ip_features,
+    "live-distinct-ips": live_metrics.start_distinct_ips,
+    "live-response-times": live_metrics.start_response_times,
+    "live-top-ips": live_metrics.start_hourly_top_ips,
+    # Reports
+    "endpoints": lookback.endpoint_metrics,
+    "ip": lookback.ip_metrics,
+    "top-ips": lookback.top_ips,
+    "response-times": lookback.response_time_stats,
+    "answer-endpoints": calls.answer_endpoint_calls,
+    "answer-ip": calls.answer_ip_calls,
+    "answer-top-ips": calls.answer_top_ip_calls,
+    "answer-response-times": calls.answer_response_time_calls,
+    "endpoint-top-ips": lookback.top_ips_per_endpoint,
+    "endpoint-percentiles": lookback.endpoint_response_percentiles,
+    "endpoint-change": lookback.endpoint_change,
+    "endpoint-totals": trends.window_metrics_with_totals,
+    "endpoint-history": trends.rolling_endpoint_metrics,
+    "status-rates": trends.daily_status_rates,
+    "latency-spikes": trends.latency_spikes,
+    "user-agents": lookback.user_agent_traffic,
+    "sessions": sessions.ip_sessions,
+    "hourly-percentiles": sketches.hourly_response_percentiles,
+    "distinct-ips": sketches.distinct_ips_by_look_back,
+    "heavy-ips": sketches.daily_heavy_ips,
+    # Data quality
+    "quarantine": quality.quarantine_messages,
+    "validate": quality.validate_logs,
+    "violations": validation.violations_by_hour,
+    "census": audits.field_census,
+    "profile": audits.column_profile,
+    "reconcile": audits.reconcile_partitions,
+    "lateness": audits.lateness_audit,
+    # The landing folder
+    "inspect": inspection.inspect_files,
+    "preview": inspection.preview_files,
+    "column-drift": inspection.column_drift,
+    "union": inspection.union_files,
+    "compact": compaction.compact,
+    # Anomaly detection
+    "features": windows.ip_features,
+    "train": detection.train_model,
+    "refine": detection.refine_model,
+    "calibrate": detection.calibrate_model,
+    "score": scoring.score,
+    "detect": detection.export_anomalies,
+    "live-score": live_detection.start_scoring,
+    "live-detect": live_detection.start_detector,
+    "live-retrain": live_detection.start_retraining_detector,
+    "sweep": reports.threshold_sweep,
+    "episodes": reports.episodes,
+    "explain": reports.endpoint_breakdown,
+    "model-drift": reports.hourly_drift,
+    "choose-k": selection.compare_cluster_counts,
+    "backtest": grouped.daily_backtest,
+    "train-endpoints": detection.train_endpoint_models,
+}

@@ -26,9 +26,9 @@ class Compaction:
 
 
 def compact(
-    folder: LandingFolder, path: str, target_file_bytes: int = TARGET_FILE_BYTES
+    folder: LandingFolder, output_path: str, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> Compaction:
-    """Make the rows of all readable data files the table at `path`, partitioned by `landed_hour`.
+    """Write the rows of all readable data files as a table partitioned by `landed_hour`.
 
     An hour gets one file per `target_file_bytes` of its sources, each written by its own task. The
     folder isn't changed, and unreadable files are listed in the table's subfolder `_skipped/files`.
@@ -37,7 +37,7 @@ def compact(
     footers = checkpointed(folder.footers().withColumn("landed_hour", _landed_hour()))
     schema = merged_schema(footers)
     table_schema = with_columns(schema, landed_hour=TimestampNTZType())
-    table = Table(folder.spark, path, table_schema, ("landed_hour",))
+    table = Table(folder.spark, output_path, table_schema, ("landed_hour",))
     if f"{folder.uri}/".startswith(f"{table.location.uri()}/"):
         raise ValueError("the compacted table can't take the place of its sources")
 
@@ -59,7 +59,7 @@ def compact(
         raise RuntimeError(f"could read only {written.get['rows']} of {expected_rows} landed rows")
 
     unreadable = footers.where(F.col("row_count").isNull())
-    skipped = store(unreadable.select("file_path", "size_bytes"), f"{path}/_skipped/files")
+    skipped = store(unreadable.select("file_path", "size_bytes"), f"{output_path}/_skipped/files")
     return Compaction(table, skipped, _summary(table, hours))
 
 

@@ -5,18 +5,17 @@ from fnmatch import fnmatchcase
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
 from accesslake.functions.times import from_epoch_micros
 from accesslake.landing import peek
-from accesslake.schema import LOG_FIELDS, RAW_SCHEMA, columns, with_columns
-from accesslake.sources.storage import Location, checkpointed
+from accesslake.schema import RAW_SCHEMA, columns, with_columns
+from accesslake.sources.storage import Location
 
 DATA_FILE_PATTERN = "part-*.parquet"
-PREVIEW_ROWS = 5
 
 _FILES_PER_TASK = 500
 _FOOTER = columns(
@@ -65,32 +64,12 @@ class LandingFolder:
         def footer(names: pa.Array) -> pa.Array:
             return pa.array(list(read(uri, names.to_pylist())), arrow_type)
 
+        # Marked as nondeterministic, it runs once and is not copied into later filters.
         files = self.files().withColumn("footer", footer.asNondeterministic()("file_path"))
         return files.select("*", "footer.*").drop("footer")
 
-    def inspect(self) -> DataFrame:
-        """Each data file's size and rows, and whether it is 'ok', 'empty' or 'unreadable'."""
-        rows = F.col("row_count")
-        state = F.when(rows > 0, "ok").when(rows == 0, "empty").otherwise("unreadable")
-        return self.footers().select("file_path", "size_bytes", state.alias("file_state"), rows)
-
-    def column_drift(self, expected: tuple[str, ...] = LOG_FIELDS) -> DataFrame:
-        """The readable files whose column names, or their order, differ from `expected`."""
-        names, wanted = F.col("columns.name"), F.lit(list(expected))
-
-        def only_in(these: Column, those: Column) -> Column:
-            return F.array_join(F.sort_array(F.array_except(these, those)), ",")
-
-        drifted = self.footers().where(names != wanted)
-        return drifted.select(
-            "file_path",
-            F.array_join(names, ",").alias("column_names"),
-            only_in(wanted, names).alias("missing_columns"),
-            only_in(names, wanted).alias("extra_columns"),
-        )
-
-    def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
-        """The first `rows` of each readable file; `in_folder_head` marks the first of them all."""
+    def heads(self, rows: int) -> DataFrame:
+        """The first `rows` of each readable file, numbered by `row_position`. No more is read."""
         head_type = ArrayType(RAW_SCHEMA)
         uri, read, arrow_type = self.uri, peek.read_heads, to_arrow_type(head_type)
 
@@ -98,31 +77,21 @@ class LandingFolder:
         def head(names: pa.Array) -> pa.Array:
             return pa.array(list(read(uri, names.to_pylist(), rows)), arrow_type)
 
-        heads = checkpointed(
-            self.files()
-            .select("file_path", F.posexplode(head("file_path")))
-            .select("file_path", (F.col("pos") + 1).alias("row_position"), "col.*")
-        )
-        place = F.struct("file_path", "row_position")
-        last_of_head = heads.orderBy("file_path", "row_position").limit(rows).agg(F.max(place))
-        return heads.withColumn("in_folder_head", place <= last_of_head.scalar())
-
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The rows of all readable data files, each with its `file_path`.
+        numbered = self.files().select("file_path", F.posexplode(head("file_path")))
+        return numbered.select("file_path", (F.col("pos") + 1).alias("row_position"), "col.*")
 
-        Columns are matched by name and are null where a file lacks them. Without a `schema`, there
-        is one for every column that any file has.
-        """
-        schema = schema or merged_schema(self.footers())
+    def read(self, schema: StructType) -> DataFrame:
+        """The rows of all readable files, each with its `file_path`. Columns are found by name."""
         # A recursive lookup keeps Spark from taking subfolders for partitions. Their files are
         # then pruned from the scan by path, before they are opened.
-        rows = self.spark.read.schema(schema).options(
+        reader = self.spark.read.schema(schema).options(
             pathGlobFilter=self.pattern, recursiveFileLookup=True, ignoreCorruptFiles=True
         )
         depth = F.regexp_count("_metadata.file_path", F.lit("/[^/]"))
         own_depth = F.regexp_count(F.lit(self.uri), F.lit("/[^/]")) + 1
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return rows.parquet(self.path).where(depth == own_depth).select(name.alias("file_path"), "*")
+        rows = reader.parquet(self.path).where(depth == own_depth)
+        return rows.select(name.alias("file_path"), "*")
 
 
 def merged_schema(footers: DataFrame) -> StructType:

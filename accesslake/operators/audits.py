@@ -65,7 +65,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(table: DataFrame) -> DataFrame:
+def column_profile(raw: DataFrame) -> DataFrame:
     """Nulls, distinct values and range of each column. For text, the range is that of its length."""
 
     def profile(name: str, is_text: bool) -> Column:
@@ -79,8 +79,8 @@ def column_profile(table: DataFrame) -> DataFrame:
             F.max(measure).cast("double").alias("max_value"),
         )
 
-    profiles = (profile(field.name, field.dataType == StringType()) for field in table.schema)
-    return table.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+    profiles = (profile(field.name, field.dataType == StringType()) for field in raw.schema)
+    return raw.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
 
 
 def reconcile_partitions(messages: DataFrame) -> DataFrame:

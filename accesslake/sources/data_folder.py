@@ -14,14 +14,14 @@ _CALLS = (
 _ALLOWED_VALUES = "field_name string, allowed_value string"
 
 
-def read_calls(spark: SparkSession, path: str) -> DataFrame:
+def read_calls(spark: SparkSession, calls_path: str) -> DataFrame:
     """Look-back questions that wait for an answer, one row per call."""
-    return spark.read.schema(_CALLS).parquet(path)
+    return spark.read.schema(_CALLS).parquet(calls_path)
 
 
-def read_allowed_values(spark: SparkSession, path: str) -> DataFrame:
+def read_allowed_values(spark: SparkSession, allowed_values_path: str) -> DataFrame:
     """The permitted endpoints and user agents, one row per field and value."""
-    return spark.read.schema(_ALLOWED_VALUES).parquet(path)
+    return spark.read.schema(_ALLOWED_VALUES).parquet(allowed_values_path)
 
 
 @dataclass(frozen=True)

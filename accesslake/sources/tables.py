@@ -163,21 +163,21 @@ def anomaly_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, ANOMALY_SCHEMA, ("run_stamp",), "json")
 
 
-def read_logs(spark: SparkSession, path: str) -> DataFrame:
+def read_logs(spark: SparkSession, logs_path: str) -> DataFrame:
     """Any logs table. One that is partitioned by date also has `log_date`, which look-backs use."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    return spark.read.schema(LOG_SCHEMA).parquet(logs_path)
 
 
-def stream_logs(spark: SparkSession, path: str) -> DataFrame:
+def stream_logs(spark: SparkSession, logs_path: str) -> DataFrame:
     """The rows of any logs table, as its files appear."""
-    return logs_table(spark, path).read_stream().drop("log_date")
+    return logs_table(spark, logs_path).read_stream().drop("log_date")
 
 
-def read_metrics(spark: SparkSession, path: str) -> DataFrame:
+def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
     """Any metrics table, whether its writer called the window `time_window` or `window`."""
     try:
-        return spark.read.parquet(path).withColumnRenamed("window", "time_window")
+        return spark.read.parquet(metrics_path).withColumnRenamed("window", "time_window")
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return metrics_table(spark, path).read()
+        return metrics_table(spark, metrics_path).read()

@@ -60,7 +60,7 @@ class StreamRun:
         return self.launch(rows.writeStream.foreachBatch(named))
 
 
-@dataclass(frozen=True)
+@dataclass
 class RunReport:
     """What one run of a query did.
 
@@ -68,36 +68,39 @@ class RunReport:
     `late_groups_dropped` counts such groups: at least that many events were lost.
     """
 
-    batches: int = 0
+    last_batch: int = -1
     input_rows: int = 0
     late_groups_dropped: int = 0
 
-
-def finish(query: StreamingQuery) -> RunReport:
-    """Wait until the query ends, and warn whenever it drops late input. A failure is raised."""
-    report, last_batch, ended = RunReport(), -1, False
-    while not ended:
-        ended = query.awaitTermination(_POLL_SECONDS)
+    def catch_up_with(self, query: StreamingQuery) -> None:
         for progress in query.recentProgress:
-            if progress.batchId <= last_batch or "addBatch" not in progress.durationMs:
+            if progress.batchId <= self.last_batch or "addBatch" not in progress.durationMs:
                 continue
-            last_batch = progress.batchId
             dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
             if dropped:
-                _log.warning("batch %d dropped late input of %d groups", last_batch, dropped)
-            report = RunReport(
-                report.batches + 1,
-                report.input_rows + progress.numInputRows,
-                report.late_groups_dropped + dropped,
-            )
-    return report
+                _log.warning("batch %d dropped late input of %d groups", progress.batchId, dropped)
+            self.last_batch = progress.batchId
+            self.input_rows += progress.numInputRows
+            self.late_groups_dropped += dropped
+
 
+def finish_all(*queries: StreamingQuery) -> list[RunReport]:
+    """Wait until all of a job's queries end, and warn whenever one drops late input.
 
-def finish_all(*queries: StreamingQuery) -> None:
-    """Wait until all of a job's queries end. If one fails, the others are stopped."""
+    If one fails, the others are stopped and its error is raised.
+    """
+    reports, running = [RunReport() for _ in queries], True
     try:
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            pass
+        while running:
+            running = False
+            for query, report in zip(queries, reports):
+                running |= not query.awaitTermination(_POLL_SECONDS)
+                report.catch_up_with(query)
     finally:
         for query in queries:
             query.stop()
+    return reports
+
+
+def finish(query: StreamingQuery) -> RunReport:
+    return finish_all(query)[0]
