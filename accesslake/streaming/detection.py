@@ -24,7 +24,7 @@ from accesslake.functions.times import HOUR, LookBack, time_literal, utc_now
 from accesslake.jobs.detection import train_model
 from accesslake.operators.lookback import of_windows_ending
 from accesslake.operators.parsing import timed_events
-from accesslake.operators.windows import LATENESS
+from accesslake.operators.windows import LATENESS, ip_features
 from accesslake.schema import columns
 from accesslake.sources.tables import Table, anomaly_table, read_logs
 from accesslake.sources.topics import Topic
@@ -65,7 +65,10 @@ def start_detector(
 
 
 def scored_windows_table(spark: SparkSession, path: str) -> Table:
-    """Every window that the retraining detector has judged, and the model version that did."""
+    """Every closed window, and the model version that judged it.
+
+    A window without a timed request is kept too, with a null verdict.
+    """
     schema = columns(
         window_start=TimestampNTZType(),
         window_end=TimestampNTZType(),
@@ -113,7 +116,7 @@ def start_retraining_detector(
         threshold,
     )
     events = timed_events(run.messages(spark, topic), "ip", "response_time")
-    return run.launch_batches(ip_points(events), detector.handle)
+    return run.launch_batches(ip_features(events), detector.handle)
 
 
 @dataclass(frozen=True)
@@ -153,7 +156,7 @@ class _RetrainingDetector:
 
     def _points_since(self, earlier: DataFrame, start: datetime) -> DataFrame:
         """The logs supply the windows up to the first model's end, and the stream the rest."""
-        live = _ending_after(earlier, max(start, self.history.end)).select(*FEATURES)
+        live = _ending_after(earlier, max(start, self.history.end)).select(*FEATURES).dropna()
         if start >= self.history.end:
             return live
         logs = read_logs(self.scored.spark, self.logs_path)
