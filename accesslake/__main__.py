@@ -1,3 +1,6 @@
+"""The entry point for `python -m accesslake` and for `spark-submit`."""
+
 from accesslake.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslake.anomaly import seeding
-from accesslake.anomaly.lloyd import improve, weighted_points, with_clusters
-from accesslake.anomaly.scoring import DEFAULT_THRESHOLD
+from accesslake.anomaly.lloyd import improve, with_clusters
 from accesslake.anomaly.training import DEFAULT_CLUSTERS, DEFAULT_SEED
 from accesslake.functions.centres import CENTRES_TYPE
-from accesslake.operators.joins import look_up
+from accesslake.operators.joins import lookup_join
 from accesslake.sources.storage import checkpointed
 
 _GRID_SIDE = 64
@@ -32,16 +31,18 @@ def fit_per_group(
     points: DataFrame, keys: Sequence[str], k: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each group's `centres`, from weighted points that are stored: they are read several times."""
-    models, finished = checkpointed(_starting_centres(points, keys, k, seed)), []
+    models = checkpointed(_starting_centres(points, keys, k, seed))
+    finished = []
     while True:
         finished.append(models.where("settled"))
         moving = models.where("NOT settled")
         if moving.isEmpty():
             return reduce(DataFrame.unionByName, finished).drop("settled")
-        models = checkpointed(improve(look_up(points, moving, keys), k, keys))
+        models = checkpointed(improve(lookup_join(points, moving, keys), k, keys))
 
 
 def _starting_centres(points: DataFrame, keys: Sequence[str], k: int, seed: int) -> DataFrame:
+    """Each group's first `centres`. They are `settled` if they were fitted to its own points."""
     # On this scale the grid is fine where most points are and still reaches the far outliers.
     axes = {name: F.asinh(name) for name in ("x", "y")}
     large_groups = (
@@ -64,7 +65,7 @@ def _starting_centres(points: DataFrame, keys: Sequence[str], k: int, seed: int)
         return F.when(F.count("*") == 1, F.max(name)).otherwise(weighted).alias(name)
 
     summaries = (
-        look_up(points, large_groups, keys, "left")
+        lookup_join(points, large_groups, keys, "left")
         .groupBy(*keys, is_small.alias("settled"), cell("x"), cell("y"))
         .agg(mean("x"), mean("y"), F.sum(weight).alias("weight"))
         .groupBy(*keys, "settled")
@@ -81,13 +82,13 @@ def _starting_centres(points: DataFrame, keys: Sequence[str], k: int, seed: int)
     return summaries.select(*keys, centres, "settled")
 
 
-def _assess(
+def assess_per_group(
     points: DataFrame, models: DataFrame, keys: Sequence[str], k: int, threshold: float
 ) -> DataFrame:
-    """The models that have weighted points under their keys, with how well these fit."""
+    """How well each group's weighted points fit its model, with the `centres` as JSON text."""
     weight, distance = F.col("weight"), F.sqrt("squared")
     fits = (
-        with_clusters(look_up(points, models, keys), k)
+        with_clusters(lookup_join(points, models, keys), k)
         .groupBy(*keys)
         .agg(
             F.sum(weight).alias("point_count"),
@@ -96,40 +97,4 @@ def _assess(
             F.sum(F.when(distance > threshold, weight).otherwise(0)).alias("anomaly_count"),
         )
     )
-    return look_up(fits, models.withColumn("centres", F.to_json("centres")), keys)
-
-
-def endpoint_models(
-    metrics: DataFrame,
-    k: int = DEFAULT_CLUSTERS,
-    seed: int = DEFAULT_SEED,
-    threshold: float = DEFAULT_THRESHOLD,
-) -> DataFrame:
-    """A model for each endpoint's timed metrics rows, with its cost and the rows that it flags."""
-    keys = ["endpoint"]
-    points = checkpointed(weighted_points(metrics.dropna(subset="avg_response_time"), keys))
-    assessed = _assess(points, fit_per_group(points, keys, k, seed), keys, k, threshold)
-    return assessed.select("endpoint", "point_count", "centres", "cost", "anomaly_count")
-
-
-def daily_backtest(
-    points: DataFrame,
-    k: int = DEFAULT_CLUSTERS,
-    seed: int = DEFAULT_SEED,
-    threshold: float = DEFAULT_THRESHOLD,
-) -> DataFrame:
-    """Score each day's windows with a model of the day before, as daily retraining would have."""
-    keys = ["log_date"]
-    dated = points.withColumn("log_date", F.col("window_start").cast("date"))
-    points = checkpointed(weighted_points(dated, keys))
-    training = points.withColumn("log_date", F.date_add("log_date", 1))
-    sizes = training.groupBy(*keys).agg(F.sum("weight").alias("training_points"))
-    assessed = _assess(points, fit_per_group(training, keys, k, seed), keys, k, threshold)
-    return assessed.join(sizes, keys).select(
-        "log_date",
-        "training_points",
-        F.col("point_count").alias("scored_points"),
-        "centres",
-        "mean_distance",
-        "anomaly_count",
-    )
+    return lookup_join(fits, models.withColumn("centres", F.to_json("centres")), keys)

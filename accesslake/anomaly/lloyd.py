@@ -6,7 +6,7 @@ given centres, fit many models at once, and tell whether a fit has settled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslake.anomaly.model import Scale, coordinates
@@ -15,6 +15,14 @@ from accesslake.functions.centres import nearest, squared_distances
 # A fit has settled when one more iteration would lower its cost by no more than this share.
 SETTLED_GAIN = 0.001
 
+# A centre can't follow a shift that is smaller than this share of its coordinates.
+_ROUNDING = 1e-15
+
+
+def finite_points(points: DataFrame) -> DataFrame:
+    """The points that have a place. A message can carry a number too large for a double."""
+    return points.where(F.abs("avg_response_time") < float("inf"))
+
 
 def weighted_points(
     points: DataFrame, keys: Sequence[str] = (), scaling: tuple[Scale, Scale] | None = None
@@ -25,7 +33,8 @@ def weighted_points(
     more of its points coincide and the more every iteration saves.
     """
     x, y = coordinates(scaling)
-    return points.groupBy(*keys, x.alias("x"), y.alias("y")).agg(F.count("*").alias("weight"))
+    places = finite_points(points).groupBy(*keys, x.alias("x"), y.alias("y"))
+    return places.agg(F.count("*").alias("weight"))
 
 
 def with_clusters(points: DataFrame, k: int) -> DataFrame:
@@ -61,7 +70,9 @@ def improve(points: DataFrame, k: int, keys: Sequence[str] = ()) -> DataFrame:
     Centres without points are dropped. While a group has fewer than `k` centres and some point is
     on none of them, the farthest point becomes one.
     """
-    centre_x, centre_y, shift_x, shift_y = map(F.col, ("centre_x", "centre_y", "shift_x", "shift_y"))
+    centre_x, centre_y = F.col("centre_x"), F.col("centre_y")
+    shift_x = _followable(F.col("shift_x"), centre_x)
+    shift_y = _followable(F.col("shift_y"), centre_y)
     groups = (
         cluster_totals(points, k, keys)
         .groupBy(*keys)
@@ -81,3 +92,8 @@ def improve(points: DataFrame, k: int, keys: Sequence[str] = ()) -> DataFrame:
         .otherwise(F.col("moved"))
     )
     return groups.select(*keys, F.sort_array(centres).alias("centres"), settled.alias("settled"))
+
+
+def _followable(shift: Column, centre: Column) -> Column:
+    """`shift`, or 0 if rounding would swallow it: it would promise a gain that never comes."""
+    return F.when(F.abs(shift) > F.abs(centre) * _ROUNDING, shift).otherwise(0.0)

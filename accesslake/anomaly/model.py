@@ -1,6 +1,7 @@
 """A trained model, and the folder in which its versions are kept."""
 
 import json
+import logging
 import re
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from accesslake.functions.centres import Point
 from accesslake.sources.storage import Location
 
+_log = logging.getLogger(__name__)
+
 FEATURES = ("request_count", "avg_response_time")
 
 _VERSION_FILE = re.compile(r"version-(\d+)\.json")
@@ -59,6 +62,7 @@ class AnomalyModel:
             raise ValueError("a model needs one threshold for each centre")
 
     def centres_text(self) -> str:
+        """The centres as a JSON list of pairs, for a result to name the model behind it."""
         return json.dumps(self.centres)
 
     def to_json(self) -> str:
@@ -87,12 +91,15 @@ class ModelStore:
         self._folder = Location(spark, path)
 
     def versions(self) -> list[int]:
+        """The saved versions, oldest first."""
         matches = map(_VERSION_FILE.fullmatch, self._folder.names())
         return sorted(int(match[1]) for match in matches if match)
 
     def save(self, model: AnomalyModel) -> int:
+        """Make `model` the one in use, and return its version."""
         version = max(self.versions(), default=0) + 1
         self._file(version).create_text(model.to_json())
+        _log.info("saved model %d in %s: %s", version, self._folder.path, model.centres_text())
         return version
 
     def newest_version(self) -> int:
@@ -102,6 +109,7 @@ class ModelStore:
         return versions[-1]
 
     def load(self, version: int | None = None) -> AnomalyModel:
+        """The model in use, or an earlier `version`."""
         return AnomalyModel.from_json(self._file(version or self.newest_version()).read_text())
 
     def _file(self, version: int) -> Location:

@@ -11,6 +11,9 @@ from accesslake.functions.times import as_utc
 from accesslake.operators.windows import LATENESS, ip_features, nest_window
 
 DEFAULT_THRESHOLD = 2.0
+# A calibrated threshold is the distance of real points, so many lie on it, give or take rounding.
+CALIBRATION_MARGIN = 1e-6
+
 RUN_STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 
@@ -30,7 +33,7 @@ def score(
     if model is None:
         raise ModelMissingError("train or load a model before scoring")
     if threshold is None and model.thresholds:
-        limit = F.lit(list(model.thresholds))[F.col("cluster")]
+        limit = F.lit(list(model.thresholds))[F.col("cluster")] + CALIBRATION_MARGIN
     else:
         limit = F.lit(DEFAULT_THRESHOLD if threshold is None else threshold)
     centres = centres_literal(model.centres)
@@ -65,6 +68,7 @@ def with_standard_scores(scored: DataFrame, model: AnomalyModel) -> DataFrame:
 
 
 def run_stamp(run_time: datetime) -> str:
+    """The name under which a run's anomalies are saved, such as 20250305_103000."""
     return as_utc(run_time).strftime(RUN_STAMP_FORMAT)
 
 

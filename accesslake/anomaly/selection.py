@@ -23,9 +23,10 @@ _CONCURRENT_FITS = 8
 def compare_cluster_counts(
     training: TrainingSet, counts: Sequence[int] = range(2, 9), seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """One row per `k`, with the model's centres, cost and mean silhouette.
+    """Compare models with different numbers of centres by their cost and mean silhouette.
 
-    `is_best` marks the greatest silhouette, and the smaller `k` on a tie.
+    `is_best` marks the greatest silhouette, and the smaller `k` on a tie. The models are fitted
+    side by side on the same cached points, and one more pass gives all their silhouettes.
     """
 
     def fit(k: int) -> tuple[AnomalyModel, list[Row]]:
@@ -79,6 +80,7 @@ def _silhouette(own: Column, clusters: Sequence[Row]) -> Column:
         mean = (cluster.centre_x + cluster.shift_x, cluster.centre_y + cluster.shift_y)
         distance = squared_distance(F.col("x"), F.col("y"), *mean) + variance
         to_others.append(F.when(own != cluster.cluster, distance))
-        to_own.append(F.when(own == cluster.cluster, F.try_divide(distance * size, F.lit(size - 1))))
+        without_itself = F.try_divide(distance * size, F.lit(size - 1))
+        to_own.append(F.when(own == cluster.cluster, without_itself))
     inside, outside = F.coalesce(*to_own), F.least(*to_others)
     return F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))

@@ -8,10 +8,10 @@ from math import hypot
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.anomaly.lloyd import cluster_totals, improve, weighted_points
+from accesslake.anomaly.lloyd import cluster_totals, finite_points, improve, weighted_points
 from accesslake.anomaly.model import FEATURES, AnomalyModel, Scale
 from accesslake.functions.centres import Point, centres_literal
 from accesslake.sources.storage import checkpointed
@@ -42,8 +42,15 @@ class TrainingSet:
 
     @classmethod
     def of(cls, points: DataFrame, scaling: tuple[Scale, Scale] | None = None) -> "TrainingSet":
+        """The windows of `points` as they are, or under a `scaling` that is already known."""
         return cls(checkpointed(weighted_points(points, scaling=scaling)), scaling)
 
+    @classmethod
+    def standardised(cls, points: DataFrame) -> "TrainingSet":
+        """The windows of `points`, with each feature in standard deviations from its mean."""
+        points = checkpointed(finite_points(points).select(*FEATURES))
+        return cls.of(points, fit_scaling(points))
+
     @contextmanager
     def cached(self) -> Iterator[None]:
         """Keep the points on the executors for a series of passes."""
@@ -54,6 +61,7 @@ class TrainingSet:
             self.points.unpersist()
 
     def around(self, centres: Sequence[Point]) -> DataFrame:
+        """The points, each carrying `centres`, as the iteration steps take them."""
         return self.points.withColumn("centres", centres_literal(centres))
 
     def fit(self, k: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED) -> AnomalyModel:
@@ -85,7 +93,8 @@ class TrainingSet:
         Clusters keep their numbers, and one without points stays where it is. Returns the model
         and the number of iterations that were run.
         """
-        centres, iterations = list(centres), 0
+        centres = list(centres)
+        iterations = 0
         with self.cached():
             while iterations < max_iterations:
                 iterations += 1
@@ -101,7 +110,7 @@ class TrainingSet:
     def describe(self, model: AnomalyModel) -> DataFrame:
         """One row per centre, with the points nearest to it and their summed squared distance."""
 
-        def total(name: str, cluster: int):
+        def total(name: str, cluster: int) -> Column:
             return F.zeroifnull(F.sum(F.when(F.col("cluster") == cluster, F.col(name)))).alias(name)
 
         rows = (

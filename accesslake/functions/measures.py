@@ -15,16 +15,21 @@ def floor_div(count: Column, divisor: int) -> Column:
     return F.call_function("div", count - F.pmod(count, F.lit(divisor)), F.lit(divisor))
 
 
-def is_ok(status: str = "status_code") -> Column:
-    return F.col(status).between(200, 399)
+def single_bit(number: Column) -> Column:
+    """A 64-bit mask in which only the bit `number` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63))
 
 
-def is_client_error(status: str = "status_code") -> Column:
-    return F.col(status).between(400, 499)
+def is_ok() -> Column:
+    return F.col("status_code").between(200, 399)
 
 
-def is_server_error(status: str = "status_code") -> Column:
-    return F.col(status).between(500, 599)
+def is_client_error() -> Column:
+    return F.col("status_code").between(400, 499)
+
+
+def is_server_error() -> Column:
+    return F.col("status_code").between(500, 599)
 
 
 def load_and_speed() -> list[Column]:
@@ -43,7 +48,7 @@ def response_time_statistics() -> list[Column]:
 
 
 def status_rates() -> list[Column]:
-    """`success_rate` is the share that got any status at all, `ok_rate` the share of 2xx and 3xx."""
+    """`success_rate` is the percentage with any status at all, `ok_rate` that of 2xx and 3xx."""
     return [
         percent(F.count("status_code"), F.count("*")).alias("success_rate"),
         percent(F.count_if(is_ok()), F.count("*")).alias("ok_rate"),

@@ -1,6 +1,5 @@
 """The wire format: one UTF-8 JSON object per request."""
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -20,7 +19,7 @@ def parse_value(value: Column, schema: DataType | str, **options: str) -> Column
     return F.from_json(value.cast("string"), schema, {"allowNonNumericNumbers": "false", **options})
 
 
-def expanded_once(record: Column) -> Column:
+def expand_once(record: Column) -> Column:
     """The fields of a costly struct as columns.
 
     After a plain projection, Catalyst would copy the expression into each filter that follows and
@@ -34,27 +33,33 @@ def field_texts(value: Column) -> Column:
     return parse_value(value, "map<string,string>")
 
 
-def json_type(text: Column, variant: Column) -> Column:
-    """The JSON type of a value that was read both as text and as a variant.
+def field_values(value: Column) -> Column:
+    """Like `field_texts`, with each value as a variant, which keeps its JSON type."""
+    return F.try_variant_get(F.try_parse_json(value.cast("string")), "$", "map<string,variant>")
 
-    Neither is enough alone: the text has lost its quotes, and the variant cannot tell a long
-    integer from a decimal.
+
+def json_type(variant: Column, variant_schema: Column, text: Column) -> Column:
+    """The JSON type of a field, given its `schema_of_variant`.
+
+    A variant stores an integer beyond 64 bits as a decimal. Only for numbers that large is the
+    field's `text` evaluated, to see how they were written.
     """
-    overflowed = text.startswith('"') & ~variant.cast("string").startswith('"')
+    is_huge = F.abs(variant.try_cast("double")) >= float(2**63)
     return (
-        F.when(text.isNull(), "null")
-        .when((F.schema_of_variant(variant) == "STRING") & ~overflowed, "string")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
-        .when(text.rlike(r"\A-?\d+\z"), "integer")
+        F.when(variant_schema == "STRING", "string")
+        .when(variant_schema == "BIGINT", "integer")
+        .when(variant_schema == "BOOLEAN", "boolean")
+        .when(variant_schema.isNull() | (variant_schema == "VOID"), "null")
+        .when(variant_schema.startswith("OBJECT"), "object")
+        .when(variant_schema.startswith("ARRAY"), "array")
+        .when(is_huge & text.rlike(r"\A-?\d+\z"), "integer")
         .otherwise("decimal")
     )
 
 
-def is_junk(fields: Sequence[str] = LOG_FIELDS) -> Column:
+def is_junk() -> Column:
     """Whether a raw row is all nulls, which is what an unreadable message leaves behind."""
-    return reduce(and_, (F.col(name).isNull() for name in fields))
+    return reduce(and_, (F.col(name).isNull() for name in LOG_FIELDS))
 
 
 def encode_message() -> Column:

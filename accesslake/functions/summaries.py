@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 
 class Summary(Protocol):
+    """A few columns that stand for a set of rows."""
+
     def of_rows(self) -> list[Column]:
         """Aggregates that summarise a group of log rows."""
 
@@ -67,4 +69,5 @@ class Moments:
 
     @staticmethod
     def sample_stddev() -> Column:
+        """The standard deviation of a summary's values, null if there is only one."""
         return F.sqrt(F.try_divide(F.col("deviation"), F.col("size") - 1))

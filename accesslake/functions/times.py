@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 DEFAULT_HOURS = 24
 
 # ISO 8601 down to the second, with an optional fraction and an optional zone.
-_TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?\z"
+_TIME_TEXT = (
+    r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
+    r"(?:\.\d{1,6})?"
+    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+)
+_OFFSET_LENGTH = len("+00:00")
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -41,14 +47,17 @@ def interval_text(length: timedelta) -> str:
 
 
 def time_literal(moment: datetime) -> Column:
+    """`moment` as a constant that comparisons can push into a Parquet scan."""
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def epoch_micros(time: Column) -> Column:
+    """A time as microseconds since 1970."""
     return F.call_function("div", time - time_literal(EPOCH), F.lit(MICROSECOND))
 
 
 def from_epoch_micros(count: Column) -> Column:
+    """The inverse of `epoch_micros`."""
     return F.timestamp_add("MICROSECOND", count, time_literal(EPOCH))
 
 
@@ -58,6 +67,7 @@ def to_instant(time: Column) -> Column:
 
 
 def from_instant(instant: Column) -> Column:
+    """The inverse of `to_instant`."""
     return from_epoch_micros(F.unix_micros(instant))
 
 
@@ -73,11 +83,16 @@ def window_start(time: Column | str, length: timedelta) -> Column:
 
 
 def parse_event_time(text: Column) -> Column:
-    """The UTC time that ISO 8601 text stands for, or null for any other text."""
-    local = F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
-    offset = F.right(text, F.lit(len("+00:00")))
+    """The UTC time that ISO 8601 text stands for, or null for any other text.
+
+    The pattern checks the form, which a cast is lenient about, and the cast checks the calendar.
+    Text without a zone is UTC.
+    """
+    offset = F.right(text, F.lit(_OFFSET_LENGTH))
     has_offset = ~text.endswith("Z") & (offset.startswith("+") | offset.startswith("-"))
-    return F.when(has_offset, F.convert_timezone(offset, F.lit("UTC"), local)).otherwise(local)
+    local = F.left(text, F.length(text) - _OFFSET_LENGTH).try_cast("timestamp_ntz")
+    time = F.when(has_offset, local - offset.try_cast("interval hour to minute"))
+    return F.when(text.rlike(_TIME_TEXT), time.otherwise(text.try_cast("timestamp_ntz")))
 
 
 @dataclass(frozen=True)
@@ -92,12 +107,14 @@ class LookBack:
 
     @property
     def start(self) -> datetime:
+        """Where the look-back begins. Hours that reach beyond the calendar stop at its edge."""
         try:
             return self.end - timedelta(hours=self.hours)
         except OverflowError:
             return datetime.min if self.hours > 0 else datetime.max
 
     def covers(self, time: Column) -> Column:
+        """Whether a time lies in the look-back."""
         return time.between(time_literal(self.start), time_literal(self.end))
 
     def touches(self, date: Column) -> Column:

@@ -1,21 +1,30 @@
 """Jobs that train the detector and run it over stored logs."""
 
+import logging
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslake.anomaly.grouped import endpoint_models
+from accesslake.anomaly.endpoints import endpoint_models
 from accesslake.anomaly.model import ModelStore
-from accesslake.anomaly.reports import calibrate
 from accesslake.anomaly.scoring import as_anomaly_records, find_anomalies, ip_points, run_stamp
-from accesslake.anomaly.training import DEFAULT_CLUSTERS, DEFAULT_SEED, TrainingSet, fit_scaling
+from accesslake.anomaly.training import DEFAULT_CLUSTERS, DEFAULT_SEED, TrainingSet
+from accesslake.anomaly.tuning import DEFAULT_NORMAL_SHARE, calibrate
 from accesslake.functions.times import LookBack, utc_now
 from accesslake.operators.lookback import of_windows_ending, within
 from accesslake.operators.windows import flatten_window
-from accesslake.sources.storage import checkpointed
-from accesslake.sources.tables import anomaly_table, read_logs, read_metrics, store
+from accesslake.sources.catalog import anomaly_table, read_logs, read_metrics
+from accesslake.sources.storage import require_separate
+from accesslake.sources.table import write_table
+
+_log = logging.getLogger(__name__)
+
+
+def recent_points(spark: SparkSession, logs_path: str, look_back: LookBack) -> DataFrame:
+    """The per-address windows that the requests of the look-back make up."""
+    return ip_points(within(read_logs(spark, logs_path, look_back), look_back))
 
 
 def train_model(
@@ -27,16 +36,17 @@ def train_model(
     seed: int = DEFAULT_SEED,
     scaled: bool = False,
 ) -> DataFrame:
-    """Fit a model to the look-back and save it in place of any earlier one. Returns its clusters.
+    """Learn the centres of normal per-address traffic, and save them as the model in use.
 
     With `scaled` the features are standardised first, so that request counts, which are far
     larger, don't drown out response times. The scaling is saved with the model.
+
+    Returns one row per cluster of the model as it was saved. Raises `NoTrainingPointsError`, and
+    saves nothing, if the look-back holds no timed request.
     """
-    points, scaling = ip_points(within(read_logs(spark, logs_path), look_back)), None
-    if scaled:
-        points = checkpointed(points)
-        scaling = fit_scaling(points)
-    training, models = TrainingSet.of(points, scaling), ModelStore(spark, model_path)
+    points = recent_points(spark, logs_path, look_back)
+    training = TrainingSet.standardised(points) if scaled else TrainingSet.of(points)
+    models = ModelStore(spark, model_path)
     version = models.save(replace(training.fit(k, seed), trained_until=look_back.end))
     return training.describe(models.load(version))
 
@@ -46,23 +56,27 @@ def refine_model(
 ) -> DataFrame:
     """Refit the saved model from its own centres, so that its clusters keep their numbers.
 
-    Returns the clusters, with the number of iterations in `rounds`.
+    Calibrated thresholds belong to the old centres and are not carried over. Returns the clusters,
+    with the number of iterations in `rounds`.
     """
     models = ModelStore(spark, model_path)
     saved = models.load()
-    points = ip_points(within(read_logs(spark, logs_path), look_back))
-    training = TrainingSet.of(points, saved.scaling)
+    training = TrainingSet.of(recent_points(spark, logs_path, look_back), saved.scaling)
     model, iterations = training.refine(saved.centres)
     models.save(replace(model, trained_until=look_back.end))
     return training.describe(model).withColumn("rounds", F.lit(iterations))
 
 
 def calibrate_model(
-    spark: SparkSession, logs_path: str, model_path: str, share: float = 0.99
+    spark: SparkSession, logs_path: str, model_path: str, normal_share: float = DEFAULT_NORMAL_SHARE
 ) -> DataFrame:
-    """Save the model with a threshold per cluster that `share` of the stored windows stay within."""
+    """Derive a threshold for each cluster from the stored logs, and save them with the model.
+
+    `normal_share` of a cluster's windows stay within its threshold. Later scoring uses these
+    thresholds unless it is given one of its own. Returns what they flag, per cluster.
+    """
     models = ModelStore(spark, model_path)
-    model, report = calibrate(ip_points(read_logs(spark, logs_path)), models.load(), share)
+    model, report = calibrate(ip_points(read_logs(spark, logs_path)), models.load(), normal_share)
     models.save(model)
     return report
 
@@ -82,17 +96,20 @@ def export_anomalies(
     `after` and `until` limit the run to the windows that end in between, so scheduled runs can
     each take up where the last stopped. Other runs' output stays; a repeated run replaces its own.
     """
-    run_time, model = run_time or utc_now(), ModelStore(spark, model_path).load()
+    run_time = run_time or utc_now()
+    model = ModelStore(spark, model_path).load()
     logs = of_windows_ending(read_logs(spark, logs_path), after, until)
     records = as_anomaly_records(find_anomalies(logs, model, threshold), run_time)
-    anomaly_table(spark, output_path).replace_partition(run_stamp(run_time), records)
+    anomaly_table(spark, output_path).overwrite_partition(run_stamp(run_time), records)
+    _log.info("saved run %s in %s", run_stamp(run_time), output_path)
 
 
-def read_anomalies(spark: SparkSession, path: str) -> DataFrame:
-    """What the batch or the live detector has saved in a folder."""
-    return flatten_window(anomaly_table(spark, path).read(), "window")
+def read_anomalies(spark: SparkSession, anomalies_path: str) -> DataFrame:
+    """What the batch or the live detector has saved in a folder, over all of its runs."""
+    return flatten_window(anomaly_table(spark, anomalies_path).read(), "window")
 
 
-def train_endpoint_models(spark: SparkSession, metrics_path: str, output_path: str) -> DataFrame:
-    """Write a table with a model for every endpoint of the metrics table."""
-    return store(endpoint_models(read_metrics(spark, metrics_path)), output_path)
+def train_endpoint_models(spark: SparkSession, metrics_path: str, models_path: str) -> DataFrame:
+    """Fit and save a model for every endpoint, since each has its own normal load and speed."""
+    require_separate(spark, metrics_path, models_path)
+    return write_table(endpoint_models(read_metrics(spark, metrics_path)), models_path)

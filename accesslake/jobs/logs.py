@@ -1,5 +1,6 @@
 """Jobs that build and maintain the logs table."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,31 +17,42 @@ from accesslake.operators.parsing import (
     with_event_time,
     with_log_date,
 )
-from accesslake.sources.routed import RoutedTables, replayed_logs
-from accesslake.sources.storage import checkpointed
-from accesslake.sources.tables import (
-    Table,
+from accesslake.sources.catalog import (
     junk_table,
     logs_table,
     merged_logs_table,
     raw_table,
     read_logs,
-    store,
 )
-from accesslake.sources.topics import JsonLinesTopic, KafkaTopic, Topic
+from accesslake.sources.routed import RoutedTables, replayed_logs
+from accesslake.sources.storage import checkpointed, require_separate
+from accesslake.sources.table import Table, partition_values
+from accesslake.sources.topics import Topic, WritableTopic
+
+_log = logging.getLogger(__name__)
+
+# Up to this many dates, a task may write a file for each without the files getting too small.
+_FEW_DATES = 8
 
 
 def build_logs(spark: SparkSession, raw_path: str, logs_path: str, quarantine_path: str) -> Table:
-    """Make the logs table from the raw table. All-null rows go to the quarantine instead."""
+    """Make the typed logs table from the raw table, and set the junk aside.
+
+    The all-null rows that unreadable messages leave go to the quarantine. Every other row is kept,
+    with a null time if its own can't be read. Both tables are replaced, so a rerun doubles nothing.
+    The logs aren't shuffled: landed files are in order of arrival, so a task holds few dates.
+    """
+    require_separate(spark, raw_path, logs_path, quarantine_path)
     raw = raw_table(spark, raw_path).read()
     quarantine = junk_table(spark, quarantine_path)
-    quarantine.replace(quarantine.packed(junk_rows(raw)))
-    return logs_table(spark, logs_path).replace(raw_as_logs(raw))
+    quarantine.overwrite(quarantine.rebalanced(junk_rows(raw)))
+    return logs_table(spark, logs_path).overwrite(raw_as_logs(raw))
 
 
 def import_logs(spark: SparkSession, source_path: str, logs_path: str) -> Table:
     """Make the logs table, partitioned by date, from typed log rows in any layout."""
-    return logs_table(spark, logs_path).replace(with_log_date(read_logs(spark, source_path)))
+    require_separate(spark, source_path, logs_path)
+    return logs_table(spark, logs_path).overwrite(with_log_date(read_logs(spark, source_path)))
 
 
 def merge_logs(rows: DataFrame, logs_path: str, batch: str) -> Table:
@@ -49,38 +61,54 @@ def merge_logs(rows: DataFrame, logs_path: str, batch: str) -> Table:
     Stored rows are never rewritten, and only the dates in `rows` are read. A repeated merge finds
     nothing missing, and an interrupted one finds exactly what it hadn't yet added.
     """
-    table = merged_logs_table(rows.sparkSession, logs_path).created()
+    table = merged_logs_table(rows.sparkSession, logs_path).ensure_exists()
     rows = checkpointed(with_log_date(rows))
-    rows_by_date = dict(rows.groupBy("log_date").count().collect())
-    held = table.read_partitions(rows_by_date)
-    missing = with_log_date(missing_requests(rows, held, sum(rows_by_date.values())))
-    return table.append(table.packed(missing.withColumn("merged_by", F.lit(batch))))
+    dates = partition_values(rows, "log_date")
+    _log.info("merging batch %s into %d dates of %s", batch, len(dates), logs_path)
+    missing = with_log_date(missing_requests(rows, table.read_partitions(dates)))
+    return table.append(table.rebalanced(missing.withColumn("merged_by", F.lit(batch))))
 
 
 def merge_raw(spark: SparkSession, raw_path: str, logs_path: str, batch: str) -> Table:
-    """`merge_logs` for newly landed raw rows."""
+    """Add newly landed raw rows to the logs table, except the requests that it already holds.
+
+    The inserted rows are marked with the `batch` name. The job can be repeated or resumed.
+    """
     return merge_logs(raw_as_logs(raw_table(spark, raw_path).read()), logs_path, batch)
 
 
 def backfill_day(spark: SparkSession, topic: Topic, logs_path: str, day: date) -> Table:
-    """Replace one date of the logs table with that date's events from the whole topic."""
+    """Rebuild one date of the logs table from the whole topic, leaving the other dates alone.
+
+    The date's events replace its rows even if there are none.
+    """
     events = timed_events(topic.read(spark)).where(F.col("log_date") == F.lit(day.isoformat()))
-    return logs_table(spark, logs_path).replace_partition(day.isoformat(), events)
+    return logs_table(spark, logs_path).overwrite_partition(day.isoformat(), events)
 
 
 def dedupe_logs(spark: SparkSession, logs_path: str, output_path: str) -> DataFrame:
     """Write a logs table that has each request once, with its former number of `copies`."""
-    requests = with_log_date(distinct_requests(read_logs(spark, logs_path)))
-    return store(requests, output_path, "log_date")
+    require_separate(spark, logs_path, output_path)
+    logs = with_log_date(read_logs(spark, logs_path))
+    requests = with_log_date(distinct_requests(logs))
+    table = Table(spark, output_path, requests.schema, ("log_date",))
+    # The aggregation leaves rows of every date in every task. Regrouping them takes a second
+    # shuffle of the whole table, which is worth it only for a long history.
+    if len(partition_values(logs, "log_date")) > _FEW_DATES:
+        requests = table.rebalanced(requests)
+    return table.overwrite(requests).read()
 
 
 def replay_topic(spark: SparkSession, topic: Topic, output_path: str) -> RoutedTables:
-    """Load a whole topic as a logs table. Messages that give no row are set aside, unless blank."""
+    """Load a whole topic, or a dump of it, as a logs table.
+
+    Messages that give no field at all are set aside with their bytes, unless they are blank.
+    """
     messages = topic.read(spark).where(F.col("value").cast("string").rlike(r"\S"))
     rows = parse_messages(messages, keep=["value"]).withColumn("has_content", ~is_junk())
-    return replayed_logs(spark, output_path).replace(with_event_time(rows), F.col("has_content"))
+    return replayed_logs(spark, output_path).overwrite(with_event_time(rows), F.col("has_content"))
 
 
-def publish_logs(spark: SparkSession, logs_path: str, topic: KafkaTopic | JsonLinesTopic) -> None:
-    """Send every log row to the topic as one message. Sending again repeats the messages."""
-    topic.publish(as_message_values(read_logs(spark, logs_path)))
+def publish_logs(spark: SparkSession, logs_path: str, destination: WritableTopic) -> None:
+    """Send every log row to a topic as one JSON message. Sending again repeats the messages."""
+    destination.publish(as_message_values(read_logs(spark, logs_path)))

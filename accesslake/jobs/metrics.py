@@ -7,29 +7,26 @@ from pyspark.sql import functions as F
 
 from accesslake.functions.times import LookBack
 from accesslake.operators.lookback import all_ip_metrics
-from accesslake.operators.parsing import with_event_time
+from accesslake.operators.parsing import timed_rows
 from accesslake.operators.sketches import hourly_ip_sketches
 from accesslake.operators.trends import daily_metrics, hourly_metrics
 from accesslake.operators.windows import WINDOW_LENGTH, add_metrics, window_metrics
+from accesslake.sources.catalog import metrics_table, raw_table, read_logs, read_metrics
 from accesslake.sources.journal import apply_once
-from accesslake.sources.storage import checkpointed
-from accesslake.sources.tables import (
-    Table,
-    metrics_table,
-    partition_values,
-    raw_table,
-    read_logs,
-    read_metrics,
-    store,
-)
+from accesslake.sources.storage import checkpointed, require_separate
+from accesslake.sources.table import Table, partition_values, write_table
 
 
 def build_metrics(
     spark: SparkSession, logs_path: str, metrics_path: str, length: timedelta = WINDOW_LENGTH
 ) -> Table:
-    """Make the metrics table, with windows of `length`, from the whole logs table."""
+    """Make the metrics table from the whole logs table: load and speed per window and endpoint.
+
+    The endpoint reports read this table instead of the requests. A rerun replaces it.
+    """
+    require_separate(spark, logs_path, metrics_path)
     table = metrics_table(spark, metrics_path)
-    return table.replace(table.packed(window_metrics(read_logs(spark, logs_path), length)))
+    return table.overwrite(table.rebalanced(window_metrics(read_logs(spark, logs_path), length)))
 
 
 def upsert_metrics(
@@ -58,31 +55,42 @@ def upsert_raw(
     batch: str,
     length: timedelta = WINDOW_LENGTH,
 ) -> Table:
-    """`upsert_metrics` for newly landed raw rows."""
-    logs = with_event_time(raw_table(spark, raw_path).read())
+    """Bring the metrics table up to date with newly landed raw rows, without recounting history.
+
+    Give each set of rows a `batch` name of its own. A name that the table has seen is skipped.
+    """
+    logs = timed_rows(raw_table(spark, raw_path).read())
     return upsert_metrics(logs, metrics_path, batch, length)
 
 
 def roll_up_metrics(
     spark: SparkSession, metrics_path: str, hourly_path: str, daily_path: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the hourly metrics, and from them the daily ones."""
-    date = F.col("period_start").cast("date")
-    hourly = hourly_metrics(read_metrics(spark, metrics_path))
-    hourly = store(hourly.withColumn("period_date", date), hourly_path, "period_date")
-    daily = store(daily_metrics(hourly).withColumn("period_date", date), daily_path, "period_date")
-    return hourly, daily
+    """Write hourly and daily metrics for long look-backs. The days are summed from the hours."""
+    require_separate(spark, metrics_path, hourly_path, daily_path)
+
+    def write(periods: DataFrame, path: str) -> DataFrame:
+        dated = periods.withColumn("period_date", F.col("period_start").cast("date"))
+        return write_table(dated, path, "period_date")
+
+    hourly = write(hourly_metrics(read_metrics(spark, metrics_path)), hourly_path)
+    return hourly, write(daily_metrics(hourly), daily_path)
 
 
 def build_ip_table(
     spark: SparkSession, logs_path: str, output_path: str, look_back: LookBack
 ) -> DataFrame:
-    """Write every address's figures. Files are sorted, so a look-up skips most of their pages."""
-    figures = all_ip_metrics(read_logs(spark, logs_path), look_back)
+    """Write the look-back's figures for every address, as a table for look-ups.
+
+    Each file is sorted by address, so a look-up skips most of its pages.
+    """
+    require_separate(spark, logs_path, output_path)
+    figures = all_ip_metrics(read_logs(spark, logs_path, look_back), look_back)
     table = Table(spark, output_path, figures.schema)
-    return table.replace(figures.sortWithinPartitions("ip")).read()
+    return table.overwrite(figures.sortWithinPartitions("ip")).read()
 
 
 def build_ip_sketches(spark: SparkSession, logs_path: str, output_path: str) -> DataFrame:
     """Write the hourly sketches from which distinct addresses are estimated for any look-back."""
-    return store(hourly_ip_sketches(read_logs(spark, logs_path)), output_path, "log_date")
+    require_separate(spark, logs_path, output_path)
+    return write_table(hourly_ip_sketches(read_logs(spark, logs_path)), output_path, "log_date")

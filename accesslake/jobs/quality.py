@@ -6,19 +6,29 @@ from pyspark.sql import functions as F
 from accesslake.operators.audits import faulty_messages
 from accesslake.operators.parsing import with_log_date
 from accesslake.operators.validation import ValueRules, with_violations
+from accesslake.sources.catalog import read_logs
 from accesslake.sources.routed import RoutedTables, validated_logs
-from accesslake.sources.tables import read_logs, store
+from accesslake.sources.storage import require_separate
+from accesslake.sources.table import write_table
 from accesslake.sources.topics import Topic
 
 
 def quarantine_messages(spark: SparkSession, topic: Topic, quarantine_path: str) -> DataFrame:
-    """Write the topic's faulty messages, with their bytes and a reason, to be repaired and resent."""
-    return store(faulty_messages(topic.read(spark)), quarantine_path)
+    """Save the messages that ingest can't fully read, so that they can be repaired and resent.
+
+    Each keeps its position and its bytes. There is one folder per `reason`, since messages with
+    the same fault usually take the same repair.
+    """
+    return write_table(faulty_messages(topic.read(spark)), quarantine_path, "reason")
 
 
 def validate_logs(
     spark: SparkSession, logs_path: str, output_path: str, rules: ValueRules
 ) -> RoutedTables:
-    """Split the logs into the rows that keep the rules and a quarantine with their violations."""
+    """Split the logs into the rows that keep the value rules and a quarantine of the others.
+
+    Every row lands unchanged in one of the two; a quarantined one also names its `violations`.
+    """
+    require_separate(spark, logs_path, output_path)
     rows = with_violations(with_log_date(read_logs(spark, logs_path)), rules)
-    return validated_logs(spark, output_path).replace(rows, F.col("violations") == "")
+    return validated_logs(spark, output_path).overwrite(rows, F.col("violations") == "")

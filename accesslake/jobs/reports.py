@@ -1,4 +1,8 @@
-"""The four look-back reports, on tables given by location. Without `end` they run up to now."""
+"""The four look-back reports, on tables given by location.
+
+Each covers the `hours` up to `end`, both ends included, and runs up to now without an `end`. Of a
+table that is partitioned by date, only the dates of the look-back are listed and read.
+"""
 
 from datetime import datetime
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accesslake.functions.times import DEFAULT_HOURS, LookBack, utc_now
 from accesslake.operators import lookback
-from accesslake.sources.tables import read_logs, read_metrics
+from accesslake.sources.catalog import read_logs, read_metrics
 
 
 def endpoint_report(
@@ -16,9 +20,14 @@ def endpoint_report(
     hours: float = DEFAULT_HOURS,
     weighted: bool = False,
 ) -> DataFrame:
-    """Total requests and mean response time per endpoint."""
+    """Report total requests and mean response time per endpoint, from the metrics table.
+
+    Only whole windows count. Each has the same weight in the mean, unless it is `weighted` by its
+    requests.
+    """
     look_back = LookBack(end or utc_now(), hours)
-    return lookback.endpoint_metrics(read_metrics(spark, metrics_path), look_back, weighted)
+    metrics = read_metrics(spark, metrics_path, look_back)
+    return lookback.endpoint_metrics(metrics, look_back, weighted)
 
 
 def ip_report(
@@ -28,8 +37,13 @@ def ip_report(
     end: datetime | None = None,
     hours: float = DEFAULT_HOURS,
 ) -> DataFrame:
-    """Requests, mean response time and success rates of one address."""
-    return lookback.ip_metrics(read_logs(spark, logs_path), ip, LookBack(end or utc_now(), hours))
+    """Report the requests, mean response time and success rates of one address.
+
+    `success_rate` is the percentage of its requests that got any status, even an error, and
+    `ok_rate` the percentage that got a 2xx or 3xx status. Both are null without requests.
+    """
+    look_back = LookBack(end or utc_now(), hours)
+    return lookback.ip_metrics(read_logs(spark, logs_path, look_back), ip, look_back)
 
 
 def top_ips_report(
@@ -39,13 +53,14 @@ def top_ips_report(
     end: datetime | None = None,
     hours: float = DEFAULT_HOURS,
 ) -> DataFrame:
-    """The addresses with the most requests."""
-    return lookback.top_ips(read_logs(spark, logs_path), LookBack(end or utc_now(), hours), limit)
+    """List the addresses with the most requests. The lower address wins a tie."""
+    look_back = LookBack(end or utc_now(), hours)
+    return lookback.top_ips(read_logs(spark, logs_path, look_back), look_back, limit)
 
 
 def response_time_report(
     spark: SparkSession, logs_path: str, end: datetime | None = None, hours: float = DEFAULT_HOURS
 ) -> DataFrame:
-    """Minimum, maximum, mean and standard deviation of response time."""
+    """Report the minimum, maximum, mean and sample standard deviation of response time."""
     look_back = LookBack(end or utc_now(), hours)
-    return lookback.response_time_stats(read_logs(spark, logs_path), look_back)
+    return lookback.response_time_stats(read_logs(spark, logs_path, look_back), look_back)

@@ -2,16 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from accesslake.functions.times import HOUR, floor_time
 from accesslake.landing.folder import LandingFolder, merged_schema
-from accesslake.operators.joins import look_up
+from accesslake.operators.joins import lookup_join
 from accesslake.schema import with_columns
-from accesslake.sources.storage import checkpointed
-from accesslake.sources.tables import Table, store
+from accesslake.sources.storage import checkpointed, require_separate
+from accesslake.sources.table import Table, write_table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -28,18 +28,18 @@ class Compaction:
 def compact(
     folder: LandingFolder, output_path: str, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> Compaction:
-    """Write the rows of all readable data files as a table partitioned by `landed_hour`.
+    """Rewrite a folder's many small files as a few large ones, partitioned by `landed_hour`.
 
     An hour gets one file per `target_file_bytes` of its sources, each written by its own task. The
     folder isn't changed, and unreadable files are listed in the table's subfolder `_skipped/files`.
-    The job fails if it wrote another number of rows than the footers promise.
+    A rerun replaces the table. The job fails if it wrote fewer rows than the footers promise.
     """
-    footers = checkpointed(folder.footers().withColumn("landed_hour", _landed_hour()))
+    require_separate(folder.spark, folder.path, output_path)
+    landed_hour = floor_time(F.col("modified_at"), HOUR)
+    footers = checkpointed(folder.footers().withColumn("landed_hour", landed_hour))
     schema = merged_schema(footers)
     table_schema = with_columns(schema, landed_hour=TimestampNTZType())
     table = Table(folder.spark, output_path, table_schema, ("landed_hour",))
-    if f"{folder.uri}/".startswith(f"{table.location.uri()}/"):
-        raise ValueError("the compacted table can't take the place of its sources")
 
     sources = footers.where(F.col("row_count") > 0)
     hours = sources.groupBy("landed_hour").agg(
@@ -47,27 +47,25 @@ def compact(
         F.sum("row_count").alias("source_rows"),
         F.ceil(F.sum("size_bytes") / target_file_bytes).alias("_shards"),
     )
-    expected_rows, shards = hours.agg(F.sum("source_rows"), F.sum("_shards")).first()
+    expected_rows, shards = hours.agg(F.zeroifnull(F.sum("source_rows")), F.sum("_shards")).first()
     routes = sources.join(hours, "landed_hour").select("file_path", "landed_hour", "_shards")
 
+    # A row's shard depends only on where it came from, so a retried task makes the same choice.
     rows = folder.read(schema).withColumn("_row", F.col("_metadata.row_index"))
     shard = F.pmod(F.xxhash64("file_path", "_row"), "_shards")
-    rows = look_up(rows, routes, ["file_path"]).repartition(shards or 1, "landed_hour", shard)
+    rows = lookup_join(rows, routes, ["file_path"]).repartition(shards or 1, "landed_hour", shard)
     written = Observation()
-    table.replace(rows.observe(written, F.count("*").alias("rows")))
-    if written.get["rows"] != (expected_rows or 0):
+    table.overwrite(rows.observe(written, F.count("*").alias("rows")))
+    if written.get["rows"] != expected_rows:
         raise RuntimeError(f"could read only {written.get['rows']} of {expected_rows} landed rows")
 
-    unreadable = footers.where(F.col("row_count").isNull())
-    skipped = store(unreadable.select("file_path", "size_bytes"), f"{output_path}/_skipped/files")
+    unreadable = footers.where(F.col("row_count").isNull()).select("file_path", "size_bytes")
+    skipped = write_table(unreadable, f"{output_path}/_skipped/files")
     return Compaction(table, skipped, _summary(table, hours))
 
 
-def _landed_hour() -> Column:
-    return floor_time(F.col("modified_at"), HOUR)
-
-
 def _summary(table: Table, hours: DataFrame) -> DataFrame:
+    """Per hour, the source files beside what is read back from the new table."""
     outputs = table.read().select("landed_hour", "bytes_sent", "_metadata.file_name")
     per_hour = outputs.groupBy("landed_hour").agg(
         F.count("*").alias("row_count"),

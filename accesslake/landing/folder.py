@@ -14,6 +14,7 @@ from accesslake.functions.times import from_epoch_micros
 from accesslake.landing import peek
 from accesslake.schema import RAW_SCHEMA, columns, with_columns
 from accesslake.sources.storage import Location
+from accesslake.sources.table import as_pattern
 
 DATA_FILE_PATTERN = "part-*.parquet"
 
@@ -58,11 +59,12 @@ class LandingFolder:
 
     def footers(self) -> DataFrame:
         """`files` with each one's `row_count` and `columns`, which are null if it is unreadable."""
-        uri, read, arrow_type = self.uri, peek.read_footers, to_arrow_type(_FOOTER)
+        uri = self.uri
+        arrow_type = to_arrow_type(_FOOTER)
 
         @F.arrow_udf(_FOOTER)
         def footer(names: pa.Array) -> pa.Array:
-            return pa.array(list(read(uri, names.to_pylist())), arrow_type)
+            return pa.array(list(peek.read_footers(uri, names.to_pylist())), arrow_type)
 
         # Marked as nondeterministic, it runs once and is not copied into later filters.
         files = self.files().withColumn("footer", footer.asNondeterministic()("file_path"))
@@ -71,11 +73,12 @@ class LandingFolder:
     def heads(self, rows: int) -> DataFrame:
         """The first `rows` of each readable file, numbered by `row_position`. No more is read."""
         head_type = ArrayType(RAW_SCHEMA)
-        uri, read, arrow_type = self.uri, peek.read_heads, to_arrow_type(head_type)
+        uri = self.uri
+        arrow_type = to_arrow_type(head_type)
 
         @F.arrow_udf(head_type)
         def head(names: pa.Array) -> pa.Array:
-            return pa.array(list(read(uri, names.to_pylist(), rows)), arrow_type)
+            return pa.array(list(peek.read_heads(uri, names.to_pylist(), rows)), arrow_type)
 
         numbered = self.files().select("file_path", F.posexplode(head("file_path")))
         return numbered.select("file_path", (F.col("pos") + 1).alias("row_position"), "col.*")
@@ -83,14 +86,15 @@ class LandingFolder:
     def read(self, schema: StructType) -> DataFrame:
         """The rows of all readable files, each with its `file_path`. Columns are found by name."""
         # A recursive lookup keeps Spark from taking subfolders for partitions. Their files are
-        # then pruned from the scan by path, before they are opened.
+        # then pruned from the scan by path, before they are opened. Given a pattern, Spark reads
+        # the files that are there, not those that a streaming sink's log says should be.
         reader = self.spark.read.schema(schema).options(
             pathGlobFilter=self.pattern, recursiveFileLookup=True, ignoreCorruptFiles=True
         )
         depth = F.regexp_count("_metadata.file_path", F.lit("/[^/]"))
         own_depth = F.regexp_count(F.lit(self.uri), F.lit("/[^/]")) + 1
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        rows = reader.parquet(self.path).where(depth == own_depth)
+        rows = reader.parquet(as_pattern(self.path)).where(depth == own_depth)
         return rows.select(name.alias("file_path"), "*")
 
 

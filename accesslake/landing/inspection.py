@@ -14,14 +14,17 @@ PREVIEW_ROWS = 5
 
 
 def inspect_files(folder: LandingFolder) -> DataFrame:
-    """Each data file's size and rows, and whether it is 'ok', 'empty' or 'unreadable'."""
+    """Check each data file: its size, its rows, and whether it is 'ok', 'empty' or 'unreadable'.
+
+    Only footers are read, so the cost goes by the number of files and not by their size.
+    """
     rows = F.col("row_count")
     state = F.when(rows > 0, "ok").when(rows == 0, "empty").otherwise("unreadable")
     return folder.footers().select("file_path", "size_bytes", state.alias("file_state"), rows)
 
 
 def column_drift(folder: LandingFolder, expected: Sequence[str] = LOG_FIELDS) -> DataFrame:
-    """The readable files whose column names, or their order, differ from `expected`."""
+    """Find the readable files whose column names, or their order, differ from `expected`."""
     names, wanted = F.col("columns.name"), F.lit(list(expected))
 
     def only_in(these: Column, those: Column) -> Column:
@@ -37,14 +40,15 @@ def column_drift(folder: LandingFolder, expected: Sequence[str] = LOG_FIELDS) ->
 
 
 def preview_files(folder: LandingFolder, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first `rows` of each readable file; `in_folder_head` marks the first of them all."""
-    heads, place = checkpointed(folder.heads(rows)), F.struct("file_path", "row_position")
+    """Show the first `rows` of each readable file; `in_folder_head` marks the first of them all."""
+    heads = checkpointed(folder.heads(rows))
+    place = F.struct("file_path", "row_position")
     last_of_head = heads.orderBy("file_path", "row_position").limit(rows).agg(F.max(place))
     return heads.withColumn("in_folder_head", place <= last_of_head.scalar())
 
 
 def union_files(folder: LandingFolder, schema: StructType | None = None) -> DataFrame:
-    """The rows of all readable data files as one table, each with its `file_path`.
+    """Read all readable data files as one table, each row with its `file_path`.
 
     Columns are matched by name and are null where a file lacks them. Without a `schema`, there is
     one for every column that any file has.

@@ -1,35 +1,34 @@
-"""What ingest gets and what it loses: faulty messages, unknown fields, gaps and late events."""
-
-from collections.abc import Sequence
-from datetime import timedelta
+"""What senders really send: faulty messages, unknown fields and the values of each column."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
-from accesslake.functions.measures import percent
 from accesslake.functions.messages import (
-    expanded_once,
+    expand_once,
     field_texts,
+    field_values,
     is_junk,
     json_type,
     parse_value,
 )
 from accesslake.functions.times import parse_event_time
-from accesslake.operators.parsing import parse_messages, with_event_time
-from accesslake.operators.running import running_max
-from accesslake.operators.windows import WINDOW_LENGTH, aggregate_windows
 from accesslake.schema import LOG_FIELDS, RAW_SCHEMA, with_columns
 
-ALLOWANCE_SECONDS = (0, 60, 300, 1800, 7200)
 
-_MASK_BITS = 6
-_LAST_BIT = (1 << _MASK_BITS) - 1
+def faulty_messages(messages: DataFrame) -> DataFrame:
+    """The messages that ingest can't fully read, each with the first `reason` that applies.
 
+    - empty: it has no bytes.
+    - not_object: it isn't a complete JSON object.
+    - wrong_type: a numeric field holds something that doesn't fit its column.
+    - no_fields: none of the seven fields has a value.
+    - bad_time: the time is missing or unreadable.
 
-def faulty_messages(messages: DataFrame) -> DataFrame:
-    """The messages that ingest can't fully read, each with the first `reason` that applies."""
-    value, is_damaged = F.col("value"), F.col("_damaged").isNotNull()
+    Other missing fields, extra fields and unusual values are no fault.
+    """
+    value = F.col("value")
+    is_damaged = F.col("_damaged").isNotNull()
     schema = with_columns(RAW_SCHEMA, _damaged=StringType())
     record = parse_value(value, schema, columnNameOfCorruptRecord="_damaged")
     # Only a message that is already suspect is parsed a second time.
@@ -40,22 +39,24 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
         .when(is_junk(), "no_fields")
         .when(parse_event_time(F.col("timestamp")).isNull(), "bad_time")
     )
-    parsed = messages.select("*", expanded_once(record))
+    parsed = messages.select("*", expand_once(record))
     return parsed.select(*messages.columns, reason.alias("reason")).dropna(subset="reason")
 
 
 def field_census(messages: DataFrame) -> DataFrame:
-    """How often, and from when to when, each top-level field was sent with each JSON type."""
+    """Count the top-level fields of the messages by name and JSON type.
+
+    Ingest silently drops the fields that aren't `in_schema` and the values of a wrong type. This
+    shows which those are, how many messages have them, and when they were first and last seen.
+    """
     value = F.col("value")
-    objects = messages.select(
-        "broker_time",
-        field_texts(value).alias("texts"),
-        parse_value(value, "map<string,variant>").alias("variants"),
-    )
-    entries = F.arrays_zip(F.map_keys("texts"), F.map_values("texts"), F.map_values("variants"))
-    fields = objects.select("broker_time", F.inline(entries).alias("field_name", "text", "variant"))
+    fields = messages.select(
+        "broker_time", value, F.explode(field_values(value)).alias("field_name", "variant")
+    ).withColumn("variant_schema", F.schema_of_variant("variant"))
+    text = field_texts(value)[F.col("field_name")]
+    field_type = json_type(F.col("variant"), F.col("variant_schema"), text)
     return (
-        fields.groupBy("field_name", json_type(F.col("text"), F.col("variant")).alias("json_type"))
+        fields.groupBy("field_name", field_type.alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),
             F.min("broker_time").alias("first_seen"),
@@ -66,10 +67,14 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Nulls, distinct values and range of each column. For text, the range is that of its length."""
+    """Give each column's nulls, exact number of distinct values and range, from one scan.
+
+    For text, the range is that of its length.
+    """
 
-    def profile(name: str, is_text: bool) -> Column:
-        measure = F.length(name) if is_text else F.col(name)
+    def profile(field: StructField) -> Column:
+        name = field.name
+        measure = F.length(name) if field.dataType == StringType() else F.col(name)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
@@ -79,86 +84,5 @@ def column_profile(raw: DataFrame) -> DataFrame:
             F.max(measure).cast("double").alias("max_value"),
         )
 
-    profiles = (profile(field.name, field.dataType == StringType()) for field in raw.schema)
-    return raw.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
-
-
-def reconcile_partitions(messages: DataFrame) -> DataFrame:
-    """Per topic partition: the offsets that are missing, and what became of those that are there.
-
-    Gaps are found without sorting. Offsets are set as bits in masks of 64, and a run of offsets
-    starts at every set bit whose predecessor is clear. A mask's last bit is handed to the next
-    mask, whose first bit it precedes.
-    """
-    offset, mask = F.col("msg_offset"), F.col("mask")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.bitwiseAND(_LAST_BIT))
-    masks = (
-        parse_messages(messages, keep=["msg_partition", "msg_offset"])
-        .groupBy("msg_partition", F.shiftright(offset, _MASK_BITS).alias("block"))
-        .agg(
-            F.bit_or(bit).alias("mask"),
-            F.count("*").alias("messages"),
-            F.min(offset).alias("first"),
-            F.max(offset).alias("last"),
-            F.count_if(is_junk()).alias("junk"),
-            F.count(parse_event_time(F.col("timestamp"))).alias("timed"),
-        )
-    )
-    handed_on = F.col("step") == 1
-    steps = F.when(F.getbit(mask, F.lit(_LAST_BIT)) == 1, F.lit([0, 1])).otherwise(F.lit([0]))
-    own = (F.max(F.when(~handed_on, F.col(name))).alias(name) for name in masks.columns[2:])
-    masks = (
-        masks.withColumn("step", F.explode(steps))
-        .groupBy("msg_partition", F.col("block") + F.col("step"))
-        .agg(F.max("step").alias("carry"), *own)
-    )
-    predecessors = F.shiftleft(mask, 1).bitwiseOR(F.col("carry"))
-    runs = F.sum(F.bit_count(mask.bitwiseAND(F.bitwise_not(predecessors))))
-    return masks.groupBy("msg_partition").agg(
-        F.sum("messages").alias("message_count"),
-        F.min("first").alias("first_offset"),
-        F.max("last").alias("last_offset"),
-        (F.max("last") - F.min("first") - F.sum(F.bit_count(mask)) + 1).alias("missing_offsets"),
-        (runs - 1).alias("gap_count"),
-        F.sum("junk").alias("junk_rows"),
-        (F.sum("messages") - F.sum("junk") - F.sum("timed")).alias("untimed_rows"),
-        F.sum("timed").alias("timed_rows"),
-    )
-
-
-def lateness_audit(
-    messages: DataFrame,
-    allowance_seconds: Sequence[int] = ALLOWANCE_SECONDS,
-    window_length: timedelta = WINDOW_LENGTH,
-) -> DataFrame:
-    """For each lateness allowance, how many messages would find their window closed.
-
-    This is the worst case, in which the watermark moves after every arrival. A message is late if
-    an earlier arrival had an event time at least the allowance past the end of its window.
-    """
-    events = with_event_time(parse_messages(messages, ["broker_time"], ["timestamp"]))
-    aggregates = [F.count("*").alias("messages"), F.max("timestamp").alias("newest")]
-    arrivals = aggregate_windows(events, ["broker_time"], aggregates, window_length)
-    # Among simultaneous arrivals earlier windows come first, so none of them makes another late.
-    order = ["broker_time", "window_end"]
-    arrivals = running_max(arrivals.drop("window_start"), [], order, F.col("newest"))
-
-    overdue, messages_in_row = F.col("preceding") - F.col("window_end"), F.col("messages")
-    late = (
-        F.sum(F.when(overdue >= F.lit(timedelta(seconds=seconds)), messages_in_row))
-        for seconds in allowance_seconds
-    )
-    windows = arrivals.groupBy("window_end").agg(
-        F.sum(messages_in_row).alias("messages"), F.array(*late).alias("late")
-    )
-    per_allowance = (
-        F.struct(
-            F.lit(seconds).alias("allowance_seconds"),
-            F.zeroifnull(F.sum("messages")).alias("timed_messages"),
-            F.zeroifnull(F.sum(F.col("late")[index])).alias("late_messages"),
-            F.count(F.col("late")[index]).alias("windows_affected"),
-        )
-        for index, seconds in enumerate(allowance_seconds)
-    )
-    audit = windows.agg(F.array(*per_allowance).alias("rows")).select(F.inline("rows"))
-    return audit.withColumn("late_rate", percent("late_messages", "timed_messages"))
+    profiles = F.array(*map(profile, raw.schema))
+    return raw.agg(profiles.alias("columns")).select(F.inline("columns"))

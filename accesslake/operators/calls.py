@@ -1,7 +1,9 @@
 """Answer a whole table of look-back calls in one job.
 
-Each call gets what the report of the same name in `lookback` would give it. Calls that ask the
-same thing are answered once, and no call is ever joined to the requests in its range.
+Each call gets what the report of the same name in `lookback` would give it. Its range runs from
+`look_back_hours` before `requested_at` up to that time, both included; null hours mean 24, and
+negative ones give an empty range. Calls that ask the same thing are answered once, and no call is
+ever joined to the requests in its range.
 """
 
 from datetime import datetime, timedelta
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 from accesslake.functions.measures import floor_div, is_ok, percent
 from accesslake.functions.summaries import Moments, Sums
 from accesslake.functions.times import DEFAULT_HOURS, EPOCH, HOUR, epoch_micros, micros
-from accesslake.operators.joins import fan_out, join_on, row_bytes
+from accesslake.operators.joins import fan_out_join, null_safe_join, row_bytes
+from accesslake.operators.leaders import contender_counts
 from accesslake.operators.lookback import DEFAULT_LIMIT, statistics_of_moments
 from accesslake.operators.ranges import RANGE, Ranges, summarise_ranges, summarise_ranges_by
 from accesslake.operators.ranking import busiest_ips
@@ -33,7 +36,10 @@ def _on_route(calls: DataFrame, route: str) -> DataFrame:
 
 
 def answer_ip_calls(calls: DataFrame, logs: DataFrame) -> DataFrame:
-    """One row of per-address figures for each call on the route `ip`."""
+    """Give each call on the route `ip` the requests, speed and success rates of its address.
+
+    A call without an address, or whose address made no requests, gets a count of 0 and nulls.
+    """
     calls = _on_route(calls, "ip")
     sums = Sums(
         requests=F.count("*"),
@@ -42,8 +48,9 @@ def answer_ip_calls(calls: DataFrame, logs: DataFrame) -> DataFrame:
         answered=F.count("status_code"),
         ok=F.count_if(is_ok()),
     )
-    answers = summarise_ranges(logs, Ranges.of(calls, "ip"), sums, _ADDRESS_TICK)
-    return join_on(calls, answers, ["ip", *RANGE], "left").select(
+    ranges = Ranges.of(calls.dropna(subset="ip"), "ip")
+    answers = summarise_ranges(logs, ranges, sums, _ADDRESS_TICK)
+    return null_safe_join(calls, answers, ["ip", *RANGE], "left").select(
         "request_id",
         "ip",
         F.zeroifnull("requests").alias("total_requests"),
@@ -54,26 +61,27 @@ def answer_ip_calls(calls: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def answer_response_time_calls(calls: DataFrame, logs: DataFrame) -> DataFrame:
-    """One row of response-time statistics for each call on the route `response-times`."""
+    """Give each call on the route `response-times` the site's response-time statistics."""
     calls = _on_route(calls, "response-times")
     timed = logs.dropna(subset="response_time")
     answers = summarise_ranges(timed, Ranges.of(calls), Moments("response_time"), _SITE_TICK)
-    return join_on(calls, answers, RANGE, "left").select("request_id", *statistics_of_moments())
+    answered = null_safe_join(calls, answers, RANGE, "left")
+    return answered.select("request_id", *statistics_of_moments())
 
 
 def answer_endpoint_calls(
-    calls: DataFrame, metrics: DataFrame, window_length: timedelta = WINDOW_LENGTH
+    calls: DataFrame, metrics: DataFrame, length: timedelta = WINDOW_LENGTH
 ) -> DataFrame:
-    """The endpoint report for each call on the route `endpoints`.
+    """Give each call on the route `endpoints` its endpoint report, from the metrics table.
 
     A call's range is restated as the starts of the first and last whole window in it, so calls
-    that are moments apart share one answer. `window_length` is that of the table's windows.
+    that are moments apart share one answer. `length` is that of the table's windows.
     """
-    length = micros(window_length)
+    step = micros(length)
     calls = _on_route(calls, "endpoints").select(
         "request_id",
-        (-floor_div(-F.col("range_start"), length) * length).alias("range_start"),
-        ((floor_div(F.col("range_end"), length) - 1) * length).alias("range_end"),
+        (-floor_div(-F.col("range_start"), step) * step).alias("range_start"),
+        ((floor_div(F.col("range_end"), step) - 1) * step).alias("range_end"),
     )
     windows = metrics.withColumn("timestamp", F.col("time_window.start"))
     windows = windows.withColumnRenamed("window_date", "log_date")
@@ -82,8 +90,8 @@ def answer_endpoint_calls(
         means=F.count("avg_response_time"),
         mean_sum=F.sum("avg_response_time"),
     )
-    answers = summarise_ranges_by(windows, Ranges.of(calls), sums, window_length, "endpoint")
-    return fan_out(answers, calls, RANGE, spread_by="endpoint").select(
+    answers = summarise_ranges_by(windows, Ranges.of(calls), sums, length, "endpoint")
+    return fan_out_join(answers, calls, RANGE, spread_by="endpoint").select(
         "request_id",
         "endpoint",
         "total_requests",
@@ -92,23 +100,31 @@ def answer_endpoint_calls(
 
 
 def answer_top_ip_calls(calls: DataFrame, logs: DataFrame) -> DataFrame:
-    """The busiest addresses for each call on the route `top-ips`, as many as it asks for."""
+    """Give each call on the route `top-ips` its busiest addresses, as many as it asks for.
+
+    A null `row_limit` means 10. A call that asks for none, or has an empty range, gives no rows.
+    """
     limit = F.coalesce("row_limit", F.lit(DEFAULT_LIMIT)).alias("row_limit")
     calls = _on_route(calls, "top-ips").select("request_id", *RANGE, limit).where("row_limit > 0")
 
-    # Ranks are matched in pages that double in length, so that a call for ten addresses is not
-    # paired with the million that another call wants of the same range.
-    def page(rank: str) -> Column:
-        return F.length(F.bin(rank))
-
-    pages = calls.withColumn("page", F.explode(F.sequence(F.lit(1), page("row_limit"))))
-    longest_list, size = pages.agg(F.max("row_limit"), F.sum(row_bytes(pages))).first()
+    pages = calls.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("row_limit"))))
+    longest_list, size_bytes = pages.agg(
+        F.zeroifnull(F.max("row_limit")), F.zeroifnull(F.sum(row_bytes(pages)))
+    ).first()
 
-    sums = Sums(request_count=F.count("*"))
-    counts = summarise_ranges_by(logs, Ranges.of(calls), sums, _ADDRESS_TICK, "ip")
-    ranked = busiest_ips(counts, RANGE, longest_list or 0).withColumn("page", page("ip_rank"))
+    counts = contender_counts(logs, calls, longest_list)
+    ranked = busiest_ips(counts, RANGE, longest_list).withColumn("page", _page_of("ip_rank"))
     return (
-        fan_out(ranked, pages, [*RANGE, "page"], spread_by="ip", at_most=size or 0)
+        fan_out_join(ranked, pages, [*RANGE, "page"], spread_by="ip", max_bytes=size_bytes)
         .where(F.col("ip_rank") <= F.col("row_limit"))
         .select("request_id", "ip_rank", "ip", "request_count")
     )
+
+
+def _page_of(rank: str) -> Column:
+    """Ranks are matched to calls in pages that double in length.
+
+    That way a call for ten addresses is not paired with the million that another call wants of the
+    same range.
+    """
+    return F.length(F.bin(rank))

@@ -7,7 +7,7 @@ the shuffle, however many there are.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.operators.joins import narrowed
+from accesslake.operators.joins import prefilter
 from accesslake.schema import LOG_FIELDS
 
 
@@ -16,12 +16,12 @@ def distinct_requests(logs: DataFrame) -> DataFrame:
     return logs.groupBy(*LOG_FIELDS).agg(F.count("*").alias("copies"))
 
 
-def missing_requests(batch: DataFrame, held: DataFrame, batch_rows: int | None = None) -> DataFrame:
+def missing_requests(batch: DataFrame, held: DataFrame) -> DataFrame:
     """Each request of `batch` that `held` lacks, once.
 
     While the batch is small, as a stream's are, `held` is scanned but hardly any of it is shuffled.
     """
-    candidates = narrowed(held, batch, LOG_FIELDS, batch_rows)
+    candidates = prefilter(held, batch, LOG_FIELDS)
     both = candidates.select(*LOG_FIELDS, F.lit(True).alias("is_held")).unionByName(
         batch.select(*LOG_FIELDS, F.lit(False).alias("is_held"))
     )

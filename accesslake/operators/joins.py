@@ -1,27 +1,40 @@
 """Joins that broadcast only what is known to be small, and hold up when one key is hot.
 
-The limit for a broadcast is the session's `spark.sql.autoBroadcastJoinThreshold`. Spark applies it
-to estimates, which are far too low after an `explode`; here it is applied to measured sizes. A
-caller that already knows an upper bound passes it as `at_most`, which can save the measuring.
+Spark decides on a broadcast from estimates, which are far too low after an `explode` and far too
+high after an aggregation. Here a side is broadcast only if its size is bounded by construction, or
+has been measured against the session's `spark.accesslake.broadcastLimitBytes`.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-_WORD = 8
+from accesslake.functions.measures import single_bit
+
+BROADCAST_LIMIT_SETTING = "spark.accesslake.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+# Bytes that a row and each of its fields take in a hash table, apart from their text.
+_ROW_OVERHEAD = 48
+_FIELD_OVERHEAD = 8
+
 _MAX_SALTS = 256
 
+# The Bloom filter has 2^20 words of 64 bits. A key sets three bits of one word.
+_FILTER_WORD_BITS = 20
+_FILTER_PROBES = 3
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def row_bytes(frame: DataFrame) -> Column:
-    """About how much memory a row of `frame` takes."""
-    size = F.lit(_WORD * len(frame.columns))
+    """About how much memory a row of `frame` takes once it is broadcast."""
+    size = F.lit(_ROW_OVERHEAD + _FIELD_OVERHEAD * len(frame.columns))
     for field in frame.schema:
         is_text = isinstance(field.dataType, (StringType, BinaryType))
         if is_text or not isinstance(field.dataType, AtomicType):
@@ -29,69 +42,107 @@ def row_bytes(frame: DataFrame) -> Column:
     return size
 
 
-def fits_broadcast(frame: DataFrame, at_most: int | None = None) -> bool:
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def total_bytes(frame: DataFrame) -> int:
+    """Run a job that adds up `row_bytes`."""
+    return frame.agg(F.zeroifnull(F.sum(row_bytes(frame)))).first()[0]
+
+
+def fits_broadcast(frame: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether `frame` is within the limit. A known upper bound can save measuring it."""
+    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if limit < 0:
         return False
-    if at_most is not None and at_most <= limit:
+    if max_bytes is not None and max_bytes <= limit:
         return True
-    return frame.agg(F.zeroifnull(F.sum(row_bytes(frame)))).first()[0] <= limit
+    return total_bytes(frame) <= limit
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, where null equals null as it does in a grouping."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def look_up(
+def lookup_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    at_most: int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Join `rows` to a table that has one or a few rows per key.
 
     A large table takes a sort-merge join, in which adaptive execution splits the hot keys.
     """
-    hint = "broadcast" if fits_broadcast(table, at_most) else "merge"
-    return join_on(rows, table.hint(hint), keys, how)
+    hint = "broadcast" if fits_broadcast(table, max_bytes) else "merge"
+    return null_safe_join(rows, table.hint(hint), keys, how)
 
 
-def fan_out(
+def fan_out_join(
     rows: DataFrame,
     partners: DataFrame,
     keys: Sequence[str],
     spread_by: str,
-    at_most: int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """An inner join on few keys, in which a row finds many partners.
 
     The output is far larger than the input, so Spark, which sizes tasks by their input, would give
-    a key or even the whole join to one task. Here each key's rows are dealt out by `spread_by`.
+    a key or even the whole join to one task. Here each key's rows are dealt out by `spread_by`,
+    and the partners reach every share: by broadcast if they fit, and otherwise by salting.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    if fits_broadcast(partners, at_most):
+    if fits_broadcast(partners, max_bytes):
         return rows.repartition(tasks, spread_by).join(F.broadcast(partners), list(keys))
-    salts, salted_keys = min(tasks, _MAX_SALTS), [*keys, "_salt"]
+    salts = min(tasks, _MAX_SALTS)
+    salted_keys = [*keys, "_salt"]
     rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     partners = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     rows, partners = (side.repartition(tasks, *salted_keys) for side in (rows, partners))
     return rows.join(partners.hint("merge"), salted_keys).drop("_salt")
 
 
-def narrowed(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], key_count: int | None = None
-) -> DataFrame:
-    """Shed, without a shuffle, rows whose keys `wanted` doesn't have.
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shed, without shuffling them, most of the rows whose keys `wanted` doesn't have.
 
-    This only saves work. Keys are compared by hash, and with too many of them to broadcast all
-    rows stay, so the caller must still match exactly. `key_count` is an upper bound, if known.
+    The wanted keys are folded into a Bloom filter of a fixed size, which is broadcast. No wanted
+    row is ever lost, and equal keys pass or fail together. Other keys slip through: a few in a
+    hundred when eight million are wanted, and nearly all beyond a hundred million. So this only
+    saves work, and the caller must still match exactly.
+    """
+    fingerprint = F.col("_fingerprint")
+    word = F.shiftrightunsigned(fingerprint, 64 - _FILTER_WORD_BITS)
+    probes = (single_bit(F.shiftright(fingerprint, 6 * probe)) for probe in range(_FILTER_PROBES))
+    bits = reduce(lambda some, more: some.bitwiseOR(more), probes)
+
+    bloom_filter = (
+        wanted.select(F.xxhash64(*keys).alias("_fingerprint"))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseOR(F.col("_bits")) == F.col("_bits"))
+    return (
+        rows.withColumn("_fingerprint", F.xxhash64(*keys))
+        .join(F.broadcast(bloom_filter), may_be_wanted)
+        .drop("_fingerprint", "_word", "_bits")
+    )
+
+
+def split_busiest(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the most frequent values of `key`, and all other rows.
+
+    As many values are taken as there are shuffle partitions, which bounds the broadcast. Each of
+    the other values then has fewer rows than an average task, so it is safe to group by them.
     """
-    fingerprint = F.xxhash64(*keys)
-    fingerprints = wanted.select(fingerprint.alias("_fingerprint")).distinct()
-    if not fits_broadcast(fingerprints, key_count and key_count * _WORD):
-        return rows
-    return rows.join(F.broadcast(fingerprints), fingerprint == F.col("_fingerprint"), "left_semi")
+    busiest = (
+        rows.groupBy(key)
+        .count()
+        .orderBy(F.desc("count"), key)
+        .limit(shuffle_partitions(rows.sparkSession))
+        .select(key)
+    )
+    return (
+        null_safe_join(rows, F.broadcast(busiest), [key], "left_semi"),
+        null_safe_join(rows, F.broadcast(busiest), [key], "left_anti"),
+    )

@@ -14,7 +14,7 @@ from accesslake.functions.measures import (
 )
 from accesslake.functions.summaries import Moments
 from accesslake.functions.times import EPOCH, MICROSECOND, LookBack, as_utc, time_literal
-from accesslake.operators.joins import join_on
+from accesslake.operators.joins import null_safe_join
 from accesslake.operators.ranking import busiest_ips, exact_percentile, ranked_values
 from accesslake.operators.windows import WINDOW_LENGTH
 
@@ -58,10 +58,11 @@ def windows_within(metrics: DataFrame, look_back: LookBack) -> DataFrame:
 
 
 def endpoint_metrics(metrics: DataFrame, look_back: LookBack, weighted: bool = False) -> DataFrame:
-    """Total requests and response time per endpoint, from the metrics table.
+    """Report total requests and response time per endpoint, from the metrics table.
 
-    By default every window counts the same in `avg_response_time`. With `weighted`, every request
-    does, and the column is called `weighted_response_time`.
+    A window that the look-back covers only in part is left out. By default every window counts the
+    same in `avg_response_time`. With `weighted`, every request does, so that quiet windows can't
+    distort the figure, and the column is called `weighted_response_time`.
     """
     mean, requests = F.col("avg_response_time"), F.col("request_count")
     if weighted:
@@ -93,7 +94,10 @@ def all_ip_metrics(logs: DataFrame, look_back: LookBack) -> DataFrame:
 
 
 def top_ips(logs: DataFrame, look_back: LookBack, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """The addresses with the most requests. Requests without an address compete as one."""
+    """The addresses with the most requests. Requests without an address compete as one.
+
+    Every task keeps only its own leaders, so the counts are never sorted as a whole.
+    """
     counts = within(logs, look_back).groupBy("ip").agg(F.count("*").alias("request_count"))
     return busiest_ips(counts, [], limit).select("ip_rank", "ip", "request_count")
 
@@ -101,11 +105,12 @@ def top_ips(logs: DataFrame, look_back: LookBack, limit: int = DEFAULT_LIMIT) ->
 def top_ips_per_endpoint(
     logs: DataFrame, look_back: LookBack, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
-    """Each endpoint's busiest addresses, with their percentage of its requests."""
+    """List each endpoint's busiest addresses, with their percentage of its requests."""
     recent = within(logs, look_back)
     counts = recent.groupBy("endpoint", "ip").agg(F.count("*").alias("request_count"))
     totals = recent.groupBy("endpoint").agg(F.count("*").alias("endpoint_requests"))
-    return join_on(busiest_ips(counts, ["endpoint"], limit), totals, ["endpoint"], "inner").select(
+    leaders = busiest_ips(counts, ["endpoint"], limit)
+    return null_safe_join(leaders, totals, ["endpoint"], "inner").select(
         "endpoint",
         "ip_rank",
         "ip",
@@ -122,7 +127,11 @@ def response_time_stats(logs: DataFrame, look_back: LookBack) -> DataFrame:
 def endpoint_response_percentiles(
     logs: DataFrame, look_back: LookBack, percentiles: Mapping[str, float] = PERCENTILES
 ) -> DataFrame:
-    """Response-time statistics per endpoint, with exact percentiles."""
+    """Report response-time statistics per endpoint, with exact percentiles.
+
+    Spark's own exact percentile gathers a group's values in one task. Here equal values are counted
+    first and then ranked across tasks, so one endpoint may hold any share of the requests.
+    """
     timed = within(logs, look_back).dropna(subset="response_time")
     value = F.col("response_time")
     values = ranked_values(timed, ["endpoint"], "response_time").withColumns(
@@ -147,7 +156,7 @@ def statistics_of_moments() -> list[Column]:
 
 
 def user_agent_traffic(logs: DataFrame, look_back: LookBack) -> DataFrame:
-    """Requests, speed, addresses and bytes per user agent, with its percentage of all requests."""
+    """Report requests, speed, addresses and bytes per user agent, and its share of the traffic."""
     recent = within(logs, look_back)
     per_agent = recent.groupBy("user_agent").agg(
         *load_and_speed(),
@@ -159,8 +168,12 @@ def user_agent_traffic(logs: DataFrame, look_back: LookBack) -> DataFrame:
 
 
 def endpoint_change(logs: DataFrame, look_back: LookBack) -> DataFrame:
-    """Each endpoint's load and speed in the look-back, beside those of the period before it."""
-    is_current, time = look_back.covers(F.col("timestamp")), F.col("response_time")
+    """Compare each endpoint's load and speed in the look-back with the period before it.
+
+    The instant between the two belongs to the look-back. The change is null for a new endpoint.
+    """
+    is_current = look_back.covers(F.col("timestamp"))
+    time = F.col("response_time")
     current, previous = F.count_if(is_current), F.count_if(~is_current)
     both_periods = within(logs, LookBack(look_back.end, 2 * look_back.hours))
     return both_periods.groupBy("endpoint").agg(

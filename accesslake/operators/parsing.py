@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from accesslake.functions.messages import encode_message, expanded_once, is_junk, parse_value
+from accesslake.functions.messages import encode_message, expand_once, is_junk, parse_value
 from accesslake.functions.times import parse_event_time
 from accesslake.schema import LOG_FIELDS, RAW_SCHEMA
 
@@ -17,10 +17,11 @@ def parse_messages(
     """One raw row per message, after the message columns named in `keep`.
 
     A missing or ill-typed field is null by itself; a value that isn't a JSON object gives only
-    nulls. Name just the `fields` that are needed, and the parser skips the others.
+    nulls. Names must match exactly, and other fields are ignored. Name just the `fields` that are
+    needed, and the parser skips the rest.
     """
     schema = StructType([RAW_SCHEMA[name] for name in fields])
-    return messages.select(*keep, expanded_once(parse_value(F.col("value"), schema)))
+    return messages.select(*keep, expand_once(parse_value(F.col("value"), schema)))
 
 
 def with_event_time(raw: DataFrame) -> DataFrame:
@@ -30,11 +31,12 @@ def with_event_time(raw: DataFrame) -> DataFrame:
 
 
 def with_log_date(logs: DataFrame) -> DataFrame:
+    """Add `log_date`, the UTC date by which the logs table is partitioned."""
     return logs.withColumn("log_date", F.col("timestamp").cast("date"))
 
 
 def raw_as_logs(raw: DataFrame) -> DataFrame:
-    """Every raw row that has any content, as a log row."""
+    """Every raw row that has any content, as a log row. Only the time is converted."""
     return with_event_time(raw.where(~is_junk()))
 
 
@@ -43,13 +45,22 @@ def junk_rows(raw_files: DataFrame) -> DataFrame:
     return raw_files.where(is_junk()).withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def timed_events(messages: DataFrame, *fields: str) -> DataFrame:
-    """The messages that have a readable time, as log rows; only `fields` if any are named."""
-    others = fields or LOG_FIELDS[1:]
-    raw = parse_messages(messages, fields=("timestamp", *others))
+def timed_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that have a readable time, as log rows. The time is read only once."""
+    others = [name for name in raw.columns if name != "timestamp"]
     time = F.struct(parse_event_time(F.col("timestamp")).alias("timestamp"))
-    events = raw.select(expanded_once(time), *others)
-    return with_log_date(events.where(F.col("timestamp").isNotNull()))
+    return with_log_date(raw.select(expand_once(time), *others).dropna(subset="timestamp"))
+
+
+def timed_events(
+    messages: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = LOG_FIELDS
+) -> DataFrame:
+    """The messages that have a readable time, as log rows with `timestamp` and `log_date`.
+
+    `keep` and `fields` choose the other columns, as in `parse_messages`.
+    """
+    others = [name for name in fields if name != "timestamp"]
+    return timed_rows(parse_messages(messages, keep, ["timestamp", *others]))
 
 
 def as_message_values(logs: DataFrame) -> DataFrame:

@@ -2,8 +2,13 @@
 
 Joining rows to the ranges that hold them would cost rows times ranges. Instead, time is cut into
 ticks, ticks are grouped into blocks of 16, those into blocks of 256 and so on. Rows are summarised
-per block, and a range is put together from a few dozen blocks and the two ticks in which it starts
-and ends. Summaries are only ever added, so one range's extreme values can't leak into another.
+per block, and a range is put together from a few dozen blocks and its two edges, the ticks in
+which it starts and ends. A range from within tick 13 to within tick 50 is made of:
+
+    edge 13 | tick 14 | tick 15 | block 16-31 | block 32-47 | tick 48 | tick 49 | edge 50
+
+Summaries are only ever added. Subtracting running totals would be simpler, but gives no minimum or
+maximum, and lets one extreme value spoil the sums of all later ranges.
 """
 
 from dataclasses import dataclass
@@ -15,7 +20,13 @@ from pyspark.sql import functions as F
 from accesslake.functions.measures import floor_div
 from accesslake.functions.summaries import Summary
 from accesslake.functions.times import EPOCH, HOUR, MICROSECOND, LookBack, epoch_micros, micros
-from accesslake.operators.joins import fan_out, look_up, narrowed, row_bytes
+from accesslake.operators.joins import (
+    fan_out_join,
+    lookup_join,
+    null_safe_join,
+    prefilter,
+    row_bytes,
+)
 from accesslake.operators.lookback import within
 
 # The columns that give a range, in microseconds since 1970. Both ends are included.
@@ -23,20 +34,23 @@ RANGE = ("range_start", "range_end")
 
 _LEVEL_BITS = 4
 _BRANCHES = 1 << _LEVEL_BITS
-# A block is numbered by its position times _LEVELS plus its level. The last level marks a tick
-# that a range covers only in part.
+# A block is numbered by its position times _LEVELS plus its level. The last level marks an edge.
 _LEVELS = 17
 _EDGE_LEVEL = _LEVELS - 1
 
 
 @dataclass(frozen=True)
 class Ranges:
-    """The distinct, non-empty ranges of some calls, measured once for all the joins on them."""
+    """The distinct, non-empty ranges of some calls, measured once for all the joins on them.
+
+    `shortest` and `longest` are in microseconds, and `shortest` disregards single instants.
+    `extent` covers all of the ranges.
+    """
 
     frame: DataFrame
     keys: tuple[str, ...]
     count: int
-    size: int
+    size_bytes: int
     shortest: int | None
     longest: int
     extent: LookBack
@@ -45,8 +59,8 @@ class Ranges:
     def of(cls, calls: DataFrame, *keys: str) -> "Ranges":
         """With `keys`, a range concerns only the rows that have the same values in them."""
         length = F.col("range_end") - F.col("range_start")
-        frame = calls.where(length >= 0).select(*keys, *RANGE).dropna().distinct()
-        count, size, shortest, longest, first, last = frame.agg(
+        frame = calls.where(length >= 0).select(*keys, *RANGE).distinct()
+        count, size_bytes, shortest, longest, first, last = frame.agg(
             F.count("*"),
             F.zeroifnull(F.sum(row_bytes(frame))),
             F.min(F.nullifzero(length)),
@@ -55,59 +69,73 @@ class Ranges:
             F.zeroifnull(F.max("range_end")),
         ).first()
         extent = LookBack(EPOCH + last * MICROSECOND, hours=(last - first) // micros(HOUR) + 1)
-        return cls(frame, keys, count, size, shortest, longest, extent)
+        return cls(frame, keys, count, size_bytes, shortest, longest, extent)
 
 
 class _Grid:
-    """Ticks and blocks, fine enough for the shortest range and coarse enough for the longest."""
+    """Ticks and blocks, fine enough for the shortest range and coarse enough for the longest.
+
+    No tick is longer than a range, so only a single instant starts and ends in the same tick.
+    """
 
     def __init__(self, ranges: Ranges, tick: timedelta) -> None:
         self.ranges = ranges
         self.tick = min(micros(tick), ranges.shortest or micros(tick))
         self.levels = (ranges.longest // self.tick).bit_length() // _LEVEL_BITS + 1
+
+    @property
+    def max_cover_bytes(self) -> int:
+        """An upper bound on the size of the ranges, repeated for each of their blocks."""
         blocks_per_range = 2 * _BRANCHES * self.levels
-        self.max_blocks = ranges.count * blocks_per_range
-        self.max_bytes = 2 * ranges.size * blocks_per_range
+        return 2 * self.ranges.size_bytes * blocks_per_range
 
     def tick_of(self, time: str) -> Column:
         return floor_div(F.col(time), self.tick)
 
-    def placed(self, rows: DataFrame) -> DataFrame:
-        """The rows that some range may hold, with their `time` and `tick`."""
+    def place(self, rows: DataFrame) -> DataFrame:
+        """The rows that some range may hold, with their `time` in microseconds and `tick`."""
         rows = within(rows, self.ranges.extent).withColumn("time", epoch_micros(F.col("timestamp")))
         return rows.withColumn("tick", self.tick_of("time"))
 
     def enclosing_blocks(self) -> list[Column]:
         """The block of each level that holds a row's `tick`."""
         return [
-            F.shiftright("tick", _LEVEL_BITS * level) * _LEVELS + level
-            for level in range(self.levels)
+            _block(F.shiftright("tick", _LEVEL_BITS * level), level) for level in range(self.levels)
         ]
 
-    def edge_block(self, time: str) -> Column:
-        return self.tick_of(time) * _LEVELS + _EDGE_LEVEL
-
-    def inner_blocks(self) -> Column:
-        """The fewest blocks that make up the ticks between a range's first and its last."""
-        first, stop = self.tick_of("range_start") + 1, self.tick_of("range_end")
-
-        def whole_blocks(level: Column) -> tuple[Column, Column]:
-            bits = level * _LEVEL_BITS
-            low = -F.call_function("shiftright", -first, bits)
-            return low, F.call_function("shiftright", stop, bits)
-
-        def numbers(low: Column, high: Column) -> Column:
-            return F.when(low < high, F.sequence(low, high - 1)).otherwise(F.array())
-
-        def blocks_without_whole_parent(level: Column) -> Column:
-            (low, high), (parent_low, parent_high) = whole_blocks(level), whole_blocks(level + 1)
-            gap_low = F.least(high, parent_low * _BRANCHES)
-            gap_high = F.greatest(gap_low, parent_high * _BRANCHES)
-            positions = F.concat(numbers(low, gap_low), numbers(gap_high, high))
-            return F.transform(positions, lambda position: position * _LEVELS + level)
-
-        levels = F.sequence(F.lit(0), F.lit(self.levels - 1))
-        return F.flatten(F.transform(levels, blocks_without_whole_parent))
+    def edge_cover(self) -> DataFrame:
+        """Each range with the `block` of its first and of its last tick."""
+        edges = F.array(*(_block(self.tick_of(end), _EDGE_LEVEL) for end in RANGE))
+        return self.ranges.frame.withColumn("block", F.explode(F.array_distinct(edges)))
+
+    def inner_cover(self) -> DataFrame:
+        """Each range with every `block` that lies between its edges while its parent doesn't."""
+        bits = F.col("level") * _LEVEL_BITS
+        first_tick = self.tick_of("range_start") + 1
+        # On each level, the blocks from `low` up to but not including `high` are wholly inside.
+        levels = self.ranges.frame.withColumn("level", F.explode(F.lit(list(range(self.levels)))))
+        levels = levels.withColumns(
+            {
+                "low": -F.call_function("shiftright", -first_tick, bits),
+                "high": F.call_function("shiftright", self.tick_of("range_end"), bits),
+            }
+        )
+        low, high = F.col("low"), F.col("high")
+        parents_low = F.least(high, -floor_div(-low, _BRANCHES) * _BRANCHES)
+        parents_high = F.greatest(parents_low, floor_div(high, _BRANCHES) * _BRANCHES)
+        positions = F.concat(_numbers(low, parents_low), _numbers(parents_high, high))
+        block = _block(F.col("position"), F.col("level")).alias("block")
+        blocks = levels.withColumn("position", F.explode(positions))
+        return blocks.select(*self.ranges.frame.columns, block)
+
+
+def _block(position: Column, level: Column | int) -> Column:
+    return position * _LEVELS + level
+
+
+def _numbers(low: Column, high: Column) -> Column:
+    """The integers from `low` up to but not including `high`, as an array."""
+    return F.when(low < high, F.sequence(low, high - 1)).otherwise(F.array())
 
 
 def summarise_ranges(
@@ -115,12 +143,12 @@ def summarise_ranges(
 ) -> DataFrame:
     """One summary per range, all nulls if it holds no rows. The work is rows plus ranges.
 
-    `tick` affects only speed. It should be long enough for one key to have several rows in it.
+    `tick` affects only speed. It should be long enough for a busy key to have many rows in it, and
+    short enough for most ticks to be no range's edge.
     """
-    grid, keys = _Grid(ranges, tick), ranges.keys
-    if keys:
-        rows = narrowed(rows, ranges.frame, keys, ranges.count)
-    rows = grid.placed(rows)
+    grid = _Grid(ranges, tick)
+    keys = ranges.keys
+    rows = grid.place(prefilter(rows, ranges.frame, keys) if keys else rows)
 
     blocks = (
         rows.groupBy(*keys, "tick")
@@ -129,9 +157,8 @@ def summarise_ranges(
         .groupBy(*keys, "block")
         .agg(*summary.merged())
     )
-    cover = ranges.frame.withColumn("block", F.explode(grid.inner_blocks()))
-    inner = cover.join(blocks.hint("merge"), [*keys, "block"]).drop("block")
-    parts = inner.unionByName(_edge_summaries(rows, grid, summary))
+    inner = null_safe_join(grid.inner_cover(), blocks.hint("merge"), [*keys, "block"], "inner")
+    parts = inner.drop("block").unionByName(_edge_summaries(rows, grid, summary))
     return parts.groupBy(*keys, *RANGE).agg(*summary.merged())
 
 
@@ -139,10 +166,12 @@ def _edge_summaries(rows: DataFrame, grid: _Grid, summary: Summary) -> DataFrame
     """What each range holds of its first and of its last tick.
 
     Many ranges may end within one busy tick, so they are not paired with its rows. Their ends are
-    sorted in among them and pick up a running summary: forwards to an end, backwards to a start.
-    Rows are merged per microsecond first, which bounds how many one tick can have.
+    sorted in among them and pick up a running summary. Its `direction` is 1, forwards, to an end;
+    -1, backwards, to a start; and 0 for a range that is a single instant. Rows are merged per
+    microsecond first, which bounds how many one tick can have.
     """
-    ranges, keys = grid.ranges, grid.ranges.keys
+    ranges = grid.ranges
+    tick_keys = [*ranges.keys, "tick"]
 
     def bound(time: str, direction: int) -> Column:
         return F.struct(F.col(time).alias("time"), F.lit(direction).alias("direction"))
@@ -153,19 +182,17 @@ def _edge_summaries(rows: DataFrame, grid: _Grid, summary: Summary) -> DataFrame
         "*", F.inline(F.when(is_instant, F.array(bound("range_end", 0))).otherwise(both_ends))
     ).withColumn("tick", grid.tick_of("time"))
 
-    instants = (
-        narrowed(rows, bounds, [*keys, "tick"], 2 * ranges.count)
-        .groupBy(*keys, "tick", "time")
-        .agg(*summary.of_rows())
+    instants = prefilter(rows, bounds, tick_keys).groupBy(*tick_keys, "time")
+    directions = bounds.select(*tick_keys, "direction").distinct()
+    instants = lookup_join(
+        instants.agg(*summary.of_rows()), directions, tick_keys, max_bytes=2 * ranges.size_bytes
     )
-    directions = bounds.select(*keys, "tick", "direction").distinct()
-    instants = look_up(instants, directions, [*keys, "tick"], at_most=2 * ranges.size)
 
     direction, time = F.col("direction"), F.col("time")
-    lane = Window.partitionBy(*keys, "tick", direction, F.when(direction == 0, time))
+    lane = Window.partitionBy(*tick_keys, direction, F.when(direction == 0, time))
     return (
         instants.unionByName(bounds, allowMissingColumns=True)
-        .select(*keys, *RANGE, *summary.merged(lane.orderBy(direction * time)))
+        .select(*ranges.keys, *RANGE, *summary.merged(lane.orderBy(direction * time)))
         .where(F.col("range_end").isNotNull())
     )
 
@@ -173,22 +200,24 @@ def _edge_summaries(rows: DataFrame, grid: _Grid, summary: Summary) -> DataFrame
 def summarise_ranges_by(
     rows: DataFrame, ranges: Ranges, summary: Summary, tick: timedelta, group: str
 ) -> DataFrame:
-    """One summary per range and value of `group` that has rows in it, for ranges without keys."""
+    """One summary per range and value of `group` that has rows in it, for ranges without keys.
+
+    The work is the rows plus the size of the result, which may be ranges times groups.
+    """
     grid = _Grid(ranges, tick)
-    edges = F.array_distinct(F.array(*map(grid.edge_block, RANGE)))
-    cover = ranges.frame.withColumn("block", F.explode(F.concat(edges, grid.inner_blocks())))
+    cover = grid.edge_cover().unionByName(grid.inner_cover())
 
-    own_blocks = F.array(grid.edge_block("time"), *grid.enclosing_blocks())
-    rows = grid.placed(rows).withColumn("block", F.explode(own_blocks))
+    own_blocks = F.array(_block(F.col("tick"), _EDGE_LEVEL), *grid.enclosing_blocks())
+    rows = grid.place(rows).withColumn("block", F.explode(own_blocks))
     edge_time = F.when(F.pmod("block", F.lit(_LEVELS)) == _EDGE_LEVEL, F.col("time"))
     blocks = (
-        narrowed(rows, cover, ["block"], grid.max_blocks)
+        prefilter(rows, cover, ["block"])
         .groupBy(group, "block", edge_time.alias("edge_time"))
         .agg(*summary.of_rows())
     )
     in_range = F.col("edge_time").between(F.col("range_start"), F.col("range_end"))
     return (
-        fan_out(blocks, cover, ["block"], group, grid.max_bytes)
+        fan_out_join(blocks, cover, ["block"], group, grid.max_cover_bytes)
         .where(F.col("edge_time").isNull() | in_range)
         .groupBy(*RANGE, group)
         .agg(*summary.merged())

@@ -10,7 +10,10 @@ from accesslake.operators.running import running_sum
 
 
 def busiest_ips(counts: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """Keep each group's `limit` addresses with the highest `request_count`, and add `ip_rank`."""
+    """Keep each group's `limit` addresses with the highest `request_count`, and add `ip_rank`.
+
+    Ranks count from 1 and have no ties. A long list is ranked across tasks.
+    """
     short_list = int(counts.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if limit < short_list:
         # Up to this length, every task cuts its share of a group to the limit before the shuffle.

@@ -1,64 +1,69 @@
-"""Running totals over groups of any size.
+"""Work on rows in order: running totals over groups of any size, and unbroken runs."""
 
-A window function sorts a whole group in one task. Here the rows are range-partitioned into slices
-of even size, each slice is run through by itself, and the totals of earlier slices are carried in.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslake.operators.joins import join_on
+from accesslake.operators.joins import null_safe_join
 from accesslake.sources.storage import checkpointed
 
-Order = Sequence[Column | str]
-
-
-def running_sum(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
-    """Add `preceding`, the sum over the group's earlier rows, and `overall`, that over all of it."""
-    return _running(rows, keys, order, value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
-
 
-def running_max(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
-    """Like `running_sum`, with maximums; `preceding` is null in a group's first row."""
-    return _running(rows, keys, order, value, F.max, F.greatest)
-
-
-def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    value: Column,
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
+def running_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column
 ) -> DataFrame:
+    """Add `preceding`, the sum of `value` over the group's earlier rows, and the `overall` sum.
+
+    A window function sorts a whole group in one task. Here the rows are range-partitioned into
+    slices of even size, each slice is run through by itself, and the totals of earlier slices are
+    carried in.
+    """
     # The slice bounds come from a sample, so both readers below must see one stored result.
     sliced = checkpointed(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     earlier = (Window.unboundedPreceding, -1)
 
-    group, part = Window.partitionBy(*keys), F.col("_part")
+    group = Window.partitionBy(*keys)
     carried = (
         sliced.groupBy(*keys, "_slice")
-        .agg(aggregate(value).alias("_part"))
+        .agg(F.sum(value).alias("_part"))
         .select(
             *keys,
             "_slice",
-            aggregate(part).over(group.orderBy("_slice").rowsBetween(*earlier)).alias("_carried"),
-            aggregate(part).over(group).alias("_overall"),
+            F.sum("_part").over(group.orderBy("_slice").rowsBetween(*earlier)).alias("_carried"),
+            F.sum("_part").over(group).alias("_overall"),
             F.count("*").over(group).alias("_slices"),
         )
         .where(F.col("_slices") > 1)
     )
     # Only the first and last group of a slice can cross its bounds: two rows a slice at most.
-    joined = join_on(sliced, F.broadcast(carried), [*keys, "_slice"], "left")
+    joined = null_safe_join(sliced, F.broadcast(carried), [*keys, "_slice"], "left")
 
-    local = Window.partitionBy(*keys, "_slice")
-    local_preceding = aggregate(value).over(local.orderBy(*order).rowsBetween(*earlier))
+    in_slice = Window.partitionBy(*keys, "_slice")
+    preceding_in_slice = F.sum(value).over(in_slice.orderBy(*order).rowsBetween(*earlier))
     return joined.select(
         *rows.columns,
-        combine(F.col("_carried"), local_preceding).alias("preceding"),
-        F.coalesce("_overall", aggregate(value).over(local)).alias("overall"),
+        (F.zeroifnull("_carried") + F.zeroifnull(preceding_in_slice)).alias("preceding"),
+        F.coalesce("_overall", F.sum(value).over(in_slice)).alias("overall"),
     )
+
+
+def with_run_start(
+    spans: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    gap: timedelta = timedelta(0),
+) -> DataFrame:
+    """Add the column `name`: when the unbroken run began that each span of time belongs to.
+
+    A key's spans must not overlap. One that starts more than `gap` after the last ended begins a
+    new run. Each key is sorted in one task, so its rows must be bounded, as one per window is.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    continues = F.col(start) <= F.lag(end).over(in_order) + F.lit(gap)
+    opened = spans.withColumn(name, F.when(continues, None).otherwise(F.col(start)))
+    return opened.withColumn(name, F.max(name).over(in_order))

@@ -2,39 +2,60 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.functions.summaries import Sums
+from accesslake.functions.measures import load_and_speed
 from accesslake.functions.times import window_start
+from accesslake.operators.joins import split_busiest
+from accesslake.operators.running import with_run_start
 
 SESSION_GAP = timedelta(minutes=30)
 
 
 def ip_sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row per visit. A request more than `gap` after the address's last one starts a new one.
+    """Group each address's requests into visits, with their length, load and spread of endpoints.
 
-    Time is cut into slots as long as the gap, within which no visit can end. Only an address's
-    slots are put in order, not its requests, so a busy proxy costs no more than a steady client.
+    A request more than `gap` after the address's last one starts a new visit, and a visit may go
+    on for any length of time. Requests without an address or a time are in none.
+
+    Most addresses are simply sorted by time, which takes one shuffle. The busiest, such as a proxy,
+    would not fit in a task that way and are condensed first. Both ways give the same visits.
     """
-    slotted = logs.dropna(subset="ip").withColumn("slot", window_start("timestamp", gap))
-    slots = slotted.groupBy("ip", "slot").agg(
-        F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    busiest, others = split_busiest(logs.dropna(subset=["ip", "timestamp"]), "ip")
+    return _sessions_by_sorting(others, gap).unionByName(_sessions_by_slots(busiest, gap))
+
+
+def _sessions_by_sorting(logs: DataFrame, gap: timedelta) -> DataFrame:
+    return (
+        with_run_start(logs, "session_start", ["ip"], "timestamp", "timestamp", gap)
+        .groupBy("ip", "session_start")
+        .agg(
+            F.max("timestamp").alias("session_end"),
+            *load_and_speed(),
+            F.count_distinct("endpoint").alias("distinct_endpoints"),
+        )
     )
-    in_order = Window.partitionBy("ip").orderBy("slot")
-    continues = F.col("first") <= F.lag("last").over(in_order) + F.lit(gap)
-    slots = slots.withColumn("opened", F.when(continues, None).otherwise(F.col("first")))
-    slots = slots.withColumn("session_start", F.max("opened").over(in_order))
 
-    sums = Sums(requests=F.count("*"), timed=F.count("response_time"), time=F.sum("response_time"))
-    endpoints = slotted.groupBy("ip", "slot", "endpoint").agg(*sums.of_rows())
+
+def _sessions_by_slots(logs: DataFrame, gap: timedelta) -> DataFrame:
+    """Cut time into slots as long as the gap, in which no visit can end, and sort only those."""
+    per_endpoint = logs.groupBy("ip", window_start("timestamp", gap).alias("slot"), "endpoint").agg(
+        F.count("*").alias("requests"),
+        F.count("response_time").alias("timed"),
+        F.sum("response_time").alias("time_sum"),
+    )
+    slots = logs.groupBy("ip", window_start("timestamp", gap).alias("slot")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    )
+    slots = with_run_start(slots, "session_start", ["ip"], "first", "last", gap)
     return (
-        endpoints.join(slots.hint("merge"), ["ip", "slot"])
+        per_endpoint.join(slots, ["ip", "slot"])
         .groupBy("ip", "session_start")
         .agg(
             F.max("last").alias("session_end"),
             F.sum("requests").alias("request_count"),
-            F.try_divide(F.sum("time"), F.sum("timed")).alias("avg_response_time"),
+            F.try_divide(F.sum("time_sum"), F.sum("timed")).alias("avg_response_time"),
             F.count_distinct("endpoint").alias("distinct_endpoints"),
         )
     )

@@ -31,9 +31,16 @@ def hourly_ip_sketches(logs: DataFrame) -> DataFrame:
     return sketches.withColumn("log_date", F.col("hour_start").cast("date"))
 
 
-def distinct_ips_by_look_back(sketches: DataFrame, end: datetime, hours: Sequence[int]) -> DataFrame:
-    """Each endpoint's requests and estimated addresses in the whole hours of several look-backs."""
-    longest, hour = LookBack(end, max(hours)), F.col("hour_start")
+def distinct_ips_by_look_back(
+    sketches: DataFrame, end: datetime, hours: Sequence[int]
+) -> DataFrame:
+    """Estimate each endpoint's addresses for several look-backs, from stored hourly sketches.
+
+    Only whole hours count. An address that was seen in several of them counts once, and the
+    requests are counted exactly.
+    """
+    longest = LookBack(end, max(hours))
+    hour = F.col("hour_start")
     recent = sketches.where(
         longest.touches(F.col("log_date")) & (hour <= time_literal(longest.end - HOUR))
     )
@@ -62,7 +69,7 @@ def window_distinct_ips(
 def hourly_response_percentiles(
     logs: DataFrame, percentiles: Mapping[str, float] = PERCENTILES, rank_error: float = 0.001
 ) -> DataFrame:
-    """Estimated response-time percentiles per hour, each within `rank_error` of its true rank."""
+    """Estimate response-time percentiles per hour, each within `rank_error` of its true rank."""
     estimates = F.percentile_approx(
         "response_time", list(percentiles.values()), math.ceil(1 / rank_error)
     )
@@ -76,13 +83,15 @@ def hourly_response_percentiles(
 
 
 def daily_heavy_ips(logs: DataFrame, share: float = 0.005) -> DataFrame:
-    """Every address with `share` of a day's requests or more, and none with under half of that.
+    """Find the addresses that dominate each day, without keeping a count for every address.
 
+    Every address with `share` of a day's requests is reported, and none with under half of that.
     A frequent-items sketch that tracks m addresses miscounts by less than 3.5 / m of the requests.
     It is sized for a quarter of `share`, and the cut lies that far from both limits.
     """
     error = share / 4
-    candidates, tracked = math.ceil(2 / share), math.ceil(3.5 / error)
+    candidates = math.ceil(2 / share)
+    tracked = math.ceil(3.5 / error)
     frequent = F.call_function("approx_top_k", F.col("ip"), F.lit(candidates), F.lit(tracked))
     daily = (
         with_log_date(logs.dropna(subset=["timestamp", "ip"]))

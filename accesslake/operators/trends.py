@@ -14,21 +14,15 @@ from accesslake.functions.measures import (
     is_ok,
     is_server_error,
     load_and_speed,
+    percent,
     status_rates,
 )
 from accesslake.functions.summaries import Sums
-from accesslake.functions.times import (
-    DAY,
-    DEFAULT_HOURS,
-    HOUR,
-    MICROSECOND,
-    epoch_micros,
-    floor_time,
-    micros,
-    window_start,
-)
+from accesslake.functions.times import DAY, DEFAULT_HOURS, HOUR, epoch_micros, micros, window_start
+from accesslake.operators.joins import shuffle_partitions
 from accesslake.operators.parsing import with_log_date
-from accesslake.operators.windows import aggregate_windows
+from accesslake.operators.running import with_run_start
+from accesslake.operators.windows import WINDOW, aggregate_windows
 
 
 def _window_sums() -> Sums:
@@ -54,7 +48,10 @@ def _with_means(sums: DataFrame) -> DataFrame:
 
 
 def hourly_metrics(metrics: DataFrame) -> DataFrame:
-    """The metrics table per hour and endpoint, with the sums that longer periods are made from."""
+    """The metrics table per hour and endpoint, with the sums that longer periods are made from.
+
+    A window counts in the hour in which it starts.
+    """
     hour = window_start("time_window.start", HOUR).alias("period_start")
     return _with_means(metrics.groupBy(hour, "endpoint").agg(*_window_sums().of_rows()))
 
@@ -66,31 +63,29 @@ def daily_metrics(hourly: DataFrame) -> DataFrame:
 
 
 def rolling_endpoint_metrics(metrics: DataFrame, hours: int = DEFAULT_HOURS) -> DataFrame:
-    """The endpoint report over `hours`, as it stood at every whole hour `as_of`.
+    """Chart the endpoint report over `hours`, as it stood at every whole hour `as_of`.
 
-    Windows that count in the same reports are merged before they are repeated for each of them.
+    Windows are merged per hour before they are repeated for each report that they count in, so
+    they must not span the turn of an hour. The chart runs on until the last window has left it.
     """
-    first_report = floor_time(F.col("time_window.end") + F.lit(HOUR - MICROSECOND), HOUR)
-    last_report = floor_time(F.col("time_window.start"), HOUR) + F.lit(hours * HOUR)
-    sums = _window_sums()
+    if hours < 1:
+        raise ValueError("a rolling report covers at least one hour")
     reports = (
-        metrics.groupBy(first_report.alias("first"), last_report.alias("last"), "endpoint")
-        .agg(*sums.of_rows())
-        .where(F.col("first") <= F.col("last"))
-        .withColumn("as_of", F.explode(F.sequence("first", "last", F.lit(HOUR))))
-        .groupBy("as_of", "endpoint")
-        .agg(*sums.merged())
+        hourly_metrics(metrics)
+        .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(hours))))
+        .groupBy((F.col("period_start") + F.col("age") * F.lit(HOUR)).alias("as_of"), "endpoint")
+        .agg(*_window_sums().merged())
     )
     return _with_means(reports).select("as_of", "endpoint", "total_requests", "avg_response_time")
 
 
 def window_metrics_with_totals(logs: DataFrame) -> DataFrame:
-    """Each endpoint's windows, with its requests so far and over the whole history."""
-    endpoint, requests = Window.partitionBy("endpoint"), F.sum("request_count")
+    """Show each endpoint's windows beside its requests so far and over the whole history."""
+    endpoint = Window.partitionBy("endpoint")
     return aggregate_windows(logs, ["endpoint"], load_and_speed()).withColumns(
         {
-            "running_requests": requests.over(endpoint.orderBy("window_start")),
-            "total_requests": requests.over(endpoint),
+            "running_requests": F.sum("request_count").over(endpoint.orderBy("window_start")),
+            "total_requests": F.sum("request_count").over(endpoint),
         }
     )
 
@@ -102,38 +97,45 @@ def latency_spikes(
     min_stddev: float = 0.001,
     min_z_score: float = 2.0,
 ) -> DataFrame:
-    """The windows in which an endpoint was much slower than in its own recent windows.
+    """Flag the windows in which an endpoint was much slower than in its own recent windows.
 
-    A baseline with too few windows, or with next to no spread, says nothing and flags nothing.
+    A window's mean response time is compared with the means of the endpoint's earlier windows
+    within `baseline`. A baseline with too few windows, or with next to no spread, says nothing and
+    flags nothing.
     """
     timed = logs.dropna(subset="response_time")
     means = aggregate_windows(timed, ["endpoint"], load_and_speed()).drop("request_count")
+    # A sliding frame is a lot of work for few bytes, so Spark must not merge the tasks by size.
+    means = means.repartition(shuffle_partitions(logs.sparkSession), "endpoint")
     earlier = (
         Window.partitionBy("endpoint")
         .orderBy(epoch_micros(F.col("window_start")))
         .rangeBetween(-micros(baseline), -1)
     )
-    mean, spread = F.col("avg_response_time"), F.col("baseline_stddev")
+    mean = F.col("avg_response_time")
     compared = means.withColumns(
         {
             "baseline_windows": F.count(mean).over(earlier),
             "baseline_mean": F.avg(mean).over(earlier),
             "baseline_stddev": F.stddev_samp(mean).over(earlier),
         }
-    ).withColumn("z_score", F.try_divide(mean - F.col("baseline_mean"), spread))
+    ).withColumn("z_score", F.try_divide(mean - F.col("baseline_mean"), "baseline_stddev"))
     return compared.where(
         (F.col("baseline_windows") >= min_windows)
-        & (spread > min_stddev)
+        & (F.col("baseline_stddev") > min_stddev)
         & (F.col("z_score") > min_z_score)
     )
 
 
 def daily_status_rates(logs: DataFrame) -> DataFrame:
-    """Requests per day and endpoint by class of status, and the two success rates."""
+    """Count each endpoint's requests per day by class of status, and give both success rates.
+
+    `other_count` takes the requests whose status is missing or outside 200 to 599.
+    """
     dated = with_log_date(logs.where(F.col("timestamp").isNotNull()))
-    ok, client_errors, server_errors = (
-        F.count_if(test) for test in (is_ok(), is_client_error(), is_server_error())
-    )
+    ok = F.count_if(is_ok())
+    client_errors = F.count_if(is_client_error())
+    server_errors = F.count_if(is_server_error())
     return dated.groupBy("log_date", "endpoint").agg(
         F.count("*").alias("total_requests"),
         ok.alias("ok_count"),
@@ -142,3 +144,26 @@ def daily_status_rates(logs: DataFrame) -> DataFrame:
         (F.count("*") - ok - client_errors - server_errors).alias("other_count"),
         *status_rates(),
     )
+
+
+def outages(logs: DataFrame, min_errors: int = 3, min_error_rate: float = 25.0) -> DataFrame:
+    """List the periods in which an endpoint kept answering with server errors.
+
+    An endpoint is failing in a window if at least `min_errors` of its requests, and at least
+    `min_error_rate` percent of them, got a 5xx status. Consecutive failing windows are one outage,
+    which a day's success rate would hardly show.
+    """
+    counts = [F.count("*").alias("requests"), F.count_if(is_server_error()).alias("errors")]
+    failing = aggregate_windows(logs, ["endpoint"], counts).where(
+        (F.col("errors") >= min_errors) & (percent("errors", "requests") >= min_error_rate)
+    )
+    return (
+        with_run_start(failing, "outage_start", ["endpoint"], *WINDOW)
+        .groupBy("endpoint", "outage_start")
+        .agg(
+            F.max("window_end").alias("outage_end"),
+            F.sum("requests").alias("total_requests"),
+            F.sum("errors").alias("server_error_count"),
+            percent(F.sum("errors"), F.sum("requests")).alias("error_rate"),
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from accesslake.functions.measures import percent
 from accesslake.functions.times import HOUR, floor_time
-from accesslake.operators.joins import look_up, row_bytes
+from accesslake.operators.joins import lookup_join, total_bytes
 
 _OCTET = r"(25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _IPV4 = rf"\A{_OCTET}(\.{_OCTET}){{3}}\z"
@@ -16,9 +16,11 @@ _LISTED_FIELDS = ("endpoint", "user_agent")
 
 @dataclass(frozen=True)
 class ValueRules:
-    """`allowed_values` lists endpoints and user agents as (field_name, allowed_value) rows.
+    """What makes a request valid. Nothing is trimmed or case-folded, and null breaks any rule.
 
-    The defaults are the statuses and ranges that senders emit. Bounds are included.
+    The address must be IPv4. The endpoint and the user agent must be in `allowed_values`, a table
+    of (field_name, allowed_value) rows. The other defaults are the statuses and ranges that senders
+    emit, bounds included. The time is checked only with `require_time`.
     """
 
     allowed_values: DataFrame
@@ -29,14 +31,14 @@ class ValueRules:
 
 
 def _checks(logs: DataFrame, rules: ValueRules) -> tuple[DataFrame, dict[str, Column]]:
-    """`logs` joined to the value lists, and for each field whether it passes: null if it is null."""
+    """`logs` joined to the value lists, and for each field a test that is true if it passes."""
     allowed = rules.allowed_values.select("field_name", "allowed_value").dropna()
-    size = allowed.agg(F.zeroifnull(F.sum(row_bytes(allowed)))).first()[0]
+    size_bytes = total_bytes(allowed)
     for name in _LISTED_FIELDS:
         values = allowed.where(F.col("field_name") == name).select(
             F.col("allowed_value").alias(name), F.lit(True).alias(f"_listed_{name}")
         )
-        logs = look_up(logs, values.distinct(), [name], "left", at_most=size)
+        logs = lookup_join(logs, values.distinct(), [name], "left", max_bytes=size_bytes)
     checks = {"timestamp": F.col("timestamp").isNotNull()} if rules.require_time else {}
     return logs, checks | {
         "ip": F.col("ip").rlike(_IPV4),
@@ -55,7 +57,10 @@ def with_violations(logs: DataFrame, rules: ValueRules) -> DataFrame:
 
 
 def violations_by_hour(logs: DataFrame, rules: ValueRules) -> DataFrame:
-    """Missing and invalid values per hour and field. Rows without a time share a null hour."""
+    """Track data quality over time: missing and invalid values per hour and field.
+
+    Rows without a time share a null hour. All fields are counted in one aggregation.
+    """
     checked, checks = _checks(logs, rules)
     per_field = (
         F.struct(

@@ -4,10 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslake.anomaly import reports
+from accesslake.anomaly import incidents, tuning
 from accesslake.anomaly.model import AnomalyModel, ModelStore
 from accesslake.anomaly.scoring import DEFAULT_THRESHOLD, find_anomalies, ip_points, score
 from accesslake.jobs import detection
+from accesslake.operators.parsing import timed_rows
 from accesslake.operators.windows import ip_features
 from accesslake.plans import sql_parts as sql
 from accesslake.plans.defaults import STANDING_MODEL
@@ -45,7 +46,8 @@ def export_anomalies_json(
     second_run: datetime = datetime(2025, 3, 6, 0, 5),
 ) -> DataFrame:
     """The JSON folder after two runs: one up to its own time, and one for all later windows."""
-    logs_path, work = DataFolder(spark, data_dir).logs_path, work_folder(spark, "exports")
+    logs_path = DataFolder(spark, data_dir).logs_path
+    work = work_folder(spark, "exports")
     model_path, output = f"{work}/model", f"{work}/anomalies"
     ModelStore(spark, model_path).save(STANDING_MODEL)
     detection.export_anomalies(spark, logs_path, model_path, output, first_run, until=first_run)
@@ -63,7 +65,7 @@ FROM {_SCORED} WHERE distance > 2
 
 def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each of several thresholds would raise."""
-    return reports.threshold_sweep(score_ip_windows(spark, data_dir))
+    return tuning.threshold_sweep(score_ip_windows(spark, data_dir))
 
 
 ANOMALY_THRESHOLD_SWEEP_SQL = f"""
@@ -94,9 +96,26 @@ GROUP BY cluster, threshold
 """
 
 
+def detect_anomalies_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomalies among the newly landed rows, under thresholds calibrated on the stored logs."""
+    data = DataFolder(spark, data_dir)
+    model_path = work_folder(spark, "calibrated-model")
+    models = ModelStore(spark, model_path)
+    models.save(STANDING_MODEL)
+    detection.calibrate_model(spark, data.logs_path, model_path)
+    return find_anomalies(timed_rows(data.raw()), models.load())
+
+
+DETECT_ANOMALIES_CALIBRATED_SQL = f"""
+SELECT landed.* FROM {sql.scored(sql.windows(sql.typed("raw_logs"), "ip"))} landed
+LEFT JOIN ({CALIBRATE_ANOMALY_THRESHOLD_SQL}) USING (cluster)
+WHERE distance > coalesce(threshold, 2) + 1e-6
+"""
+
+
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An address's consecutive anomalous windows as one incident."""
-    return reports.episodes(find_anomalies(DataFolder(spark, data_dir).logs(), STANDING_MODEL))
+    return incidents.episodes(find_anomalies(DataFolder(spark, data_dir).logs(), STANDING_MODEL))
 
 
 ANOMALY_EPISODES_SQL = f"""
@@ -113,7 +132,8 @@ GROUP BY ip, episode
 
 def anomaly_endpoint_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each anomaly with its main endpoint, its spread of endpoints, its errors and its bytes."""
-    return reports.endpoint_breakdown(DataFolder(spark, data_dir).logs(), STANDING_MODEL)
+    logs = DataFolder(spark, data_dir).logs()
+    return incidents.endpoint_breakdown(find_anomalies(logs, STANDING_MODEL), logs)
 
 
 ANOMALY_ENDPOINT_BREAKDOWN_SQL = f"""
@@ -135,7 +155,7 @@ FROM requests GROUP BY ALL
 
 def cluster_drift_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the standing model fits the traffic, hour by hour."""
-    return reports.hourly_drift(score_ip_windows(spark, data_dir))
+    return tuning.hourly_drift(score_ip_windows(spark, data_dir))
 
 
 CLUSTER_DRIFT_HOURLY_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslake.jobs import quality
-from accesslake.operators import audits, validation
+from accesslake.operators import audits, delivery, validation
 from accesslake.plans import sql_parts as sql
 from accesslake.schema import LOG_FIELDS, POSITION_FIELDS
 from accesslake.sources.data_folder import DataFolder
@@ -111,7 +111,7 @@ RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: gaps in the offsets, and how many messages are usable."""
-    return audits.reconcile_partitions(DataFolder(spark, data_dir).messages())
+    return delivery.reconcile_partitions(DataFolder(spark, data_dir).messages())
 
 
 INGEST_RECONCILIATION_SQL = f"""
@@ -130,9 +130,23 @@ GROUP BY msg_partition
 """
 
 
+def delivery_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long events took to reach the broker in each hour, and how many came from fast clocks."""
+    return delivery.delivery_delays(DataFolder(spark, data_dir).messages())
+
+
+DELIVERY_DELAY_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', broker_time) AS hour_start, count(*) AS timed_messages,
+    min(delay) AS min_delay, avg(delay) AS avg_delay, max(delay) AS max_delay,
+    count(*) FILTER (delay < 0) AS early_messages, count(*) FILTER (delay > 60) AS slow_messages
+FROM (SELECT *, (epoch_us(broker_time) - epoch_us(timestamp)) / 1e6 AS delay FROM {sql.EVENTS})
+GROUP BY 1
+"""
+
+
 def lateness_allowance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events each lateness allowance can lose."""
-    return audits.lateness_audit(DataFolder(spark, data_dir).messages())
+    """How many events a stream can lose to closed windows, for allowances of up to two hours."""
+    return delivery.lateness_audit(DataFolder(spark, data_dir).messages())
 
 
 LATENESS_ALLOWANCE_AUDIT_SQL = f"""

@@ -68,7 +68,9 @@ def all_ip_metrics(spark: SparkSession, data_dir: str, day: LookBack = HISTORY_D
     return build_ip_table(spark, logs_path, work_folder(spark, "ip-table"), day)
 
 
-ALL_IP_METRICS_SQL = f"SELECT ip, {_IP_FIGURES} FROM {sql.LAST_DAY} WHERE ip IS NOT NULL GROUP BY ip"
+ALL_IP_METRICS_SQL = f"""
+SELECT ip, {_IP_FIGURES} FROM {sql.LAST_DAY} WHERE ip IS NOT NULL GROUP BY ip
+"""
 
 
 def top_ips(
@@ -104,7 +106,7 @@ def top_ips_per_endpoint(
     spark: SparkSession, data_dir: str, day: LookBack = HISTORY_DAY
 ) -> DataFrame:
     """Each endpoint's ten busiest addresses, with their share of its traffic."""
-    return lookback.top_ips_per_endpoint(DataFolder(spark, data_dir).logs(), day)
+    return lookback.top_ips_per_endpoint(DataFolder(spark, data_dir).logs(day), day)
 
 
 TOP_IPS_PER_ENDPOINT_SQL = f"""
@@ -122,7 +124,7 @@ def endpoint_response_percentiles(
     spark: SparkSession, data_dir: str, day: LookBack = HISTORY_DAY
 ) -> DataFrame:
     """Response-time statistics per endpoint, with the exact median and tail percentiles."""
-    return lookback.endpoint_response_percentiles(DataFolder(spark, data_dir).logs(), day)
+    return lookback.endpoint_response_percentiles(DataFolder(spark, data_dir).logs(day), day)
 
 
 ENDPOINT_RESPONSE_PERCENTILES_SQL = f"""
@@ -138,7 +140,7 @@ def user_agent_traffic(
     spark: SparkSession, data_dir: str, day: LookBack = HISTORY_DAY
 ) -> DataFrame:
     """Requests, addresses, bytes and speed per user agent."""
-    return lookback.user_agent_traffic(DataFolder(spark, data_dir).logs(), day)
+    return lookback.user_agent_traffic(DataFolder(spark, data_dir).logs(day), day)
 
 
 USER_AGENT_TRAFFIC_SQL = f"""

@@ -22,9 +22,10 @@ def typed(raw: str) -> str:
     SELECT * REPLACE (CASE WHEN regexp_full_match(timestamp,
             '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?')
         THEN try_cast(regexp_replace(timestamp, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
-            - coalesce(try_cast(regexp_extract(timestamp, '\+(\d\d:\d\d)$', 1) || ':00' AS INTERVAL),
-                      -try_cast(regexp_extract(timestamp, '-(\d\d:\d\d)$', 1) || ':00' AS INTERVAL),
-                      INTERVAL 0 MINUTE)
+            - coalesce(
+                try_cast(regexp_extract(timestamp, '\+(\d\d:\d\d)$', 1) || ':00' AS INTERVAL),
+                -try_cast(regexp_extract(timestamp, '-(\d\d:\d\d)$', 1) || ':00' AS INTERVAL),
+                INTERVAL 0 MINUTE)
         END AS timestamp)
     FROM {raw})"""
 

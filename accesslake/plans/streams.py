@@ -1,4 +1,8 @@
-"""Plans that run a streaming job over all that is stored, and return the table that it wrote."""
+"""Plans that run a streaming job over all that is stored, and return the table that it wrote.
+
+The whole input is one micro-batch, so nothing in it is late. The jobs that wait for a window to
+close still leave out the newest windows, which no event is a minute past.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,15 +12,15 @@ from accesslake.operators.validation import ValueRules
 from accesslake.operators.windows import metric_figures
 from accesslake.plans import sql_parts as sql
 from accesslake.plans.defaults import STANDING_MODEL, TOPIC_DAY
-from accesslake.plans.tables import RAW_TO_LOGS_SQL
+from accesslake.plans.tables import RAW_TO_LOGS_SQL, published_messages
 from accesslake.schema import POSITION_FIELDS
+from accesslake.sources import catalog
 from accesslake.sources.data_folder import DataFolder
 from accesslake.sources.routed import validated_messages
 from accesslake.sources.storage import work_folder
-from accesslake.sources.tables import logs_table, metrics_table, raw_table
-from accesslake.sources.topics import EARLIEST
+from accesslake.sources.topics import EARLIEST, JsonLinesTopic
 from accesslake.streaming import chain, detection, ingest, metrics
-from accesslake.streaming.run import StreamRun, finish, finish_all
+from accesslake.streaming.run import StreamRun, await_queries, await_query
 
 
 def _new_run(spark: SparkSession, purpose: str) -> tuple[str, StreamRun]:
@@ -26,10 +30,11 @@ def _new_run(spark: SparkSession, purpose: str) -> tuple[str, StreamRun]:
 
 
 def ingest_stream_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table that ingest lands from the topic."""
+    """The raw table that ingest lands from the topic: a row per message, all nulls for junk."""
     output, run = _new_run(spark, "ingest")
-    finish(ingest.start_ingest(spark, DataFolder(spark, data_dir).topic, output, run))
-    return raw_table(spark, output).read()
+    topic = DataFolder(spark, data_dir).topic
+    await_query(ingest.start_ingest(spark, topic, output, run))
+    return catalog.raw_table(spark, output).read()
 
 
 INGEST_STREAM_TO_RAW_SQL = f"SELECT {sql.FIELDS} FROM {sql.RAW_MESSAGES}"
@@ -38,19 +43,32 @@ INGEST_STREAM_TO_RAW_SQL = f"SELECT {sql.FIELDS} FROM {sql.RAW_MESSAGES}"
 def stream_raw_to_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs table that is kept current from the raw table's files."""
     output, run = _new_run(spark, "live-logs")
-    raw_path, logs_path = DataFolder(spark, data_dir).raw_path, f"{output}/logs"
-    finish_all(*ingest.start_raw_to_logs(spark, raw_path, logs_path, f"{output}/quarantine", run))
-    return logs_table(spark, logs_path).read()
+    raw_path = DataFolder(spark, data_dir).raw_path
+    logs_path, quarantine_path = f"{output}/logs", f"{output}/quarantine"
+    await_queries(*ingest.start_raw_to_logs(spark, raw_path, logs_path, quarantine_path, run))
+    return catalog.logs_table(spark, logs_path).read()
 
 
 STREAM_RAW_TO_LOGS_SQL = RAW_TO_LOGS_SQL
 
 
+def stream_publish_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that following the logs table sends on, and the fields that each holds."""
+    output, run = _new_run(spark, "live-publishing")
+    logs_path = DataFolder(spark, data_dir).logs_path
+    await_query(ingest.start_publishing(spark, logs_path, JsonLinesTopic(output), run))
+    return published_messages(spark, JsonLinesTopic(output))
+
+
 def stream_validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each message was routed to, the clean table or the quarantine, and why."""
-    data, (output, run) = DataFolder(spark, data_dir), _new_run(spark, "live-validation")
+    """Where each message was routed to, the clean table or the quarantine, and why.
+
+    `violations` names the fields that break their rules, and is empty for a clean message.
+    """
+    output, run = _new_run(spark, "live-validation")
+    data = DataFolder(spark, data_dir)
     rules = ValueRules(data.allowed_values(), require_time=True)
-    finish(ingest.start_validation(spark, data.topic, output, rules, run))
+    await_query(ingest.start_validation(spark, data.topic, output, rules, run))
     routed = validated_messages(spark, output).both()
     return routed.select(*POSITION_FIELDS, "destination", "violations").fillna({"violations": ""})
 
@@ -68,8 +86,9 @@ FROM (
 def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table that is fed with each endpoint's windows as they close."""
     output, run = _new_run(spark, "live-metrics")
-    finish(metrics.start_window_metrics(spark, DataFolder(spark, data_dir).logs_path, output, run))
-    return metric_figures(metrics_table(spark, output).read())
+    logs_path = DataFolder(spark, data_dir).logs_path
+    await_query(metrics.start_window_metrics(spark, logs_path, output, run))
+    return metric_figures(catalog.metrics_table(spark, output).read())
 
 
 STREAM_WINDOW_METRICS_SQL = f"""
@@ -80,8 +99,9 @@ SELECT * FROM {sql.windows("access_logs", "endpoint")} WHERE {sql.is_closed("acc
 def stream_ip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's features for each closed window of the topic."""
     output, run = _new_run(spark, "live-features")
-    finish(metrics.start_ip_features(spark, DataFolder(spark, data_dir).topic, output, run))
-    return metrics.ip_features_table(spark, output).read().drop("window_date")
+    topic = DataFolder(spark, data_dir).topic
+    await_query(metrics.start_ip_features(spark, topic, output, run))
+    return catalog.ip_features_table(spark, output).read().drop("window_date")
 
 
 STREAM_IP_FEATURES_SQL = f"""
@@ -92,15 +112,17 @@ SELECT * FROM {sql.windows(sql.EVENTS, "ip")} WHERE {sql.is_closed(sql.EVENTS)}
 def stream_approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the different addresses in each closed window of the topic."""
     output, run = _new_run(spark, "live-distinct-ips")
-    finish(metrics.start_distinct_ips(spark, DataFolder(spark, data_dir).topic, output, run))
-    return metrics.distinct_ips_table(spark, output).read().drop("window_date")
+    topic = DataFolder(spark, data_dir).topic
+    await_query(metrics.start_distinct_ips(spark, topic, output, run))
+    return catalog.distinct_ips_table(spark, output).read().drop("window_date")
 
 
 def stream_response_time_look_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour's response-time statistics, published every five minutes."""
     output, run = _new_run(spark, "live-response-times")
-    finish(metrics.start_response_times(spark, DataFolder(spark, data_dir).topic, output, run))
-    return metrics.response_times_table(spark, output).read().drop("window_date")
+    topic = DataFolder(spark, data_dir).topic
+    await_query(metrics.start_response_times(spark, topic, output, run))
+    return catalog.response_times_table(spark, output).read().drop("window_date")
 
 
 STREAM_RESPONSE_TIME_LOOK_BACK_SQL = f"""
@@ -117,8 +139,9 @@ GROUP BY window_start
 def stream_top_ips_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of each hour's ten busiest addresses."""
     output, run = _new_run(spark, "live-top-ips")
-    finish(metrics.start_hourly_top_ips(spark, DataFolder(spark, data_dir).topic, output, run))
-    return metrics.top_ips_table(spark, output).read().drop("log_date")
+    topic = DataFolder(spark, data_dir).topic
+    await_query(metrics.start_hourly_top_ips(spark, topic, output, run))
+    return catalog.top_ips_table(spark, output).read().drop("log_date")
 
 
 STREAM_TOP_IPS_HOURLY_SQL = f"""
@@ -135,8 +158,9 @@ QUALIFY ip_rank <= 10
 
 def stream_score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed windows of the topic that the standing model flags."""
-    topic, (output, run) = DataFolder(spark, data_dir).topic, _new_run(spark, "live-anomalies")
-    finish(detection.start_scoring(spark, topic, STANDING_MODEL, output, run))
+    output, run = _new_run(spark, "live-anomalies")
+    topic = DataFolder(spark, data_dir).topic
+    await_query(detection.start_scoring(spark, topic, STANDING_MODEL, output, run))
     return read_anomalies(spark, output).drop("run_stamp")
 
 
@@ -148,7 +172,10 @@ SELECT * FROM {sql.scored(f"({STREAM_IP_FEATURES_SQL})")} WHERE distance > 2
 def messages_to_endpoint_report(
     spark: SparkSession, data_dir: str, day: LookBack = TOPIC_DAY
 ) -> DataFrame:
-    """The endpoint report, after the topic has gone through the raw, logs and metrics tables."""
+    """The endpoint report, after the topic has gone through the raw, logs and metrics tables.
+
+    Every window counts, the newest too: this chain updates its metrics instead of closing windows.
+    """
     topic = DataFolder(spark, data_dir).topic
     return chain.catch_up_and_report(spark, topic, work_folder(spark, "lake"), day)
 

@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 
 from accesslake.functions.measures import load_and_speed
 from accesslake.jobs import logs, metrics
-from accesslake.operators.parsing import parse_messages, with_event_time
+from accesslake.operators.parsing import parse_messages, timed_rows
 from accesslake.operators.windows import metric_figures
 from accesslake.plans import sql_parts as sql
 from accesslake.plans.defaults import TOPIC_DAY
 from accesslake.schema import LOG_FIELDS
+from accesslake.sources.catalog import logs_table
 from accesslake.sources.data_folder import DataFolder
 from accesslake.sources.storage import work_folder
-from accesslake.sources.tables import logs_table
 from accesslake.sources.topics import JsonLinesTopic
 
 _RAW_AS_LOGS = sql.typed(f"(SELECT * FROM raw_logs WHERE NOT {sql.IS_JUNK})")
 
 
 def raw_to_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed logs table that the landed raw rows give once junk is set aside."""
-    raw_path, work = DataFolder(spark, data_dir).raw_path, work_folder(spark, "logs")
+    """The typed logs table that the landed raw rows give once junk is set aside.
+
+    A row whose time can't be read stays, with a null `timestamp` and `log_date`.
+    """
+    raw_path = DataFolder(spark, data_dir).raw_path
+    work = work_folder(spark, "logs")
     return logs.build_logs(spark, raw_path, f"{work}/logs", f"{work}/quarantine").read()
 
 
@@ -30,8 +34,13 @@ RAW_TO_LOGS_SQL = f"SELECT *, CAST(timestamp AS DATE) AS log_date FROM {_RAW_AS_
 
 
 def merge_raw_into_logs(spark: SparkSession, data_dir: str, batch: str = "landed") -> DataFrame:
-    """The logs table after the landed requests that it lacked were `inserted`."""
-    data, path = DataFolder(spark, data_dir), work_folder(spark, "merged-logs")
+    """The logs table after the landed requests that it lacked were `inserted`.
+
+    The stored logs are first copied into a table of the run's own, and the raw rows are merged
+    into that one.
+    """
+    data = DataFolder(spark, data_dir)
+    path = work_folder(spark, "merged-logs")
     logs.import_logs(spark, data.logs_path, path)
     merged = logs.merge_raw(spark, data.raw_path, path, batch).read()
     return merged.select(*LOG_FIELDS, F.col("merged_by").eqNullSafe(batch).alias("inserted"))
@@ -47,9 +56,13 @@ SELECT *, true FROM (SELECT * FROM {_RAW_AS_LOGS} EXCEPT SELECT * FROM access_lo
 def backfill_logs_day(
     spark: SparkSession, data_dir: str, day: date = TOPIC_DAY.end.date()
 ) -> DataFrame:
-    """Daily endpoint figures of a logs table in which one date was rebuilt from the topic."""
-    data, path = DataFolder(spark, data_dir), work_folder(spark, "backfilled-logs")
-    logs_table(spark, path).replace(with_event_time(data.raw()).dropna(subset="timestamp"))
+    """Daily endpoint figures of a logs table in which one date was rebuilt from the topic.
+
+    The table starts as the raw rows that have a time. Those of `day` then give way to the topic's.
+    """
+    data = DataFolder(spark, data_dir)
+    path = work_folder(spark, "backfilled-logs")
+    logs_table(spark, path).overwrite(timed_rows(data.raw()))
     table = logs.backfill_day(spark, data.topic, path, day)
     return table.read().groupBy("log_date", "endpoint").agg(*load_and_speed())
 
@@ -77,8 +90,13 @@ def publish_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs published as JSON lines: each message, and the fields that it reads back as."""
     topic = JsonLinesTopic(work_folder(spark, "published"))
     logs.publish_logs(spark, DataFolder(spark, data_dir).logs_path, topic)
-    published = topic.read(spark).select(F.col("value").cast("string"))
-    return parse_messages(published, keep=["value"])
+    return published_messages(spark, topic)
+
+
+def published_messages(spark: SparkSession, topic: JsonLinesTopic) -> DataFrame:
+    """The text of each message in a folder, beside the fields that ingest would read from it."""
+    lines = topic.read(spark).select(F.col("value").cast("string"))
+    return parse_messages(lines, keep=["value"])
 
 
 def logs_to_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +110,13 @@ LOGS_TO_WINDOW_METRICS_SQL = f"SELECT * FROM {sql.windows('access_logs', 'endpoi
 
 
 def upsert_window_metrics(spark: SparkSession, data_dir: str, batch: str = "landed") -> DataFrame:
-    """The metrics table after the landed rows were counted in, and what that did to each row."""
-    data, path = DataFolder(spark, data_dir), work_folder(spark, "upserted-metrics")
+    """The metrics table after the landed rows were counted in, and what that did to each row.
+
+    The table is first built from the stored logs. `change_kind` is 'inserted' for a window that
+    only the landed rows have, 'updated' for one that they added to, and otherwise 'unchanged'.
+    """
+    data = DataFolder(spark, data_dir)
+    path = work_folder(spark, "upserted-metrics")
     metrics.build_metrics(spark, data.logs_path, path)
     table = metrics.upsert_raw(spark, data.raw_path, path, batch)
     change_kind = (
@@ -116,8 +139,13 @@ GROUP BY 1, 2, 3
 
 
 def rollup_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored five-minute metrics rolled up into an hourly and a daily table."""
-    metrics_path, work = DataFolder(spark, data_dir).metrics_path, work_folder(spark, "rollups")
+    """The stored five-minute metrics rolled up into an hourly and a daily table.
+
+    `grain` tells the two apart. Each row has the plain mean of its windows and the mean weighted by
+    their requests.
+    """
+    metrics_path = DataFolder(spark, data_dir).metrics_path
+    work = work_folder(spark, "rollups")
     hourly, daily = metrics.roll_up_metrics(spark, metrics_path, f"{work}/hourly", f"{work}/daily")
     both = hourly.withColumn("grain", F.lit("hour")).unionByName(
         daily.withColumn("grain", F.lit("day"))

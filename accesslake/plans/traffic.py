@@ -78,6 +78,31 @@ WHERE baseline_windows >= 12 AND baseline_stddev > 0.001 AND z_score > 2
 """
 
 
+def endpoint_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a quarter or more of an endpoint's requests got a server error."""
+    return trends.outages(DataFolder(spark, data_dir).logs())
+
+
+ENDPOINT_OUTAGES_SQL = f"""
+WITH failing AS (
+    SELECT endpoint, {sql.WINDOW_START} AS window_start, count(*) AS requests,
+        count(*) FILTER (status_code BETWEEN 500 AND 599) AS errors
+    FROM access_logs WHERE timestamp IS NOT NULL
+    GROUP BY 1, 2 HAVING errors >= 3 AND 4 * errors >= requests
+)
+SELECT endpoint, min(window_start) AS outage_start,
+    max(window_start) + INTERVAL 5 MINUTE AS outage_end,
+    CAST(sum(requests) AS BIGINT) AS total_requests,
+    CAST(sum(errors) AS BIGINT) AS server_error_count,
+    100e0 * sum(errors) / sum(requests) AS error_rate
+FROM (
+    SELECT *, window_start
+        - to_minutes(5 * row_number() OVER (PARTITION BY endpoint ORDER BY window_start)) AS outage
+    FROM failing)
+GROUP BY endpoint, outage
+"""
+
+
 def ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's visits, which a pause of more than half an hour separates."""
     return sessions.ip_sessions(DataFolder(spark, data_dir).logs())

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslake.anomaly.grouped import daily_backtest
+from accesslake.anomaly.endpoints import endpoint_anomalies
 from accesslake.anomaly.model import FEATURES, ModelStore
 from accesslake.anomaly.scoring import ip_points, score, with_standard_scores
 from accesslake.anomaly.selection import compare_cluster_counts
 from accesslake.anomaly.training import TrainingSet
+from accesslake.anomaly.tuning import daily_backtest
 from accesslake.functions.times import LookBack
 from accesslake.jobs import detection
-from accesslake.operators.lookback import within
+from accesslake.operators.lookback import windows_within
 from accesslake.operators.windows import WINDOW
 from accesslake.plans.defaults import HISTORY_DAY, STANDING_MODEL
 from accesslake.sources.data_folder import DataFolder
 from accesslake.sources.storage import work_folder
 from accesslake.sources.topics import EARLIEST
 from accesslake.streaming.detection import start_detector
-from accesslake.streaming.run import StreamRun, finish
+from accesslake.streaming.run import StreamRun, await_query
 
 
 def train_anomaly_model(
@@ -32,24 +33,28 @@ def detect_anomalies_batch(
     spark: SparkSession, data_dir: str, day: LookBack = HISTORY_DAY
 ) -> DataFrame:
     """Train on the last day, then save the anomalies of the whole history."""
-    logs_path, work = DataFolder(spark, data_dir).logs_path, work_folder(spark, "batch-detector")
-    detection.train_model(spark, logs_path, f"{work}/model", day)
-    detection.export_anomalies(spark, logs_path, f"{work}/model", f"{work}/anomalies")
-    return _saved_anomalies(spark, f"{work}/model", f"{work}/anomalies")
+    logs_path = DataFolder(spark, data_dir).logs_path
+    work = work_folder(spark, "batch-detector")
+    model_path, output = f"{work}/model", f"{work}/anomalies"
+    detection.train_model(spark, logs_path, model_path, day)
+    detection.export_anomalies(spark, logs_path, model_path, output)
+    return _saved_anomalies(spark, model_path, output)
 
 
 def detect_anomalies_live(
     spark: SparkSession, data_dir: str, day: LookBack = HISTORY_DAY
 ) -> DataFrame:
     """Train on the last day, then save the anomalies of the topic as their windows close."""
-    data, work = DataFolder(spark, data_dir), work_folder(spark, "live-detector")
+    data = DataFolder(spark, data_dir)
+    work = work_folder(spark, "live-detector")
     model_path, output = f"{work}/model", f"{work}/anomalies"
     run = StreamRun(f"{work}/checkpoint", start=EARLIEST, drain=True)
-    finish(start_detector(spark, data.topic, data.logs_path, model_path, output, run, day))
+    await_query(start_detector(spark, data.topic, data.logs_path, model_path, output, run, day))
     return _saved_anomalies(spark, model_path, output)
 
 
 def _saved_anomalies(spark: SparkSession, model_path: str, output_path: str) -> DataFrame:
+    """The anomalies read back from their JSON folder, each beside the model's centres."""
     centres = ModelStore(spark, model_path).load().centres_text()
     anomalies = detection.read_anomalies(spark, output_path)
     return anomalies.select(*WINDOW, "ip", *FEATURES, "distance", F.lit(centres).alias("centres"))
@@ -58,11 +63,16 @@ def _saved_anomalies(spark: SparkSession, model_path: str, output_path: str) ->
 def detect_anomalies_scaled(
     spark: SparkSession, data_dir: str, day: LookBack = HISTORY_DAY
 ) -> DataFrame:
-    """Train on the last day's standardised features, and score the same windows."""
-    data, model_path = DataFolder(spark, data_dir), work_folder(spark, "scaled-model")
-    detection.train_model(spark, data.logs_path, model_path, day, scaled=True)
+    """Train on the last day's standardised features, and score the same windows.
+
+    Distances are in standard deviations, so a slow address stands out as much as a busy one.
+    """
+    logs_path = DataFolder(spark, data_dir).logs_path
+    model_path = work_folder(spark, "scaled-model")
+    detection.train_model(spark, logs_path, model_path, day, scaled=True)
     model = ModelStore(spark, model_path).load()
-    scored = with_standard_scores(score(ip_points(within(data.logs(), day)), model), model)
+    points = detection.recent_points(spark, logs_path, day)
+    scored = with_standard_scores(score(points, model), model)
     standard_scores = ("count_z", "time_z", "centre_count_z", "centre_time_z")
     return scored.select(*WINDOW, "ip", *FEATURES, *standard_scores, "distance", "is_anomaly")
 
@@ -80,7 +90,7 @@ def choose_cluster_count(
     spark: SparkSession, data_dir: str, day: LookBack = HISTORY_DAY
 ) -> DataFrame:
     """Compare models with two to eight centres by cost and silhouette."""
-    points = ip_points(within(DataFolder(spark, data_dir).logs(), day))
+    points = detection.recent_points(spark, DataFolder(spark, data_dir).logs_path, day)
     return compare_cluster_counts(TrainingSet.of(points))
 
 
@@ -93,3 +103,11 @@ def endpoint_anomaly_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved model for each endpoint, since each has its own normal load and speed."""
     metrics_path = DataFolder(spark, data_dir).metrics_path
     return detection.train_endpoint_models(spark, metrics_path, work_folder(spark, "models"))
+
+
+def endpoint_window_anomalies(
+    spark: SparkSession, data_dir: str, day: LookBack = HISTORY_DAY
+) -> DataFrame:
+    """The last day's metrics rows that their own endpoint's saved model flags."""
+    models = endpoint_anomaly_models(spark, data_dir)
+    return endpoint_anomalies(windows_within(DataFolder(spark, data_dir).metrics(), day), models)

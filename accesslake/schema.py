@@ -1,7 +1,11 @@
-"""Schemas of the messages and of the tables that are built from them."""
+"""Schemas of the messages and of the tables that are built from them.
+
+All times are UTC and have no zone. A column named `*_date` is the table's partition column.
+"""
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -45,10 +49,23 @@ RAW_SCHEMA = columns(
 )
 LOG_FIELDS = tuple(RAW_SCHEMA.fieldNames())
 
-# One request with its event time in UTC.
+# One request with its event time.
 LOG_SCHEMA = with_columns(RAW_SCHEMA, timestamp=TimestampNTZType())
 DATED_LOG_SCHEMA = with_columns(LOG_SCHEMA, log_date=DateType())
 
+# One look-back question. `route` is 'endpoints', 'ip', 'top-ips' or 'response-times'.
+CALL_SCHEMA = columns(
+    request_id=LongType(),
+    requested_at=TimestampNTZType(),
+    route=StringType(),
+    ip=StringType(),
+    look_back_hours=IntegerType(),
+    row_limit=IntegerType(),
+)
+
+# One permitted value of the field 'endpoint' or 'user_agent'.
+ALLOWED_VALUE_SCHEMA = columns(field_name=StringType(), allowed_value=StringType())
+
 # The start is included and the end is not.
 WINDOW_TYPE = columns(start=TimestampNTZType(), end=TimestampNTZType())
 
@@ -66,6 +83,50 @@ METRICS_SCHEMA = columns(
     window_date=DateType(),
 )
 
+_WINDOW_BOUNDS = columns(window_start=TimestampNTZType(), window_end=TimestampNTZType())
+
+IP_FEATURES_SCHEMA = with_columns(
+    _WINDOW_BOUNDS,
+    ip=StringType(),
+    request_count=LongType(),
+    avg_response_time=DoubleType(),
+    window_date=DateType(),
+)
+
+DISTINCT_IPS_SCHEMA = with_columns(
+    _WINDOW_BOUNDS,
+    request_count=LongType(),
+    distinct_ips=LongType(),
+    window_date=DateType(),
+)
+
+RESPONSE_TIMES_SCHEMA = with_columns(
+    _WINDOW_BOUNDS,
+    request_count=LongType(),
+    min_response_time=DoubleType(),
+    max_response_time=DoubleType(),
+    avg_response_time=DoubleType(),
+    stddev_response_time=DoubleType(),
+    window_date=DateType(),
+)
+
+TOP_IPS_SCHEMA = columns(
+    hour_start=TimestampNTZType(),
+    ip_rank=IntegerType(),
+    ip=StringType(),
+    request_count=LongType(),
+    log_date=DateType(),
+)
+
+# The requests that one micro-batch brought for an hour and address.
+BATCH_COUNTS_SCHEMA = columns(
+    hour_start=TimestampNTZType(),
+    ip=StringType(),
+    request_count=LongType(),
+    log_date=DateType(),
+    batch=StringType(),
+)
+
 ANOMALY_SCHEMA = columns(
     window=WINDOW_TYPE,
     ip=StringType(),
@@ -75,3 +136,18 @@ ANOMALY_SCHEMA = columns(
     distance=DoubleType(),
     run_stamp=StringType(),
 )
+
+# A closed window with its verdict, and the model version and micro-batch that gave it.
+SCORED_WINDOW_SCHEMA = with_columns(
+    _WINDOW_BOUNDS,
+    ip=StringType(),
+    request_count=LongType(),
+    avg_response_time=DoubleType(),
+    model_version=IntegerType(),
+    centres=StringType(),
+    cluster=IntegerType(),
+    distance=DoubleType(),
+    is_anomaly=BooleanType(),
+    window_date=DateType(),
+    batch=StringType(),
+)

@@ -19,8 +19,13 @@ _SQL_DEFAULTS = {
 }
 
 
-def create_session(name: str = "accesslake", settings: dict[str, str] | None = None) -> SparkSession:
-    """The SQL defaults here apply only where `settings` and `spark-submit` say nothing."""
+def create_session(
+    name: str = "accesslake", settings: dict[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session. Its SQL defaults yield to `settings` and to `spark-submit`.
+
+    The jobs give the same results in any other session; these settings only help them run well.
+    """
     builder = SparkSession.builder.appName(name).config(map=_START_SETTINGS | (settings or {}))
     spark = builder.getOrCreate()
     given = spark.sparkContext.getConf()

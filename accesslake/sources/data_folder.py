@@ -4,28 +4,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslake.sources.tables import raw_table, read_logs, read_metrics
-from accesslake.sources.topics import ArchivedTopic
-
-_CALLS = (
-    "request_id bigint, requested_at timestamp_ntz, route string, ip string, "
-    "look_back_hours int, row_limit int"
+from accesslake.functions.times import LookBack
+from accesslake.sources.catalog import (
+    raw_table,
+    read_allowed_values,
+    read_calls,
+    read_logs,
+    read_metrics,
 )
-_ALLOWED_VALUES = "field_name string, allowed_value string"
-
-
-def read_calls(spark: SparkSession, calls_path: str) -> DataFrame:
-    """Look-back questions that wait for an answer, one row per call."""
-    return spark.read.schema(_CALLS).parquet(calls_path)
-
-
-def read_allowed_values(spark: SparkSession, allowed_values_path: str) -> DataFrame:
-    """The permitted endpoints and user agents, one row per field and value."""
-    return spark.read.schema(_ALLOWED_VALUES).parquet(allowed_values_path)
+from accesslake.sources.topics import ArchivedTopic
 
 
 @dataclass(frozen=True)
 class DataFolder:
+    """Where each of the site's tables lies, and a reader for it. A table is a file or a folder."""
+
     spark: SparkSession
     path: str
 
@@ -45,8 +38,8 @@ class DataFolder:
     def topic(self) -> ArchivedTopic:
         return ArchivedTopic(f"{self.path}/log_messages.parquet")
 
-    def logs(self) -> DataFrame:
-        return read_logs(self.spark, self.logs_path)
+    def logs(self, dates_of: LookBack | None = None) -> DataFrame:
+        return read_logs(self.spark, self.logs_path, dates_of)
 
     def raw(self) -> DataFrame:
         return raw_table(self.spark, self.raw_path).read()

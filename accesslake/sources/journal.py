@@ -1,57 +1,62 @@
 """Exactly-once updates of a partitioned table.
 
 Adding a batch to stored counts is not repeatable, and Spark swaps partitions one by one. So the
-new partitions are first saved beside the table and noted in a journal. From then on the update is
-only a copy, which can be repeated until it has gone through.
+new partitions are first saved beside the table and marked as ready. From then on the update is
+only a copy, which can be repeated until it has gone through and a receipt is written.
+
+    <table>/_journal/staged/rows-<id>/         the new partitions
+    <table>/_journal/staged/rows-<id>/_ready   they are complete; holds the batch name
+    <table>/_journal/applied/batch-<name>      the table has them
 """
 
 import json
+import logging
 from collections.abc import Callable
+from dataclasses import replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
 from accesslake.sources.storage import Location
-from accesslake.sources.tables import Table
+from accesslake.sources.table import Table
+
+_log = logging.getLogger(__name__)
 
 # Readers of the table skip names that begin with an underscore.
 _JOURNAL = "_journal"
 _READY = "_ready"
 
 
-def apply_once(table: Table, batch: str, new_partitions: Callable[[], DataFrame]) -> bool:
+def apply_once(table: Table, batch: str, new_partitions: Callable[[], DataFrame]) -> None:
     """Replace partitions with rows computed from the table itself, once for each batch name.
 
-    An update that an earlier run left half done is finished first. Returns whether the batch was
-    new to the table.
+    An update that an earlier run left half done is finished first, and only then is
+    `new_partitions` called, so it always reads a consistent table.
     """
-    table.created().require_own_layout()
-    staging = table.location / _JOURNAL / "staged"
+    table.ensure_exists().require_own_layout()
+    staging = table.location / f"{_JOURNAL}/staged"
     for name in staging.names():
         _publish(table, staging / name)
     if _receipt(table, batch).exists():
-        return False
+        _log.info("%s already holds batch %s", table.path, batch)
+        return
     staged = staging.new_folder("rows")
-    _staged_table(table, staged).replace(table.packed(new_partitions()))
+    replace(table, path=staged.path).overwrite(table.rebalanced(new_partitions()))
     (staged / _READY).create_text(json.dumps({"batch": batch}))
     _publish(table, staged)
     staged.discard()
-    return True
 
 
 def _publish(table: Table, staged: Location) -> None:
     """Copy staged partitions into the table, unless they are incomplete or already there."""
-    if not (staged / _READY).exists():
+    ready = staged / _READY
+    if not ready.exists():
         return
-    receipt = _receipt(table, json.loads((staged / _READY).read_text())["batch"])
+    receipt = _receipt(table, json.loads(ready.read_text())["batch"])
     if not receipt.exists():
-        table.replace_partitions(_staged_table(table, staged).read())
+        table.overwrite_partitions(replace(table, path=staged.path).read())
         receipt.create_text("")
 
 
-def _staged_table(table: Table, staged: Location) -> Table:
-    return Table(table.spark, staged.path, table.schema, table.partitions)
-
-
 def _receipt(table: Table, batch: str) -> Location:
-    return table.location / f"{_JOURNAL}/applied/batch-{quote(batch, safe='')}"
+    return Location(table.spark, f"{table.path}/{_JOURNAL}/applied/batch-{quote(batch, safe='')}")

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BinaryType, DataType, LongType, StringType, StructType
 
 from accesslake.schema import DATED_LOG_SCHEMA, with_columns
-from accesslake.sources.tables import Table
+from accesslake.sources.table import Table
 
-CLEAN, QUARANTINE = "clean", "quarantine"
+CLEAN = "clean"
+QUARANTINE = "quarantine"
 
 
 class RoutedTables:
@@ -25,14 +26,17 @@ class RoutedTables:
         self._table = Table(spark, path, schema, ("destination", "log_date"))
         self._evidence = tuple(evidence)
 
-    def replace(self, rows: DataFrame, is_clean: Column) -> "RoutedTables":
-        self._table.replace(self._routed(rows, is_clean))
+    def overwrite(self, rows: DataFrame, is_clean: Column) -> "RoutedTables":
+        """Make both tables anew from `rows`."""
+        self._table.overwrite(self._routed(rows, is_clean))
         return self
 
-    def sink(self, rows: DataFrame, is_clean: Column) -> DataStreamWriter:
-        return self._table.sink(self._routed(rows, is_clean))
+    def stream_writer(self, rows: DataFrame, is_clean: Column) -> DataStreamWriter:
+        """A streaming writer that appends every row to one of the two, exactly once."""
+        return self._table.stream_writer(self._routed(rows, is_clean))
 
     def both(self) -> DataFrame:
+        """The rows of both tables, told apart by `destination`."""
         return self._table.read()
 
     def clean(self) -> DataFrame:

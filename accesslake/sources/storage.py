@@ -9,13 +9,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 class Location:
-    """A path on the cluster's storage, with the few operations that DataFrames don't offer."""
+    """A path on the cluster's storage, with the few operations that DataFrames don't offer.
+
+    It goes through Hadoop's FileSystem, so it accepts the URIs and uses the credentials that
+    Spark's own readers do.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
         self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.path = path.rstrip("/")
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
@@ -71,8 +75,25 @@ class OwnFolder(Location):
         self._fs.delete(self._path, True)
 
 
+def require_separate(spark: SparkSession, source_path: str, *output_paths: str) -> None:
+    """Refuse outputs that would take the place of the source, or of one another.
+
+    Spark clears a folder that it overwrites before it reads its input, so a job that wrote over
+    its own source would destroy it and then fail.
+    """
+    paths = (source_path, *output_paths)
+    folders = [Location(spark, path).uri().rstrip("/") + "/" for path in paths]
+    for output in range(1, len(paths)):
+        for other in range(len(paths)):
+            if other != output and folders[other].startswith(folders[output]):
+                raise ValueError(f"writing to {paths[output]} would overwrite {paths[other]}")
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives each of them."""
+    """The folder that every executor can reach and that outlives each of them.
+
+    A cluster has to name it. Only a local session that names none gets a temporary one.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder

@@ -1,36 +1,23 @@
-"""The stored tables: plain folders of Parquet or JSON files that any Spark job can read."""
+"""A stored table: a plain folder of Parquet or JSON files that any Spark job can read."""
 
 import random
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StringType, StructType
-
-from accesslake.schema import (
-    ANOMALY_SCHEMA,
-    DATED_LOG_SCHEMA,
-    LOG_SCHEMA,
-    MESSAGE_SCHEMA,
-    METRICS_SCHEMA,
-    POSITION_FIELDS,
-    RAW_SCHEMA,
-    with_columns,
-)
+from pyspark.sql.types import StructType
+
 from accesslake.sources.storage import Location
 
+# Names that Spark gives to a streaming sink's list of committed files and to a null partition.
 _SINK_LOG = "_spark_metadata"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-
-def stream_path(spark: SparkSession, path: str) -> str:
-    """`path` as a file stream accepts it: a single file has to be given as a pattern."""
-    if not Location(spark, path).is_file():
-        return path
-    folder, separator, name = path.rpartition("/")
-    return f"{folder}{separator}{{{name}}}"
+_GLOB_SYNTAX = re.compile(r"[*?\[\]{},\\]")
 
 
 @dataclass(frozen=True)
@@ -47,51 +34,63 @@ class Table:
     def location(self) -> Location:
         return Location(self.spark, self.path)
 
-    def created(self) -> "Table":
-        """Make sure that the folder exists, so that the table reads as empty before any write."""
+    def ensure_exists(self) -> "Table":
+        """Make the folder if it is missing, so that the table reads as empty before any write."""
         self.location.make_folder()
         return self
 
     def read(self) -> DataFrame:
         return self.spark.read.load(self.path, self.file_format, self.schema)
 
-    def read_partitions(self, values: Iterable) -> DataFrame:
-        """The rows under these values of the first partition column, of which one may be null."""
-        values, column = set(values), F.col(self.partitions[0])
-        wanted = column.isin(list(values - {None}))
-        return self.read().where(wanted | column.isNull() if None in values else wanted)
+    def read_partitions(self, values: Iterable[str | None]) -> DataFrame:
+        """The rows under these values of the first partition column, of a batch-written table.
+
+        Only their folders are listed. A filter would first list every file of the table, which a
+        job that runs in every micro-batch can't afford.
+        """
+        wanted = {f"{self.partitions[0]}={value or _NULL_PARTITION}" for value in values}
+        folders = [f"{self.path}/{name}" for name in self.location.names() if name in wanted]
+        return self._read_folders(folders) if folders else self._no_rows()
+
+    def read_dates(self, first: date, last: date = date.max) -> DataFrame:
+        """The rows from one date to another, of a table whose first partition column is a date."""
+        column = self.partitions[0]
+        rows = self._read_folders(date_folders(self.location, column, first, last))
+        return rows.where(F.col(column).between(first.isoformat(), last.isoformat()))
 
     def read_stream(self, **options: str) -> DataFrame:
+        """The table's rows as its files appear. `options` go to Spark's file stream source."""
         path = stream_path(self.spark, self.path)
         return self.spark.readStream.load(path, self.file_format, self.schema, **options)
 
-    def packed(self, rows: DataFrame) -> DataFrame:
-        """Regroup shuffled rows into few files per partition; a large partition is split."""
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Shuffle `rows` into few files per partition. A large partition is split among tasks."""
         return rows.hint("rebalance", *self.partitions)
 
-    def replace(self, rows: DataFrame) -> "Table":
+    def overwrite(self, rows: DataFrame) -> "Table":
         """Make `rows` the whole table."""
         self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").save()
         return self
 
-    def replace_partitions(self, rows: DataFrame) -> "Table":
+    def overwrite_partitions(self, rows: DataFrame) -> "Table":
         """Swap in the partitions that `rows` has, once all are written. The others stay."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
         return self
 
-    def replace_partition(self, value: str, rows: DataFrame) -> "Table":
+    def overwrite_partition(self, value: str, rows: DataFrame) -> "Table":
         """Make `rows` the content of one partition, even if there are none."""
         (name,) = self.partitions
         written = Observation()
         rows = rows.withColumn(name, F.lit(value).cast(self.schema[name].dataType))
-        self.replace_partitions(rows.observe(written, F.count("*").alias("rows")))
+        self.overwrite_partitions(rows.observe(written, F.count("*").alias("rows")))
         if not written.get["rows"]:
             fields = StructType([field for field in self.schema if field.name != name])
             folder = replace(self, path=f"{self.path}/{name}={value}", schema=fields, partitions=())
-            folder.replace(rows.limit(0))
+            folder.overwrite(rows.limit(0))
         return self
 
     def append(self, rows: DataFrame) -> "Table":
+        """Add `rows` as new files."""
         # Appends share a staging folder by default, so that this one would also publish the files
         # that a killed one left there. An attempt number of its own keeps them apart.
         attempt = random.SystemRandom().randrange(1, 2**31)
@@ -99,7 +98,7 @@ class Table:
         writer.mode("append").save()
         return self
 
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
+    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A streaming writer that appends every row exactly once."""
         writer = rows.select(self._columns()).writeStream.format(self.file_format)
         writer = writer.outputMode("append").option("path", self.path)
@@ -115,6 +114,13 @@ class Table:
             if not name.startswith((own_prefix, "_", ".")):
                 raise ValueError(f"{self.path} holds {name}, which is no part of this table")
 
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
+
+    def _no_rows(self) -> DataFrame:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(0).select(*nulls).limit(0)
+
     def _columns(self) -> list[str]:
         return ["`" + name.replace("`", "``") + "`" for name in self.schema.fieldNames()]
 
@@ -124,60 +130,37 @@ class Table:
         return writer.option("path", self.path).partitionBy(*self.partitions)
 
 
-def store(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Make `rows` the Parquet table at `path`, in files of a good size, and return that table."""
     table = Table(rows.sparkSession, path, rows.schema, partitions)
-    return table.replace(table.packed(rows)).read().select(rows.columns)
-
-
-def partition_values(rows: DataFrame, column: str) -> list:
-    """The partitions that `rows` fall in: one value for each folder, however many rows there are."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
-
+    return table.overwrite(table.rebalanced(rows)).read().select(rows.columns)
 
-def raw_table(spark: SparkSession, path: str, positions: bool = False) -> Table:
-    """Messages as they were landed; with `positions`, after their partition and offset."""
-    position = [MESSAGE_SCHEMA[name] for name in POSITION_FIELDS if positions]
-    return Table(spark, path, StructType([*position, *RAW_SCHEMA]))
 
+def partition_values(rows: DataFrame, column: str) -> list[str | None]:
+    """The partitions that `rows` fall in: one value per folder, however many rows there are."""
+    return [row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()]
 
-def junk_table(spark: SparkSession, path: str) -> Table:
-    """All-null raw rows, with the landed file that each was found in."""
-    return Table(spark, path, with_columns(RAW_SCHEMA, source_file=StringType()))
 
+def date_folders(table: Location, column: str, first: date, last: date) -> list[str]:
+    """The paths that a scan of some dates has to list: their own folders where that is possible.
 
-def logs_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, DATED_LOG_SCHEMA, ("log_date",))
+    Otherwise it is the table itself. A streaming sink's table is always read as a whole, since
+    only its log tells committed files from abandoned ones.
+    """
+    names = table.names()
+    wanted = [name for name in names if f"{column}={first}" <= name <= f"{column}={last}"]
+    if _SINK_LOG in names or not wanted:
+        return [table.path]
+    return [f"{table.path}/{name}" for name in wanted]
 
 
-def merged_logs_table(spark: SparkSession, path: str) -> Table:
-    """The logs table with `merged_by`: the batch that inserted a row, null for the other rows."""
-    return Table(spark, path, with_columns(DATED_LOG_SCHEMA, merged_by=StringType()), ("log_date",))
-
-
-def metrics_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, METRICS_SCHEMA, ("window_date",))
-
-
-def anomaly_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, ANOMALY_SCHEMA, ("run_stamp",), "json")
-
-
-def read_logs(spark: SparkSession, logs_path: str) -> DataFrame:
-    """Any logs table. One that is partitioned by date also has `log_date`, which look-backs use."""
-    return spark.read.schema(LOG_SCHEMA).parquet(logs_path)
-
-
-def stream_logs(spark: SparkSession, logs_path: str) -> DataFrame:
-    """The rows of any logs table, as its files appear."""
-    return logs_table(spark, logs_path).read_stream().drop("log_date")
+def stream_path(spark: SparkSession, path: str) -> str:
+    """`path` as a file stream accepts it: a single file has to be given as a pattern."""
+    return as_pattern(path) if Location(spark, path).is_file() else path
 
 
-def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
-    """Any metrics table, whether its writer called the window `time_window` or `window`."""
-    try:
-        return spark.read.parquet(metrics_path).withColumnRenamed("window", "time_window")
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return metrics_table(spark, metrics_path).read()
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches just `path`."""
+    folder, separator, name = path.rstrip("/").rpartition("/")
+    escaped = _GLOB_SYNTAX.sub(r"\\\g<0>", name)
+    return f"{folder}{separator}{{{escaped}}}"

@@ -11,17 +11,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from accesslake.functions.times import from_instant, time_literal
 from accesslake.schema import MESSAGE_SCHEMA
 from accesslake.sources.storage import Location
-from accesslake.sources.tables import Table, stream_path
+from accesslake.sources.table import Table, stream_path
+
+# Where a stream starts: after the messages that are already waiting, or before them.
+LATEST = "latest"
+EARLIEST = "earliest"
 
-LATEST, EARLIEST = "latest", "earliest"
 DEFAULT_TOPIC = "web-logs"
 
 
 class Topic(ABC):
+    """A source of log messages."""
+
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
@@ -31,12 +37,25 @@ class Topic(ABC):
         """The messages as a stream. `start` counts only the first time a checkpoint is used."""
 
 
+class WritableTopic(Topic):
+    """A topic that also takes messages, given as one text column named `value`."""
+
+    @abstractmethod
+    def publish(self, values: DataFrame) -> None:
+        """Send a batch of messages."""
+
+    @abstractmethod
+    def stream_writer(self, values: DataFrame) -> DataStreamWriter:
+        """A streaming writer that sends the messages as they come."""
+
+
 @dataclass(frozen=True)
-class KafkaTopic(Topic):
+class KafkaTopic(WritableTopic):
     """A Kafka topic. The session needs Spark's `spark-sql-kafka-0-10` package.
 
     `options` go to the connector. Set `minPartitions` to spread a busy topic partition over
-    several tasks, and `maxOffsetsPerTrigger` to bound a micro-batch.
+    several tasks, and `maxOffsetsPerTrigger` to bound a micro-batch. A task that is retried sends
+    its messages again, as with any Kafka sink.
     """
 
     brokers: str
@@ -52,6 +71,9 @@ class KafkaTopic(Topic):
     def publish(self, values: DataFrame) -> None:
         values.write.save(format="kafka", mode="append", **self.sink_options())
 
+    def stream_writer(self, values: DataFrame) -> DataStreamWriter:
+        return values.writeStream.format("kafka").options(**self.sink_options())
+
     def source_options(self, start: str) -> dict[str, str]:
         connection = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name}
         return {**connection, "startingOffsets": start, **self.options}
@@ -61,6 +83,7 @@ class KafkaTopic(Topic):
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
+        """The connector's records under the names and types of `MESSAGE_SCHEMA`."""
         return records.select(
             F.col("partition").cast("long").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
@@ -88,15 +111,19 @@ class FolderTopic(Topic):
         return messages.where(F.col("broker_time") > time_literal(backlog_end))
 
     def _backlog_end(self, spark: SparkSession, start: str, checkpoint: str) -> datetime | None:
-        """When the last message to skip arrived. The first start decides, as it does on Kafka."""
-        record = Location(spark, checkpoint) / "start-position.json"
+        """When the last message to skip arrived.
+
+        A file source has no notion of a latest position, so the first start works it out and keeps
+        it with the checkpoint. Restarts reuse it, and so miss nothing that came in between.
+        """
+        record = Location(spark, f"{checkpoint}/start-position.json")
         if not record.exists():
             newest = None
             if start == LATEST:
                 newest = self.read(spark).agg(F.max("broker_time")).first()[0]
-            record.create_text(json.dumps({"after": newest and newest.isoformat()}))
+            record.create_text(json.dumps({"after": newest.isoformat() if newest else None}))
         after = json.loads(record.read_text())["after"]
-        return after and datetime.fromisoformat(after)
+        return datetime.fromisoformat(after) if after else None
 
 
 class ArchivedTopic(FolderTopic):
@@ -109,7 +136,7 @@ class ArchivedTopic(FolderTopic):
         return Table(spark, self.path, MESSAGE_SCHEMA).read_stream(**self.options)
 
 
-class JsonLinesTopic(FolderTopic):
+class JsonLinesTopic(FolderTopic, WritableTopic):
     """Text files with one message a line. A line has no position and arrives with its file."""
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -118,6 +145,9 @@ class JsonLinesTopic(FolderTopic):
     def publish(self, values: DataFrame) -> None:
         values.write.mode("append").text(self.path)
 
+    def stream_writer(self, values: DataFrame) -> DataStreamWriter:
+        return values.writeStream.format("text").option("path", self.path)
+
     def _watch(self, spark: SparkSession) -> DataFrame:
         lines = spark.readStream.options(**self.options).text(stream_path(spark, self.path))
         return self._as_messages(lines)

@@ -4,28 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accesslake.functions.times import LookBack
 from accesslake.jobs.reports import endpoint_report
-from accesslake.sources.tables import logs_table, raw_table
+from accesslake.sources.catalog import logs_table, raw_table
 from accesslake.sources.topics import EARLIEST, Topic
 from accesslake.streaming.ingest import start_ingest, start_raw_to_logs
 from accesslake.streaming.metrics import follow_into_metrics
-from accesslake.streaming.run import StreamRun, finish, finish_all
+from accesslake.streaming.run import StreamRun, await_queries, await_query
 
 
 def catch_up_and_report(
     spark: SparkSession, topic: Topic, lake_path: str, look_back: LookBack
 ) -> DataFrame:
-    """Bring the tables `raw`, `logs`, `quarantine` and `metrics` in a folder up to date, and report.
+    """Take the topic through the raw, logs and metrics tables, and give the endpoint report.
 
-    Each stage is a stream with its own checkpoint that stops when it has caught up. So a scheduled
-    run costs only what is new, and one that was stopped anywhere is simply run again.
+    The tables `raw`, `logs`, `quarantine` and `metrics` lie side by side in `lake_path`. Each stage
+    is a stream with its own checkpoint that stops when it has caught up. So a scheduled run costs
+    only what is new, and one that was stopped anywhere is simply run again. No event is too late.
     """
-    raw, logs, quarantine, metrics = (
-        f"{lake_path}/{name}" for name in ("raw", "logs", "quarantine", "metrics")
-    )
+    raw_path = f"{lake_path}/raw"
+    logs_path = f"{lake_path}/logs"
+    metrics_path = f"{lake_path}/metrics"
     run = StreamRun(f"{lake_path}/checkpoints", start=EARLIEST, drain=True)
-    raw_table(spark, raw).created()
-    finish(start_ingest(spark, topic, raw, run.part("raw")))
-    finish_all(*start_raw_to_logs(spark, raw, logs, quarantine, run))
-    new_logs = logs_table(spark, logs).created().read_stream()
-    finish(follow_into_metrics(new_logs, metrics, run.part("metrics")))
-    return endpoint_report(spark, metrics, look_back.end, look_back.hours)
+
+    raw_table(spark, raw_path).ensure_exists()
+    await_query(start_ingest(spark, topic, raw_path, run.part("raw")))
+    await_queries(*start_raw_to_logs(spark, raw_path, logs_path, f"{lake_path}/quarantine", run))
+    new_logs = logs_table(spark, logs_path).ensure_exists().read_stream()
+    await_query(follow_into_metrics(new_logs, metrics_path, run.part("metrics")))
+    return endpoint_report(spark, metrics_path, look_back.end, look_back.hours)

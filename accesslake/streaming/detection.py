@@ -1,37 +1,19 @@
 """Streams that flag unusual per-address windows as they close."""
 
-import logging
-from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    TimestampNTZType,
-)
 
-from accesslake.anomaly.model import FEATURES, AnomalyModel, ModelStore
-from accesslake.anomaly.scoring import as_anomaly_records, find_anomalies, ip_points, score
-from accesslake.anomaly.training import NoTrainingPointsError, TrainingSet, fit_scaling
-from accesslake.functions.times import HOUR, LookBack, time_literal, utc_now
+from accesslake.anomaly.model import AnomalyModel, ModelStore
+from accesslake.anomaly.scoring import as_anomaly_records, find_anomalies
+from accesslake.functions.times import LookBack, utc_now
 from accesslake.jobs.detection import train_model
-from accesslake.operators.lookback import of_windows_ending
-from accesslake.operators.parsing import timed_events
-from accesslake.operators.windows import LATENESS, ip_features
-from accesslake.schema import columns
-from accesslake.sources.tables import Table, anomaly_table, read_logs
+from accesslake.operators.windows import LATENESS
+from accesslake.sources.catalog import anomaly_table
 from accesslake.sources.topics import Topic
 from accesslake.streaming.run import StreamRun
 
-_log = logging.getLogger(__name__)
-
 
 def start_scoring(
     spark: SparkSession,
@@ -42,10 +24,14 @@ def start_scoring(
     threshold: float | None = None,
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
-    """Append each anomaly once as JSON, in a folder stamped with the time at which this run began."""
-    events = timed_events(run.messages(spark, topic), "ip", "response_time")
+    """Score the topic with a model that was trained earlier, and save the anomalies as JSON.
+
+    Each anomaly is written once, when its window closes, into a folder stamped with the time at
+    which this run began. Without a model the job refuses to start.
+    """
+    events = run.events(spark, topic, ["ip", "response_time"])
     records = as_anomaly_records(find_anomalies(events, model, threshold, lateness), utc_now())
-    return run.launch(anomaly_table(spark, output_path).sink(records))
+    return run.launch(anomaly_table(spark, output_path).stream_writer(records))
 
 
 def start_detector(
@@ -58,112 +44,11 @@ def start_detector(
     look_back: LookBack,
     threshold: float | None = None,
 ) -> StreamingQuery:
-    """Learn normal traffic from the logs of the look-back, save the model and score the topic."""
+    """Learn normal traffic from the logs of the look-back, then flag the topic's unusual windows.
+
+    Every start trains and saves a new model, and fails if there is nothing to train on. Windows
+    that were open at the last stop carry over, and no anomaly is written twice.
+    """
     train_model(spark, logs_path, model_path, look_back)
     model = ModelStore(spark, model_path).load()
     return start_scoring(spark, topic, model, output_path, run, threshold)
-
-
-def scored_windows_table(spark: SparkSession, path: str) -> Table:
-    """Every closed window, and the model version that judged it.
-
-    A window without a timed request is kept too, with a null verdict.
-    """
-    schema = columns(
-        window_start=TimestampNTZType(),
-        window_end=TimestampNTZType(),
-        ip=StringType(),
-        request_count=LongType(),
-        avg_response_time=DoubleType(),
-        model_version=IntegerType(),
-        centres=StringType(),
-        cluster=IntegerType(),
-        distance=DoubleType(),
-        is_anomaly=BooleanType(),
-        window_date=DateType(),
-        batch=StringType(),
-    )
-    return Table(spark, path, schema, ("window_date", "batch"))
-
-
-def start_retraining_detector(
-    spark: SparkSession,
-    topic: Topic,
-    logs_path: str,
-    model_path: str,
-    output_path: str,
-    run: StreamRun,
-    look_back: LookBack,
-    retrain_every: timedelta = HOUR,
-    threshold: float | None = None,
-) -> StreamingQuery:
-    """Score every closed window, and refit the model whenever it is `retrain_every` behind.
-
-    The first model is trained on the logs of `look_back`, unless one is saved already. Later ones
-    learn from as many hours up to the newest scored window. Models change between micro-batches of
-    one query, so open windows stay in its state and none is lost. A model that another job saves
-    in `model_path` is picked up in the same way.
-    """
-    models = ModelStore(spark, model_path)
-    if not models.versions():
-        train_model(spark, logs_path, model_path, look_back)
-    detector = _RetrainingDetector(
-        logs_path,
-        models,
-        scored_windows_table(spark, output_path).created(),
-        replace(look_back, end=models.load(models.versions()[0]).trained_until or look_back.end),
-        retrain_every,
-        threshold,
-    )
-    events = timed_events(run.messages(spark, topic), "ip", "response_time")
-    return run.launch_batches(ip_features(events), detector.handle)
-
-
-@dataclass(frozen=True)
-class _RetrainingDetector:
-    logs_path: str
-    models: ModelStore
-    scored: Table
-    history: LookBack
-    retrain_every: timedelta
-    threshold: float | None
-
-    def handle(self, points: DataFrame, batch: str) -> None:
-        """A refit sees only earlier micro-batches, so a replay of this one gets the same model."""
-        self._refit_if_due(self.scored.read().where(F.col("batch") != batch))
-        version = self.models.newest_version()
-        model = self.models.load(version)
-        labels = {
-            "model_version": F.lit(version),
-            "centres": F.lit(model.centres_text()),
-            "window_date": F.col("window_start").cast("date"),
-            "batch": F.lit(batch),
-        }
-        self.scored.replace_partitions(score(points, model, self.threshold).withColumns(labels))
-
-    def _refit_if_due(self, earlier: DataFrame) -> None:
-        current = self.models.load()
-        trained_until = current.trained_until or self.history.end
-        newest = _ending_after(earlier, trained_until).agg(F.max("window_end")).first()[0]
-        if newest is None or newest - trained_until < self.retrain_every:
-            return
-        points = self._points_since(earlier, replace(self.history, end=newest).start)
-        try:
-            training = TrainingSet.of(points, current.scaling and fit_scaling(points))
-            self.models.save(replace(training.fit(), trained_until=newest))
-        except NoTrainingPointsError:
-            _log.warning("no windows to retrain on up to %s; the model stays", newest)
-
-    def _points_since(self, earlier: DataFrame, start: datetime) -> DataFrame:
-        """The logs supply the windows up to the first model's end, and the stream the rest."""
-        live = _ending_after(earlier, max(start, self.history.end)).select(*FEATURES).dropna()
-        if start >= self.history.end:
-            return live
-        logs = read_logs(self.scored.spark, self.logs_path)
-        stored = ip_points(of_windows_ending(logs, start, self.history.end))
-        return live.unionByName(stored.select(*FEATURES))
-
-
-def _ending_after(scored: DataFrame, moment: datetime) -> DataFrame:
-    bound = time_literal(moment)
-    return scored.where((F.col("window_date") >= bound.cast("date")) & (F.col("window_end") > bound))

@@ -1,4 +1,4 @@
-"""Streams that land events: from the topic to the raw table and on to the logs table."""
+"""Streams that move events: from the topic to the raw and logs tables, and back to a topic."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -6,40 +6,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from accesslake.jobs.logs import merge_logs
 from accesslake.operators.parsing import (
+    as_message_values,
     junk_rows,
     parse_messages,
     raw_as_logs,
-    timed_events,
     with_event_time,
 )
 from accesslake.operators.validation import ValueRules, with_violations
 from accesslake.schema import POSITION_FIELDS
+from accesslake.sources.catalog import junk_table, logs_table, raw_table, stream_logs
 from accesslake.sources.routed import validated_messages
-from accesslake.sources.tables import junk_table, logs_table, raw_table
-from accesslake.sources.topics import Topic
+from accesslake.sources.topics import Topic, WritableTopic
 from accesslake.streaming.run import StreamRun
 
 
 def start_ingest(
     spark: SparkSession, topic: Topic, raw_path: str, run: StreamRun, positions: bool = False
 ) -> StreamingQuery:
-    """Append one raw row per message, junk included, to the raw table.
+    """Parse the topic's messages and append them to the raw table, each exactly once.
 
-    With `positions` a row also has its message's partition and offset.
+    Nothing is judged or dropped here: the time stays text, and junk lands as a row of nulls. With
+    `positions` a row also has its message's partition and offset.
     """
     rows = parse_messages(run.messages(spark, topic), keep=POSITION_FIELDS if positions else ())
-    return run.launch(raw_table(spark, raw_path, positions).sink(rows))
+    return run.launch(raw_table(spark, raw_path, positions).stream_writer(rows))
 
 
 def start_raw_to_logs(
     spark: SparkSession, raw_path: str, logs_path: str, quarantine_path: str, run: StreamRun
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append the rows of new raw files to the logs table, and all-null ones to the quarantine."""
+    """Keep the logs table current by picking up raw files as ingest lands them.
+
+    All-null rows go to the quarantine. Each table is fed by a query of its own, so that both get
+    every row exactly once. Nothing is ever late.
+    """
     raw = raw_table(spark, raw_path).read_stream()
-    return (
-        run.part("logs").launch(logs_table(spark, logs_path).sink(raw_as_logs(raw))),
-        run.part("quarantine").launch(junk_table(spark, quarantine_path).sink(junk_rows(raw))),
-    )
+    logs = logs_table(spark, logs_path).stream_writer(raw_as_logs(raw))
+    junk = junk_table(spark, quarantine_path).stream_writer(junk_rows(raw))
+    return run.part("logs").launch(logs), run.part("quarantine").launch(junk)
 
 
 def start_deduped_ingest(
@@ -47,18 +51,33 @@ def start_deduped_ingest(
 ) -> StreamingQuery:
     """Add each timed event to the logs table once, however far apart its copies arrive.
 
-    The table itself is the memory of what has been seen. Streaming state would either have to
-    forget after a while or grow into a second copy of the table.
+    The table itself is the memory of what has been seen, and each micro-batch is checked against
+    the dates that it touches. Streaming state would either have to forget after a while or grow
+    into a second copy of the table.
     """
-    events = timed_events(run.messages(spark, topic))
+    events = run.events(spark, topic)
     return run.launch_batches(events, lambda rows, batch: merge_logs(rows, logs_path, batch))
 
 
 def start_validation(
     spark: SparkSession, topic: Topic, output_path: str, rules: ValueRules, run: StreamRun
 ) -> StreamingQuery:
-    """Append valid events to the clean table, and the others with their bytes to the quarantine."""
+    """Check events as they arrive, and route each to the clean table or the quarantine.
+
+    A quarantined message keeps its bytes and names its violations. One commit covers both tables,
+    so after a restart every message is in exactly one of them.
+    """
     events = parse_messages(run.messages(spark, topic), keep=[*POSITION_FIELDS, "value"])
     checked = with_violations(with_event_time(events), rules)
     tables = validated_messages(spark, output_path)
-    return run.launch(tables.sink(checked, F.col("violations") == ""))
+    return run.launch(tables.stream_writer(checked, F.col("violations") == ""))
+
+
+def start_publishing(
+    spark: SparkSession, logs_path: str, destination: WritableTopic, run: StreamRun
+) -> StreamingQuery:
+    """Follow a logs table and send each new row to a topic as one JSON message.
+
+    Unlike the batch job, it remembers what it has sent, so it can keep feeding another system.
+    """
+    return run.launch(destination.stream_writer(as_message_values(stream_logs(spark, logs_path))))

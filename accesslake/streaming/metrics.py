@@ -1,7 +1,7 @@
 """Streams that keep figures current.
 
-Some append each window once, when it closes, and drop what comes later. The others keep their
-counts in a table instead of in streaming state, so they can take events of any age.
+Some append each window once, when it closes, and drop what comes later. Their state is the open
+windows. The others keep their counts in a table instead, so they can take events of any age.
 """
 
 from datetime import timedelta
@@ -9,21 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    TimestampNTZType,
-)
 
 from accesslake.functions.times import HOUR, window_start
 from accesslake.jobs.metrics import upsert_metrics
-from accesslake.operators.joins import narrowed
+from accesslake.operators.joins import prefilter
 from accesslake.operators.lookback import DEFAULT_LIMIT
-from accesslake.operators.parsing import timed_events
 from accesslake.operators.ranking import busiest_ips
 from accesslake.operators.sketches import window_distinct_ips
 from accesslake.operators.windows import (
@@ -33,62 +23,22 @@ from accesslake.operators.windows import (
     sliding_response_times,
     window_metrics,
 )
-from accesslake.schema import columns
+from accesslake.sources.catalog import (
+    batch_counts_table,
+    distinct_ips_table,
+    ip_features_table,
+    metrics_table,
+    response_times_table,
+    stream_logs,
+    top_ips_table,
+)
 from accesslake.sources.journal import apply_once
 from accesslake.sources.storage import checkpointed
-from accesslake.sources.tables import Table, metrics_table, stream_logs
+from accesslake.sources.table import Table, partition_values
 from accesslake.sources.topics import Topic
 from accesslake.streaming.run import StreamRun
 
 
-def _window_table(spark: SparkSession, path: str, **figures: DataType) -> Table:
-    time = TimestampNTZType()
-    schema = columns(window_start=time, window_end=time, **figures, window_date=DateType())
-    return Table(spark, path, schema, ("window_date",))
-
-
-def ip_features_table(spark: SparkSession, path: str) -> Table:
-    return _window_table(
-        spark, path, ip=StringType(), request_count=LongType(), avg_response_time=DoubleType()
-    )
-
-
-def distinct_ips_table(spark: SparkSession, path: str) -> Table:
-    return _window_table(spark, path, request_count=LongType(), distinct_ips=LongType())
-
-
-def response_times_table(spark: SparkSession, path: str) -> Table:
-    statistics = {f"{name}_response_time": DoubleType() for name in ("min", "max", "avg", "stddev")}
-    return _window_table(spark, path, request_count=LongType(), **statistics)
-
-
-def top_ips_table(spark: SparkSession, path: str) -> Table:
-    schema = columns(
-        hour_start=TimestampNTZType(),
-        ip_rank=IntegerType(),
-        ip=StringType(),
-        request_count=LongType(),
-        log_date=DateType(),
-    )
-    return Table(spark, path, schema, ("log_date",))
-
-
-def _batch_counts_table(spark: SparkSession, path: str) -> Table:
-    schema = columns(
-        hour_start=TimestampNTZType(),
-        ip=StringType(),
-        request_count=LongType(),
-        log_date=DateType(),
-        batch=StringType(),
-    )
-    return Table(spark, path, schema, ("log_date", "batch"))
-
-
-def _append_windows(windows: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    dated = windows.withColumn("window_date", F.col("window_start").cast("date"))
-    return run.launch(table.sink(dated))
-
-
 def start_window_metrics(
     spark: SparkSession,
     logs_path: str,
@@ -99,7 +49,7 @@ def start_window_metrics(
 ) -> StreamingQuery:
     """Follow the logs table, and append each endpoint's closed windows to the metrics table."""
     metrics = window_metrics(stream_logs(spark, logs_path), length, lateness)
-    return run.launch(metrics_table(spark, metrics_path).sink(metrics))
+    return run.launch(metrics_table(spark, metrics_path).stream_writer(metrics))
 
 
 def start_ip_features(
@@ -110,9 +60,12 @@ def start_ip_features(
     length: timedelta = WINDOW_LENGTH,
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
-    """Append each address's requests and mean response time per closed window."""
-    events = timed_events(run.messages(spark, topic), "ip", "response_time")
-    windows = ip_features(events, length, lateness)
+    """Append the detector's features, per address, for each window as it closes.
+
+    Open windows survive a restart. A closed one never changes: later events for it are dropped,
+    and `await_query` reports that they were.
+    """
+    windows = ip_features(run.events(spark, topic, ["ip", "response_time"]), length, lateness)
     return _append_windows(windows, ip_features_table(spark, output_path), run)
 
 
@@ -124,8 +77,8 @@ def start_distinct_ips(
     length: timedelta = WINDOW_LENGTH,
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
-    """Append the requests and the estimated number of addresses per closed window."""
-    windows = window_distinct_ips(timed_events(run.messages(spark, topic), "ip"), length, lateness)
+    """Append the requests and the estimated number of addresses for each window as it closes."""
+    windows = window_distinct_ips(run.events(spark, topic, ["ip"]), length, lateness)
     return _append_windows(windows, distinct_ips_table(spark, output_path), run)
 
 
@@ -139,11 +92,16 @@ def start_response_times(
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
     """Every `slide`, append the response-time statistics of the last `length`."""
-    events = timed_events(run.messages(spark, topic), "response_time")
+    events = run.events(spark, topic, ["response_time"])
     windows = sliding_response_times(events, length, slide, lateness)
     return _append_windows(windows, response_times_table(spark, output_path), run)
 
 
+def _append_windows(windows: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+    dated = windows.withColumn("window_date", F.col("window_start").cast("date"))
+    return run.launch(table.stream_writer(dated))
+
+
 def start_metrics_upsert(
     spark: SparkSession,
     topic: Topic,
@@ -151,8 +109,11 @@ def start_metrics_upsert(
     run: StreamRun,
     length: timedelta = WINDOW_LENGTH,
 ) -> StreamingQuery:
-    """Keep a metrics table that shows open windows at once and takes in events of any age."""
-    events = timed_events(run.messages(spark, topic), "endpoint", "response_time")
+    """Keep a metrics table that shows open windows at once and corrects old ones for late events.
+
+    After every micro-batch the table is what a batch run over the messages so far would give.
+    """
+    events = run.events(spark, topic, ["endpoint", "response_time"])
     return follow_into_metrics(events, metrics_path, run, length)
 
 
@@ -160,7 +121,7 @@ def follow_into_metrics(
     logs: DataFrame, metrics_path: str, run: StreamRun, length: timedelta = WINDOW_LENGTH
 ) -> StreamingQuery:
     """Count each micro-batch of a stream of log rows into the metrics table, exactly once."""
-    metrics_table(logs.sparkSession, metrics_path).created()
+    metrics_table(logs.sparkSession, metrics_path).ensure_exists()
     return run.launch_batches(
         logs.select("timestamp", "endpoint", "response_time"),
         lambda rows, batch: upsert_metrics(rows, metrics_path, batch, length),
@@ -172,25 +133,39 @@ def start_hourly_top_ips(
 ) -> StreamingQuery:
     """Keep a list of each hour's busiest addresses, counting events of any age.
 
-    Each micro-batch's counts are stored with the checkpoint. Counts only grow, so the new leaders
-    are among the old ones and the addresses of the micro-batch, and only those are ranked.
+    The counts behind the list are stored with the checkpoint, and only the dates that a
+    micro-batch touches are read again.
     """
-    lists = top_ips_table(spark, output_path).created()
-    history = _batch_counts_table(spark, f"{run.checkpoint}/counts").created()
-    keys, requests = ["log_date", "hour_start", "ip"], "request_count"
-
-    def refreshed_dates(events: DataFrame, batch: str) -> DataFrame:
-        hourly = events.withColumn("hour_start", window_start("timestamp", HOUR))
-        counts = checkpointed(hourly.groupBy(*keys).agg(F.count("*").alias(requests)))
-        history.replace_partitions(history.packed(counts.withColumn("batch", F.lit(batch))))
-        dates = dict(counts.groupBy("log_date").count().collect())
-        parts = narrowed(history.read_partitions(dates), counts, keys, sum(dates.values()))
-        totals = parts.groupBy(*keys).agg(F.sum(requests).alias(requests))
-        contenders = totals.unionByName(lists.read_partitions(dates).drop("ip_rank"))
-        newest = contenders.groupBy(*keys).agg(F.max(requests).alias(requests))
-        return busiest_ips(newest, ["hour_start"], limit)
+    lists = top_ips_table(spark, output_path).ensure_exists()
+    history = batch_counts_table(spark, f"{run.checkpoint}/counts").ensure_exists()
 
-    return run.launch_batches(
-        timed_events(run.messages(spark, topic), "ip"),
-        lambda events, batch: apply_once(lists, batch, lambda: refreshed_dates(events, batch)),
+    def refresh(events: DataFrame, batch: str) -> None:
+        apply_once(lists, batch, lambda: _refreshed_lists(events, batch, history, lists, limit))
+
+    return run.launch_batches(run.events(spark, topic, ["ip"]), refresh)
+
+
+def _refreshed_lists(
+    events: DataFrame, batch: str, history: Table, lists: Table, limit: int
+) -> DataFrame:
+    """Add a micro-batch's counts to `history`, and return the new lists of the dates it touches.
+
+    Counts only grow, so the new leaders are among the old ones and the micro-batch's addresses.
+    """
+    keys = ["log_date", "hour_start", "ip"]
+    hourly = events.withColumn("hour_start", window_start("timestamp", HOUR))
+    counts = checkpointed(hourly.groupBy(*keys).agg(F.count("*").alias("request_count")))
+    history.overwrite_partitions(history.rebalanced(counts.withColumn("batch", F.lit(batch))))
+
+    dates = partition_values(counts, "log_date")
+    totals = (
+        prefilter(history.read_partitions(dates), counts, keys)
+        .groupBy(*keys)
+        .agg(F.sum("request_count").alias("request_count"))
+    )
+    contenders = (
+        totals.unionByName(lists.read_partitions(dates).drop("ip_rank"))
+        .groupBy(*keys)
+        .agg(F.max("request_count").alias("request_count"))
     )
+    return busiest_ips(contenders, ["hour_start"], limit)

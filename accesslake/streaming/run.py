@@ -1,14 +1,17 @@
 """Starting a streaming job and waiting for it."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from accesslake.functions.times import interval_text
+from accesslake.operators.parsing import timed_events
+from accesslake.schema import LOG_FIELDS
 from accesslake.sources.topics import EARLIEST, LATEST, Topic
 
 _log = logging.getLogger(__name__)
@@ -20,15 +23,21 @@ _POLL_SECONDS = 5
 class StreamRun:
     """How a streaming job runs.
 
-    `start` is where a topic is first read from; later runs resume from the `checkpoint`. With
-    `drain` the job stops once it has processed what is there, and otherwise it runs until it is
-    stopped, with a micro-batch every `interval` or as often as it can.
+    Attributes:
+        checkpoint: The job's own folder for its position and state. A restart resumes from it.
+        start: Where a topic is first read from, 'latest' or 'earliest'.
+        drain: Stop once what is there has been processed, rather than run until stopped.
+        interval: The time between micro-batches. Without it they follow as fast as they can.
+        max_clock_lead: Skip events dated more than this after their arrival at the broker. One
+            event from the far future would close every window up to its time, and all real events
+            would then be late. Without it, no event is skipped.
     """
 
     checkpoint: str
     start: str = LATEST
     drain: bool = False
     interval: timedelta | None = None
+    max_clock_lead: timedelta | None = None
 
     def __post_init__(self) -> None:
         if self.start not in (LATEST, EARLIEST):
@@ -39,9 +48,21 @@ class StreamRun:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
     def messages(self, spark: SparkSession, topic: Topic) -> DataFrame:
+        """The topic as a stream, from where this run starts."""
         return topic.stream(spark, self.start, self.checkpoint)
 
+    def events(
+        self, spark: SparkSession, topic: Topic, fields: Sequence[str] = LOG_FIELDS
+    ) -> DataFrame:
+        """The topic's messages that have a readable time, as a stream of log rows."""
+        events = timed_events(self.messages(spark, topic), ["broker_time"], fields)
+        if self.max_clock_lead is not None:
+            latest_credible = F.col("broker_time") + F.lit(self.max_clock_lead)
+            events = events.where(F.col("timestamp") <= latest_credible)
+        return events.drop("broker_time")
+
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query with this run's trigger and checkpoint."""
         if self.drain:
             writer = writer.trigger(availableNow=True)
         elif self.interval:
@@ -73,6 +94,7 @@ class RunReport:
     late_groups_dropped: int = 0
 
     def catch_up_with(self, query: StreamingQuery) -> None:
+        """Count in the micro-batches that the query has finished since the last call."""
         for progress in query.recentProgress:
             if progress.batchId <= self.last_batch or "addBatch" not in progress.durationMs:
                 continue
@@ -84,12 +106,13 @@ class RunReport:
             self.late_groups_dropped += dropped
 
 
-def finish_all(*queries: StreamingQuery) -> list[RunReport]:
+def await_queries(*queries: StreamingQuery) -> list[RunReport]:
     """Wait until all of a job's queries end, and warn whenever one drops late input.
 
     If one fails, the others are stopped and its error is raised.
     """
-    reports, running = [RunReport() for _ in queries], True
+    reports = [RunReport() for _ in queries]
+    running = True
     try:
         while running:
             running = False
@@ -97,10 +120,12 @@ def finish_all(*queries: StreamingQuery) -> list[RunReport]:
                 running |= not query.awaitTermination(_POLL_SECONDS)
                 report.catch_up_with(query)
     finally:
-        for query in queries:
+        for query, report in zip(queries, reports):
             query.stop()
+            _log.info("query %s ended: %s", query.id, report)
     return reports
 
 
-def finish(query: StreamingQuery) -> RunReport:
-    return finish_all(query)[0]
+def await_query(query: StreamingQuery) -> RunReport:
+    """`await_queries` for a job that has only one."""
+    return await_queries(query)[0]

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from accesslake.operators.joins import BROADCAST_LIMIT_SETTING
 from accesslake.session import create_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import settings
@@ -31,6 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Send small data down the ways that large data takes: many tasks, and no broadcasts."""
     large = {
+        BROADCAST_LIMIT_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.optimizer.windowGroupLimitThreshold": "2",

@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 )
 
 from accesslake.schema import LOG_SCHEMA, MESSAGE_SCHEMA, RAW_SCHEMA, WINDOW_TYPE, columns
-from tests.support import arrow_table, at
+from tests.support import arrow_table, at, raw_request
 
 SCHEMAS = {
     "access_logs": LOG_SCHEMA,
@@ -151,9 +151,11 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     windows = [_window(rng) for _ in range(300)]
     allowed = [("endpoint", "/"), ("endpoint", "/"), ("endpoint", "/café")]
     allowed += [("user_agent", "agent/1"), ("user_agent", "/a")]
+    junk = [dict.fromkeys(logs[0])] * 3
+    flood = [raw_request("12:00", ip="192.0.2.99")] * 200
     tables = {
         "access_logs": logs,
-        "raw_logs": [_as_raw(rng, row) for row in landed] + [dict.fromkeys(logs[0])] * 3,
+        "raw_logs": [_as_raw(rng, row) for row in landed] + junk + flood,
         "log_messages": _messages(rng),
         "endpoint_windows": windows + windows[:20] + [windows[0] | {"endpoint": "/once"}],
         "metric_requests": [_call(rng, request_id) for request_id in range(400)],

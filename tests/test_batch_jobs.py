@@ -11,8 +11,9 @@ from accesslake.jobs import detection, logs, metrics, quality
 from accesslake.operators.validation import ValueRules
 from accesslake.operators.windows import metric_figures
 from accesslake.schema import LOG_SCHEMA, RAW_SCHEMA
+from accesslake.sources.catalog import junk_table
 from accesslake.sources.storage import SHARED_FOLDER_SETTING, work_folder
-from accesslake.sources.tables import Table, junk_table
+from accesslake.sources.table import Table
 from accesslake.sources.topics import JsonLinesTopic
 from tests.support import (
     Broker,
@@ -50,10 +51,29 @@ def test_building_the_logs_twice_leaves_the_same_tables(spark, tmp_path):
 
 def test_a_folder_that_holds_something_else_is_not_overwritten(spark, tmp_path):
     source = add_file(tmp_path / "source", [request("10:00")], LOG_SCHEMA)
+    other = add_file(tmp_path / "other", [request("10:00")], LOG_SCHEMA)
+    with pytest.raises(ValueError, match="no part of this table"):
+        logs.import_logs(spark, source, other)
     for target in (str(tmp_path), source):
-        with pytest.raises(ValueError, match="no part of this table"):
+        with pytest.raises(ValueError, match="would overwrite"):
             logs.import_logs(spark, source, target)
-    assert len(files_in(source)) == 1
+    assert len(files_in(source)) == len(files_in(other)) == 1
+
+
+@pytest.mark.parametrize("job", [logs.import_logs, logs.dedupe_logs, metrics.build_ip_sketches])
+def test_a_job_does_not_write_over_its_own_source(spark, tmp_path, job):
+    path = stored_logs(spark, tmp_path, [request("10:00")])
+    before = files_in(path)
+    with pytest.raises(ValueError, match="would overwrite"):
+        job(spark, path, f"file://{path}/")
+    assert files_in(path) == before
+
+
+def test_a_long_history_is_deduplicated_into_one_file_per_date(spark, tmp_path, as_if_large):
+    rows = [request(at("00:00") + timedelta(hours=hour)) for hour in range(240)]
+    source = add_file(tmp_path / "logs", rows * 2, LOG_SCHEMA)
+    assert rows_of(logs.dedupe_logs(spark, source, f"{tmp_path}/out"), "copies") == [(2,)] * 240
+    assert len(files_in(tmp_path / "out")) == 10
 
 
 def test_merging_again_adds_nothing_and_rewrites_nothing(spark, tmp_path):
@@ -144,7 +164,7 @@ def test_a_batch_is_counted_once_even_after_later_ones(spark, metrics_path):
 
 @pytest.mark.parametrize("crash_at", ["before the swap", "during the swap", "after the swap"])
 def test_an_interrupted_upsert_is_finished_by_the_next(spark, metrics_path, monkeypatch, crash_at):
-    swap = Table.replace_partitions
+    swap = Table.overwrite_partitions
 
     def crash(table, rows):
         if crash_at == "during the swap":
@@ -156,7 +176,7 @@ def test_an_interrupted_upsert_is_finished_by_the_next(spark, metrics_path, monk
 
     late = logs_frame(spark, [request("10:02", response_time=4.0)])
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "replace_partitions", crash)
+        patch.setattr(Table, "overwrite_partitions", crash)
         metrics.upsert_metrics(late, metrics_path, "a")
     metrics.upsert_metrics(late, metrics_path, "b")
     assert figures(metrics.upsert_metrics(late, metrics_path, "a")) == [(1, 1.0), (4, 3.0)]

@@ -3,7 +3,7 @@
 import pytest
 
 from accesslake import cli
-from accesslake.commands import COMMANDS
+from accesslake.cli.commands import COMMANDS
 from tests.support import Broker, message, rows_of
 
 

@@ -16,6 +16,13 @@ from tests.support import arrow_table, at, raw_request, rows_of
 
 ODD_NAME = "part-4 a+b%20é.parquet"
 UNREADABLE = ["part-5.parquet", "part-6.parquet", "part-7.parquet", "part-8.parquet"]
+NO_DATA_FILES = [
+    "Part-9.parquet",
+    "part-9.parquet.tmp",
+    "held/part-2.parquet",
+    "a=1/part-9.parquet",
+    "part-folder.parquet/part-9.parquet",
+]
 
 
 def requests(*sizes: int) -> pa.Table:
@@ -37,7 +44,8 @@ def land(folder: Path, name: str, content: bytes | pa.Table, time: str = "10:30"
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> LandingFolder:
-    path, sound = tmp_path_factory.mktemp("landing") / "raw logs", parquet_bytes(requests(1))
+    path = tmp_path_factory.mktemp("landing") / "raw logs, [all]"
+    sound = parquet_bytes(requests(1))
     land(path, "part-0.parquet", requests().drop_columns("ip"))
     land(path, "part-1.parquet", arrow_table([{}, {}], RAW_SCHEMA))
     land(path, "part-2.parquet", requests(*range(20, 27)).select(LOG_FIELDS[::-1]))
@@ -46,9 +54,9 @@ def folder(spark, tmp_path_factory) -> LandingFolder:
     garbled_footer = sound[:-200] + b"\xff" * 192 + sound[-8:]
     for name, content in zip(UNREADABLE, [b"", sound[:-9], b"upload failed", garbled_footer]):
         land(path, name, content)
-    for name in ["Part-9.parquet", "part-9.parquet.tmp", "held/part-2.parquet", "a=1/part-9.parquet"]:
+    for name in NO_DATA_FILES:
         land(path, name, sound)
-    land(path, "part-folder.parquet/part-9.parquet", sound)
+    land(path, "_spark_metadata/0", b"v1")
     return LandingFolder(spark, str(path))
 
 

@@ -4,7 +4,6 @@ import random
 import statistics
 from collections import Counter
 from datetime import timedelta
-from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -12,11 +11,32 @@ from pyspark.sql import functions as F
 
 from accesslake.functions.summaries import Moments, Sums
 from accesslake.functions.times import EPOCH, MICROSECOND
-from accesslake.operators.joins import fan_out, fits_broadcast, look_up, narrowed
+from accesslake.operators import leaders
+from accesslake.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    fan_out_join,
+    fits_broadcast,
+    lookup_join,
+    prefilter,
+    split_busiest,
+)
 from accesslake.operators.ranges import RANGE, Ranges, summarise_ranges, summarise_ranges_by
 from accesslake.operators.ranking import exact_percentile, ranked_values
-from accesslake.operators.running import running_max, running_sum
-from tests.support import frame, logs_frame, physical_plan, request, rows_of, settings
+from accesslake.operators.running import running_sum
+from accesslake.operators.sessions import ip_sessions
+from accesslake.plans.calls import ANSWER_TOP_IP_REQUESTS_SQL, answer_top_ip_requests
+from accesslake.plans.traffic import IP_SESSIONS_SQL
+from accesslake.sources.data_folder import DataFolder
+from tests.support import (
+    assert_same_table,
+    frame,
+    logs_frame,
+    physical_plan,
+    request,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 TICK = timedelta(seconds=1)
 
@@ -38,18 +58,15 @@ def test_running_totals_carry_across_slices(spark, as_if_large):
     ]
     table = frame(spark, rows, "key string, place int, value long")
     sums = running_sum(table, ["key"], ["place"], F.col("value")).collect()
-    peaks = running_max(table, ["key"], ["place"], F.col("value")).collect()
-    assert len(sums) == len(peaks) == len(rows)
+    assert len(sums) == len(rows)
     for row in sums:
         values = groups[row.key]
         assert (row.preceding, row.overall) == (sum(values[: row.place]), sum(values))
-    for row in peaks:
-        assert row.preceding == [None, *accumulate(groups[row.key], max)][row.place]
 
 
 def test_exact_percentiles_of_a_hot_group_in_a_narrow_band(spark, as_if_large):
     values = [*np.random.default_rng(2).normal(30, 1e-6, 3000).tolist(), *[30.0] * 1500]
-    table = frame(spark, [{"key": None, "value": value} for value in values], "key int, value double")
+    table = frame(spark, [{"value": value} for value in values], "key int, value double")
     shares = [0, 0.01, 0.5, 0.95, 1]
     ranked = ranked_values(table, ["key"], "value")
     found = ranked.groupBy("key").agg(*(exact_percentile("value", p) for p in shares)).first()
@@ -86,12 +103,11 @@ def test_range_summaries_keep_a_small_spread_around_a_large_mean(spark, either_s
     calls, logs = random_ranges_and_logs(3)
     ranges = Ranges.of(frame(spark, calls, "ip string, range_start long, range_end long"), "ip")
     summaries = summarise_ranges(logs_frame(spark, logs), ranges, Moments("response_time"), TICK)
-    found = {(row.ip, row.range_start, row.range_end): row for row in summaries.collect() if row.size}
+    found = {row[:3]: row for row in summaries.collect() if row.size}
     expected = {
         tuple(call.values()): values
         for call in calls
-        if call["ip"]
-        and (values := [r["response_time"] for r in held_by(call, logs) if r["ip"] == call["ip"]])
+        if (values := [r["response_time"] for r in held_by(call, logs) if r["ip"] == call["ip"]])
     }
     assert found.keys() == expected.keys()
     for key, values in expected.items():
@@ -116,18 +132,62 @@ def test_a_broadcast_is_decided_by_bytes_not_rows(spark):
     rows = frame(spark, [{"key": "a"}, {"key": None}, {"key": "b"}], "key string")
     slim = frame(spark, [{"key": None, "note": "x"}], "key string, note string")
     wide = slim.withColumn("note", F.repeat("note", 5000))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         assert fits_broadcast(slim) and not fits_broadcast(wide)
-        assert "BroadcastHashJoin" in physical_plan(look_up(rows, slim, ["key"]))
-        assert "SortMergeJoin" in physical_plan(look_up(rows, wide, ["key"]))
-        assert rows_of(look_up(rows, wide, ["key"]), "key") == [(None,)]
-        assert rows_of(narrowed(rows, slim, ["key"])) == [(None,)]
+        assert "BroadcastHashJoin" in physical_plan(lookup_join(rows, slim, ["key"]))
+        assert "SortMergeJoin" in physical_plan(lookup_join(rows, wide, ["key"]))
+        assert rows_of(lookup_join(rows, wide, ["key"]), "key") == [(None,)]
+        assert rows_of(prefilter(rows, slim, ["key"])) == [(None,)]
 
 
 def test_fan_out_spreads_one_key_over_tasks(spark, either_size):
     rows = spark.range(400, numPartitions=1).withColumn("key", F.col("id") * 0)
     partners = spark.range(50).select(F.col("id").alias("partner"), (F.col("id") * 0).alias("key"))
-    pairs = fan_out(rows, partners, ["key"], "id").withColumn("task", F.spark_partition_id())
+    pairs = fan_out_join(rows, partners, ["key"], "id").withColumn("task", F.spark_partition_id())
     per_task = Counter(row.task for row in pairs.collect())
     assert per_task.total() == 400 * 50
     assert max(per_task.values()) < per_task.total() / 2
+
+
+def test_a_prefilter_keeps_every_wanted_row_and_hardly_any_other(spark):
+    wanted = spark.range(0, 1_000_000, 10)
+    kept = prefilter(spark.range(1_000_000), wanted, ["id"])
+    is_wanted = F.col("id") % 10 == 0
+    hits, others = kept.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
+    assert hits == 100_000
+    assert others < 1000
+
+
+def test_the_busiest_keys_are_split_off_with_all_their_rows(spark):
+    keys = [None] * 5 + ["a"] * 4 + ["b"] * 4 + list("cdef")
+    rows = frame(spark, [{"key": key} for key in keys], "key string")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        busiest, others = split_busiest(rows, "key")
+    assert [key for (key,) in rows_of(busiest) + rows_of(others)] == keys
+    assert busiest.count() == 9
+
+
+@pytest.mark.parametrize("busy_addresses", [1, 50])
+def test_sessions_are_the_same_whichever_addresses_count_as_busy(spark, odd_dir, busy_addresses):
+    with settings(spark, {"spark.sql.shuffle.partitions": str(busy_addresses)}):
+        sessions = ip_sessions(DataFolder(spark, odd_dir).logs())
+    assert_same_table(sessions.toArrow(), run_sql(odd_dir, IP_SESSIONS_SQL))
+
+
+def test_ruling_out_addresses_changes_no_top_list(spark, data_dir, either_size, monkeypatch):
+    monkeypatch.setattr(leaders, "FEW_RANGES", 0)
+    answers = answer_top_ip_requests(spark, data_dir)
+    assert_same_table(answers.toArrow(), run_sql(data_dir, ANSWER_TOP_IP_REQUESTS_SQL))
+
+
+def test_many_ranges_are_not_counted_for_every_address(spark):
+    day = 86_400 * 10**6
+    steady = [request(EPOCH + step * 600 * TICK, ip="steady") for step in range(288)]
+    passing = [request(EPOCH + step * 300 * TICK, ip=str(step)) for step in range(500)]
+    calls = spark.range(leaders.FEW_RANGES + 1).select(
+        (F.col("id") * 60_000_001).alias("range_start"),
+        (F.col("id") * 60_000_001 + day).alias("range_end"),
+        F.lit(1).alias("row_limit"),
+    )
+    counts = leaders.contender_counts(logs_frame(spark, steady + passing), calls, 1)
+    assert rows_of(counts.groupBy("ip").count()) == [("steady", leaders.FEW_RANGES + 1)]

@@ -1,6 +1,8 @@
 """Fitted models, checked by brute force on the same points."""
 
 import json
+import math
+from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 
@@ -8,7 +10,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from accesslake.anomaly.grouped import endpoint_models
+from accesslake.anomaly.endpoints import endpoint_models
+from accesslake.anomaly.lloyd import improve
 from accesslake.anomaly.model import FEATURES, AnomalyModel, ModelMissingError, ModelStore, Scale
 from accesslake.anomaly.scoring import find_anomalies, score
 from accesslake.anomaly.selection import compare_cluster_counts
@@ -22,6 +25,8 @@ from accesslake.plans.streams import STREAM_IP_FEATURES_SQL
 from accesslake.schema import LOG_SCHEMA
 from tests.support import add_file, at, frame, logs_frame, request, rows_of, run_sql
 
+CENTRE = ("centre_request_count", "centre_response_time")
+
 
 def points_in(data_dir: str, windows: str) -> pd.DataFrame:
     return run_sql(data_dir, f"FROM {windows} WHERE avg_response_time IS NOT NULL").to_pandas()
@@ -56,7 +61,7 @@ def assert_settled(points: np.ndarray, centres, k: int = 3) -> None:
 
 def test_trained_model(spark, data_dir):
     points, model = last_day(data_dir), training.train_anomaly_model(spark, data_dir).toPandas()
-    centres = plane(model, ["centre_request_count", "centre_response_time"])
+    centres = plane(model, CENTRE)
     assert_settled(points, centres)
     assert centres.tolist() == sorted(centres.tolist())
     clusters, distances = assign(points, centres)
@@ -109,7 +114,7 @@ def test_refined_centres(spark, data_dir):
             break
     refined = training.refine_saved_centres(spark, data_dir).toPandas()
     clusters, distances = assign(points, centres)
-    assert plane(refined, ["centre_request_count", "centre_response_time"]) == pytest.approx(centres)
+    assert plane(refined, CENTRE) == pytest.approx(centres)
     assert refined.point_count.tolist() == np.bincount(clusters, minlength=3).tolist()
     assert refined.cost.tolist() == pytest.approx(np.bincount(clusters, distances**2, minlength=3))
     assert set(refined.rounds) == {iterations}
@@ -176,6 +181,22 @@ def test_endpoint_models(spark, data_dir):
     assert_endpoint_models(models, points_in(data_dir, "endpoint_windows"))
 
 
+def test_endpoint_windows_are_judged_by_their_own_endpoints_model(spark, data_dir):
+    models = training.endpoint_anomaly_models(spark, data_dir).collect()
+    centres = {model.endpoint: json.loads(model.centres) for model in models}
+    query = f"""SELECT unnest(time_window), endpoint, request_count, avg_response_time
+        FROM endpoint_windows WHERE avg_response_time IS NOT NULL
+            AND time_window.start >= {sql.DAY_START} AND time_window."end" <= {sql.DAY_END}"""
+    expected = Counter()
+    for row in run_sql(data_dir, query).to_pylist():
+        point = np.array([[row[name] for name in FEATURES]])
+        (cluster,), (distance,) = assign(point, centres[row["endpoint"]])
+        if distance > 2:
+            expected[(*row.values(), cluster, round(distance, 6))] += 1
+    found = training.endpoint_window_anomalies(spark, data_dir).collect()
+    assert expected and Counter((*row[:-1], round(row.distance, 6)) for row in found) == expected
+
+
 def test_endpoints_with_more_points_than_a_task_may_hold(spark, as_if_large):
     rng = np.random.default_rng(3)
     spread = zip(rng.integers(1, 40, 9000).tolist(), rng.lognormal(1, 1, 9000).tolist())
@@ -192,8 +213,10 @@ def test_a_model_of_usual_traffic_flags_only_the_slow_and_the_flooding_address(s
     ]
     logs_path, model_path = add_file(tmp_path / "logs", usual, LOG_SCHEMA), f"{tmp_path}/model"
     train_model(spark, logs_path, model_path, LookBack(at("11:00")))
-    unusual = [request("12:00", ip="slow", response_time=10.0), *[request("12:00", ip="flood")] * 50]
-    anomalies = find_anomalies(logs_frame(spark, usual + unusual), ModelStore(spark, model_path).load())
+    unusual = [request("12:00", ip="slow", response_time=10.0)]
+    unusual += [request("12:00", ip="flood")] * 50
+    model = ModelStore(spark, model_path).load()
+    anomalies = find_anomalies(logs_frame(spark, usual + unusual), model)
     assert rows_of(anomalies, "ip") == [("flood",), ("slow",)]
 
 
@@ -224,6 +247,21 @@ def test_a_centre_without_points_stays_where_it_is(spark):
     assert rows_of(points.describe(model)) == [(0, 50.0, 9.0, 0, 0.0), (1, 2.0, 1.0, 2, 2.0)]
 
 
+def test_a_fit_settles_when_rounding_leaves_no_better_centre(spark):
+    twins = [(1, 0.3), (1, math.nextafter(0.3, 1))]
+    points = TrainingSet.of(points_frame(spark, [*twins, (5, 1.0), (9, 1.0)]))
+    assert improve(points.around([twins[1], (5, 1.0), (9, 1.0)]), 3).first().settled
+    assert [x for x, _ in points.fit().centres] == [1, 5, 9]
+
+
+@pytest.mark.parametrize("prepare", [TrainingSet.of, TrainingSet.standardised])
+def test_an_infinite_response_time_does_not_spoil_the_model(spark, prepare):
+    usual = [(1, 1.0), (2, 1.0), (9, 3.0), (10, 3.0)]
+    spoilt = prepare(points_frame(spark, [*usual, (1, math.inf)])).fit(2)
+    clean = prepare(points_frame(spark, usual)).fit(2)
+    assert np.array(spoilt.centres) == pytest.approx(np.array(clean.centres))
+
+
 def test_a_constant_feature_has_no_spread(spark):
     points = points_frame(spark, [(count, 0.1) for count in (1, 2, 3)] * 7).repartition(5)
     assert fit_scaling(points)[1].stddev == 0

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from accesslake.functions.times import LookBack, parse_event_time
 from accesslake.operators.audits import faulty_messages, field_census
 from accesslake.operators.parsing import as_message_values, parse_messages, timed_events
+from accesslake.plans.streams import stream_publish_logs
 from accesslake.plans.tables import publish_log_messages
 from accesslake.schema import LOG_FIELDS
 from accesslake.sources.data_folder import DataFolder
@@ -63,6 +64,9 @@ def test_time_text(spark):
         "2025-03-05T10:00:00.5Z": at("10:00:00.500"),
         "2025-03-05T10:00:00.000001+05:30": at("04:30:00.000001"),
         "2025-03-04T22:00:00-03:00": at("01:00"),
+        "2025-03-05T23:59:00+23:59": at("00:00"),
+        "2025-03-05T10:00:00-00:30": at("10:30"),
+        "2025-03-05T10:00:00+24:00": None,
         "2025-03-09T02:30:00": at("2025-03-09 02:30"),
         "2024-02-29T00:00:00Z": at("2024-02-29 00:00"),
         "2025-02-29T00:00:00Z": None,
@@ -115,20 +119,27 @@ def test_wire_format_has_six_fraction_digits_and_three_decimals(spark):
     assert (sent["timestamp"], sent["response_time"]) == ("2025-03-05T08:09:10.120000Z", 0.123)
 
 
-def test_published_messages_read_back_as_the_logs(spark, data_dir):
-    published = publish_log_messages(spark, data_dir).collect()
+@pytest.mark.parametrize("publish", [publish_log_messages, stream_publish_logs])
+def test_published_messages_read_back_as_the_logs(spark, data_dir, publish):
+    published = publish(spark, data_dir).collect()
     for row in published:
         sent = json.loads(row.value)
         assert dict.fromkeys(LOG_FIELDS) | sent == {name: row[name] for name in LOG_FIELDS}
 
     logs = pq.read_table(DataFolder(spark, data_dir).logs_path).to_pylist()
     for row in logs:
-        row["timestamp"] = row["timestamp"] and row["timestamp"].isoformat("T", "microseconds") + "Z"
-    exact = [name for name in LOG_FIELDS if name != "response_time"]
-    sent, stored = (Counter(tuple(row[n] for n in exact) for row in rows) for rows in (published, logs))
-    assert sent == stored
-    sent, stored = (sorted(row["response_time"] or 0 for row in rows) for rows in (published, logs))
-    assert sent == pytest.approx(stored, abs=0.00051)
+        if row["timestamp"]:
+            row["timestamp"] = row["timestamp"].isoformat("T", "microseconds") + "Z"
+
+    def exact_fields(rows: list) -> Counter:
+        names = [name for name in LOG_FIELDS if name != "response_time"]
+        return Counter(tuple(row[name] for name in names) for row in rows)
+
+    def response_times(rows: list) -> list[float]:
+        return sorted(row["response_time"] or 0 for row in rows)
+
+    assert exact_fields(published) == exact_fields(logs)
+    assert response_times(published) == pytest.approx(response_times(logs), abs=0.00051)
 
 
 def test_look_back_takes_zoned_ends_and_any_length():

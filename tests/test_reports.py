@@ -3,12 +3,14 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from accesslake.functions.times import utc_now
 from accesslake.jobs import reports
 from accesslake.jobs.logs import import_logs
 from accesslake.jobs.metrics import build_metrics
 from accesslake.operators.sessions import ip_sessions
+from accesslake.operators.trends import outages
 from accesslake.plans.reports import top_ips_per_endpoint
 from accesslake.schema import LOG_SCHEMA
 from tests.support import add_file, at, logs_frame, physical_plan, request, rows_of
@@ -71,6 +73,24 @@ def test_endpoint_report_reads_a_window_column_of_either_name(spark, lake, tmp_p
     assert rows_of(report) == [("/", 3, 6.0)]
 
 
+def test_tables_with_zoned_times_are_read_in_utc(spark, tmp_path):
+    logs = spark.sql("SELECT TIMESTAMP '2025-03-05 10:00:00Z' timestamp, 'a' ip, '/' endpoint")
+    metrics = logs.groupBy(F.window("timestamp", "5 minutes"), "endpoint").agg(
+        F.count("*").alias("request_count"), F.lit(1.5).alias("avg_response_time")
+    )
+    logs.write.parquet(f"{tmp_path}/logs")
+    metrics.write.parquet(f"{tmp_path}/metrics")
+    top = reports.top_ips_report(spark, f"{tmp_path}/logs", 10, at("10:30"), hours=1)
+    assert rows_of(top) == [(1, "a", 1)]
+    report = reports.endpoint_report(spark, f"{tmp_path}/metrics", at("10:30"), hours=1)
+    assert rows_of(report) == [("/", 1, 1.5)]
+
+
+def test_a_look_back_lists_only_the_folders_of_its_dates(spark, lake):
+    report = reports.response_time_report(spark, f"{lake}/logs", at("11:02"))
+    assert {file.split("/")[-2] for file in report.inputFiles()} == {"log_date=2025-03-05"}
+
+
 def test_reports_cover_the_24_hours_up_to_now_by_default(spark, tmp_path):
     rows = [request(utc_now() - timedelta(hours=hours), ip=str(hours)) for hours in (-1, 23, 25)]
     report = reports.top_ips_report(spark, add_file(tmp_path, rows, LOG_SCHEMA))
@@ -102,3 +122,15 @@ def test_a_pause_must_be_longer_than_the_gap_to_end_a_session(spark):
         (at(times[0]), at("00:15"), 3),
         (at(times[3]), at(times[3]), 1),
     ]
+
+
+def test_an_outage_lasts_while_consecutive_windows_fail(spark):
+    def window(time: str, errors: int, others: int) -> list[dict]:
+        return [request(time, status_code=503)] * errors + [request(time, status_code=404)] * others
+
+    rows = window("10:00", 3, 9) + window("10:05", 4, 0) + window("10:10", 3, 10)
+    rows += window("10:15", 3, 0) + window("10:20", 2, 0)
+    assert rows_of(outages(logs_frame(spark, rows))) == [
+        ("/", at("10:00"), at("10:10"), 16, 7, 43.75),
+        ("/", at("10:15"), at("10:20"), 3, 3, 100.0),
+    ]

@@ -61,7 +61,8 @@ def assert_heavy_addresses(rows: list, counts: dict[tuple[date, str], int]) -> N
     for (day, _), count in counts.items():
         days[day] += count
     reported = {row[:2]: row for row in rows}
-    assert {key for key, count in counts.items() if count >= 0.005 * days[key[0]]} <= reported.keys()
+    heavy = {key for key, count in counts.items() if count >= 0.005 * days[key[0]]}
+    assert heavy <= reported.keys()
     for key, row in reported.items():
         assert row.day_requests == days[row.log_date]
         assert counts[key] >= 0.0025 * row.day_requests

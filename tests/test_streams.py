@@ -1,5 +1,6 @@
 """Streaming jobs across deliveries, restarts and replayed micro-batches."""
 
+from dataclasses import replace
 from datetime import timedelta, timezone
 
 import pytest
@@ -8,14 +9,23 @@ from accesslake.anomaly.model import AnomalyModel, ModelMissingError, ModelStore
 from accesslake.functions.times import LookBack
 from accesslake.jobs.detection import read_anomalies
 from accesslake.jobs.logs import merge_logs
+from accesslake.operators.parsing import timed_events
 from accesslake.operators.validation import ValueRules
 from accesslake.operators.windows import metric_figures
 from accesslake.schema import LOG_SCHEMA, MESSAGE_SCHEMA, RAW_SCHEMA
+from accesslake.sources.catalog import (
+    ip_features_table,
+    junk_table,
+    logs_table,
+    metrics_table,
+    raw_table,
+    scored_windows_table,
+    top_ips_table,
+)
 from accesslake.sources.routed import validated_messages
-from accesslake.sources.tables import junk_table, logs_table, metrics_table, raw_table
 from accesslake.sources.topics import EARLIEST, JsonLinesTopic, KafkaTopic
-from accesslake.streaming import chain, detection, ingest, metrics
-from accesslake.streaming.run import StreamRun, finish, finish_all
+from accesslake.streaming import chain, detection, ingest, metrics, retraining
+from accesslake.streaming.run import StreamRun, await_queries, await_query
 from tests.support import (
     Broker,
     add_file,
@@ -49,7 +59,7 @@ def out(tmp_path) -> str:
 def test_ingest_skips_the_backlog_only_at_its_first_start(spark, broker, tmp_path, out, backlog):
     def landed_offsets() -> list[int]:
         run = StreamRun(f"{tmp_path}/checkpoint", drain=True)
-        finish(ingest.start_ingest(spark, broker.topic, out, run, positions=True))
+        await_query(ingest.start_ingest(spark, broker.topic, out, run, positions=True))
         return [row[0] for row in rows_of(raw_table(spark, out, True).read(), "msg_offset")]
 
     broker.deliver(*[message("10:00")] * backlog)
@@ -69,7 +79,7 @@ def test_ingest_follows_a_folder_of_lines_until_it_is_stopped(spark, tmp_path, o
         query.processAllAvailable()
         assert raw_table(spark, out).read().count() == count
     query.stop()
-    assert finish(query).input_rows == 2
+    assert await_query(query).input_rows == 2
 
 
 def test_kafka_options_and_records(spark):
@@ -92,7 +102,7 @@ def test_kafka_options_and_records(spark):
 def test_a_restart_reads_only_new_raw_files(spark, tmp_path, run, out):
     for time in ("10:00", "11:00"):
         raw = add_file(tmp_path / "raw", [raw_request(time), {}], RAW_SCHEMA)
-        reports = finish_all(*ingest.start_raw_to_logs(spark, raw, out, f"{tmp_path}/junk", run))
+        reports = await_queries(*ingest.start_raw_to_logs(spark, raw, out, f"{tmp_path}/junk", run))
         assert reports[0].input_rows == 2
     assert rows_of(logs_table(spark, out).read(), "timestamp") == [(at("10:00"),), (at("11:00"),)]
     assert junk_table(spark, f"{tmp_path}/junk").read().count() == 2
@@ -103,8 +113,8 @@ def test_a_restart_reads_only_new_raw_files(spark, tmp_path, run, out):
 def test_open_windows_carry_over_and_closed_ones_drop_late_rows(spark, broker, run, out):
     def deliver(*times: str) -> tuple[int, list]:
         broker.deliver(*map(message, times))
-        report = finish(metrics.start_ip_features(spark, broker.topic, out, run))
-        windows = metrics.ip_features_table(spark, out).read()
+        report = await_query(metrics.start_ip_features(spark, broker.topic, out, run))
+        windows = ip_features_table(spark, out).read()
         return report.late_groups_dropped, rows_of(windows, "window_start", "request_count")
 
     assert deliver("00:00:30", "00:05:59.999") == (0, [])
@@ -113,10 +123,28 @@ def test_open_windows_carry_over_and_closed_ones_drop_late_rows(spark, broker, r
     assert deliver("00:20") == (0, [(at("00:00"), 2), (at("00:05"), 3)])
 
 
+def test_a_clock_far_ahead_can_be_kept_from_closing_every_window(spark, broker, run, out):
+    guarded = replace(run, max_clock_lead=timedelta(minutes=10))
+    for times in (["10:00", "2099-01-01 00:00"], ["10:01", "10:30"]):
+        broker.deliver(*map(message, times))
+        await_query(metrics.start_ip_features(spark, broker.topic, out, guarded))
+    windows = ip_features_table(spark, out).read()
+    assert rows_of(windows, "window_start", "request_count") == [(at("10:00"), 2)]
+
+
+def test_publishing_sends_each_new_row_once(spark, tmp_path, run, out):
+    for time in ("10:00", "11:00"):
+        logs_path = add_file(tmp_path / "logs", [request(time)], LOG_SCHEMA)
+        await_query(ingest.start_publishing(spark, logs_path, JsonLinesTopic(out), run))
+        forget_last_commit(run.checkpoint)
+    sent = timed_events(JsonLinesTopic(out).read(spark))
+    assert rows_of(sent, "timestamp") == [(at("10:00"),), (at("11:00"),)]
+
+
 def test_window_metrics_follow_a_partitioned_logs_table(spark, tmp_path, run, out):
     for time in ("2025-03-04 23:59", "10:00"):
         merge_logs(logs_frame(spark, [request(time)]), f"{tmp_path}/logs", time)
-        finish(metrics.start_window_metrics(spark, f"{tmp_path}/logs", out, run))
+        await_query(metrics.start_window_metrics(spark, f"{tmp_path}/logs", out, run))
     assert rows_of(metric_figures(metrics_table(spark, out).read())) == [
         (at("2025-03-04 23:55"), at("00:00"), "/", 1, 1.0)
     ]
@@ -126,9 +154,9 @@ def deliver_and_replay(broker, run, start_job, *deliveries: list[bytes]) -> None
     """Run a job on each delivery, and then once more as if it had crashed before its commit."""
     for values in deliveries:
         broker.deliver(*values)
-        finish(start_job())
+        await_query(start_job())
         forget_last_commit(run.checkpoint)
-        finish(start_job())
+        await_query(start_job())
 
 
 def test_upserts_take_old_events_and_count_no_replay(spark, broker, run, out):
@@ -149,7 +177,7 @@ def test_upserts_take_old_events_and_count_no_replay(spark, broker, run, out):
 def test_a_second_stream_into_the_same_metrics_is_not_taken_for_a_replay(spark, broker, run, out):
     broker.deliver(message("01:00"))
     for name in ("first", "second"):
-        finish(metrics.start_metrics_upsert(spark, broker.topic, out, run.part(name)))
+        await_query(metrics.start_metrics_upsert(spark, broker.topic, out, run.part(name)))
     assert rows_of(metrics_table(spark, out).read(), "request_count") == [(2,)]
 
 
@@ -174,7 +202,7 @@ def test_an_address_enters_the_top_list_with_all_its_earlier_requests(spark, bro
         [message("10:00", ip=ip) for ip in "aaabbbcc"] + [message("20:00", ip="d")],
         [message("10:59", ip=ip) for ip in "cc"],
     )
-    assert rows_of(metrics.top_ips_table(spark, out).read().drop("log_date")) == [
+    assert rows_of(top_ips_table(spark, out).read().drop("log_date")) == [
         (at("10:00"), 1, "c", 4),
         (at("10:00"), 2, "a", 3),
         (at("20:00"), 1, "d", 1),
@@ -213,7 +241,7 @@ def test_a_restarted_detector_writes_no_anomaly_twice(spark, broker, run, out):
 
 def test_a_running_detector_learns_new_traffic_and_loses_no_window(spark, broker, tmp_path, out):
     history = add_file(tmp_path / "logs", [request("09:30")], LOG_SCHEMA)
-    query = detection.start_retraining_detector(
+    query = retraining.start_retraining_detector(
         spark,
         broker.topic,
         history,
@@ -229,7 +257,7 @@ def test_a_running_detector_learns_new_traffic_and_loses_no_window(spark, broker
             query.processAllAvailable()
     finally:
         query.stop()
-    scored = detection.scored_windows_table(spark, out).read()
+    scored = scored_windows_table(spark, out).read()
     assert rows_of(scored, "window_start", "request_count", "model_version", "is_anomaly") == [
         (at("11:00"), 1, 1, True),
         (at("11:10"), 2, 2, False),
