@@ -38,21 +38,24 @@ def field_values(value: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(value.cast("string")), "$", "map<string,variant>")
 
 
-def json_type(variant: Column, variant_schema: Column, text: Column) -> Column:
-    """The JSON type of a field, given its `schema_of_variant`.
+def may_be_long_integer(variant: Column, variant_schema: Column) -> Column:
+    """Whether a number is so large that a variant can't say if it was written as an integer."""
+    is_inexact = variant_schema.startswith("DECIMAL") | (variant_schema == "DOUBLE")
+    return is_inexact & (F.abs(variant.try_cast("double")) >= float(2**63))
 
-    A variant stores an integer beyond 64 bits as a decimal. Only for numbers that large is the
-    field's `text` evaluated, to see how they were written.
+
+def json_type(variant_schema: Column, text: Column) -> Column:
+    """The JSON type of a field, from its `schema_of_variant`.
+
+    The field's `text` is needed only where it `may_be_long_integer`, and may otherwise be null.
     """
-    is_huge = F.abs(variant.try_cast("double")) >= float(2**63)
     return (
         F.when(variant_schema == "STRING", "string")
-        .when(variant_schema == "BIGINT", "integer")
+        .when((variant_schema == "BIGINT") | text.rlike(r"\A-?\d+\z"), "integer")
         .when(variant_schema == "BOOLEAN", "boolean")
         .when(variant_schema.isNull() | (variant_schema == "VOID"), "null")
         .when(variant_schema.startswith("OBJECT"), "object")
         .when(variant_schema.startswith("ARRAY"), "array")
-        .when(is_huge & text.rlike(r"\A-?\d+\z"), "integer")
         .otherwise("decimal")
     )
 

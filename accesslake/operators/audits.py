@@ -10,6 +10,7 @@ from accesslake.functions.messages import (
     field_values,
     is_junk,
     json_type,
+    may_be_long_integer,
     parse_value,
 )
 from accesslake.functions.times import parse_event_time
@@ -53,14 +54,24 @@ def field_census(messages: DataFrame) -> DataFrame:
     fields = messages.select(
         "broker_time", value, F.explode(field_values(value)).alias("field_name", "variant")
     ).withColumn("variant_schema", F.schema_of_variant("variant"))
+    # The few messages that have to be parsed a second time are carried through the aggregation.
+    is_unclear = may_be_long_integer(F.col("variant"), F.col("variant_schema"))
+    counts = (
+        fields.withColumn("value", F.when(is_unclear, value))
+        .groupBy("field_name", "variant_schema", "value")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("broker_time").alias("first"),
+            F.max("broker_time").alias("last"),
+        )
+    )
     text = field_texts(value)[F.col("field_name")]
-    field_type = json_type(F.col("variant"), F.col("variant_schema"), text)
     return (
-        fields.groupBy("field_name", field_type.alias("json_type"))
+        counts.groupBy("field_name", json_type(F.col("variant_schema"), text).alias("json_type"))
         .agg(
-            F.count("*").alias("message_count"),
-            F.min("broker_time").alias("first_seen"),
-            F.max("broker_time").alias("last_seen"),
+            F.sum("messages").alias("message_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
         .withColumn("in_schema", F.col("field_name").isin(*LOG_FIELDS))
     )
