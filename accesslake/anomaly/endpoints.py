@@ -15,7 +15,6 @@ from accesslake.anomaly.training import DEFAULT_CLUSTERS, DEFAULT_SEED
 from accesslake.functions.centres import CENTRES_TYPE, nearest, squared_distances
 from accesslake.operators.joins import lookup_join
 from accesslake.operators.windows import metric_figures
-from accesslake.sources.storage import checkpointed
 
 
 def endpoint_models(
@@ -29,7 +28,7 @@ def endpoint_models(
     `centres` is JSON text. An endpoint with fewer than `k` distinct points has one for each.
     """
     keys = ["endpoint"]
-    points = checkpointed(weighted_points(metrics.dropna(subset="avg_response_time"), keys))
+    points = weighted_points(metrics.dropna(subset="avg_response_time"), keys)
     assessed = assess_per_group(points, fit_per_group(points, keys, k, seed), keys, k, threshold)
     return assessed.select("endpoint", "point_count", "centres", "cost", "anomaly_count")
 

@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(seeding)
 def fit_per_group(
     points: DataFrame, keys: Sequence[str], k: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Each group's `centres`, from weighted points that are stored: they are read several times."""
+    """Each group's `centres`, from its `weighted_points`. Groups drop out as they settle."""
     models = checkpointed(_starting_centres(points, keys, k, seed))
     finished = []
     while True:

@@ -1,6 +1,6 @@
 """From anomalous windows to something to act on: one alert per incident, and its explanation."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslake.anomaly.model import FEATURES
@@ -12,6 +12,13 @@ from accesslake.operators.windows import WINDOW, WINDOW_LENGTH
 from accesslake.sources.storage import checkpointed
 
 
+def newest_verdicts(saved: DataFrame) -> DataFrame:
+    """Saved anomalies without the repeats of overlapping runs: the newest run's record counts."""
+    newest_first = Window.partitionBy("window_start", "ip").orderBy(F.desc("run_stamp"))
+    ranked = saved.withColumn("_age", F.row_number().over(newest_first))
+    return ranked.where(F.col("_age") == 1).drop("_age")
+
+
 def episodes(anomalies: DataFrame) -> DataFrame:
     """Join an address's consecutive anomalous windows, so that a long attack raises one alert.
 

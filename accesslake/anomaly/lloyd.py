@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.anomaly.model import Scale, coordinates
+from accesslake.anomaly.model import FEATURES, Scale, coordinates
 from accesslake.functions.centres import nearest, squared_distances
+from accesslake.sources.storage import checkpointed
 
 # A fit has settled when one more iteration would lower its cost by no more than this share.
 SETTLED_GAIN = 0.001
@@ -19,22 +20,30 @@ SETTLED_GAIN = 0.001
 _ROUNDING = 1e-15
 
 
-def finite_points(points: DataFrame) -> DataFrame:
-    """The points that have a place. A message can carry a number too large for a double."""
-    return points.where(F.abs("avg_response_time") < float("inf"))
+def pinned_points(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The features of freshly aggregated windows, stored so that they are safe to group by.
+
+    A mean that is computed again after a lost executor can differ in its last digit. As a shuffle
+    key it would then go to another task, and its window would be counted twice or not at all.
+
+    A mean that is infinite, from a message with a number too large for a double, has no place in
+    the plane and is left out.
+    """
+    is_finite = F.abs("avg_response_time") < float("inf")
+    return checkpointed(points.where(is_finite).select(*keys, *FEATURES))
 
 
 def weighted_points(
     points: DataFrame, keys: Sequence[str] = (), scaling: tuple[Scale, Scale] | None = None
 ) -> DataFrame:
-    """The distinct points as `x`, `y` and `weight`.
+    """The distinct ones of stored `points` as `x`, `y` and `weight`, kept in the shared folder.
 
     Most windows hold a few requests timed to the millisecond, so the more traffic there is, the
     more of its points coincide and the more every iteration saves.
     """
     x, y = coordinates(scaling)
-    places = finite_points(points).groupBy(*keys, x.alias("x"), y.alias("y"))
-    return places.agg(F.count("*").alias("weight"))
+    places = points.groupBy(*keys, x.alias("x"), y.alias("y"))
+    return checkpointed(places.agg(F.count("*").alias("weight")))
 
 
 def with_clusters(points: DataFrame, k: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row
@@ -17,70 +18,80 @@ from accesslake.functions.centres import (
     squared_distances,
 )
 
+CLUSTER_COUNTS = (2, 3, 4, 5, 6, 7, 8)
+
 _CONCURRENT_FITS = 8
 
 
 def compare_cluster_counts(
-    training: TrainingSet, counts: Sequence[int] = range(2, 9), seed: int = DEFAULT_SEED
+    training: TrainingSet, counts: Sequence[int] = CLUSTER_COUNTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Compare models with different numbers of centres by their cost and mean silhouette.
 
     `is_best` marks the greatest silhouette, and the smaller `k` on a tie. The models are fitted
     side by side on the same cached points, and one more pass gives all their silhouettes.
     """
-
-    def fit(k: int) -> tuple[AnomalyModel, list[Row]]:
-        model = training.fit(k, seed)
-        return model, cluster_totals(training.around(model.centres), k).collect()
-
     in_session = inheritable_thread_target(training.points.sparkSession)
     with training.cached(), ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        jobs = {k: pool.submit(in_session(fit), k) for k in counts}
-        fits = {k: job.result() for k, job in jobs.items()}
-
-    x, y, weight = F.col("x"), F.col("y"), F.col("weight")
-    assigned = training.points.withColumns(
-        {
-            f"cluster_{k}": nearest(squared_distances(x, y, centres_literal(model.centres), k))
-            for k, (model, _) in fits.items()
-        }
-    )
-    rows = (
-        F.struct(
-            F.lit(k).alias("k"),
-            F.lit(model.centres_text()).alias("centres"),
-            F.lit(sum(cluster.cost for cluster in clusters)).alias("cost"),
-            (F.sum(weight * _silhouette(F.col(f"cluster_{k}"), clusters)) / F.sum(weight)).alias(
-                "silhouette"
-            ),
-        )
-        for k, (model, clusters) in fits.items()
-    )
-    merits = F.transform("models", lambda row: F.array(row["silhouette"], -row["k"]))
+        fits = [pool.submit(in_session(_Candidate.fit), training, k, seed) for k in counts]
+        candidates = [fit.result() for fit in fits]
+
+    assigned = training.points.withColumns({each.column: each.cluster() for each in candidates})
+    models = assigned.agg(F.array(*(each.summary() for each in candidates)).alias("models"))
+    merits = F.transform("models", lambda model: F.array(model["silhouette"], -model["k"]))
+    ranked = models.select(F.inline("models"), (-F.array_max(merits)[1]).alias("best_k"))
     is_best = F.col("silhouette").isNotNull() & (F.col("k") == F.col("best_k"))
-    return (
-        assigned.agg(F.array(*rows).alias("models"))
-        .select(F.inline("models"), (-F.array_max(merits)[1]).alias("best_k"))
-        .select("k", "centres", "cost", "silhouette", is_best.alias("is_best"))
-    )
+    return ranked.withColumn("is_best", is_best).drop("best_k")
 
 
-def _silhouette(own: Column, clusters: Sequence[Row]) -> Column:
-    """A point's silhouette under squared distance; null with fewer than two clusters.
+@dataclass(frozen=True)
+class _Candidate:
+    """A model that was asked to have `k` centres, and the `cluster_totals` of its points."""
 
-    The mean squared distance to a cluster's points is that to their mean plus their variance, so
-    no pairs of points are needed.
-    """
-    if len(clusters) < 2:
-        return F.lit(None).cast("double")
-    to_own, to_others = [], []
-    for cluster in clusters:
-        size = cluster.point_count
-        variance = max(cluster.cost / size - cluster.shift_x**2 - cluster.shift_y**2, 0.0)
-        mean = (cluster.centre_x + cluster.shift_x, cluster.centre_y + cluster.shift_y)
-        distance = squared_distance(F.col("x"), F.col("y"), *mean) + variance
-        to_others.append(F.when(own != cluster.cluster, distance))
-        without_itself = F.try_divide(distance * size, F.lit(size - 1))
-        to_own.append(F.when(own == cluster.cluster, without_itself))
-    inside, outside = F.coalesce(*to_own), F.least(*to_others)
-    return F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))
+    k: int
+    model: AnomalyModel
+    clusters: list[Row]
+
+    @classmethod
+    def fit(cls, training: TrainingSet, k: int, seed: int) -> "_Candidate":
+        model = training.fit(k, seed)
+        return cls(k, model, cluster_totals(training.with_centres(model.centres), k).collect())
+
+    @property
+    def column(self) -> str:
+        """Where `summary` expects each point's `cluster`."""
+        return f"cluster_{self.k}"
+
+    def cluster(self) -> Column:
+        centres = centres_literal(self.model.centres)
+        return nearest(squared_distances(F.col("x"), F.col("y"), centres, self.k))
+
+    def summary(self) -> Column:
+        """An aggregate over the weighted points: this model's row of the comparison."""
+        weight = F.col("weight")
+        return F.struct(
+            F.lit(self.k).alias("k"),
+            F.lit(self.model.centres_text()).alias("centres"),
+            F.lit(sum(cluster.cost for cluster in self.clusters)).alias("cost"),
+            (F.sum(weight * self._silhouette()) / F.sum(weight)).alias("silhouette"),
+        )
+
+    def _silhouette(self) -> Column:
+        """A point's silhouette under squared distance: 0 if it is alone, null with one cluster.
+
+        The mean squared distance to a cluster's points is that to their mean plus their variance,
+        so no pairs of points are needed.
+        """
+        if len(self.clusters) < 2:
+            return F.lit(None).cast("double")
+        to_own, to_others = [], []
+        for cluster in self.clusters:
+            size = cluster.point_count
+            variance = max(cluster.cost / size - cluster.shift_x**2 - cluster.shift_y**2, 0.0)
+            mean = (cluster.centre_x + cluster.shift_x, cluster.centre_y + cluster.shift_y)
+            distance = squared_distance(F.col("x"), F.col("y"), *mean) + variance
+            is_own = F.col(self.column) == cluster.cluster
+            to_own.append(F.when(is_own, F.try_divide(distance * size, F.lit(size - 1))))
+            to_others.append(F.when(~is_own, distance))
+        inside, outside = F.coalesce(*to_own), F.least(*to_others)
+        return F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))

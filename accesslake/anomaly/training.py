@@ -11,10 +11,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.anomaly.lloyd import cluster_totals, finite_points, improve, weighted_points
+from accesslake.anomaly.lloyd import cluster_totals, improve, pinned_points, weighted_points
 from accesslake.anomaly.model import FEATURES, AnomalyModel, Scale
 from accesslake.functions.centres import Point, centres_literal
-from accesslake.sources.storage import checkpointed
 
 DEFAULT_CLUSTERS = 3
 DEFAULT_SEED = 42
@@ -25,7 +24,7 @@ class NoTrainingPointsError(ValueError):
 
 
 def fit_scaling(points: DataFrame) -> tuple[Scale, Scale]:
-    """Each feature's mean and sample standard deviation."""
+    """Each feature's mean and sample standard deviation, which is exactly 0 if it is constant."""
     figures = (
         F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_samp(name)))
         for name in FEATURES
@@ -43,13 +42,14 @@ class TrainingSet:
     @classmethod
     def of(cls, points: DataFrame, scaling: tuple[Scale, Scale] | None = None) -> "TrainingSet":
         """The windows of `points` as they are, or under a `scaling` that is already known."""
-        return cls(checkpointed(weighted_points(points, scaling=scaling)), scaling)
+        return cls(weighted_points(pinned_points(points), scaling=scaling), scaling)
 
     @classmethod
     def standardised(cls, points: DataFrame) -> "TrainingSet":
         """The windows of `points`, with each feature in standard deviations from its mean."""
-        points = checkpointed(finite_points(points).select(*FEATURES))
-        return cls.of(points, fit_scaling(points))
+        points = pinned_points(points)
+        scaling = fit_scaling(points)
+        return cls(weighted_points(points, scaling=scaling), scaling)
 
     @contextmanager
     def cached(self) -> Iterator[None]:
@@ -60,7 +60,7 @@ class TrainingSet:
         finally:
             self.points.unpersist()
 
-    def around(self, centres: Sequence[Point]) -> DataFrame:
+    def with_centres(self, centres: Sequence[Point]) -> DataFrame:
         """The points, each carrying `centres`, as the iteration steps take them."""
         return self.points.withColumn("centres", centres_literal(centres))
 
@@ -70,13 +70,13 @@ class TrainingSet:
         Spark ML may stop at its iteration limit or leave a centre without points, so its result is
         checked, and iterated further until it has settled.
         """
-        some = self.points.select("x", "y").take(k + 1)
-        if not some:
+        first_points = self.points.select("x", "y").take(k + 1)
+        if not first_points:
             raise NoTrainingPointsError("there are no timed requests to train on")
-        settled = len(some) <= k
-        centres = sorted(some if settled else self._spark_ml_centres(k, seed))
+        settled = len(first_points) <= k
+        centres = sorted(first_points if settled else self._spark_ml_centres(k, seed))
         while not settled:
-            centres, settled = improve(self.around(centres), k).first()
+            centres, settled = improve(self.with_centres(centres), k).first()
         return AnomalyModel(tuple(map(tuple, centres)), self.scaling)
 
     def _spark_ml_centres(self, k: int, seed: int) -> list[list[float]]:
@@ -98,7 +98,7 @@ class TrainingSet:
         with self.cached():
             while iterations < max_iterations:
                 iterations += 1
-                clusters = cluster_totals(self.around(centres), len(centres))
+                clusters = cluster_totals(self.with_centres(centres), len(centres))
                 shifts = clusters.select("cluster", "shift_x", "shift_y").collect()
                 for cluster, shift_x, shift_y in shifts:
                     x, y = centres[cluster]
@@ -113,7 +113,7 @@ class TrainingSet:
         def total(name: str, cluster: int) -> Column:
             return F.zeroifnull(F.sum(F.when(F.col("cluster") == cluster, F.col(name)))).alias(name)
 
-        rows = (
+        rows = [
             F.struct(
                 F.lit(cluster).alias("cluster"),
                 F.lit(float(x)).alias("centre_request_count"),
@@ -122,6 +122,6 @@ class TrainingSet:
                 total("cost", cluster),
             )
             for cluster, (x, y) in enumerate(model.centres)
-        )
-        clusters = cluster_totals(self.around(model.centres), len(model.centres))
+        ]
+        clusters = cluster_totals(self.with_centres(model.centres), len(model.centres))
         return clusters.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

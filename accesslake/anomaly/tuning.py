@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslake.anomaly.grouped import assess_per_group, fit_per_group
-from accesslake.anomaly.lloyd import weighted_points
+from accesslake.anomaly.lloyd import pinned_points, weighted_points
 from accesslake.anomaly.model import AnomalyModel
 from accesslake.anomaly.scoring import CALIBRATION_MARGIN, DEFAULT_THRESHOLD, score
 from accesslake.anomaly.training import DEFAULT_CLUSTERS, DEFAULT_SEED
 from accesslake.functions.measures import percent
 from accesslake.functions.times import HOUR, window_start
 from accesslake.operators.ranking import exact_percentile, ranked_values
-from accesslake.sources.storage import checkpointed
 
 SWEEP_THRESHOLDS = (1, 2, 3, 5, 10, 20)
 DEFAULT_NORMAL_SHARE = 0.99
@@ -23,7 +22,9 @@ DEFAULT_NORMAL_SHARE = 0.99
 def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
     """Count the windows and addresses that each threshold would flag, in one pass over them."""
     beyond = F.array(*(F.count_if(F.col("distance") > threshold) for threshold in thresholds))
-    per_ip = scored.groupBy("ip").agg(F.count("*").alias("points"), beyond.alias("beyond"))
+    # Windows that no threshold flags need only be counted, so they all go into one group.
+    flagged_ip = F.when(F.col("distance") > min(thresholds), F.col("ip")).alias("ip")
+    per_ip = scored.groupBy(flagged_ip).agg(F.count("*").alias("points"), beyond.alias("beyond"))
     rows = [
         F.struct(
             F.lit(threshold).alias("threshold"),
@@ -45,7 +46,7 @@ def calibrate(
     Returns the calibrated model, in which a cluster without points has the default threshold, and
     a row for each other cluster on what the new and the default threshold flag.
     """
-    distances = ranked_values(score(points, model), ["cluster"], "distance")
+    distances = ranked_values(score(pinned_points(points), model), ["cluster"], "distance")
     percentiles = distances.groupBy("cluster").agg(exact_percentile("distance", normal_share))
     found = dict(percentiles.collect())
     thresholds = [found.get(cluster, DEFAULT_THRESHOLD) for cluster in range(len(model.centres))]
@@ -97,7 +98,7 @@ def daily_backtest(
     """
     keys = ["log_date"]
     dated = points.withColumn("log_date", F.col("window_start").cast("date"))
-    scoring = checkpointed(weighted_points(dated, keys))
+    scoring = weighted_points(pinned_points(dated, keys), keys)
     training = scoring.withColumn("log_date", F.date_add("log_date", 1))
     sizes = training.groupBy(*keys).agg(F.sum("weight").alias("training_points"))
     assessed = assess_per_group(scoring, fit_per_group(training, keys, k, seed), keys, k, threshold)

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accesslake.anomaly.incidents import newest_verdicts
 from accesslake.anomaly.model import AnomalyModel, ModelStore
 from accesslake.anomaly.scoring import ip_points, score
 from accesslake.anomaly.training import TrainingSet
@@ -100,6 +101,10 @@ def _points(logs: DataFrame) -> DataFrame:
     return ip_points(logs)
 
 
+def _anomalies(spark: SparkSession, anomalies_path: str) -> DataFrame:
+    return newest_verdicts(read_anomalies(spark, anomalies_path))
+
+
 def _training(spark: SparkSession, logs_path: str, look_back: LookBack) -> TrainingSet:
     return TrainingSet.of(recent_points(spark, logs_path, look_back))
 
@@ -123,6 +128,6 @@ INPUTS: dict[str, Callable] = {
     "models": _models,
     "points": _points,
     "scored": score,
-    "anomalies": read_anomalies,
+    "anomalies": _anomalies,
     "training": _training,
 }

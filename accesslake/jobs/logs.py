@@ -89,12 +89,13 @@ def backfill_day(spark: SparkSession, topic: Topic, logs_path: str, day: date) -
 def dedupe_logs(spark: SparkSession, logs_path: str, output_path: str) -> DataFrame:
     """Write a logs table that has each request once, with its former number of `copies`."""
     require_separate(spark, logs_path, output_path)
-    logs = with_log_date(read_logs(spark, logs_path))
+    logs = read_logs(spark, logs_path)
     requests = with_log_date(distinct_requests(logs))
     table = Table(spark, output_path, requests.schema, ("log_date",))
     # The aggregation leaves rows of every date in every task. Regrouping them takes a second
     # shuffle of the whole table, which is worth it only for a long history.
-    if len(partition_values(logs, "log_date")) > _FEW_DATES:
+    dated = logs if "log_date" in logs.columns else with_log_date(logs)
+    if len(partition_values(dated, "log_date")) > _FEW_DATES:
         requests = table.rebalanced(requests)
     return table.overwrite(requests).read()
 

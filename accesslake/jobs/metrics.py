@@ -11,11 +11,15 @@ from accesslake.operators.parsing import timed_rows
 from accesslake.operators.sketches import hourly_ip_sketches
 from accesslake.operators.trends import daily_metrics, hourly_metrics
 from accesslake.operators.windows import WINDOW_LENGTH, add_metrics, window_metrics
+from accesslake.session import temporary_settings
 from accesslake.sources.catalog import metrics_table, raw_table, read_logs, read_metrics
 from accesslake.sources.journal import apply_once
 from accesslake.sources.storage import checkpointed, require_separate
 from accesslake.sources.table import Table, partition_values, write_table
 
+# Beyond 128 sketches a task would sort its rows instead. This many take 128 MB at the very most.
+_SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
+
 
 def build_metrics(
     spark: SparkSession, logs_path: str, metrics_path: str, length: timedelta = WINDOW_LENGTH
@@ -93,4 +97,5 @@ def build_ip_table(
 def build_ip_sketches(spark: SparkSession, logs_path: str, output_path: str) -> DataFrame:
     """Write the hourly sketches from which distinct addresses are estimated for any look-back."""
     require_separate(spark, logs_path, output_path)
-    return write_table(hourly_ip_sketches(read_logs(spark, logs_path)), output_path, "log_date")
+    with temporary_settings(spark, _SKETCH_SETTINGS):
+        return write_table(hourly_ip_sketches(read_logs(spark, logs_path)), output_path, "log_date")

@@ -1,6 +1,8 @@
 """What senders really send: faulty messages, unknown fields and the values of each column."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -78,22 +80,23 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Give each column's nulls, exact number of distinct values and range, from one scan.
+    """Give each column's nulls, exact number of distinct values and range.
 
-    For text, the range is that of its length.
+    For text, the range is that of its length. Each column is read and counted by itself, which in
+    a columnar table is no more to read, and is much faster than several distinct counts at once.
     """
+    return reduce(DataFrame.union, (_profile(raw, field) for field in raw.schema))
 
-    def profile(field: StructField) -> Column:
-        name = field.name
-        measure = F.length(name) if field.dataType == StringType() else F.col(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            F.min(measure).cast("double").alias("min_value"),
-            F.max(measure).cast("double").alias("max_value"),
-        )
 
-    profiles = F.array(*map(profile, raw.schema))
-    return raw.agg(profiles.alias("columns")).select(F.inline("columns"))
+def _profile(raw: DataFrame, field: StructField) -> DataFrame:
+    value, copies = F.col("value"), F.col("count")
+    measure = F.length(value) if field.dataType == StringType() else value
+    distinct_values = raw.groupBy(raw[field.name].alias("value")).count()
+    return distinct_values.agg(
+        F.lit(field.name).alias("column_name"),
+        F.zeroifnull(F.sum(copies)).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(value.isNull(), copies))).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        F.min(measure).cast("double").alias("min_value"),
+        F.max(measure).cast("double").alias("max_value"),
+    )

@@ -8,22 +8,19 @@ ever joined to the requests in its range.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslake.functions.measures import floor_div, is_ok, percent
 from accesslake.functions.summaries import Moments, Sums
 from accesslake.functions.times import DEFAULT_HOURS, EPOCH, HOUR, epoch_micros, micros
 from accesslake.operators.joins import fan_out_join, null_safe_join, row_bytes
-from accesslake.operators.leaders import contender_counts
+from accesslake.operators.leaders import contender_counts, page_of
 from accesslake.operators.lookback import DEFAULT_LIMIT, statistics_of_moments
 from accesslake.operators.ranges import RANGE, Ranges, summarise_ranges, summarise_ranges_by
 from accesslake.operators.ranking import busiest_ips
 from accesslake.operators.windows import WINDOW_LENGTH
 
-_SITE_TICK = timedelta(seconds=1)
-_ADDRESS_TICK = timedelta(minutes=1)
-
 
 def _on_route(calls: DataFrame, route: str) -> DataFrame:
     """The calls of one route, with their ranges."""
@@ -49,7 +46,7 @@ def answer_ip_calls(calls: DataFrame, logs: DataFrame) -> DataFrame:
         ok=F.count_if(is_ok()),
     )
     ranges = Ranges.of(calls.dropna(subset="ip"), "ip")
-    answers = summarise_ranges(logs, ranges, sums, _ADDRESS_TICK)
+    answers = summarise_ranges(logs, ranges, sums)
     return null_safe_join(calls, answers, ["ip", *RANGE], "left").select(
         "request_id",
         "ip",
@@ -64,7 +61,7 @@ def answer_response_time_calls(calls: DataFrame, logs: DataFrame) -> DataFrame:
     """Give each call on the route `response-times` the site's response-time statistics."""
     calls = _on_route(calls, "response-times")
     timed = logs.dropna(subset="response_time")
-    answers = summarise_ranges(timed, Ranges.of(calls), Moments("response_time"), _SITE_TICK)
+    answers = summarise_ranges(timed, Ranges.of(calls), Moments("response_time"))
     answered = null_safe_join(calls, answers, RANGE, "left")
     return answered.select("request_id", *statistics_of_moments())
 
@@ -90,7 +87,7 @@ def answer_endpoint_calls(
         means=F.count("avg_response_time"),
         mean_sum=F.sum("avg_response_time"),
     )
-    answers = summarise_ranges_by(windows, Ranges.of(calls), sums, length, "endpoint")
+    answers = summarise_ranges_by(windows, Ranges.of(calls), sums, "endpoint", length)
     return fan_out_join(answers, calls, RANGE, spread_by="endpoint").select(
         "request_id",
         "endpoint",
@@ -107,24 +104,17 @@ def answer_top_ip_calls(calls: DataFrame, logs: DataFrame) -> DataFrame:
     limit = F.coalesce("row_limit", F.lit(DEFAULT_LIMIT)).alias("row_limit")
     calls = _on_route(calls, "top-ips").select("request_id", *RANGE, limit).where("row_limit > 0")
 
-    pages = calls.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("row_limit"))))
+    # Ranks meet their calls page by page, so that a call for ten addresses is not paired with the
+    # million that another call wants of the same range.
+    pages = calls.withColumn("page", F.explode(F.sequence(F.lit(1), page_of("row_limit"))))
     longest_list, size_bytes = pages.agg(
         F.zeroifnull(F.max("row_limit")), F.zeroifnull(F.sum(row_bytes(pages)))
     ).first()
 
     counts = contender_counts(logs, calls, longest_list)
-    ranked = busiest_ips(counts, RANGE, longest_list).withColumn("page", _page_of("ip_rank"))
+    ranked = busiest_ips(counts, RANGE, longest_list).withColumn("page", page_of("ip_rank"))
     return (
         fan_out_join(ranked, pages, [*RANGE, "page"], spread_by="ip", max_bytes=size_bytes)
         .where(F.col("ip_rank") <= F.col("row_limit"))
         .select("request_id", "ip_rank", "ip", "request_count")
     )
-
-
-def _page_of(rank: str) -> Column:
-    """Ranks are matched to calls in pages that double in length.
-
-    That way a call for ten addresses is not paired with the million that another call wants of the
-    same range.
-    """
-    return F.length(F.bin(rank))

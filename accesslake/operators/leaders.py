@@ -5,9 +5,7 @@ when dashboards refresh together. But it grows with ranges times addresses. So w
 the addresses that can't possibly lead are ruled out first, for whole families of similar ranges.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslake.functions.measures import single_bit
@@ -19,8 +17,6 @@ from accesslake.sources.storage import checkpointed
 
 FEW_RANGES = 1000
 
-_TICK = timedelta(minutes=1)
-
 # A range is snapped to a grid on which it is 8 to 16 steps long.
 _STEP_BITS = 4
 _INNER = ("inner_start", "inner_end")
@@ -32,37 +28,48 @@ def contender_counts(logs: DataFrame, calls: DataFrame, longest_list: int) -> Da
 
     `calls` have a range and a positive `row_limit`, of which `longest_list` is the greatest.
     """
-    counts = Sums(request_count=F.count("*"))
     ranges = Ranges.of(calls)
     if ranges.count <= FEW_RANGES:
-        return summarise_ranges_by(logs, ranges, counts, _TICK, "ip")
+        return summarise_ranges_by(logs, ranges, _requests(), "ip")
     contenders = checkpointed(_contenders(logs, calls, longest_list))
-    exact = summarise_ranges(logs, Ranges.of(contenders, "ip"), counts, _TICK)
+    exact = summarise_ranges(logs, Ranges.of(contenders, "ip"), _requests())
     return exact.dropna(subset="request_count")
 
 
+def page_of(rank: str) -> Column:
+    """The page that a rank is on, if each page is twice as long as the one before."""
+    return F.length(F.bin(rank))
+
+
+def _requests() -> Sums:
+    return Sums(request_count=F.count("*"))
+
+
 def _contenders(logs: DataFrame, calls: DataFrame, longest_list: int) -> DataFrame:
     """Each range with the addresses that may be on its list.
 
-    A range lies between an inner and an outer range on a coarse grid, which many ranges share. If
-    the last place on the list takes n requests in the inner range, it takes at least n in the range
-    itself, so an address with fewer than n even in the outer range is out.
+    A range lies between an inner and an outer range on a coarse grid. Those that share both, and
+    want lists of about the same length, are a family. If the last place on the list takes n
+    requests in the inner range, it takes at least n in every range of the family. So an address
+    with fewer than n even in the outer range is out.
     """
+    family = [*_INNER, *_OUTER, "page"]
     ranges = _snapped(calls.groupBy(*RANGE).agg(F.max("row_limit").alias("row_limit")))
-    families = ranges.groupBy(*_INNER, *_OUTER).agg(F.max("row_limit").alias("ip_rank"))
-    families = checkpointed(families)
-    coarse = families.select(*_INNER).union(families.select(*_OUTER)).toDF(*RANGE)
-    counts = Sums(request_count=F.count("*"))
-    counts = checkpointed(summarise_ranges_by(logs, Ranges.of(coarse), counts, _TICK, "ip"))
-
-    places = busiest_ips(counts, RANGE, longest_list).select(*RANGE, "ip_rank", "request_count")
-    places = places.toDF(*_INNER, "ip_rank", "needed")
+    ranges = ranges.withColumn("page", page_of("row_limit"))
+    families = checkpointed(ranges.groupBy(*family).agg(F.max("row_limit").alias("ip_rank")))
+
+    def counts_in(bounds: tuple[str, str]) -> DataFrame:
+        coarse = Ranges.of(families.select(*bounds).toDF(*RANGE))
+        counts = summarise_ranges_by(logs, coarse, _requests(), "ip")
+        return counts.withColumnsRenamed(dict(zip(RANGE, bounds)))
+
+    places = busiest_ips(counts_in(_INNER), _INNER, longest_list)
+    places = places.select(*_INNER, "ip_rank", F.col("request_count").alias("needed"))
     bars = checkpointed(families.join(places.hint("merge"), [*_INNER, "ip_rank"], "left"))
 
-    outer_counts = counts.withColumnsRenamed(dict(zip(RANGE, _OUTER)))
     clears_bar = F.col("request_count") >= F.zeroifnull("needed")
-    contenders = lookup_join(outer_counts, bars, _OUTER).where(clears_bar)
-    return fan_out_join(contenders, ranges, [*_INNER, *_OUTER], spread_by="ip").select("ip", *RANGE)
+    contenders = lookup_join(counts_in(_OUTER), bars, _OUTER).where(clears_bar)
+    return fan_out_join(contenders, ranges, family, spread_by="ip").select("ip", *RANGE)
 
 
 def _snapped(ranges: DataFrame) -> DataFrame:

@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from accesslake.functions.measures import floor_div
 from accesslake.functions.summaries import Summary
-from accesslake.functions.times import EPOCH, HOUR, MICROSECOND, LookBack, epoch_micros, micros
+from accesslake.functions.times import (
+    EPOCH,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    LookBack,
+    epoch_micros,
+    micros,
+)
 from accesslake.operators.joins import (
     fan_out_join,
     lookup_join,
@@ -38,6 +47,9 @@ _BRANCHES = 1 << _LEVEL_BITS
 _LEVELS = 17
 _EDGE_LEVEL = _LEVELS - 1
 
+# Further from 1970 than any time is.
+_FAR_TIME = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Ranges:
@@ -104,9 +116,15 @@ class _Grid:
         ]
 
     def edge_cover(self) -> DataFrame:
-        """Each range with the `block` of its first and of its last tick."""
-        edges = F.array(*(_block(self.tick_of(end), _EDGE_LEVEL) for end in RANGE))
-        return self.ranges.frame.withColumn("block", F.explode(F.array_distinct(edges)))
+        """Each range with the `block` of either edge, and the times of it that the range holds."""
+        edges = F.array_distinct(F.array(*map(self.tick_of, RANGE)))
+        tick_start = F.col("tick") * self.tick
+        return self.ranges.frame.withColumn("tick", F.explode(edges)).select(
+            *self.ranges.frame.columns,
+            _block(F.col("tick"), _EDGE_LEVEL).alias("block"),
+            F.greatest("range_start", tick_start).alias("since"),
+            F.least("range_end", tick_start + (self.tick - 1)).alias("until"),
+        )
 
     def inner_cover(self) -> DataFrame:
         """Each range with every `block` that lies between its edges while its parent doesn't."""
@@ -139,12 +157,12 @@ def _numbers(low: Column, high: Column) -> Column:
 
 
 def summarise_ranges(
-    rows: DataFrame, ranges: Ranges, summary: Summary, tick: timedelta
+    rows: DataFrame, ranges: Ranges, summary: Summary, tick: timedelta = SECOND
 ) -> DataFrame:
     """One summary per range, all nulls if it holds no rows. The work is rows plus ranges.
 
-    `tick` affects only speed. It should be long enough for a busy key to have many rows in it, and
-    short enough for most ticks to be no range's edge.
+    `tick` affects only speed. A shorter one takes more blocks, and a longer one larger tasks: a
+    flood can fill every microsecond of an edge, which is sorted in one task.
     """
     grid = _Grid(ranges, tick)
     keys = ranges.keys
@@ -198,27 +216,29 @@ def _edge_summaries(rows: DataFrame, grid: _Grid, summary: Summary) -> DataFrame
 
 
 def summarise_ranges_by(
-    rows: DataFrame, ranges: Ranges, summary: Summary, tick: timedelta, group: str
+    rows: DataFrame, ranges: Ranges, summary: Summary, group: str, tick: timedelta = MINUTE
 ) -> DataFrame:
     """One summary per range and value of `group` that has rows in it, for ranges without keys.
 
-    The work is the rows plus the size of the result, which may be ranges times groups.
+    The work is the rows plus the size of the result, which may be ranges times groups. So it suits
+    a limited number of ranges. Their edges are few enough to be summarised like blocks, before the
+    first shuffle, and a hot group then has no more rows than there are pieces.
     """
     grid = _Grid(ranges, tick)
-    cover = grid.edge_cover().unionByName(grid.inner_cover())
+    piece = ["block", "since", "until"]
+    any_time = {"since": F.lit(-_FAR_TIME), "until": F.lit(_FAR_TIME)}
+    cover = grid.edge_cover().unionByName(grid.inner_cover().withColumns(any_time))
 
     own_blocks = F.array(_block(F.col("tick"), _EDGE_LEVEL), *grid.enclosing_blocks())
     rows = grid.place(rows).withColumn("block", F.explode(own_blocks))
-    edge_time = F.when(F.pmod("block", F.lit(_LEVELS)) == _EDGE_LEVEL, F.col("time"))
-    blocks = (
-        prefilter(rows, cover, ["block"])
-        .groupBy(group, "block", edge_time.alias("edge_time"))
+    pieces = (
+        lookup_join(rows, cover.select(*piece).distinct(), ["block"], "inner", grid.max_cover_bytes)
+        .where(F.col("time").between(F.col("since"), F.col("until")))
+        .groupBy(group, *piece)
         .agg(*summary.of_rows())
     )
-    in_range = F.col("edge_time").between(F.col("range_start"), F.col("range_end"))
     return (
-        fan_out_join(blocks, cover, ["block"], group, grid.max_cover_bytes)
-        .where(F.col("edge_time").isNull() | in_range)
+        fan_out_join(pieces, cover, piece, group, grid.max_cover_bytes)
         .groupBy(*RANGE, group)
         .agg(*summary.merged())
     )

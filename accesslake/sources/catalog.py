@@ -99,11 +99,6 @@ def read_logs(spark: SparkSession, logs_path: str, dates_of: LookBack | None = N
     return _scan(reader, Location(spark, logs_path), "log_date", dates_of)
 
 
-def stream_logs(spark: SparkSession, logs_path: str) -> DataFrame:
-    """The rows of any logs table, as its files appear."""
-    return logs_table(spark, logs_path).read_stream().drop("log_date")
-
-
 def read_metrics(
     spark: SparkSession, metrics_path: str, dates_of: LookBack | None = None
 ) -> DataFrame:

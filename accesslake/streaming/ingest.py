@@ -14,7 +14,7 @@ from accesslake.operators.parsing import (
 )
 from accesslake.operators.validation import ValueRules, with_violations
 from accesslake.schema import POSITION_FIELDS
-from accesslake.sources.catalog import junk_table, logs_table, raw_table, stream_logs
+from accesslake.sources.catalog import junk_table, logs_table, raw_table
 from accesslake.sources.routed import validated_messages
 from accesslake.sources.topics import Topic, WritableTopic
 from accesslake.streaming.run import StreamRun
@@ -80,4 +80,4 @@ def start_publishing(
 
     Unlike the batch job, it remembers what it has sent, so it can keep feeding another system.
     """
-    return run.launch(destination.stream_writer(as_message_values(stream_logs(spark, logs_path))))
+    return run.launch(destination.stream_writer(as_message_values(run.logs(spark, logs_path))))

@@ -29,7 +29,6 @@ from accesslake.sources.catalog import (
     ip_features_table,
     metrics_table,
     response_times_table,
-    stream_logs,
     top_ips_table,
 )
 from accesslake.sources.journal import apply_once
@@ -48,7 +47,7 @@ def start_window_metrics(
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
     """Follow the logs table, and append each endpoint's closed windows to the metrics table."""
-    metrics = window_metrics(stream_logs(spark, logs_path), length, lateness)
+    metrics = window_metrics(run.logs(spark, logs_path), length, lateness)
     return run.launch(metrics_table(spark, metrics_path).stream_writer(metrics))
 
 

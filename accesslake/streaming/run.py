@@ -5,13 +5,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from accesslake.functions.times import interval_text
+from accesslake.functions.times import from_instant, interval_text
 from accesslake.operators.parsing import timed_events
 from accesslake.schema import LOG_FIELDS
+from accesslake.sources.catalog import logs_table
 from accesslake.sources.topics import EARLIEST, LATEST, Topic
 
 _log = logging.getLogger(__name__)
@@ -28,9 +29,10 @@ class StreamRun:
         start: Where a topic is first read from, 'latest' or 'earliest'.
         drain: Stop once what is there has been processed, rather than run until stopped.
         interval: The time between micro-batches. Without it they follow as fast as they can.
-        max_clock_lead: Skip events dated more than this after their arrival at the broker. One
-            event from the far future would close every window up to its time, and all real events
-            would then be late. Without it, no event is skipped.
+        max_clock_lead: Skip events that are dated more than this after their arrival. One event
+            from the far future would close every window up to its time, and all real events would
+            then be late. Without it nothing is skipped, and the jobs that land every message
+            disregard it.
     """
 
     checkpoint: str
@@ -56,10 +58,13 @@ class StreamRun:
     ) -> DataFrame:
         """The topic's messages that have a readable time, as a stream of log rows."""
         events = timed_events(self.messages(spark, topic), ["broker_time"], fields)
-        if self.max_clock_lead is not None:
-            latest_credible = F.col("broker_time") + F.lit(self.max_clock_lead)
-            events = events.where(F.col("timestamp") <= latest_credible)
-        return events.drop("broker_time")
+        return self._credible(events, F.col("broker_time")).drop("broker_time")
+
+    def logs(self, spark: SparkSession, logs_path: str) -> DataFrame:
+        """A logs table as a stream, from its first file on. A row arrives with its file."""
+        rows = logs_table(spark, logs_path).read_stream()
+        arrival = from_instant(F.col("_metadata.file_modification_time"))
+        return self._credible(rows, arrival).drop("log_date")
 
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query with this run's trigger and checkpoint."""
@@ -80,6 +85,12 @@ class StreamRun:
 
         return self.launch(rows.writeStream.foreachBatch(named))
 
+    def _credible(self, events: DataFrame, arrival: Column) -> DataFrame:
+        if self.max_clock_lead is None:
+            return events
+        time = F.col("timestamp")
+        return events.where(time.isNull() | (time <= arrival + F.lit(self.max_clock_lead)))
+
 
 @dataclass
 class RunReport:

@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from accesslake.operators.joins import BROADCAST_LIMIT_SETTING
-from accesslake.session import create_session
+from accesslake.session import create_session, temporary_settings
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +36,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.optimizer.windowGroupLimitThreshold": "2",
     }
-    with settings(spark, large):
+    with temporary_settings(spark, large):
         yield
 
 

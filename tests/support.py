@@ -2,8 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
@@ -16,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from accesslake.schema import LOG_SCHEMA, MESSAGE_SCHEMA
+from accesslake.session import temporary_settings
 from accesslake.sources.topics import ArchivedTopic
 
 USUAL_FIELDS = {
@@ -103,21 +103,6 @@ def forget_last_commit(checkpoint: str) -> None:
             path.unlink()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, result.select(*(columns or result.columns)).collect())
@@ -125,7 +110,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def physical_plan(result: DataFrame) -> str:
-    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+    with temporary_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         return result._jdf.queryExecution().executedPlan().toString()
 
 

@@ -1,10 +1,13 @@
 """The command line, from the arguments to the files and the printed report."""
 
+from pathlib import Path
+
 import pytest
 
 from accesslake import cli
 from accesslake.cli.commands import COMMANDS
-from tests.support import Broker, message, rows_of
+from accesslake.schema import LOG_SCHEMA
+from tests.support import Broker, add_file, message, request, rows_of
 
 
 @pytest.fixture
@@ -25,6 +28,19 @@ def test_from_the_topic_to_the_reports(spark, accesslake, tmp_path, capsys):
     assert "192.0.2.1" in capsys.readouterr().out
 
 
+def test_overlapping_detector_runs_raise_one_alert(spark, accesslake, tmp_path):
+    usual = [request("09:00", ip=str(host), response_time=host / 10) for host in range(9)]
+    slow = [request(time, response_time=9.0) for time in ("10:00", "10:05")]
+    logs = "--logs-path " + add_file(tmp_path / "logs", usual + slow, LOG_SCHEMA)
+    model = f"--model-path {tmp_path}/model"
+    accesslake(f"train {logs} {model} --end 2025-03-05T09:30")
+    for day in ("2025-03-06", "2025-03-07"):
+        accesslake(f"detect {logs} {model} --output-path {tmp_path}/found --run-time {day}")
+    accesslake(f"episodes --anomalies-path {tmp_path}/found --save {tmp_path}/out --format json")
+    alerts = spark.read.json(f"{tmp_path}/out")
+    assert rows_of(alerts, "ip", "window_count") == [("192.0.2.1", 2)]
+
+
 def test_a_topic_must_be_named_once(accesslake):
     with pytest.raises(ValueError, match="--brokers"):
         accesslake("census")
@@ -35,3 +51,10 @@ def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.build_parser().parse_args([command, "--help"])
     assert f"usage: accesslake {command}" in capsys.readouterr().out
+
+
+def test_every_command_is_documented_with_its_function():
+    documented = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text()
+    for command, function in COMMANDS.items():
+        module = function.__module__.removeprefix("accesslake.")
+        assert f"| `{command}` | `{module}.{function.__name__}` |" in documented

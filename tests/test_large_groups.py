@@ -26,6 +26,7 @@ from accesslake.operators.running import running_sum
 from accesslake.operators.sessions import ip_sessions
 from accesslake.plans.calls import ANSWER_TOP_IP_REQUESTS_SQL, answer_top_ip_requests
 from accesslake.plans.traffic import IP_SESSIONS_SQL
+from accesslake.session import temporary_settings
 from accesslake.sources.data_folder import DataFolder
 from tests.support import (
     assert_same_table,
@@ -35,7 +36,6 @@ from tests.support import (
     request,
     rows_of,
     run_sql,
-    settings,
 )
 
 TICK = timedelta(seconds=1)
@@ -119,7 +119,7 @@ def test_range_summaries_keep_a_small_spread_around_a_large_mean(spark, either_s
 def test_range_summaries_by_group(spark, either_size):
     calls, logs = random_ranges_and_logs(4)
     ranges = Ranges.of(frame(spark, calls, "range_start long, range_end long"))
-    counts = summarise_ranges_by(logs_frame(spark, logs), ranges, Sums(n=F.count("*")), TICK, "ip")
+    counts = summarise_ranges_by(logs_frame(spark, logs), ranges, Sums(n=F.count("*")), "ip", TICK)
     expected = {
         (call["range_start"], call["range_end"], ip): count
         for call in calls
@@ -132,7 +132,7 @@ def test_a_broadcast_is_decided_by_bytes_not_rows(spark):
     rows = frame(spark, [{"key": "a"}, {"key": None}, {"key": "b"}], "key string")
     slim = frame(spark, [{"key": None, "note": "x"}], "key string, note string")
     wide = slim.withColumn("note", F.repeat("note", 5000))
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         assert fits_broadcast(slim) and not fits_broadcast(wide)
         assert "BroadcastHashJoin" in physical_plan(lookup_join(rows, slim, ["key"]))
         assert "SortMergeJoin" in physical_plan(lookup_join(rows, wide, ["key"]))
@@ -161,7 +161,7 @@ def test_a_prefilter_keeps_every_wanted_row_and_hardly_any_other(spark):
 def test_the_busiest_keys_are_split_off_with_all_their_rows(spark):
     keys = [None] * 5 + ["a"] * 4 + ["b"] * 4 + list("cdef")
     rows = frame(spark, [{"key": key} for key in keys], "key string")
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         busiest, others = split_busiest(rows, "key")
     assert [key for (key,) in rows_of(busiest) + rows_of(others)] == keys
     assert busiest.count() == 9
@@ -169,7 +169,7 @@ def test_the_busiest_keys_are_split_off_with_all_their_rows(spark):
 
 @pytest.mark.parametrize("busy_addresses", [1, 50])
 def test_sessions_are_the_same_whichever_addresses_count_as_busy(spark, odd_dir, busy_addresses):
-    with settings(spark, {"spark.sql.shuffle.partitions": str(busy_addresses)}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(busy_addresses)}):
         sessions = ip_sessions(DataFolder(spark, odd_dir).logs())
     assert_same_table(sessions.toArrow(), run_sql(odd_dir, IP_SESSIONS_SQL))
 

@@ -250,7 +250,7 @@ def test_a_centre_without_points_stays_where_it_is(spark):
 def test_a_fit_settles_when_rounding_leaves_no_better_centre(spark):
     twins = [(1, 0.3), (1, math.nextafter(0.3, 1))]
     points = TrainingSet.of(points_frame(spark, [*twins, (5, 1.0), (9, 1.0)]))
-    assert improve(points.around([twins[1], (5, 1.0), (9, 1.0)]), 3).first().settled
+    assert improve(points.with_centres([twins[1], (5, 1.0), (9, 1.0)]), 3).first().settled
     assert [x for x, _ in points.fit().centres] == [1, 5, 9]
 
 
