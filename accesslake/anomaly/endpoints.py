@@ -38,7 +38,7 @@ def endpoint_anomalies(
 ) -> DataFrame:
     """Flag the metrics rows that lie further than `threshold` from their endpoint's centres.
 
-    Rows without a mean response time, and endpoints without a model, can't be judged.
+    Rows without a mean response time, and endpoints without a model, can't be scored.
     """
     models = models.select("endpoint", F.from_json("centres", CENTRES_TYPE).alias("centres"))
     most_centres = models.agg(F.max(F.size("centres"))).first()[0] or 1

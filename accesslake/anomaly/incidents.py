@@ -12,7 +12,7 @@ from accesslake.operators.windows import WINDOW, WINDOW_LENGTH
 from accesslake.sources.storage import checkpointed
 
 
-def newest_verdicts(saved: DataFrame) -> DataFrame:
+def newest_records(saved: DataFrame) -> DataFrame:
     """Saved anomalies without the repeats of overlapping runs: the newest run's record counts."""
     newest_first = Window.partitionBy("window_start", "ip").orderBy(F.desc("run_stamp"))
     ranked = saved.withColumn("_age", F.row_number().over(newest_first))

@@ -18,7 +18,7 @@ RUN_STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 
 def ip_points(logs: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """The per-address windows that can be judged: those with at least one timed request."""
+    """The per-address windows that can be scored: those with at least one timed request."""
     return ip_features(logs, lateness=lateness).where(F.col("avg_response_time").isNotNull())
 
 

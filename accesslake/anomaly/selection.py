@@ -17,6 +17,7 @@ from accesslake.functions.centres import (
     squared_distance,
     squared_distances,
 )
+from accesslake.sources.storage import cached
 
 CLUSTER_COUNTS = (2, 3, 4, 5, 6, 7, 8)
 
@@ -32,7 +33,7 @@ def compare_cluster_counts(
     side by side on the same cached points, and one more pass gives all their silhouettes.
     """
     in_session = inheritable_thread_target(training.points.sparkSession)
-    with training.cached(), ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+    with cached(training.points), ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         fits = [pool.submit(in_session(_Candidate.fit), training, k, seed) for k in counts]
         candidates = [fit.result() for fit in fits]
 

@@ -1,7 +1,6 @@
 """Fitting one model to the per-address windows."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import hypot
 
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from accesslake.anomaly.lloyd import cluster_totals, improve, pinned_points, weighted_points
 from accesslake.anomaly.model import FEATURES, AnomalyModel, Scale
 from accesslake.functions.centres import Point, centres_literal
+from accesslake.sources.storage import cached
 
 DEFAULT_CLUSTERS = 3
 DEFAULT_SEED = 42
@@ -51,15 +51,6 @@ class TrainingSet:
         scaling = fit_scaling(points)
         return cls(weighted_points(points, scaling=scaling), scaling)
 
-    @contextmanager
-    def cached(self) -> Iterator[None]:
-        """Keep the points on the executors for a series of passes."""
-        self.points.persist()
-        try:
-            yield
-        finally:
-            self.points.unpersist()
-
     def with_centres(self, centres: Sequence[Point]) -> DataFrame:
         """The points, each carrying `centres`, as the iteration steps take them."""
         return self.points.withColumn("centres", centres_literal(centres))
@@ -95,7 +86,7 @@ class TrainingSet:
         """
         centres = list(centres)
         iterations = 0
-        with self.cached():
+        with cached(self.points):
             while iterations < max_iterations:
                 iterations += 1
                 clusters = cluster_totals(self.with_centres(centres), len(centres))

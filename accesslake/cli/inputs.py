@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslake.anomaly.incidents import newest_verdicts
+from accesslake.anomaly.incidents import newest_records
 from accesslake.anomaly.model import AnomalyModel, ModelStore
 from accesslake.anomaly.scoring import ip_points, score
 from accesslake.anomaly.training import TrainingSet
@@ -102,7 +102,7 @@ def _points(logs: DataFrame) -> DataFrame:
 
 
 def _anomalies(spark: SparkSession, anomalies_path: str) -> DataFrame:
-    return newest_verdicts(read_anomalies(spark, anomalies_path))
+    return newest_records(read_anomalies(spark, anomalies_path))
 
 
 def _training(spark: SparkSession, logs_path: str, look_back: LookBack) -> TrainingSet:

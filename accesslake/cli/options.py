@@ -42,6 +42,7 @@ HELP = {
     "positions": "also store each message's partition and offset",
     "lateness": "how long after its end a window still takes events",
     "retrain_every": "how far the model may fall behind the scored windows",
+    "background": "keep scoring with the old model while the new one is fitted",
     # Time
     "end": "when the look-back ends, by default now",
     "hours": "how many hours to look back",

@@ -25,7 +25,7 @@ from accesslake.sources.catalog import (
     read_logs,
 )
 from accesslake.sources.routed import RoutedTables, replayed_logs
-from accesslake.sources.storage import checkpointed, require_separate
+from accesslake.sources.storage import require_separate
 from accesslake.sources.table import Table, partition_values
 from accesslake.sources.topics import Topic, WritableTopic
 
@@ -60,10 +60,11 @@ def merge_logs(rows: DataFrame, logs_path: str, batch: str) -> Table:
 
     Stored rows are never rewritten, and only the dates in `rows` are read. A repeated merge finds
     nothing missing, and an interrupted one finds exactly what it hadn't yet added.
+
+    `rows` is read three times, so cache it if it costs more than a scan.
     """
     table = merged_logs_table(rows.sparkSession, logs_path).ensure_exists()
-    rows = checkpointed(with_log_date(rows))
-    dates = partition_values(rows, "log_date")
+    dates = partition_values(with_log_date(rows), "log_date")
     _log.info("merging batch %s into %d dates of %s", batch, len(dates), logs_path)
     missing = with_log_date(missing_requests(rows, table.read_partitions(dates)))
     return table.append(table.rebalanced(missing.withColumn("merged_by", F.lit(batch))))

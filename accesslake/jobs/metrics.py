@@ -8,18 +8,15 @@ from pyspark.sql import functions as F
 from accesslake.functions.times import LookBack
 from accesslake.operators.lookback import all_ip_metrics
 from accesslake.operators.parsing import timed_rows
-from accesslake.operators.sketches import hourly_ip_sketches
+from accesslake.operators.sketches import SKETCH_SETTINGS, hourly_ip_sketches
 from accesslake.operators.trends import daily_metrics, hourly_metrics
 from accesslake.operators.windows import WINDOW_LENGTH, add_metrics, window_metrics
 from accesslake.session import temporary_settings
 from accesslake.sources.catalog import metrics_table, raw_table, read_logs, read_metrics
 from accesslake.sources.journal import apply_once
-from accesslake.sources.storage import checkpointed, require_separate
+from accesslake.sources.storage import cached, require_separate
 from accesslake.sources.table import Table, partition_values, write_table
 
-# Beyond 128 sketches a task would sort its rows instead. This many take 128 MB at the very most.
-_SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
-
 
 def build_metrics(
     spark: SparkSession, logs_path: str, metrics_path: str, length: timedelta = WINDOW_LENGTH
@@ -42,13 +39,14 @@ def upsert_metrics(
     matter how often it is applied or where an earlier attempt stopped.
     """
     table = metrics_table(logs.sparkSession, metrics_path)
+    addition = window_metrics(logs, length)
 
     def updated_dates() -> DataFrame:
-        addition = checkpointed(window_metrics(logs, length))
         stored = table.read_partitions(partition_values(addition, "window_date"))
         return add_metrics(stored, addition, batch)
 
-    apply_once(table, batch, updated_dates)
+    with cached(addition):
+        apply_once(table, batch, updated_dates)
     return table
 
 
@@ -97,5 +95,5 @@ def build_ip_table(
 def build_ip_sketches(spark: SparkSession, logs_path: str, output_path: str) -> DataFrame:
     """Write the hourly sketches from which distinct addresses are estimated for any look-back."""
     require_separate(spark, logs_path, output_path)
-    with temporary_settings(spark, _SKETCH_SETTINGS):
+    with temporary_settings(spark, SKETCH_SETTINGS):
         return write_table(hourly_ip_sketches(read_logs(spark, logs_path)), output_path, "log_date")

@@ -45,8 +45,7 @@ def answer_ip_calls(calls: DataFrame, logs: DataFrame) -> DataFrame:
         answered=F.count("status_code"),
         ok=F.count_if(is_ok()),
     )
-    ranges = Ranges.of(calls.dropna(subset="ip"), "ip")
-    answers = summarise_ranges(logs, ranges, sums)
+    answers = summarise_ranges(logs, Ranges.of(calls, "ip"), sums)
     return null_safe_join(calls, answers, ["ip", *RANGE], "left").select(
         "request_id",
         "ip",

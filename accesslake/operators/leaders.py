@@ -31,9 +31,12 @@ def contender_counts(logs: DataFrame, calls: DataFrame, longest_list: int) -> Da
     ranges = Ranges.of(calls)
     if ranges.count <= FEW_RANGES:
         return summarise_ranges_by(logs, ranges, _requests(), "ip")
-    contenders = checkpointed(_contenders(logs, calls, longest_list))
-    exact = summarise_ranges(logs, Ranges.of(contenders, "ip"), _requests())
-    return exact.dropna(subset="request_count")
+    # The missing address competes too. Within a struct it matches like any other.
+    address = {"address": F.struct("ip")}
+    contenders = checkpointed(_contenders(logs, calls, longest_list)).withColumns(address)
+    ranges = Ranges.of(contenders, "address")
+    counts = summarise_ranges(logs.withColumns(address), ranges, _requests())
+    return counts.select(*RANGE, "address.ip", "request_count").dropna(subset="request_count")
 
 
 def page_of(rank: str) -> Column:

@@ -29,13 +29,7 @@ from accesslake.functions.times import (
     epoch_micros,
     micros,
 )
-from accesslake.operators.joins import (
-    fan_out_join,
-    lookup_join,
-    null_safe_join,
-    prefilter,
-    row_bytes,
-)
+from accesslake.operators.joins import fan_out_join, lookup_join, prefilter, row_bytes
 from accesslake.operators.lookback import within
 
 # The columns that give a range, in microseconds since 1970. Both ends are included.
@@ -69,9 +63,12 @@ class Ranges:
 
     @classmethod
     def of(cls, calls: DataFrame, *keys: str) -> "Ranges":
-        """With `keys`, a range concerns only the rows that have the same values in them."""
+        """With `keys`, a range concerns only the rows that have the same values in them.
+
+        Null matches nothing, so a call with a null key gets no range.
+        """
         length = F.col("range_end") - F.col("range_start")
-        frame = calls.where(length >= 0).select(*keys, *RANGE).distinct()
+        frame = calls.where(length >= 0).select(*keys, *RANGE).dropna().distinct()
         count, size_bytes, shortest, longest, first, last = frame.agg(
             F.count("*"),
             F.zeroifnull(F.sum(row_bytes(frame))),
@@ -175,7 +172,7 @@ def summarise_ranges(
         .groupBy(*keys, "block")
         .agg(*summary.merged())
     )
-    inner = null_safe_join(grid.inner_cover(), blocks.hint("merge"), [*keys, "block"], "inner")
+    inner = grid.inner_cover().join(blocks.hint("merge"), [*keys, "block"])
     parts = inner.drop("block").unionByName(_edge_summaries(rows, grid, summary))
     return parts.groupBy(*keys, *RANGE).agg(*summary.merged())
 

@@ -15,6 +15,10 @@ from accesslake.operators.windows import LATENESS, WINDOW_LENGTH, aggregate_wind
 # 2^13 HyperLogLog registers: 8 KB at most, and a standard error of about 1.1%.
 _REGISTER_BITS = 13
 
+# For the jobs that build them. Beyond 128 sketches a task would sort its rows instead, which takes
+# twice as long. This many take 128 MB at the very most.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
+
 
 def _ip_sketch() -> Column:
     # The sketch would ignore an empty string, so it is given each address's hash instead.

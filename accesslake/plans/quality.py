@@ -156,7 +156,7 @@ WITH events AS {sql.EVENTS}, marks AS (
     FROM events GROUP BY broker_time
 ), arrivals AS (
     SELECT {sql.WINDOW_END} AS window_end, high_mark FROM events JOIN marks USING (broker_time)
-), judged AS (
+), compared AS (
     SELECT *, window_end <= high_mark - to_seconds(allowance_seconds) AS is_late
     FROM (SELECT unnest([0, 60, 300, 1800, 7200]) AS allowance_seconds) LEFT JOIN arrivals ON true
 )
@@ -164,5 +164,5 @@ SELECT allowance_seconds, count(window_end) AS timed_messages,
     count(*) FILTER (is_late) AS late_messages,
     count(DISTINCT window_end) FILTER (is_late) AS windows_affected,
     100e0 * late_messages / nullif(timed_messages, 0) AS late_rate
-FROM judged GROUP BY allowance_seconds
+FROM compared GROUP BY allowance_seconds
 """

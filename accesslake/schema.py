@@ -137,7 +137,7 @@ ANOMALY_SCHEMA = columns(
     run_stamp=StringType(),
 )
 
-# A closed window with its verdict, and the model version and micro-batch that gave it.
+# A closed window with its score, and the model version and micro-batch that gave it.
 SCORED_WINDOW_SCHEMA = with_columns(
     _WINDOW_BOUNDS,
     ip=StringType(),

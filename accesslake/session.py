@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Streams checkpoint a result or two in every micro-batch; let Spark drop those it is done with.
+    # Let Spark drop the checkpoints that a long-running job is done with.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 _SQL_DEFAULTS = {

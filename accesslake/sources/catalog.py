@@ -85,7 +85,7 @@ def anomaly_table(spark: SparkSession, path: str) -> Table:
 
 
 def scored_windows_table(spark: SparkSession, path: str) -> Table:
-    """Every closed window and its verdict, which is null if it had no timed request."""
+    """Every closed window and its score, which is null if it had no timed request."""
     return Table(spark, path, SCORED_WINDOW_SCHEMA, ("window_date", "batch"))
 
 

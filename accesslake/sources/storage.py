@@ -1,6 +1,8 @@
 """Folders and small files on any file system that Spark can reach, and the shared work folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,3 +116,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors for the length of a block.
+
+    What a lost executor held is computed again. Unlike `checkpointed` it leaves no files behind,
+    which matters to a job that runs in every micro-batch.
+    """
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

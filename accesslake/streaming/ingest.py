@@ -1,6 +1,6 @@
 """Streams that move events: from the topic to the raw and logs tables, and back to a topic."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,7 @@ from accesslake.operators.validation import ValueRules, with_violations
 from accesslake.schema import POSITION_FIELDS
 from accesslake.sources.catalog import junk_table, logs_table, raw_table
 from accesslake.sources.routed import validated_messages
+from accesslake.sources.storage import cached
 from accesslake.sources.topics import Topic, WritableTopic
 from accesslake.streaming.run import StreamRun
 
@@ -25,7 +26,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Parse the topic's messages and append them to the raw table, each exactly once.
 
-    Nothing is judged or dropped here: the time stays text, and junk lands as a row of nulls. With
+    Nothing is checked or dropped here: the time stays text, and junk lands as a row of nulls. With
     `positions` a row also has its message's partition and offset.
     """
     rows = parse_messages(run.messages(spark, topic), keep=POSITION_FIELDS if positions else ())
@@ -55,8 +56,12 @@ def start_deduped_ingest(
     the dates that it touches. Streaming state would either have to forget after a while or grow
     into a second copy of the table.
     """
-    events = run.events(spark, topic)
-    return run.launch_batches(events, lambda rows, batch: merge_logs(rows, logs_path, batch))
+
+    def merge(events: DataFrame, batch: str) -> None:
+        with cached(events):
+            merge_logs(events, logs_path, batch)
+
+    return run.launch_batches(run.events(spark, topic), merge)
 
 
 def start_validation(

@@ -15,7 +15,7 @@ from accesslake.jobs.metrics import upsert_metrics
 from accesslake.operators.joins import prefilter
 from accesslake.operators.lookback import DEFAULT_LIMIT
 from accesslake.operators.ranking import busiest_ips
-from accesslake.operators.sketches import window_distinct_ips
+from accesslake.operators.sketches import SKETCH_SETTINGS, window_distinct_ips
 from accesslake.operators.windows import (
     LATENESS,
     WINDOW_LENGTH,
@@ -23,6 +23,7 @@ from accesslake.operators.windows import (
     sliding_response_times,
     window_metrics,
 )
+from accesslake.session import temporary_settings
 from accesslake.sources.catalog import (
     batch_counts_table,
     distinct_ips_table,
@@ -32,11 +33,13 @@ from accesslake.sources.catalog import (
     top_ips_table,
 )
 from accesslake.sources.journal import apply_once
-from accesslake.sources.storage import checkpointed
+from accesslake.sources.storage import cached
 from accesslake.sources.table import Table, partition_values
 from accesslake.sources.topics import Topic
 from accesslake.streaming.run import StreamRun
 
+_COUNT_KEYS = ("log_date", "hour_start", "ip")
+
 
 def start_window_metrics(
     spark: SparkSession,
@@ -78,7 +81,8 @@ def start_distinct_ips(
 ) -> StreamingQuery:
     """Append the requests and the estimated number of addresses for each window as it closes."""
     windows = window_distinct_ips(run.events(spark, topic, ["ip"]), length, lateness)
-    return _append_windows(windows, distinct_ips_table(spark, output_path), run)
+    with temporary_settings(spark, SKETCH_SETTINGS):
+        return _append_windows(windows, distinct_ips_table(spark, output_path), run)
 
 
 def start_response_times(
@@ -139,32 +143,31 @@ def start_hourly_top_ips(
     history = batch_counts_table(spark, f"{run.checkpoint}/counts").ensure_exists()
 
     def refresh(events: DataFrame, batch: str) -> None:
-        apply_once(lists, batch, lambda: _refreshed_lists(events, batch, history, lists, limit))
+        hourly = events.withColumn("hour_start", window_start("timestamp", HOUR))
+        counts = hourly.groupBy(*_COUNT_KEYS).agg(F.count("*").alias("request_count"))
+        with cached(counts):
+            apply_once(lists, batch, lambda: _refreshed_lists(counts, batch, history, lists, limit))
 
     return run.launch_batches(run.events(spark, topic, ["ip"]), refresh)
 
 
 def _refreshed_lists(
-    events: DataFrame, batch: str, history: Table, lists: Table, limit: int
+    counts: DataFrame, batch: str, history: Table, lists: Table, limit: int
 ) -> DataFrame:
     """Add a micro-batch's counts to `history`, and return the new lists of the dates it touches.
 
     Counts only grow, so the new leaders are among the old ones and the micro-batch's addresses.
     """
-    keys = ["log_date", "hour_start", "ip"]
-    hourly = events.withColumn("hour_start", window_start("timestamp", HOUR))
-    counts = checkpointed(hourly.groupBy(*keys).agg(F.count("*").alias("request_count")))
     history.overwrite_partitions(history.rebalanced(counts.withColumn("batch", F.lit(batch))))
-
     dates = partition_values(counts, "log_date")
     totals = (
-        prefilter(history.read_partitions(dates), counts, keys)
-        .groupBy(*keys)
+        prefilter(history.read_partitions(dates), counts, _COUNT_KEYS)
+        .groupBy(*_COUNT_KEYS)
         .agg(F.sum("request_count").alias("request_count"))
     )
     contenders = (
         totals.unionByName(lists.read_partitions(dates).drop("ip_rank"))
-        .groupBy(*keys)
+        .groupBy(*_COUNT_KEYS)
         .agg(F.max("request_count").alias("request_count"))
     )
     return busiest_ips(contenders, ["hour_start"], limit)

@@ -1,7 +1,8 @@
 """A live detector that keeps learning while it runs."""
 
 import logging
-from dataclasses import dataclass, replace
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ def start_retraining_detector(
     retrain_every: timedelta = HOUR,
     k: int = DEFAULT_CLUSTERS,
     threshold: float | None = None,
+    background: bool = False,
 ) -> StreamingQuery:
     """Score every closed window, and refit the model whenever it is `retrain_every` behind.
 
@@ -42,7 +44,10 @@ def start_retraining_detector(
     one query, so open windows stay in its state and none is lost. A model that another job saves
     in `model_path` is picked up in the same way.
 
-    All windows are saved, each with the model version that judged it: the anomalies to act on, and
+    By default a micro-batch waits for the refit, which makes a run repeatable. With `background`
+    the old model goes on scoring until the new one is ready, so that no alert is held up.
+
+    All windows are saved, each with the model version that scored it: the anomalies to act on, and
     the others as the material for the next refit.
     """
     models = ModelStore(spark, model_path)
@@ -57,12 +62,13 @@ def start_retraining_detector(
         retrain_every=retrain_every,
         k=k,
         threshold=threshold,
+        background=background,
     )
     windows = ip_features(run.events(spark, topic, ["ip", "response_time"]))
     return run.launch_batches(windows, detector.handle)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _RetrainingDetector:
     """The logs supply the windows up to the end of `history`, and the stream all later ones."""
 
@@ -73,13 +79,21 @@ class _RetrainingDetector:
     retrain_every: timedelta
     k: int
     threshold: float | None
+    background: bool
+    _trainer: ThreadPoolExecutor = field(default_factory=lambda: ThreadPoolExecutor(1), init=False)
+    _refit: Future | None = field(default=None, init=False)
 
     def handle(self, windows: DataFrame, batch: str) -> None:
-        """Save a micro-batch's closed windows with their verdicts, in place of an earlier try.
+        """Save a micro-batch's closed windows with their scores, in place of an earlier try.
 
-        A refit sees only other micro-batches, so a replay of this one gets the same model.
+        A refit sees only earlier micro-batches, so no window is scored by a model that has learnt
+        from it, not even in a replay.
         """
-        self._refit_if_due(batch)
+        if self._refit is None:
+            self._refit = self._start_refit_if_due(batch)
+        if self._refit is not None and (self._refit.done() or not self.background):
+            self._refit.result()
+            self._refit = None
         version = self.models.newest_version()
         model = self.models.load(version)
         labels = {
@@ -90,18 +104,21 @@ class _RetrainingDetector:
         }
         self.scored.overwrite_partitions(score(windows, model, self.threshold).withColumns(labels))
 
-    def _refit_if_due(self, batch: str) -> None:
+    def _start_refit_if_due(self, batch: str) -> Future | None:
         current = self.models.load()
         trained_until = current.trained_until or self.history.end
         newest = self._scored_after(trained_until, batch).agg(F.max("window_end")).first()[0]
         if newest is None or newest - trained_until < self.retrain_every:
-            return
+            return None
         points = self._points_of(replace(self.history, end=newest), batch)
-        training = TrainingSet.standardised(points) if current.scaling else TrainingSet.of(points)
+        return self._trainer.submit(self._train, points, newest, current.scaling is not None)
+
+    def _train(self, points: DataFrame, until: datetime, scaled: bool) -> None:
+        training = TrainingSet.standardised(points) if scaled else TrainingSet.of(points)
         try:
-            self.models.save(replace(training.fit(self.k), trained_until=newest))
+            self.models.save(replace(training.fit(self.k), trained_until=until))
         except NoTrainingPointsError:
-            _log.warning("no windows to retrain on up to %s; the model stays", newest)
+            _log.warning("no windows to retrain on up to %s; the model stays", until)
 
     def _points_of(self, period: LookBack, batch: str) -> DataFrame:
         live = self._scored_after(max(period.start, self.history.end), batch)

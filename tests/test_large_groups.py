@@ -107,7 +107,8 @@ def test_range_summaries_keep_a_small_spread_around_a_large_mean(spark, either_s
     expected = {
         tuple(call.values()): values
         for call in calls
-        if (values := [r["response_time"] for r in held_by(call, logs) if r["ip"] == call["ip"]])
+        if call["ip"]
+        and (values := [r["response_time"] for r in held_by(call, logs) if r["ip"] == call["ip"]])
     }
     assert found.keys() == expected.keys()
     for key, values in expected.items():

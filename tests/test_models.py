@@ -181,7 +181,7 @@ def test_endpoint_models(spark, data_dir):
     assert_endpoint_models(models, points_in(data_dir, "endpoint_windows"))
 
 
-def test_endpoint_windows_are_judged_by_their_own_endpoints_model(spark, data_dir):
+def test_endpoint_windows_are_scored_by_their_own_endpoints_model(spark, data_dir):
     models = training.endpoint_anomaly_models(spark, data_dir).collect()
     centres = {model.endpoint: json.loads(model.centres) for model in models}
     query = f"""SELECT unnest(time_window), endpoint, request_count, avg_response_time

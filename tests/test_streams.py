@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta, timezone
+from threading import Event
 
 import pytest
 
@@ -269,6 +270,44 @@ def test_a_running_detector_learns_new_traffic_and_loses_no_window(spark, broker
     assert models.load(3).centres == ((1.0, 9.0), (2.0, 9.0))
 
 
+def test_windows_are_scored_while_a_refit_runs(spark, broker, tmp_path, out, monkeypatch):
+    models = ModelStore(spark, f"{tmp_path}/model")
+    models.save(AnomalyModel(((1, 1),), trained_until=at("09:00")))
+    may_save, has_saved, save = Event(), Event(), ModelStore.save
+
+    def held_up_save(store: ModelStore, model: AnomalyModel) -> None:
+        assert may_save.wait(120)
+        save(store, model)
+        has_saved.set()
+
+    def versions_after(*times: str) -> list[int]:
+        broker.deliver(*map(message, times))
+        query.processAllAvailable()
+        scored = scored_windows_table(spark, out).read()
+        return [version for _, version in rows_of(scored, "window_start", "model_version")]
+
+    monkeypatch.setattr(ModelStore, "save", held_up_save)
+    query = retraining.start_retraining_detector(
+        spark,
+        broker.topic,
+        add_file(tmp_path / "logs", [], LOG_SCHEMA),
+        f"{tmp_path}/model",
+        out,
+        StreamRun(f"{tmp_path}/checkpoint"),
+        LookBack(at("09:00")),
+        background=True,
+    )
+    try:
+        assert versions_after("11:00", "11:10") == [1]
+        assert versions_after("11:20") == [1, 1]
+        may_save.set()
+        assert has_saved.wait(120)
+        assert versions_after("11:30") == [1, 1, 2]
+    finally:
+        may_save.set()
+        query.stop()
+
+
 def test_the_chain_gives_the_same_report_wherever_it_was_stopped(spark, broker, out):
     def report() -> list[tuple]:
         return rows_of(chain.catch_up_and_report(spark, broker.topic, out, LookBack(at("12:00"))))
