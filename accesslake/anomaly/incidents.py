@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from accesslake.anomaly.model import FEATURES
 from accesslake.functions.measures import is_client_error, is_server_error
-from accesslake.functions.times import window_start
+from accesslake.functions.times import MICROSECOND, interval_text, window_start
 from accesslake.operators.joins import null_safe_join, prefilter
 from accesslake.operators.running import with_run_start
 from accesslake.operators.windows import WINDOW, WINDOW_LENGTH
@@ -22,18 +22,23 @@ def newest_records(saved: DataFrame) -> DataFrame:
 def episodes(anomalies: DataFrame) -> DataFrame:
     """Join an address's consecutive anomalous windows, so that a long attack raises one alert.
 
-    However many requests an address makes, it has one row for each window at most.
+    However many requests an address makes, it has one row for each window at most. A stream emits
+    an episode once it is over: when the window after its last has closed without an anomaly.
     """
-    return (
-        with_run_start(anomalies, "episode_start", ["ip"], *WINDOW)
-        .groupBy("ip", "episode_start")
-        .agg(
-            F.max("window_end").alias("episode_end"),
-            F.count("*").alias("window_count"),
-            F.sum("request_count").alias("total_requests"),
-            F.max("distance").alias("max_distance"),
-        )
-    )
+    if anomalies.isStreaming:
+        episode = F.session_window("event_time", interval_text(WINDOW_LENGTH + MICROSECOND))
+    else:
+        anomalies = with_run_start(anomalies, "run_start", ["ip"], *WINDOW)
+        episode = F.col("run_start")
+    figures = {
+        "episode_start": F.min("window_start"),
+        "episode_end": F.max("window_end"),
+        "window_count": F.count("*"),
+        "total_requests": F.sum("request_count"),
+        "max_distance": F.max("distance"),
+    }
+    named = (figure.alias(name) for name, figure in figures.items())
+    return anomalies.groupBy("ip", episode).agg(*named).select("ip", *figures)
 
 
 def endpoint_breakdown(anomalies: DataFrame, logs: DataFrame) -> DataFrame:

@@ -100,6 +100,7 @@ COMMAND_GROUPS: dict[str, dict[str, Callable]] = {
         "live-detect": live_detection.start_detector,
         "live-retrain": retraining.start_retraining_detector,
         "episodes": incidents.episodes,
+        "live-episodes": live_detection.start_episodes,
         "explain": incidents.endpoint_breakdown,
         "sweep": tuning.threshold_sweep,
         "model-drift": tuning.hourly_drift,
@@ -107,6 +108,7 @@ COMMAND_GROUPS: dict[str, dict[str, Callable]] = {
         "choose-k": selection.compare_cluster_counts,
         "train-endpoints": detection.train_endpoint_models,
         "detect-endpoints": endpoints.endpoint_anomalies,
+        "live-detect-endpoints": live_detection.start_endpoint_scoring,
     },
 }
 

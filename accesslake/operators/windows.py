@@ -27,18 +27,27 @@ def aggregate_windows(
     lateness: timedelta = LATENESS,
     slide: timedelta | None = None,
 ) -> DataFrame:
-    """Group by window and `keys`. Rows without a time are in no window."""
+    """Group by window and `keys`. Rows without a time are in no window.
+
+    The result starts with `window_start` and `window_end`. That of a stream also ends with
+    `event_time`, the window's last instant, which carries the watermark on to a further stage.
+    """
     time = F.col("timestamp")
+    window = F.window(time, interval_text(length), interval_text(slide or length))
     if logs.isStreaming:
+        # State expires by the whole window, and a watermark needs a time with a zone.
         logs = logs.where(time.isNotNull()).withColumn("timestamp", to_instant(time))
         logs = logs.withWatermark("timestamp", interval_text(lateness))
-    window = F.window(time, interval_text(length), interval_text(slide or length))
-    # A stream's state expires by the whole window. A batch groups faster by the start alone.
-    key = window if logs.isStreaming else window["start"]
-    start = from_instant(F.col("_window.start")) if logs.isStreaming else F.col("_window")
-    grouped = logs.groupBy(key.alias("_window"), *keys).agg(*aggregates)
+        grouped = logs.groupBy(window, *keys).agg(*aggregates)
+        start = from_instant(F.col("window.start"))
+        event_time = [F.window_time("window").alias("event_time")]
+    else:
+        # A batch groups faster by the start alone.
+        grouped = logs.groupBy(window["start"].alias("window_start"), *keys).agg(*aggregates)
+        start = F.col("window_start")
+        event_time = []
     bounds = [start.alias("window_start"), (start + F.lit(length)).alias("window_end")]
-    return grouped.select(*bounds, *grouped.columns[1:])
+    return grouped.select(*bounds, *grouped.columns[1:], *event_time)
 
 
 def ip_features(
@@ -58,14 +67,9 @@ def window_metrics(
         F.sum("response_time").alias("response_time_sum"),
     ]
     no_batch = F.lit(None).cast("string")
-    metrics = aggregate_windows(logs, ["endpoint"], aggregates, length, lateness).withColumns(
-        {
-            "created_by": no_batch,
-            "updated_by": no_batch,
-            "window_date": F.col("window_start").cast("date"),
-        }
-    )
-    return nest_window(metrics, "time_window")
+    metrics = aggregate_windows(logs, ["endpoint"], aggregates, length, lateness)
+    metrics = metrics.withColumns({"created_by": no_batch, "updated_by": no_batch})
+    return nest_window(with_window_date(metrics), "time_window")
 
 
 def add_metrics(stored: DataFrame, addition: DataFrame, batch: str) -> DataFrame:
@@ -95,6 +99,11 @@ def sliding_response_times(
     return aggregate_windows(logs, [], aggregates, length, lateness, slide)
 
 
+def with_window_date(windows: DataFrame) -> DataFrame:
+    """Add `window_date`, the UTC date of the start, by which tables of windows are partitioned."""
+    return windows.withColumn("window_date", F.col("window_start").cast("date"))
+
+
 def nest_window(rows: DataFrame, name: str) -> DataFrame:
     """Turn `window_start` and `window_end` into the struct in which tables store them."""
     window = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end"))
@@ -102,6 +111,7 @@ def nest_window(rows: DataFrame, name: str) -> DataFrame:
 
 
 def flatten_window(rows: DataFrame, name: str) -> DataFrame:
+    """The inverse of `nest_window`."""
     start, end = F.col(f"{name}.start"), F.col(f"{name}.end")
     return rows.select(start.alias("window_start"), end.alias("window_end"), "*").drop(name)
 

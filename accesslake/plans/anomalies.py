@@ -119,14 +119,7 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ANOMALY_EPISODES_SQL = f"""
-SELECT ip, min(window_start) AS episode_start, max(window_end) AS episode_end,
-    count(*) AS window_count, CAST(sum(request_count) AS BIGINT) AS total_requests,
-    max(distance) AS max_distance
-FROM (
-    SELECT *, window_start
-        - to_minutes(5 * row_number() OVER (PARTITION BY ip ORDER BY window_start)) AS episode
-    FROM {_SCORED} WHERE distance > 2)
-GROUP BY ip, episode
+SELECT * FROM {sql.episodes(f"(SELECT * FROM {_SCORED} WHERE distance > 2)")}
 """
 
 

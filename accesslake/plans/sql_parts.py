@@ -55,6 +55,19 @@ def scored(points: str) -> str:
         FROM {points} WHERE avg_response_time IS NOT NULL))"""
 
 
+def episodes(anomalies: str) -> str:
+    """One row per unbroken run of an address's `anomalies`."""
+    return f"""(
+    SELECT ip, min(window_start) AS episode_start, max(window_end) AS episode_end,
+        count(*) AS window_count, CAST(sum(request_count) AS BIGINT) AS total_requests,
+        max(distance) AS max_distance
+    FROM (
+        SELECT *, window_start
+            - to_minutes(5 * row_number() OVER (PARTITION BY ip ORDER BY window_start)) AS episode
+        FROM {anomalies})
+    GROUP BY ip, episode)"""
+
+
 IS_JUNK = "(" + " AND ".join(f"{name} IS NULL" for name in FIELDS.split(", ")) + ")"
 
 # Each message with `document`: its text if that is a JSON object, and otherwise null.

@@ -169,6 +169,20 @@ SELECT * FROM {sql.scored(f"({STREAM_IP_FEATURES_SQL})")} WHERE distance > 2
 """
 
 
+def stream_anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's incidents under the standing model, except those that may still be going on."""
+    output, run = _new_run(spark, "live-episodes")
+    topic = DataFolder(spark, data_dir).topic
+    await_query(detection.start_episodes(spark, topic, STANDING_MODEL, output, run))
+    return catalog.episodes_table(spark, output).read().drop("end_date")
+
+
+STREAM_ANOMALY_EPISODES_SQL = f"""
+SELECT * FROM {sql.episodes(f"({STREAM_SCORE_ANOMALIES_SQL})")}
+WHERE episode_end + INTERVAL 6 MINUTE <= (SELECT max(timestamp) FROM {sql.EVENTS})
+"""
+
+
 def messages_to_endpoint_report(
     spark: SparkSession, data_dir: str, day: LookBack = TOPIC_DAY
 ) -> DataFrame:

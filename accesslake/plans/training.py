@@ -14,10 +14,11 @@ from accesslake.jobs import detection
 from accesslake.operators.lookback import windows_within
 from accesslake.operators.windows import WINDOW
 from accesslake.plans.defaults import HISTORY_DAY, STANDING_MODEL
+from accesslake.sources.catalog import endpoint_anomalies_table
 from accesslake.sources.data_folder import DataFolder
 from accesslake.sources.storage import work_folder
 from accesslake.sources.topics import EARLIEST
-from accesslake.streaming.detection import start_detector
+from accesslake.streaming.detection import start_detector, start_endpoint_scoring
 from accesslake.streaming.run import StreamRun, await_query
 
 
@@ -111,3 +112,13 @@ def endpoint_window_anomalies(
     """The last day's metrics rows that their own endpoint's saved model flags."""
     models = endpoint_anomaly_models(spark, data_dir)
     return endpoint_anomalies(windows_within(DataFolder(spark, data_dir).metrics(), day), models)
+
+
+def stream_endpoint_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's closed endpoint windows that the models of the stored metrics flag."""
+    models = endpoint_anomaly_models(spark, data_dir)
+    work = work_folder(spark, "live-endpoint-anomalies")
+    run = StreamRun(f"{work}/checkpoint", start=EARLIEST, drain=True)
+    topic = DataFolder(spark, data_dir).topic
+    await_query(start_endpoint_scoring(spark, topic, models, f"{work}/output", run))
+    return endpoint_anomalies_table(spark, f"{work}/output").read().drop("window_date")

@@ -137,6 +137,26 @@ ANOMALY_SCHEMA = columns(
     run_stamp=StringType(),
 )
 
+EPISODE_SCHEMA = columns(
+    ip=StringType(),
+    episode_start=TimestampNTZType(),
+    episode_end=TimestampNTZType(),
+    window_count=LongType(),
+    total_requests=LongType(),
+    max_distance=DoubleType(),
+    end_date=DateType(),
+)
+
+ENDPOINT_ANOMALY_SCHEMA = with_columns(
+    _WINDOW_BOUNDS,
+    endpoint=StringType(),
+    request_count=LongType(),
+    avg_response_time=DoubleType(),
+    cluster=IntegerType(),
+    distance=DoubleType(),
+    window_date=DateType(),
+)
+
 # A closed window with its score, and the model version and micro-batch that gave it.
 SCORED_WINDOW_SCHEMA = with_columns(
     _WINDOW_BOUNDS,

@@ -12,6 +12,8 @@ from accesslake.schema import (
     CALL_SCHEMA,
     DATED_LOG_SCHEMA,
     DISTINCT_IPS_SCHEMA,
+    ENDPOINT_ANOMALY_SCHEMA,
+    EPISODE_SCHEMA,
     IP_FEATURES_SCHEMA,
     LOG_SCHEMA,
     MESSAGE_SCHEMA,
@@ -84,6 +86,16 @@ def anomaly_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, ANOMALY_SCHEMA, ("run_stamp",), "json")
 
 
+def episodes_table(spark: SparkSession, path: str) -> Table:
+    """Incidents that are over, partitioned by the date on which they ended."""
+    return Table(spark, path, EPISODE_SCHEMA, ("end_date",))
+
+
+def endpoint_anomalies_table(spark: SparkSession, path: str) -> Table:
+    """The closed windows that their endpoint's own model has flagged."""
+    return Table(spark, path, ENDPOINT_ANOMALY_SCHEMA, ("window_date",))
+
+
 def scored_windows_table(spark: SparkSession, path: str) -> Table:
     """Every closed window and its score, which is null if it had no timed request."""
     return Table(spark, path, SCORED_WINDOW_SCHEMA, ("window_date", "batch"))

@@ -1,16 +1,20 @@
-"""Streams that flag unusual per-address windows as they close."""
+"""Streams that flag unusual windows as they close."""
 
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from accesslake.anomaly.endpoints import endpoint_anomalies
+from accesslake.anomaly.incidents import episodes
 from accesslake.anomaly.model import AnomalyModel, ModelStore
-from accesslake.anomaly.scoring import as_anomaly_records, find_anomalies
+from accesslake.anomaly.scoring import DEFAULT_THRESHOLD, as_anomaly_records, find_anomalies
 from accesslake.functions.times import LookBack, utc_now
 from accesslake.jobs.detection import train_model
-from accesslake.operators.windows import LATENESS
-from accesslake.sources.catalog import anomaly_table
+from accesslake.operators.windows import LATENESS, window_metrics, with_window_date
+from accesslake.sources.catalog import anomaly_table, endpoint_anomalies_table, episodes_table
+from accesslake.sources.storage import checkpointed
 from accesslake.sources.topics import Topic
 from accesslake.streaming.run import StreamRun
 
@@ -52,3 +56,43 @@ def start_detector(
     train_model(spark, logs_path, model_path, look_back)
     model = ModelStore(spark, model_path).load()
     return start_scoring(spark, topic, model, output_path, run, threshold)
+
+
+def start_episodes(
+    spark: SparkSession,
+    topic: Topic,
+    model: AnomalyModel | None,
+    output_path: str,
+    run: StreamRun,
+    threshold: float | None = None,
+    lateness: timedelta = LATENESS,
+) -> StreamingQuery:
+    """Keep a log of incidents: one row for each run of an address's anomalies, once it is over.
+
+    Episodes that are still going on are part of the stream's state, and survive a restart.
+    """
+    events = run.events(spark, topic, ["ip", "response_time"])
+    ended = episodes(find_anomalies(events, model, threshold, lateness))
+    dated = ended.withColumn("end_date", F.col("episode_end").cast("date"))
+    return run.launch(episodes_table(spark, output_path).stream_writer(dated))
+
+
+def start_endpoint_scoring(
+    spark: SparkSession,
+    topic: Topic,
+    models: DataFrame,
+    output_path: str,
+    run: StreamRun,
+    threshold: float = DEFAULT_THRESHOLD,
+    lateness: timedelta = LATENESS,
+) -> StreamingQuery:
+    """Flag each endpoint's closed windows with that endpoint's own saved model.
+
+    It works from a copy of the models, so they can be retrained while it runs. A restart picks up
+    the new ones.
+    """
+    models = checkpointed(models)
+    events = run.events(spark, topic, ["endpoint", "response_time"])
+    flagged = endpoint_anomalies(window_metrics(events, lateness=lateness), models, threshold)
+    table = endpoint_anomalies_table(spark, output_path)
+    return run.launch(table.stream_writer(with_window_date(flagged)))

@@ -22,6 +22,7 @@ from accesslake.operators.windows import (
     ip_features,
     sliding_response_times,
     window_metrics,
+    with_window_date,
 )
 from accesslake.session import temporary_settings
 from accesslake.sources.catalog import (
@@ -101,8 +102,7 @@ def start_response_times(
 
 
 def _append_windows(windows: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    dated = windows.withColumn("window_date", F.col("window_start").cast("date"))
-    return run.launch(table.stream_writer(dated))
+    return run.launch(table.stream_writer(with_window_date(windows)))
 
 
 def start_metrics_upsert(

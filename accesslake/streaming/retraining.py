@@ -15,7 +15,7 @@ from accesslake.anomaly.training import DEFAULT_CLUSTERS, NoTrainingPointsError,
 from accesslake.functions.times import HOUR, LookBack, time_literal
 from accesslake.jobs.detection import train_model
 from accesslake.operators.lookback import of_windows_ending
-from accesslake.operators.windows import ip_features
+from accesslake.operators.windows import ip_features, with_window_date
 from accesslake.sources.catalog import read_logs, scored_windows_table
 from accesslake.sources.table import Table
 from accesslake.sources.topics import Topic
@@ -99,10 +99,10 @@ class _RetrainingDetector:
         labels = {
             "model_version": F.lit(version),
             "centres": F.lit(model.centres_text()),
-            "window_date": F.col("window_start").cast("date"),
             "batch": F.lit(batch),
         }
-        self.scored.overwrite_partitions(score(windows, model, self.threshold).withColumns(labels))
+        scored = score(with_window_date(windows), model, self.threshold)
+        self.scored.overwrite_partitions(scored.withColumns(labels))
 
     def _start_refit_if_due(self, batch: str) -> Future | None:
         current = self.models.load()

@@ -181,20 +181,38 @@ def test_endpoint_models(spark, data_dir):
     assert_endpoint_models(models, points_in(data_dir, "endpoint_windows"))
 
 
-def test_endpoint_windows_are_scored_by_their_own_endpoints_model(spark, data_dir):
+STORED_ENDPOINT_WINDOWS = f"""
+SELECT unnest(time_window), endpoint, request_count, avg_response_time FROM endpoint_windows
+WHERE time_window.start >= {sql.DAY_START} AND time_window."end" <= {sql.DAY_END}
+"""
+LIVE_ENDPOINT_WINDOWS = f"""
+SELECT * FROM {sql.windows(sql.EVENTS, "endpoint")} WHERE {sql.is_closed(sql.EVENTS)}
+"""
+
+
+@pytest.mark.parametrize(
+    ("plan", "windows"),
+    [
+        pytest.param(training.endpoint_window_anomalies, STORED_ENDPOINT_WINDOWS, id="stored"),
+        pytest.param(training.stream_endpoint_anomalies, LIVE_ENDPOINT_WINDOWS, id="live"),
+    ],
+)
+def test_endpoint_windows_are_scored_by_their_own_endpoints_model(spark, data_dir, plan, windows):
     models = training.endpoint_anomaly_models(spark, data_dir).collect()
     centres = {model.endpoint: json.loads(model.centres) for model in models}
-    query = f"""SELECT unnest(time_window), endpoint, request_count, avg_response_time
-        FROM endpoint_windows WHERE avg_response_time IS NOT NULL
-            AND time_window.start >= {sql.DAY_START} AND time_window."end" <= {sql.DAY_END}"""
     expected = Counter()
-    for row in run_sql(data_dir, query).to_pylist():
+    for row in run_sql(data_dir, windows).to_pylist():
+        if row["avg_response_time"] is None or row["endpoint"] not in centres:
+            continue
         point = np.array([[row[name] for name in FEATURES]])
         (cluster,), (distance,) = assign(point, centres[row["endpoint"]])
         if distance > 2:
-            expected[(*row.values(), cluster, round(distance, 6))] += 1
-    found = training.endpoint_window_anomalies(spark, data_dir).collect()
-    assert expected and Counter((*row[:-1], round(row.distance, 6)) for row in found) == expected
+            expected[to_six_places([*row.values(), cluster, distance])] += 1
+    assert expected and Counter(map(to_six_places, plan(spark, data_dir).collect())) == expected
+
+
+def to_six_places(row) -> tuple:
+    return tuple(round(value, 6) if isinstance(value, float) else value for value in row)
 
 
 def test_endpoints_with_more_points_than_a_task_may_hold(spark, as_if_large):

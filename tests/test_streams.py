@@ -15,6 +15,7 @@ from accesslake.operators.validation import ValueRules
 from accesslake.operators.windows import metric_figures
 from accesslake.schema import LOG_SCHEMA, MESSAGE_SCHEMA, RAW_SCHEMA
 from accesslake.sources.catalog import (
+    episodes_table,
     ip_features_table,
     junk_table,
     logs_table,
@@ -240,6 +241,22 @@ def test_a_restarted_detector_writes_no_anomaly_twice(spark, broker, run, out):
     assert anomalies == [(at("10:00"), 8.0), (at("10:05"), 7.0)]
 
 
+def test_an_episode_spans_restarts_and_is_logged_once_it_is_over(spark, broker, run, out):
+    def logged_after(*values: bytes) -> list[tuple]:
+        broker.deliver(*values)
+        model = AnomalyModel(((1, 1),))
+        await_query(detection.start_episodes(spark, broker.topic, model, out, run))
+        return rows_of(episodes_table(spark, out).read(), "episode_start", "window_count")
+
+    def slow(time: str) -> bytes:
+        return message(time, ip="slow", response_time=9.0)
+
+    assert logged_after(slow("10:00"), message("10:10:59.999")) == []
+    assert logged_after(slow("10:09"), slow("10:15"), message("10:15:59.999")) == []
+    assert logged_after(message("10:16")) == [(at("10:00"), 2)]
+    assert logged_after(message("11:00")) == [(at("10:00"), 2), (at("10:15"), 1)]
+
+
 def test_a_running_detector_learns_new_traffic_and_loses_no_window(spark, broker, tmp_path, out):
     history = add_file(tmp_path / "logs", [request("09:30")], LOG_SCHEMA)
     query = retraining.start_retraining_detector(
