@@ -22,6 +22,7 @@ _ROW_OVERHEAD = 48
 _FIELD_OVERHEAD = 8
 
 _MAX_SALTS = 256
+_FREQUENT_SHARE = 0.1
 
 # The Bloom filter has 2^20 words of 64 bits. A key sets three bits of one word.
 _FILTER_WORD_BITS = 20
@@ -130,19 +131,15 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def split_busiest(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of the most frequent values of `key`, and all other rows.
+    """The rows of the frequent values of `key`, and all other rows, which are safe to group by it.
 
-    As many values are taken as there are shuffle partitions, which bounds the broadcast. Each of
-    the other values then has fewer rows than an average task, so it is safe to group by them.
+    A value is frequent if it alone would make up more than a tenth of an average task. There can't
+    be more than ten of those per shuffle partition, which bounds the broadcast.
     """
-    busiest = (
-        rows.groupBy(key)
-        .count()
-        .orderBy(F.desc("count"), key)
-        .limit(shuffle_partitions(rows.sparkSession))
-        .select(key)
-    )
+    counts = rows.groupBy(key).count()
+    average_task = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    frequent = counts.where(F.col("count") > average_task * _FREQUENT_SHARE).select(key)
     return (
-        null_safe_join(rows, F.broadcast(busiest), [key], "left_semi"),
-        null_safe_join(rows, F.broadcast(busiest), [key], "left_anti"),
+        null_safe_join(rows, F.broadcast(frequent), [key], "left_semi"),
+        null_safe_join(rows, F.broadcast(frequent), [key], "left_anti"),
     )

@@ -123,7 +123,8 @@ def read_metrics(
     try:
         metrics = _scan(spark.read, table, "window_date", dates_of)
     except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+        # The table has no files yet. For a stream's table, this error has no condition of its own.
+        if "Unable to infer schema" not in str(error):
             raise
         return metrics_table(spark, metrics_path).read()
     window = "window" if "window" in metrics.columns else "time_window"

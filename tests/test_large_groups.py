@@ -160,17 +160,17 @@ def test_a_prefilter_keeps_every_wanted_row_and_hardly_any_other(spark):
 
 
 def test_the_busiest_keys_are_split_off_with_all_their_rows(spark):
-    keys = [None] * 5 + ["a"] * 4 + ["b"] * 4 + list("cdef")
+    keys = [None] * 30 + ["a"] * 6 + ["b"] * 5 + [f"c{number:02d}" for number in range(59)]
     rows = frame(spark, [{"key": key} for key in keys], "key string")
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         busiest, others = split_busiest(rows, "key")
     assert [key for (key,) in rows_of(busiest) + rows_of(others)] == keys
-    assert busiest.count() == 9
+    assert busiest.count() == 36
 
 
-@pytest.mark.parametrize("busy_addresses", [1, 50])
-def test_sessions_are_the_same_whichever_addresses_count_as_busy(spark, odd_dir, busy_addresses):
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(busy_addresses)}):
+@pytest.mark.parametrize("tasks", [1, 50])
+def test_sessions_are_the_same_whichever_addresses_count_as_busy(spark, odd_dir, tasks):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
         sessions = ip_sessions(DataFolder(spark, odd_dir).logs())
     assert_same_table(sessions.toArrow(), run_sql(odd_dir, IP_SESSIONS_SQL))
 

@@ -10,6 +10,7 @@ from accesslake.anomaly.model import AnomalyModel, ModelMissingError, ModelStore
 from accesslake.functions.times import LookBack
 from accesslake.jobs.detection import read_anomalies
 from accesslake.jobs.logs import merge_logs
+from accesslake.jobs.reports import endpoint_report
 from accesslake.operators.parsing import timed_events
 from accesslake.operators.validation import ValueRules
 from accesslake.operators.windows import metric_figures
@@ -152,6 +153,20 @@ def test_window_metrics_follow_a_partitioned_logs_table(spark, tmp_path, run, ou
     ]
 
 
+def test_a_live_metrics_table_reports_nothing_before_a_window_closes(spark, tmp_path, run, out):
+    logs_path = add_file(tmp_path / "logs", [request("10:00")], LOG_SCHEMA)
+    await_query(metrics.start_window_metrics(spark, logs_path, out, run))
+    assert rows_of(endpoint_report(spark, out, at("11:00"))) == []
+
+
+def test_rows_dated_far_after_their_file_can_be_skipped(spark, tmp_path, run, out):
+    rows = [request(time) for time in ("10:00", "10:10", "2999-01-01 00:00", None)]
+    logs_path = add_file(tmp_path / "logs", rows, LOG_SCHEMA)
+    guarded = replace(run, max_clock_lead=timedelta(minutes=10))
+    await_query(metrics.start_window_metrics(spark, logs_path, out, guarded))
+    assert rows_of(metrics_table(spark, out).read(), "time_window.start") == [(at("10:00"),)]
+
+
 def deliver_and_replay(broker, run, start_job, *deliveries: list[bytes]) -> None:
     """Run a job on each delivery, and then once more as if it had crashed before its commit."""
     for values in deliveries:
