@@ -72,12 +72,46 @@ def lookup_join(
     how: str = "inner",
     max_bytes: int | None = None,
 ) -> DataFrame:
-    """Join `rows` to a table that has one or a few rows per key.
+    """Join `rows` to a table that has one or a few rows per key: by broadcast, if it fits."""
+    if fits_broadcast(table, max_bytes):
+        return null_safe_join(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
 
-    A large table takes a sort-merge join, in which adaptive execution splits the hot keys.
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join to a large table, in which each hot key of `rows` is split over tasks.
+
+    A key gets one share for every tenth of an average task that its rows fill, and its rows of
+    `table` are copied to each share. At most ten keys per shuffle partition can have several
+    shares, which bounds the broadcast. A caller that has the `count` of rows per key at hand
+    passes it as `counts`, and saves a pass.
     """
-    hint = "broadcast" if fits_broadcast(table, max_bytes) else "merge"
-    return null_safe_join(rows, table.hint(hint), keys, how)
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    tasks = shuffle_partitions(rows.sparkSession)
+    share = F.greatest(counts.agg(F.sum("count")).scalar() * _FREQUENT_SHARE / tasks, F.lit(1))
+    hot = (
+        counts.where(F.col("count") > share)
+        .groupBy(F.xxhash64(*keys).alias("_hot_key"))
+        .agg(F.max("count").alias("_rows"))
+        .select("_hot_key", F.ceil(F.col("_rows") / share).cast("int").alias("_shares"))
+    )
+    shares = F.coalesce("_shares", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        key = F.xxhash64(*(F.col(key).cast(counts.schema[key].dataType) for key in keys))
+        marked = side.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_shares")
+
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    spread = salted(rows, F.when(shares > 1, F.pmod(F.hash(*plain), shares)).otherwise(0))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return null_safe_join(spread, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def fan_out_join(

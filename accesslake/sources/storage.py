@@ -53,13 +53,16 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Write a new file that readers see whole or not at all. An existing one is an error."""
         if self.exists():
             raise FileExistsError(self.path)
         draft = Location(self._spark, f"{self._path.getParent().toString()}/.draft-{uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft._path, self._path):
