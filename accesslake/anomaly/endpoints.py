@@ -1,20 +1,34 @@
 """A detector for each endpoint, over the rows of the metrics table.
 
 One model for the whole site would flag every window of the busiest endpoints and miss trouble on
-the quiet ones.
+the quiet ones. So would one scale or one threshold, which is why a detector has its own of each.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.anomaly.grouped import assess_per_group, fit_per_group
-from accesslake.anomaly.lloyd import weighted_points
-from accesslake.anomaly.model import coordinates
-from accesslake.anomaly.scoring import DEFAULT_THRESHOLD
-from accesslake.anomaly.training import DEFAULT_CLUSTERS, DEFAULT_SEED
+from accesslake.anomaly.grouped import (
+    DEFAULT_CLUSTERS,
+    DEFAULT_SEED,
+    assess_per_group,
+    fit_per_group,
+)
+from accesslake.anomaly.lloyd import pinned_points, plane_points
+from accesslake.anomaly.model import FEATURES
+from accesslake.anomaly.scoring import CALIBRATION_MARGIN, DEFAULT_NORMAL_SHARE, DEFAULT_THRESHOLD
 from accesslake.functions.centres import CENTRES_TYPE, nearest, squared_distances
 from accesslake.operators.joins import lookup_join
 from accesslake.operators.windows import metric_figures
+from accesslake.sources.storage import checkpointed
+
+ANOMALY = "anomaly"
+NO_MODEL = "no_model"
+
+MIN_WINDOWS = 30
+
+_KEYS = ["endpoint"]
+# The unit of each feature is its standard deviation, but at least a request and a tenth of a second.
+_LEAST_UNITS = {"count_unit": 1.0, "time_unit": 0.1}
 
 
 def endpoint_models(
@@ -23,29 +37,64 @@ def endpoint_models(
     seed: int = DEFAULT_SEED,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """A model for each endpoint's timed metrics rows, with its cost and the rows that it flags.
+    """Each endpoint's centres in requests and seconds, with their cost and the rows beyond them.
 
     `centres` is JSON text. An endpoint with fewer than `k` distinct points has one for each.
     """
-    keys = ["endpoint"]
-    points = weighted_points(metrics.dropna(subset="avg_response_time"), keys)
-    assessed = assess_per_group(points, fit_per_group(points, keys, k, seed), keys, k, threshold)
+    points = plane_points(pinned_points(metrics, _KEYS), _KEYS)
+    assessed = assess_per_group(points, fit_per_group(points, _KEYS, [k], seed), _KEYS, k, threshold)
     return assessed.select("endpoint", "point_count", "centres", "cost", "anomaly_count")
 
 
-def endpoint_anomalies(
-    metrics: DataFrame, models: DataFrame, threshold: float = DEFAULT_THRESHOLD
+def endpoint_detectors(
+    metrics: DataFrame,
+    k: int = DEFAULT_CLUSTERS,
+    seed: int = DEFAULT_SEED,
+    normal_share: float = DEFAULT_NORMAL_SHARE,
+    min_windows: int = MIN_WINDOWS,
 ) -> DataFrame:
-    """Flag the metrics rows that lie further than `threshold` from their endpoint's centres.
+    """Units, centres and a `threshold` for each endpoint that has `min_windows` timed rows.
 
-    Rows without a mean response time, and endpoints without a model, can't be scored.
+    The threshold keeps about `normal_share` of these rows within it, and is at least two units.
+    Learn from earlier windows of the very traffic that is to be scored.
     """
-    models = models.select("endpoint", F.from_json("centres", CENTRES_TYPE).alias("centres"))
-    most_centres = models.agg(F.max(F.size("centres"))).first()[0] or 1
-    distances = squared_distances(*coordinates(), F.col("centres"), most_centres)
+    windows = pinned_points(metrics, _KEYS)
+    spreads = (
+        F.greatest(F.stddev_pop(feature), F.lit(least)).alias(unit)
+        for feature, (unit, least) in zip(FEATURES, _LEAST_UNITS.items())
+    )
+    units = windows.groupBy(*_KEYS).agg(*spreads, F.count("*").alias("windows"))
+    units = checkpointed(units.where(F.col("windows") >= min_windows).drop("windows"))
+    points = checkpointed(plane_points(lookup_join(windows, units, _KEYS), _KEYS, _in_units()))
+
+    usual = F.percentile_approx(F.sqrt("squared"), normal_share) + CALIBRATION_MARGIN
+    threshold = F.greatest(usual, F.lit(DEFAULT_THRESHOLD)).alias("threshold")
+    models = fit_per_group(points, _KEYS, [k], seed)
+    assessed = assess_per_group(points, models, _KEYS, k, DEFAULT_THRESHOLD, threshold)
+    return lookup_join(assessed.select("endpoint", "point_count", "centres", "threshold"), units, _KEYS)
+
+
+def endpoint_anomalies(metrics: DataFrame, detectors: DataFrame) -> DataFrame:
+    """List the metrics rows that their endpoint's detector flags, and those that have none.
+
+    The `verdict` is 'anomaly' or 'no_model'. A row without a mean response time can't be scored,
+    and is listed only in the second case.
+    """
+    detectors = detectors.select(
+        "endpoint", F.from_json("centres", CENTRES_TYPE).alias("centres"), "threshold", *_LEAST_UNITS
+    )
+    most_centres = detectors.agg(F.max(F.size("centres"))).first()[0] or 1
+    distances = squared_distances(*_in_units(), F.col("centres"), most_centres)
+    threshold = F.col("threshold")
+    verdict = F.when(threshold.isNull(), NO_MODEL).when(F.col("distance") > threshold, ANOMALY)
+    figures = metric_figures(metrics)
     return (
-        lookup_join(metric_figures(metrics), models, ["endpoint"])
+        lookup_join(figures, detectors, _KEYS, "left")
         .withColumns({"cluster": nearest(distances), "distance": F.sqrt(F.array_min(distances))})
-        .where(F.col("distance") > threshold)
-        .drop("centres")
+        .select(*figures.columns, "cluster", "distance", threshold, verdict.alias("verdict"))
+        .dropna(subset="verdict")
     )
+
+
+def _in_units() -> list[Column]:
+    return [F.col(feature) / F.col(unit) for feature, unit in zip(FEATURES, _LEAST_UNITS)]

@@ -1,91 +1,113 @@
-"""One model per group, such as per endpoint or per day, all fitted in the same Spark jobs.
+"""K-means for many groups at once, such as endpoints or days. Every model is fitted here.
 
-No task ever holds more than `_GRID_SIDE` squared points of a group. A group with no more distinct
-points than that is fitted exactly in one task. A larger one starts from a fit to the means of a
-grid laid over it, and is then iterated on all of its points across the cluster.
+All groups take the same way, whatever their size. A grid is laid over a group's points, and its
+first centres are chosen among the cells' means, so no task holds more than `_GRID_SIDE` squared
+rows of it. The centres are then iterated on all points, across the cluster, until they settle.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.anomaly import seeding
 from accesslake.anomaly.lloyd import improve, with_clusters
-from accesslake.anomaly.training import DEFAULT_CLUSTERS, DEFAULT_SEED
+from accesslake.anomaly.seeding import first_centres
 from accesslake.functions.centres import CENTRES_TYPE
-from accesslake.operators.joins import lookup_join
+from accesslake.operators.joins import lookup_join, total_bytes
+from accesslake.sources.shipping import ship_library
 from accesslake.sources.storage import checkpointed
 
+DEFAULT_CLUSTERS = 3
+DEFAULT_SEED = 42
+MAX_ITERATIONS = 100
+
 _GRID_SIDE = 64
 
-# Send the task-side code along with the tasks, so that executors need not have the package.
-cloudpickle.register_pickle_by_value(seeding)
+
+class UnsettledFitError(RuntimeError):
+    """Some model was still improving after `MAX_ITERATIONS` iterations."""
 
 
 def fit_per_group(
-    points: DataFrame, keys: Sequence[str], k: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED
+    points: DataFrame,
+    keys: Sequence[str],
+    counts: Sequence[int] = (DEFAULT_CLUSTERS,),
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Each group's `centres`, from its `weighted_points`. Groups drop out as they settle."""
-    models = checkpointed(_starting_centres(points, keys, k, seed))
-    finished = []
-    while True:
-        finished.append(models.where("settled"))
-        moving = models.where("NOT settled")
-        if moving.isEmpty():
-            return reduce(DataFrame.unionByName, finished).drop("settled")
-        models = checkpointed(improve(lookup_join(points, moving, keys), k, keys))
-
-
-def _starting_centres(points: DataFrame, keys: Sequence[str], k: int, seed: int) -> DataFrame:
-    """Each group's first `centres`. They are `settled` if they were fitted to its own points."""
+    """Sorted `centres` for each group of `plane_points` and each `k` of `counts`.
+
+    Without keys, all points are one group. A group with fewer than `k` distinct points gets a
+    centre for each. One pass over the points serves all models, which drop out as they settle.
+    """
+    model_keys, finished = [*keys, "k"], []
+    moving = checkpointed(_starting_centres(points, keys, counts, seed))
+    size = total_bytes(moving) if keys else None
+    for _ in range(MAX_ITERATIONS):
+        carrying = _with_group_rows(points, moving, keys, size)
+        models = checkpointed(improve(carrying, max(counts), model_keys, wanted=F.col("k")))
+        finished.append(models.where("settled").drop("settled"))
+        moving = models.where("NOT settled").drop("settled")
+        if not (size := total_bytes(moving)):
+            return reduce(DataFrame.unionByName, finished)
+    raise UnsettledFitError(f"{moving.count()} models did not settle in {MAX_ITERATIONS} iterations")
+
+
+def _with_group_rows(
+    points: DataFrame, table: DataFrame, keys: Sequence[str], size: int | None = None
+) -> DataFrame:
+    """Each point beside each of its group's few rows in `table`."""
+    if keys:
+        return lookup_join(points, table, keys, max_bytes=size)
+    return points.select("*", F.inline(table.agg(F.collect_list(F.struct("*"))).scalar()))
+
+
+def _starting_centres(
+    points: DataFrame, keys: Sequence[str], counts: Sequence[int], seed: int
+) -> DataFrame:
+    ship_library(points.sparkSession)
     # On this scale the grid is fine where most points are and still reaches the far outliers.
     axes = {name: F.asinh(name) for name in ("x", "y")}
-    large_groups = (
-        points.groupBy(*keys)
-        .agg(
-            F.count("*").alias("distinct_points"),
-            *(F.min(axis).alias(f"low_{name}") for name, axis in axes.items()),
-            *(F.max(axis).alias(f"high_{name}") for name, axis in axes.items()),
-        )
-        .where(F.col("distinct_points") > _GRID_SIDE**2)
+    extents = points.groupBy(*keys).agg(
+        *(F.min(axis).alias(f"low_{name}") for name, axis in axes.items()),
+        *(F.max(axis).alias(f"high_{name}") for name, axis in axes.items()),
     )
-    is_small, weight = F.col("distinct_points").isNull(), F.col("weight")
+    weight = F.col("weight")
 
     def cell(name: str) -> Column:
-        step = F.width_bucket(axes[name], f"low_{name}", f"high_{name}", _GRID_SIDE - 1)
-        return F.when(is_small, F.col(name)).otherwise(step)
+        return F.width_bucket(axes[name], f"low_{name}", f"high_{name}", _GRID_SIDE - 1)
 
     def mean(name: str) -> Column:
         weighted = F.sum(weight * F.col(name)) / F.sum(weight)
-        return F.when(F.count("*") == 1, F.max(name)).otherwise(weighted).alias(name)
+        return F.when(F.min(name) == F.max(name), F.max(name)).otherwise(weighted).alias(name)
+
+    @F.arrow_udf(CENTRES_TYPE)
+    def choose(cells: pa.Array, wanted: pa.Array) -> pa.Array:
+        tables = (group.values.flatten().to_numpy().reshape(-1, 3) for group in cells)
+        centres = [first_centres(t[:, :2], t[:, 2], k, seed) for t, k in zip(tables, np.array(wanted))]
+        return pa.array(centres, pa.list_(pa.list_(pa.float64())))
 
-    summaries = (
-        lookup_join(points, large_groups, keys, "left")
-        .groupBy(*keys, is_small.alias("settled"), cell("x"), cell("y"))
+    return (
+        _with_group_rows(points, extents, keys)
+        .groupBy(*keys, cell("x"), cell("y"))
         .agg(mean("x"), mean("y"), F.sum(weight).alias("weight"))
-        .groupBy(*keys, "settled")
-        .agg(F.sort_array(F.collect_list(F.struct("x", "y", "weight"))).alias("cells"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.array("x", "y", "weight"))).alias("cells"))
+        .where(F.size("cells") > 0)
+        .withColumn("k", F.explode(F.lit(sorted(set(counts)))))
+        .select(*keys, "k", choose("cells", "k").alias("centres"))
     )
-    fit_small = seeding.fit_small
-
-    @F.pandas_udf(CENTRES_TYPE)
-    def fit(xs: pd.Series, ys: pd.Series, weights: pd.Series) -> pd.Series:
-        groups = zip(xs, ys, weights)
-        return pd.Series([fit_small(np.column_stack([x, y]), w, k, seed) for x, y, w in groups])
-
-    centres = fit("cells.x", "cells.y", "cells.weight").alias("centres")
-    return summaries.select(*keys, centres, "settled")
 
 
 def assess_per_group(
-    points: DataFrame, models: DataFrame, keys: Sequence[str], k: int, threshold: float
+    points: DataFrame, models: DataFrame, keys: Sequence[str], k: int, threshold: float, *more: Column
 ) -> DataFrame:
-    """How well each group's weighted points fit its model, with the `centres` as JSON text."""
+    """How well each group's points fit its model, with the `centres` as JSON text.
+
+    `more` are further aggregates, which may use each point's `squared` distance.
+    """
     weight, distance = F.col("weight"), F.sqrt("squared")
     fits = (
         with_clusters(lookup_join(points, models, keys), k)
@@ -95,6 +117,7 @@ def assess_per_group(
             F.sum(weight * F.col("squared")).alias("cost"),
             (F.sum(weight * distance) / F.sum(weight)).alias("mean_distance"),
             F.sum(F.when(distance > threshold, weight).otherwise(0)).alias("anomaly_count"),
+            *more,
         )
     )
-    return lookup_join(fits, models.withColumn("centres", F.to_json("centres")), keys)
+    return lookup_join(fits, models.select(*keys, F.to_json("centres").alias("centres")), keys)

@@ -1,15 +1,11 @@
-"""One k-means iteration as an aggregation, for one model or for one per group.
-
-Spark ML fits a single model from a start of its own. These steps do what it can't: continue from
-given centres, fit many models at once, and tell whether a fit has settled.
-"""
+"""One k-means iteration as an aggregation, for one model or for one per group."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.anomaly.model import FEATURES, Scale, coordinates
+from accesslake.anomaly.model import FEATURES, coordinates
 from accesslake.functions.centres import nearest, squared_distances
 from accesslake.sources.storage import checkpointed
 
@@ -21,29 +17,21 @@ _ROUNDING = 1e-15
 
 
 def pinned_points(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The features of freshly aggregated windows, stored so that they are safe to group by.
-
-    A mean that is computed again after a lost executor can differ in its last digit. As a shuffle
-    key it would then go to another task, and its window would be counted twice or not at all.
+    """The features of windows, stored so that every pass sees the same ones.
 
-    A mean that is infinite, from a message with a number too large for a double, has no place in
-    the plane and is left out.
+    A mean that is computed again after a lost executor can differ in its last digit. One that is
+    missing, or infinite from a number too large for a double, has no place in the plane.
     """
     is_finite = F.abs("avg_response_time") < float("inf")
     return checkpointed(points.where(is_finite).select(*keys, *FEATURES))
 
 
-def weighted_points(
-    points: DataFrame, keys: Sequence[str] = (), scaling: tuple[Scale, Scale] | None = None
+def plane_points(
+    points: DataFrame, keys: Sequence[str] = (), axes: Sequence[Column] | None = None
 ) -> DataFrame:
-    """The distinct ones of stored `points` as `x`, `y` and `weight`, kept in the shared folder.
-
-    Most windows hold a few requests timed to the millisecond, so the more traffic there is, the
-    more of its points coincide and the more every iteration saves.
-    """
-    x, y = coordinates(scaling)
-    places = points.groupBy(*keys, x.alias("x"), y.alias("y"))
-    return checkpointed(places.agg(F.count("*").alias("weight")))
+    """Stored `points` as `x` and `y`, by default their features, each with a `weight` of 1."""
+    x, y = axes or coordinates()
+    return points.select(*keys, x.alias("x"), y.alias("y"), F.lit(1).cast("long").alias("weight"))
 
 
 def with_clusters(points: DataFrame, k: int) -> DataFrame:
@@ -73,11 +61,13 @@ def cluster_totals(points: DataFrame, k: int, keys: Sequence[str] = ()) -> DataF
     return clusters.agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
 
 
-def improve(points: DataFrame, k: int, keys: Sequence[str] = ()) -> DataFrame:
+def improve(
+    points: DataFrame, k: int, keys: Sequence[str] = (), wanted: Column | None = None
+) -> DataFrame:
     """Each group's next `centres`, sorted, and whether they have `settled`.
 
-    Centres without points are dropped. While a group has fewer than `k` centres and some point is
-    on none of them, the farthest point becomes one.
+    Centres without points are dropped. While a group has fewer than `k` centres, or than it has
+    `wanted` if that is less, and some point is on none of them, the farthest point becomes one.
     """
     centre_x, centre_y = F.col("centre_x"), F.col("centre_y")
     shift_x = _followable(F.col("shift_x"), centre_x)
@@ -93,7 +83,7 @@ def improve(points: DataFrame, k: int, keys: Sequence[str] = ()) -> DataFrame:
             F.sum(F.col("point_count") * (shift_x * shift_x + shift_y * shift_y)).alias("gain"),
         )
     )
-    lacks_centre = (F.size("kept") < k) & (F.col("cost") > 0)
+    lacks_centre = (F.size("kept") < (k if wanted is None else wanted)) & (F.col("cost") > 0)
     settled = ~lacks_centre & (F.col("gain") <= F.col("cost") * SETTLED_GAIN)
     centres = (
         F.when(settled, F.col("kept"))

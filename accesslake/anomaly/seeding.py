@@ -1,34 +1,43 @@
-"""The start of a group's fit: weighted k-means on at most a few thousand points, inside a task."""
+"""Where a fit starts: centres for the few thousand weighted cells that summarise a group."""
 
 import numpy as np
 
-_MAX_ITERATIONS = 1000
+_ATTEMPTS = 4
+_STEPS = 50
 
 
-def fit_small(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[list[float]]:
-    """Sorted centres for distinct points: k-means++ followed by iterations to a fixed point."""
-    if len(points) <= k:
-        return sorted(points.tolist())
+def first_centres(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[list[float]]:
+    """The best of a few k-means++ draws, each moved to the means of its cells.
+
+    A good start saves passes over the points; whether a fit has settled is decided on those.
+    """
+    if len(cells) <= k:
+        return sorted(cells.tolist())
     random = np.random.default_rng(seed)
-    centres, odds = points[:0], weights
+    attempts = (_recentre(cells, weights, _draw(cells, weights, k, random)) for _ in range(_ATTEMPTS))
+    best = min(attempts, key=lambda centres: _squared_distances(cells, centres).min(axis=0) @ weights)
+    return sorted(best.tolist())
+
+
+def _draw(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    centres, odds = cells[:0], weights
     while len(centres) < k:
         ladder = np.cumsum(odds)
         drawn = min(np.searchsorted(ladder, random.random() * ladder[-1], "right"), len(odds) - 1)
-        centres = np.vstack([centres, points[drawn]])
-        odds = weights * _squared_distances(points, centres).min(axis=1)
-
-    for _ in range(_MAX_ITERATIONS):
-        distances = _squared_distances(points, centres)
-        shares = (distances.argmin(axis=1) == np.arange(k)[:, None]) * weights
-        sizes = shares.sum(axis=1)
-        if not sizes.all():
-            centres[sizes.argmin()] = points[distances.min(axis=1).argmax()]
-            continue
-        centres, previous = (shares / sizes[:, None]) @ points, centres
+        centres = np.vstack([centres, cells[drawn]])
+        odds = weights * _squared_distances(cells, centres).min(axis=0)
+    return centres
+
+
+def _recentre(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    for _ in range(_STEPS):
+        nearest = _squared_distances(cells, centres).argmin(axis=0)
+        shares = (nearest == np.unique(nearest)[:, None]) * weights
+        centres, previous = (shares / shares.sum(axis=1, keepdims=True)) @ cells, centres
         if np.array_equal(centres, previous):
             break
-    return sorted(centres.tolist())
+    return centres
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (cells[:, 0] - centres[:, :1]) ** 2 + (cells[:, 1] - centres[:, 1:]) ** 2

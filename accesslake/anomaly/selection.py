@@ -1,41 +1,44 @@
 """How many centres suit the traffic."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from accesslake.anomaly.grouped import DEFAULT_SEED
 from accesslake.anomaly.lloyd import cluster_totals
 from accesslake.anomaly.model import AnomalyModel
-from accesslake.anomaly.training import DEFAULT_SEED, TrainingSet
+from accesslake.anomaly.training import TrainingSet
 from accesslake.functions.centres import (
     centres_literal,
     nearest,
     squared_distance,
     squared_distances,
 )
-from accesslake.sources.storage import cached
 
 CLUSTER_COUNTS = (2, 3, 4, 5, 6, 7, 8)
 
-_CONCURRENT_FITS = 8
-
 
 def compare_cluster_counts(
     training: TrainingSet, counts: Sequence[int] = CLUSTER_COUNTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Compare models with different numbers of centres by their cost and mean silhouette.
 
-    `is_best` marks the greatest silhouette, and the smaller `k` on a tie. The models are fitted
-    side by side on the same cached points, and one more pass gives all their silhouettes.
+    `is_best` marks the greatest silhouette, and the smaller `k` on a tie. Every pass over the
+    points serves all the models: those that fit them, and two more for their silhouettes.
     """
-    in_session = inheritable_thread_target(training.points.sparkSession)
-    with cached(training.points), ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        fits = [pool.submit(in_session(_Candidate.fit), training, k, seed) for k in counts]
-        candidates = [fit.result() for fit in fits]
+    fitted = training.fit_each(counts, seed)
+    each_model = (
+        F.struct(F.lit(k).alias("k"), centres_literal(model.centres).alias("centres"))
+        for k, model in fitted.items()
+    )
+    carrying = training.points.select("*", F.inline(F.array(*each_model)))
+    clusters = cluster_totals(carrying, max(counts), ["k"]).collect()
+    candidates = [
+        _Candidate(k, fitted[k], [cluster for cluster in clusters if cluster.k == k])
+        for k in sorted(fitted)
+    ]
 
     assigned = training.points.withColumns({each.column: each.cluster() for each in candidates})
     models = assigned.agg(F.array(*(each.summary() for each in candidates)).alias("models"))
@@ -53,11 +56,6 @@ class _Candidate:
     model: AnomalyModel
     clusters: list[Row]
 
-    @classmethod
-    def fit(cls, training: TrainingSet, k: int, seed: int) -> "_Candidate":
-        model = training.fit(k, seed)
-        return cls(k, model, cluster_totals(training.with_centres(model.centres), k).collect())
-
     @property
     def column(self) -> str:
         """Where `summary` expects each point's `cluster`."""

@@ -4,20 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import hypot
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.anomaly.lloyd import cluster_totals, improve, pinned_points, weighted_points
-from accesslake.anomaly.model import FEATURES, AnomalyModel, Scale
+from accesslake.anomaly.grouped import DEFAULT_CLUSTERS, DEFAULT_SEED, fit_per_group
+from accesslake.anomaly.lloyd import cluster_totals, pinned_points, plane_points
+from accesslake.anomaly.model import FEATURES, AnomalyModel, Scale, coordinates
 from accesslake.functions.centres import Point, centres_literal
 from accesslake.sources.storage import cached
 
-DEFAULT_CLUSTERS = 3
-DEFAULT_SEED = 42
-
 
 class NoTrainingPointsError(ValueError):
     """The training period holds no window with a timed request."""
@@ -34,7 +29,7 @@ def fit_scaling(points: DataFrame) -> tuple[Scale, Scale]:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Weighted points in the shared folder, so that no iteration goes back to the logs."""
+    """Points in the shared folder, so that no iteration goes back to the logs."""
 
     points: DataFrame
     scaling: tuple[Scale, Scale] | None = None
@@ -42,39 +37,29 @@ class TrainingSet:
     @classmethod
     def of(cls, points: DataFrame, scaling: tuple[Scale, Scale] | None = None) -> "TrainingSet":
         """The windows of `points` as they are, or under a `scaling` that is already known."""
-        return cls(weighted_points(pinned_points(points), scaling=scaling), scaling)
+        return cls(plane_points(pinned_points(points), axes=coordinates(scaling)), scaling)
 
     @classmethod
     def standardised(cls, points: DataFrame) -> "TrainingSet":
         """The windows of `points`, with each feature in standard deviations from its mean."""
         points = pinned_points(points)
         scaling = fit_scaling(points)
-        return cls(weighted_points(points, scaling=scaling), scaling)
+        return cls(plane_points(points, axes=coordinates(scaling)), scaling)
 
     def with_centres(self, centres: Sequence[Point]) -> DataFrame:
         """The points, each carrying `centres`, as the iteration steps take them."""
         return self.points.withColumn("centres", centres_literal(centres))
 
     def fit(self, k: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED) -> AnomalyModel:
-        """K-means with sorted centres: `k` of them, unless there are fewer distinct points.
+        """K-means with sorted centres: `k` of them, unless there are fewer distinct points."""
+        return self.fit_each([k], seed)[k]
 
-        Spark ML may stop at its iteration limit or leave a centre without points, so its result is
-        checked, and iterated further until it has settled.
-        """
-        first_points = self.points.select("x", "y").take(k + 1)
-        if not first_points:
+    def fit_each(self, counts: Sequence[int], seed: int = DEFAULT_SEED) -> dict[int, AnomalyModel]:
+        """A model for each number of centres, all from the same passes over the points."""
+        models = fit_per_group(self.points, (), counts, seed).collect()
+        if not models:
             raise NoTrainingPointsError("there are no timed requests to train on")
-        settled = len(first_points) <= k
-        centres = sorted(first_points if settled else self._spark_ml_centres(k, seed))
-        while not settled:
-            centres, settled = improve(self.with_centres(centres), k).first()
-        return AnomalyModel(tuple(map(tuple, centres)), self.scaling)
-
-    def _spark_ml_centres(self, k: int, seed: int) -> list[list[float]]:
-        assembler = VectorAssembler(inputCols=["x", "y"], outputCol="features")
-        k_means = KMeans(k=k, seed=seed, weightCol="weight")
-        fitted = Pipeline(stages=[assembler, k_means]).fit(self.points).stages[-1]
-        return [centre.tolist() for centre in fitted.clusterCenters()]
+        return {k: AnomalyModel(tuple(map(tuple, centres)), self.scaling) for k, centres in models}
 
     def refine(
         self, centres: Sequence[Point], tolerance: float = 1e-4, max_iterations: int = 20
@@ -86,10 +71,12 @@ class TrainingSet:
         """
         centres = list(centres)
         iterations = 0
-        with cached(self.points):
+        # Most windows hold a few requests timed to the millisecond, so many points coincide.
+        distinct = TrainingSet(self.points.groupBy("x", "y").agg(F.sum("weight").alias("weight")))
+        with cached(distinct.points):
             while iterations < max_iterations:
                 iterations += 1
-                clusters = cluster_totals(self.with_centres(centres), len(centres))
+                clusters = cluster_totals(distinct.with_centres(centres), len(centres))
                 shifts = clusters.select("cluster", "shift_x", "shift_y").collect()
                 for cluster, shift_x, shift_y in shifts:
                     x, y = centres[cluster]

@@ -6,17 +6,25 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslake.anomaly.grouped import assess_per_group, fit_per_group
-from accesslake.anomaly.lloyd import pinned_points, weighted_points
+from accesslake.anomaly.grouped import (
+    DEFAULT_CLUSTERS,
+    DEFAULT_SEED,
+    assess_per_group,
+    fit_per_group,
+)
+from accesslake.anomaly.lloyd import pinned_points, plane_points
 from accesslake.anomaly.model import AnomalyModel
-from accesslake.anomaly.scoring import CALIBRATION_MARGIN, DEFAULT_THRESHOLD, score
-from accesslake.anomaly.training import DEFAULT_CLUSTERS, DEFAULT_SEED
+from accesslake.anomaly.scoring import (
+    CALIBRATION_MARGIN,
+    DEFAULT_NORMAL_SHARE,
+    DEFAULT_THRESHOLD,
+    score,
+)
 from accesslake.functions.measures import percent
 from accesslake.functions.times import HOUR, window_start
 from accesslake.operators.ranking import exact_percentile, ranked_values
 
 SWEEP_THRESHOLDS = (1, 2, 3, 5, 10, 20)
-DEFAULT_NORMAL_SHARE = 0.99
 
 
 def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
@@ -93,15 +101,16 @@ def daily_backtest(
 ) -> DataFrame:
     """Replay daily retraining: score each day's windows with a model of the day before.
 
-    A day gives a row if both it and the calendar day before it have windows. The models of all
-    days are fitted together, so a longer history takes no more Spark jobs.
+    A day gives a row if both it and the calendar day before it have windows. Its centres are those
+    that training on that day alone gives, though all days are fitted in the same Spark jobs.
     """
     keys = ["log_date"]
     dated = points.withColumn("log_date", F.col("window_start").cast("date"))
-    scoring = weighted_points(pinned_points(dated, keys), keys)
+    scoring = plane_points(pinned_points(dated, keys), keys)
     training = scoring.withColumn("log_date", F.date_add("log_date", 1))
     sizes = training.groupBy(*keys).agg(F.sum("weight").alias("training_points"))
-    assessed = assess_per_group(scoring, fit_per_group(training, keys, k, seed), keys, k, threshold)
+    models = fit_per_group(training, keys, [k], seed)
+    assessed = assess_per_group(scoring, models, keys, k, threshold)
     return assessed.join(sizes, keys).select(
         "log_date",
         "training_points",

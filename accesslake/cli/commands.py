@@ -107,6 +107,7 @@ COMMAND_GROUPS: dict[str, dict[str, Callable]] = {
         "backtest": tuning.daily_backtest,
         "choose-k": selection.compare_cluster_counts,
         "train-endpoints": detection.train_endpoint_models,
+        "calibrate-endpoints": detection.train_endpoint_detectors,
         "detect-endpoints": endpoints.endpoint_anomalies,
         "live-detect-endpoints": live_detection.start_endpoint_scoring,
     },

@@ -93,8 +93,8 @@ def _model(spark: SparkSession, model_path: str) -> AnomalyModel:
     return ModelStore(spark, model_path).load()
 
 
-def _models(spark: SparkSession, models_path: str) -> DataFrame:
-    return spark.read.parquet(models_path)
+def _detectors(spark: SparkSession, detectors_path: str) -> DataFrame:
+    return spark.read.parquet(detectors_path)
 
 
 def _points(logs: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ INPUTS: dict[str, Callable] = {
     "look_back": _look_back,
     "folder": _folder,
     "model": _model,
-    "models": _models,
+    "detectors": _detectors,
     "points": _points,
     "scored": score,
     "anomalies": _anomalies,

@@ -30,6 +30,7 @@ HELP = {
     "allowed_values_path": "the table of permitted endpoints and user agents",
     "model_path": "the folder that holds the model's versions",
     "models_path": "the table of models by endpoint",
+    "detectors_path": "the table of calibrated detectors by endpoint",
     "anomalies_path": "the folder in which a detector has saved its anomalies",
     "folder_path": "the landing folder",
     "pattern": "the names of the folder's data files",
@@ -66,7 +67,7 @@ HELP = {
     "share": "the share of a day's requests from which an address is reported",
     "rank_error": "how far an estimate's rank may be off, as a share of the values",
     "baseline": "how far back a window's baseline reaches",
-    "min_windows": "the fewest windows that make a baseline",
+    "min_windows": "the fewest windows that make a baseline or a detector",
     "min_stddev": "the spread that a baseline must exceed",
     "min_z_score": "how many standard deviations slower than its baseline a spike is",
     "min_errors": "the fewest server errors in a failing window",
@@ -83,7 +84,7 @@ HELP = {
     "scaled": "standardise both features before fitting",
     "threshold": "the distance beyond which a window is an anomaly, by default the model's or 2.0",
     "thresholds": "the thresholds to compare",
-    "normal_share": "the share of each cluster's windows that should stay within its threshold",
+    "normal_share": "the share of the windows that should stay within their threshold",
 }
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}

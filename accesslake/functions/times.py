@@ -106,6 +106,11 @@ class LookBack:
     def __post_init__(self) -> None:
         object.__setattr__(self, "end", as_utc(self.end))
 
+    @classmethod
+    def between(cls, start: datetime, end: datetime) -> "LookBack":
+        """The look-back of whole hours that ends at `end` and reaches back past `start`."""
+        return cls(end, (as_utc(end) - as_utc(start)) // HOUR + 1)
+
     @property
     def start(self) -> datetime:
         """Where the look-back begins. Hours that reach beyond the calendar stop at its edge."""

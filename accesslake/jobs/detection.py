@@ -7,14 +7,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslake.anomaly.endpoints import endpoint_models
+from accesslake.anomaly.endpoints import MIN_WINDOWS, endpoint_detectors, endpoint_models
+from accesslake.anomaly.grouped import DEFAULT_CLUSTERS, DEFAULT_SEED
 from accesslake.anomaly.model import ModelStore
-from accesslake.anomaly.scoring import as_anomaly_records, find_anomalies, ip_points, run_stamp
-from accesslake.anomaly.training import DEFAULT_CLUSTERS, DEFAULT_SEED, TrainingSet
-from accesslake.anomaly.tuning import DEFAULT_NORMAL_SHARE, calibrate
+from accesslake.anomaly.scoring import (
+    DEFAULT_NORMAL_SHARE,
+    as_anomaly_records,
+    find_anomalies,
+    ip_points,
+    run_stamp,
+)
+from accesslake.anomaly.training import TrainingSet
+from accesslake.anomaly.tuning import calibrate
 from accesslake.functions.times import LookBack, utc_now
-from accesslake.operators.lookback import of_windows_ending, within
-from accesslake.operators.windows import flatten_window
+from accesslake.operators.lookback import of_windows_ending, windows_within, within
+from accesslake.operators.windows import WINDOW_LENGTH, flatten_window
 from accesslake.sources.catalog import anomaly_table, read_logs, read_metrics
 from accesslake.sources.storage import require_separate
 from accesslake.sources.table import write_table
@@ -98,7 +105,8 @@ def export_anomalies(
     """
     run_time = run_time or utc_now()
     model = ModelStore(spark, model_path).load()
-    logs = of_windows_ending(read_logs(spark, logs_path), after, until)
+    period = LookBack.between(after - WINDOW_LENGTH if after else datetime.min, until or datetime.max)
+    logs = of_windows_ending(read_logs(spark, logs_path, period), after, until)
     records = as_anomaly_records(find_anomalies(logs, model, threshold), run_time)
     anomaly_table(spark, output_path).overwrite_partition(run_stamp(run_time), records)
     _log.info("saved run %s in %s", run_stamp(run_time), output_path)
@@ -113,3 +121,18 @@ def train_endpoint_models(spark: SparkSession, metrics_path: str, models_path: s
     """Fit and save a model for every endpoint, since each has its own normal load and speed."""
     require_separate(spark, metrics_path, models_path)
     return write_table(endpoint_models(read_metrics(spark, metrics_path)), models_path)
+
+
+def train_endpoint_detectors(
+    spark: SparkSession,
+    metrics_path: str,
+    detectors_path: str,
+    look_back: LookBack,
+    normal_share: float = DEFAULT_NORMAL_SHARE,
+    min_windows: int = MIN_WINDOWS,
+) -> DataFrame:
+    """Fit and save a detector with its own threshold for every endpoint of the look-back."""
+    require_separate(spark, metrics_path, detectors_path)
+    history = windows_within(read_metrics(spark, metrics_path, look_back), look_back)
+    detectors = endpoint_detectors(history, normal_share=normal_share, min_windows=min_windows)
+    return write_table(detectors, detectors_path)

@@ -75,24 +75,20 @@ def lookup_join(
     """Join `rows` to a table that has one or a few rows per key: by broadcast, if it fits."""
     if fits_broadcast(table, max_bytes):
         return null_safe_join(rows, F.broadcast(table), keys, how)
+    if rows.isStreaming:
+        # A stream's keys can't be counted ahead, so only aggregated rows should be joined.
+        return null_safe_join(rows, table.hint("merge"), keys, how)
     return salted_join(rows, table, keys, how)
 
 
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    counts: DataFrame | None = None,
-) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join to a large table, in which each hot key of `rows` is split over tasks.
 
     A key gets one share for every tenth of an average task that its rows fill, and its rows of
     `table` are copied to each share. At most ten keys per shuffle partition can have several
-    shares, which bounds the broadcast. A caller that has the `count` of rows per key at hand
-    passes it as `counts`, and saves a pass.
+    shares, which bounds the broadcast.
     """
-    counts = rows.groupBy(*keys).count() if counts is None else counts
+    counts = rows.groupBy(*keys).count()
     tasks = shuffle_partitions(rows.sparkSession)
     share = F.greatest(counts.agg(F.sum("count")).scalar() * _FREQUENT_SHARE / tasks, F.lit(1))
     hot = (

@@ -21,7 +21,6 @@ from accesslake.functions.measures import floor_div
 from accesslake.functions.summaries import Summary
 from accesslake.functions.times import (
     EPOCH,
-    HOUR,
     MICROSECOND,
     MINUTE,
     SECOND,
@@ -77,7 +76,7 @@ class Ranges:
             F.zeroifnull(F.min("range_start")),
             F.zeroifnull(F.max("range_end")),
         ).first()
-        extent = LookBack(EPOCH + last * MICROSECOND, hours=(last - first) // micros(HOUR) + 1)
+        extent = LookBack.between(EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND)
         return cls(frame, keys, count, size_bytes, shortest, longest, extent)
 
 

@@ -155,7 +155,8 @@ def endpoint_change_from_day_before(
     spark: SparkSession, data_dir: str, day: LookBack = HISTORY_DAY
 ) -> DataFrame:
     """Each endpoint's load and speed beside those of the day before."""
-    return lookback.endpoint_change(DataFolder(spark, data_dir).logs(), day)
+    both_days = LookBack(day.end, 2 * day.hours)
+    return lookback.endpoint_change(DataFolder(spark, data_dir).logs(both_days), day)
 
 
 ENDPOINT_CHANGE_FROM_DAY_BEFORE_SQL = f"""

@@ -11,6 +11,7 @@ from accesslake.anomaly.training import TrainingSet
 from accesslake.anomaly.tuning import daily_backtest
 from accesslake.functions.times import LookBack
 from accesslake.jobs import detection
+from accesslake.jobs.metrics import build_metrics
 from accesslake.operators.lookback import windows_within
 from accesslake.operators.windows import WINDOW
 from accesslake.plans.defaults import HISTORY_DAY, STANDING_MODEL
@@ -21,6 +22,8 @@ from accesslake.sources.topics import EARLIEST
 from accesslake.streaming.detection import start_detector, start_endpoint_scoring
 from accesslake.streaming.run import StreamRun, await_query
 
+_WEEK_HOURS = 7 * 24
+
 
 def train_anomaly_model(
     spark: SparkSession, data_dir: str, day: LookBack = HISTORY_DAY
@@ -109,16 +112,24 @@ def endpoint_anomaly_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def endpoint_window_anomalies(
     spark: SparkSession, data_dir: str, day: LookBack = HISTORY_DAY
 ) -> DataFrame:
-    """The last day's metrics rows that their own endpoint's saved model flags."""
-    models = endpoint_anomaly_models(spark, data_dir)
-    return endpoint_anomalies(windows_within(DataFolder(spark, data_dir).metrics(), day), models)
+    """The last day's metrics rows that detectors of the week before flag, or have no model for."""
+    data, path = DataFolder(spark, data_dir), work_folder(spark, "endpoint-detectors")
+    week_before = LookBack(day.start, _WEEK_HOURS)
+    detectors = detection.train_endpoint_detectors(spark, data.metrics_path, path, week_before)
+    return endpoint_anomalies(windows_within(data.metrics(), day), detectors)
 
 
-def stream_endpoint_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's closed endpoint windows that the models of the stored metrics flag."""
-    models = endpoint_anomaly_models(spark, data_dir)
-    work = work_folder(spark, "live-endpoint-anomalies")
+def stream_endpoint_anomalies(
+    spark: SparkSession, data_dir: str, day: LookBack = HISTORY_DAY
+) -> DataFrame:
+    """The topic's closed endpoint windows that are flagged, or that there is no model for.
+
+    The detectors learn from a week of the logs table, which holds the same servers' traffic.
+    """
+    data, work = DataFolder(spark, data_dir), work_folder(spark, "live-endpoint-anomalies")
+    history = build_metrics(spark, data.logs_path, f"{work}/metrics")
+    week = LookBack(day.end, _WEEK_HOURS)
+    detectors = detection.train_endpoint_detectors(spark, history.path, f"{work}/detectors", week)
     run = StreamRun(f"{work}/checkpoint", start=EARLIEST, drain=True)
-    topic = DataFolder(spark, data_dir).topic
-    await_query(start_endpoint_scoring(spark, topic, models, f"{work}/output", run))
+    await_query(start_endpoint_scoring(spark, data.topic, detectors, f"{work}/output", run))
     return endpoint_anomalies_table(spark, f"{work}/output").read().drop("window_date")

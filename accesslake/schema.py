@@ -154,6 +154,8 @@ ENDPOINT_ANOMALY_SCHEMA = with_columns(
     avg_response_time=DoubleType(),
     cluster=IntegerType(),
     distance=DoubleType(),
+    threshold=DoubleType(),
+    verdict=StringType(),
     window_date=DateType(),
 )
 

@@ -92,7 +92,7 @@ def episodes_table(spark: SparkSession, path: str) -> Table:
 
 
 def endpoint_anomalies_table(spark: SparkSession, path: str) -> Table:
-    """The closed windows that their endpoint's own model has flagged."""
+    """The closed windows that their endpoint's own detector has flagged, or that have none."""
     return Table(spark, path, ENDPOINT_ANOMALY_SCHEMA, ("window_date",))
 
 

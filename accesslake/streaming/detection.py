@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from accesslake.anomaly.endpoints import endpoint_anomalies
 from accesslake.anomaly.incidents import episodes
 from accesslake.anomaly.model import AnomalyModel, ModelStore
-from accesslake.anomaly.scoring import DEFAULT_THRESHOLD, as_anomaly_records, find_anomalies
+from accesslake.anomaly.scoring import as_anomaly_records, find_anomalies
 from accesslake.functions.times import LookBack, utc_now
 from accesslake.jobs.detection import train_model
 from accesslake.operators.windows import LATENESS, window_metrics, with_window_date
@@ -80,19 +80,17 @@ def start_episodes(
 def start_endpoint_scoring(
     spark: SparkSession,
     topic: Topic,
-    models: DataFrame,
+    detectors: DataFrame,
     output_path: str,
     run: StreamRun,
-    threshold: float = DEFAULT_THRESHOLD,
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
-    """Flag each endpoint's closed windows with that endpoint's own saved model.
+    """Append the closed windows that their endpoint's detector flags, and those that have none.
 
-    It works from a copy of the models, so they can be retrained while it runs. A restart picks up
-    the new ones.
+    It works from a copy of the detectors, so they can be retrained while it runs. A restart picks
+    up the new ones.
     """
-    models = checkpointed(models)
     events = run.events(spark, topic, ["endpoint", "response_time"])
-    flagged = endpoint_anomalies(window_metrics(events, lateness=lateness), models, threshold)
+    listed = endpoint_anomalies(window_metrics(events, lateness=lateness), checkpointed(detectors))
     table = endpoint_anomalies_table(spark, output_path)
-    return run.launch(table.stream_writer(with_window_date(flagged)))
+    return run.launch(table.stream_writer(with_window_date(listed)))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from accesslake.anomaly.grouped import DEFAULT_CLUSTERS
 from accesslake.anomaly.model import FEATURES, ModelStore
 from accesslake.anomaly.scoring import ip_points, score
-from accesslake.anomaly.training import DEFAULT_CLUSTERS, NoTrainingPointsError, TrainingSet
+from accesslake.anomaly.training import NoTrainingPointsError, TrainingSet
 from accesslake.functions.times import HOUR, LookBack, time_literal
 from accesslake.jobs.detection import train_model
 from accesslake.operators.lookback import of_windows_ending

@@ -10,19 +10,22 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from accesslake.anomaly.endpoints import endpoint_models
+from accesslake.anomaly import grouped
+from accesslake.anomaly.endpoints import endpoint_anomalies, endpoint_detectors, endpoint_models
 from accesslake.anomaly.lloyd import improve
 from accesslake.anomaly.model import FEATURES, AnomalyModel, ModelMissingError, ModelStore, Scale
-from accesslake.anomaly.scoring import find_anomalies, score
+from accesslake.anomaly.scoring import find_anomalies, ip_points, score
 from accesslake.anomaly.selection import compare_cluster_counts
 from accesslake.anomaly.training import NoTrainingPointsError, TrainingSet, fit_scaling
 from accesslake.functions.times import LookBack
 from accesslake.jobs.detection import calibrate_model, train_model
+from accesslake.operators.windows import window_metrics
 from accesslake.plans import sql_parts as sql
 from accesslake.plans import training
-from accesslake.plans.defaults import STANDING_MODEL
+from accesslake.plans.defaults import HISTORY_DAY, STANDING_MODEL
 from accesslake.plans.streams import STREAM_IP_FEATURES_SQL
-from accesslake.schema import LOG_SCHEMA
+from accesslake.schema import LOG_SCHEMA, METRICS_SCHEMA
+from accesslake.sources.data_folder import DataFolder
 from tests.support import add_file, at, frame, logs_frame, request, rows_of, run_sql
 
 CENTRE = ("centre_request_count", "centre_response_time")
@@ -162,6 +165,22 @@ def test_daily_backtest(spark, data_dir):
         assert row.anomaly_count == (distances > 2).sum()
 
 
+def test_a_backtest_day_has_the_centres_of_real_training(spark, sample_dir):
+    points = ip_points(DataFolder(spark, sample_dir).logs())
+    for row in training.daily_retrain_backtest(spark, sample_dir).collect():
+        day_before = points.where(f"date(window_start) = DATE '{row.log_date}' - 1").repartition(3)
+        centres = TrainingSet.of(day_before).fit().centres
+        assert np.array(json.loads(row.centres)) == pytest.approx(np.array(centres))
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, monkeypatch):
+    # The first three points share a cell, so the start lacks a centre and one pass can't be enough.
+    metrics = points_frame(spark, [(1, 1.0), (1, 1.001), (1, 1.002), (1, 500.0)])
+    monkeypatch.setattr(grouped, "MAX_ITERATIONS", 1)
+    with pytest.raises(grouped.UnsettledFitError):
+        endpoint_models(metrics)
+
+
 def assert_endpoint_models(models: list, metrics: pd.DataFrame) -> None:
     groups = {
         None if pd.isna(endpoint) else endpoint: plane(group)
@@ -190,25 +209,55 @@ SELECT * FROM {sql.windows(sql.EVENTS, "endpoint")} WHERE {sql.is_closed(sql.EVE
 """
 
 
-@pytest.mark.parametrize(
-    ("plan", "windows"),
-    [
-        pytest.param(training.endpoint_window_anomalies, STORED_ENDPOINT_WINDOWS, id="stored"),
-        pytest.param(training.stream_endpoint_anomalies, LIVE_ENDPOINT_WINDOWS, id="live"),
-    ],
-)
-def test_endpoint_windows_are_scored_by_their_own_endpoints_model(spark, data_dir, plan, windows):
-    models = training.endpoint_anomaly_models(spark, data_dir).collect()
-    centres = {model.endpoint: json.loads(model.centres) for model in models}
-    expected = Counter()
+EARLIER_STORED = f'time_window.end <= TIMESTAMP_NTZ "{HISTORY_DAY.start}"'
+EARLIER_LOGGED = f"""time_window.end <= TIMESTAMP_NTZ "{HISTORY_DAY.end}"
+    AND time_window.start >= TIMESTAMP_NTZ "{HISTORY_DAY.end - timedelta(7)}" """
+
+
+@pytest.mark.parametrize("live", [False, True], ids=["stored", "live"])
+def test_endpoint_windows_are_scored_by_their_own_endpoints_model(spark, data_dir, live):
+    data = DataFolder(spark, data_dir)
+    plan, windows, history = (
+        (training.endpoint_window_anomalies, STORED_ENDPOINT_WINDOWS, data.metrics()),
+        (training.stream_endpoint_anomalies, LIVE_ENDPOINT_WINDOWS, window_metrics(data.logs())),
+    )[live]
+    history = history.where(EARLIER_LOGGED if live else EARLIER_STORED)
+    detectors = {detector.endpoint: detector for detector in endpoint_detectors(history).collect()}
+    expected, is_flagged = Counter(), []
     for row in run_sql(data_dir, windows).to_pylist():
-        if row["avg_response_time"] is None or row["endpoint"] not in centres:
-            continue
-        point = np.array([[row[name] for name in FEATURES]])
-        (cluster,), (distance,) = assign(point, centres[row["endpoint"]])
-        if distance > 2:
-            expected[to_six_places([*row.values(), cluster, distance])] += 1
-    assert expected and Counter(map(to_six_places, plan(spark, data_dir).collect())) == expected
+        own = detectors.get(row["endpoint"])
+        if own is None:
+            expected[to_six_places([*row.values(), None, None, None, "no_model"])] += 1
+        elif row["avg_response_time"] is not None:
+            point = np.array([[row[name] for name in FEATURES]]) / [own.count_unit, own.time_unit]
+            (cluster,), (distance,) = assign(point, json.loads(own.centres))
+            is_flagged.append(distance > own.threshold)
+            listed = to_six_places([*row.values(), cluster, distance, own.threshold, "anomaly"])
+            expected[listed] += int(is_flagged[-1])
+    assert expected and sum(is_flagged) <= 0.05 * len(is_flagged)
+    assert Counter(map(to_six_places, plan(spark, data_dir).collect())) == expected
+
+
+def test_endpoint_detectors_flag_planted_spikes_and_few_normal_windows(spark, as_if_large):
+    rng = np.random.default_rng(4)
+
+    def metrics(count: int, *planted: tuple):
+        normal = [
+            (f"/{load}", int(rng.poisson(load)) + 1, speed * rng.lognormal(0, 0.2))
+            for load, speed in [(2, 0.2), (40, 4.0), (5000, 0.5)]
+            for _ in range(count)
+        ]
+        window = {"time_window": {"start": at("10:00"), "end": at("10:05")}}
+        rows = [window | dict(zip(("endpoint", *FEATURES), row)) for row in [*normal, *planted]]
+        return frame(spark, rows, METRICS_SCHEMA)
+
+    planted = {("/2", 40, 0.2): "anomaly", ("/5000", 5000, 2.0): "anomaly"}
+    planted |= {("/rare", 1, 1.0): "no_model", (None, 1, None): "no_model"}
+    detectors = endpoint_detectors(metrics(300, ("/rare", 1, 1.0)))
+    listed = endpoint_anomalies(metrics(500, *planted), detectors)
+    verdicts = {row[:3]: row[3] for row in rows_of(listed, "endpoint", *FEATURES, "verdict")}
+    assert planted.items() <= verdicts.items()
+    assert len(verdicts) - len(planted) < 0.05 * 1500
 
 
 def to_six_places(row) -> tuple:
