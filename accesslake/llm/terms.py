@@ -21,14 +21,14 @@ from accesslake.llm.words import Words
 from accesslake.sources.shipping import ship_library
 from accesslake.sources.storage import checkpointed
 
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = range(4, 8)
 # The term that stands for every word without a chosen term. With it, a vector tells one telling
 # word in a long text from one in a short text, and any text with words has neighbours.
 OTHER_WORDS = "<other>"
 
 _WORD = re.compile(r"\w+")
 _MIN_HOLDERS = 3
-_MIN_ODDS_RATIO = 10
+_MIN_ODDS_RATIO = 20
 _TERMS_PER_TALLY = 300_000
 
 
@@ -41,7 +41,10 @@ def _words(piece: bytes) -> list[str]:
 
 
 class Vocabulary:
-    """Numbers the chosen terms from 1, and counts them in texts. Number 0 is `OTHER_WORDS`."""
+    """Numbers the chosen terms from 1, and counts them in texts. Number 0 is `OTHER_WORDS`.
+
+    A word counts once, for the first of its terms.
+    """
 
     def __init__(self, terms: Sequence[str]) -> None:
         self.terms = [OTHER_WORDS, *terms]
@@ -54,10 +57,8 @@ class Vocabulary:
         number_of = {term: number for number, term in enumerate(self.terms)}.get
 
         def numbers(piece: bytes) -> list[int]:
-            found = []
-            for word in _words(piece):
-                found += list(filter(None, map(number_of, word_terms(word)))) or [0]
-            return found
+            each = (filter(None, map(number_of, word_terms(word))) for word in _words(piece))
+            return [min(chosen, default=0) for chosen in each]
 
         return PieceCache(lambda pieces: map(numbers, pieces))
 
