@@ -7,8 +7,10 @@ has been measured against the session's `spark.accesslake.broadcastLimitBytes`.
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -23,6 +25,7 @@ _FIELD_OVERHEAD = 8
 
 _MAX_SALTS = 256
 _FREQUENT_SHARE = 0.1
+_MIN_SHARE_ROWS = 50
 
 # The Bloom filter has 2^20 words of 64 bits. A key sets three bits of one word.
 _FILTER_WORD_BITS = 20
@@ -81,28 +84,30 @@ def lookup_join(
     return salted_join(rows, table, keys, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner or left join to a large table, in which each hot key of `rows` is split over tasks.
 
-    A key gets one share for every tenth of an average task that its rows fill, and its rows of
-    `table` are copied to each share. At most ten keys per shuffle partition can have several
-    shares, which bounds the broadcast.
+    It first counts the keys of `rows`. A key gets one share for every tenth of an average task
+    that it fills, and its rows of `table` are copied to each share. At most ten keys per shuffle
+    partition can have several shares, which bounds what is collected and broadcast.
     """
-    counts = rows.groupBy(*keys).count()
-    tasks = shuffle_partitions(rows.sparkSession)
-    share = F.greatest(counts.agg(F.sum("count")).scalar() * _FREQUENT_SHARE / tasks, F.lit(1))
-    hot = (
-        counts.where(F.col("count") > share)
-        .groupBy(F.xxhash64(*keys).alias("_hot_key"))
-        .agg(F.max("count").alias("_rows"))
-        .select("_hot_key", F.ceil(F.col("_rows") / share).cast("int").alias("_shares"))
-    )
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    most_hot, seen = round(shuffle_partitions(rows.sparkSession) / _FREQUENT_SHARE), Observation()
+    counts = rows.groupBy(key).count().observe(seen, F.sum("count").alias("rows"))
+    frequent = counts.orderBy(F.desc("count")).take(most_hot)
+    share = max(_MIN_SHARE_ROWS, seen.get["rows"] / most_hot if frequent else 0)
+    hot = [{"_hot": value, "_shares": ceil(n / share)} for value, n in frequent if n > share]
+    if not hot:
+        return null_safe_join(rows, table.hint("merge"), keys, how)
+
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(hot)))
     shares = F.coalesce("_shares", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        key = F.xxhash64(*(F.col(key).cast(counts.schema[key].dataType) for key in keys))
-        marked = side.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_shares")
+        marked = side.join(hot_keys, key == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_shares")
 
     plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     spread = salted(rows, F.when(shares > 1, F.pmod(F.hash(*plain), shares)).otherwise(0))
@@ -168,7 +173,8 @@ def split_busiest(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """
     counts = rows.groupBy(key).count()
     average_task = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
-    frequent = counts.where(F.col("count") > average_task * _FREQUENT_SHARE).select(key)
+    is_frequent = F.col("count") > average_task * _FREQUENT_SHARE
+    frequent = checkpointed(counts.where(is_frequent).select(key))
     return (
         null_safe_join(rows, F.broadcast(frequent), [key], "left_semi"),
         null_safe_join(rows, F.broadcast(frequent), [key], "left_anti"),

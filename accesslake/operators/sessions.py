@@ -9,6 +9,7 @@ from accesslake.functions.measures import load_and_speed
 from accesslake.functions.times import window_start
 from accesslake.operators.joins import split_busiest
 from accesslake.operators.running import with_run_start
+from accesslake.sources.storage import checkpointed
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -40,13 +41,17 @@ def _sessions_by_sorting(logs: DataFrame, gap: timedelta) -> DataFrame:
 
 def _sessions_by_slots(logs: DataFrame, gap: timedelta) -> DataFrame:
     """Cut time into slots as long as the gap, in which no visit can end, and sort only those."""
-    per_endpoint = logs.groupBy("ip", window_start("timestamp", gap).alias("slot"), "endpoint").agg(
-        F.count("*").alias("requests"),
-        F.count("response_time").alias("timed"),
-        F.sum("response_time").alias("time_sum"),
+    per_endpoint = checkpointed(
+        logs.groupBy("ip", window_start("timestamp", gap).alias("slot"), "endpoint").agg(
+            F.count("*").alias("requests"),
+            F.count("response_time").alias("timed"),
+            F.sum("response_time").alias("time_sum"),
+            F.min("timestamp").alias("since"),
+            F.max("timestamp").alias("until"),
+        )
     )
-    slots = logs.groupBy("ip", window_start("timestamp", gap).alias("slot")).agg(
-        F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    slots = per_endpoint.groupBy("ip", "slot").agg(
+        F.min("since").alias("first"), F.max("until").alias("last")
     )
     slots = with_run_start(slots, "session_start", ["ip"], "first", "last", gap)
     return (
