@@ -1,3 +1,3 @@
 """HTTP access-log analytics on Spark: ingest, metrics, data quality and anomaly detection."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -20,6 +20,8 @@ HELP = {
     "logs_path": "the logs table",
     "metrics_path": "the metrics table",
     "quarantine_path": "the table of what is set aside",
+    "resent_path": "the table of the messages that were repaired and sent again",
+    "report_path": "the table of the files that have unreadable rows",
     "source_path": "Parquet files of typed log rows",
     "output_path": "the folder that the job writes to",
     "lake_path": "the folder that holds all tables and checkpoints of the chain",
@@ -43,16 +45,17 @@ HELP = {
     "positions": "also store each message's partition and offset",
     "lateness": "how long after its end a window still takes events",
     "retrain_every": "how far the model may fall behind the scored windows",
-    "background": "keep scoring with the old model while the new one is fitted",
+    "wait_for_refits": "hold scoring up while a new model is fitted, for a repeatable run",
     # Time
     "end": "when the look-back ends, by default now",
     "hours": "how many hours to look back",
+    "retention_hours": "how many hours of requests to keep",
     "day": "the UTC date to rebuild",
     "length": "the length of a window",
     "slide": "the time between the starts of two windows",
     "gap": "the longest pause within a visit",
     "allowance_seconds": "the lateness allowances to compare",
-    "run_time": "the time to stamp the run with, by default now",
+    "run_time": "the time of the run, by default now",
     "after": "take only the windows that end later than this",
     "until": "take only the windows that end no later than this",
     # Upkeep of tables and files

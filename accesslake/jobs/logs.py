@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslake.functions.messages import is_junk
+from accesslake.functions.times import epoch_micros, from_epoch_micros
 from accesslake.operators.dedupe import distinct_requests, missing_requests
 from accesslake.operators.parsing import (
     as_message_values,
@@ -26,14 +27,11 @@ from accesslake.sources.catalog import (
 )
 from accesslake.sources.routed import RoutedTables, replayed_logs
 from accesslake.sources.storage import require_separate
-from accesslake.sources.table import Table, partition_values
+from accesslake.sources.table import Table, write_table
 from accesslake.sources.topics import Topic, WritableTopic
 
 _log = logging.getLogger(__name__)
 
-# Up to this many dates, a task may write a file for each without the files getting too small.
-_FEW_DATES = 8
-
 
 def build_logs(spark: SparkSession, raw_path: str, logs_path: str, quarantine_path: str) -> Table:
     """Make the typed logs table from the raw table, and set the junk aside.
@@ -55,19 +53,23 @@ def import_logs(spark: SparkSession, source_path: str, logs_path: str) -> Table:
     return logs_table(spark, logs_path).overwrite(with_log_date(read_logs(spark, source_path)))
 
 
-def merge_logs(rows: DataFrame, logs_path: str, batch: str) -> Table:
+def merge_logs(rows: DataFrame, logs_path: str, batch: str, hourly: bool = False) -> Table:
     """Insert each request of `rows` that the logs table lacks, once, marked with the `batch` name.
 
-    Stored rows are never rewritten, and only the dates in `rows` are read. A repeated merge finds
-    nothing missing, and an interrupted one finds exactly what it hadn't yet added.
+    Stored rows are never rewritten. Only the folders that `rows` fall in are listed, and of those
+    only the pages within the times of `rows` are read. A repeated merge finds nothing missing, and
+    an interrupted one finds exactly what it hadn't yet added.
 
-    `rows` is read three times, so cache it if it costs more than a scan.
+    `rows` is read several times, so cache it if it costs more than a scan.
     """
-    table = merged_logs_table(rows.sparkSession, logs_path).ensure_exists()
-    dates = partition_values(with_log_date(rows), "log_date")
-    _log.info("merging batch %s into %d dates of %s", batch, len(dates), logs_path)
-    missing = with_log_date(missing_requests(rows, table.read_partitions(dates)))
-    return table.append(table.rebalanced(missing.withColumn("merged_by", F.lit(batch))))
+    table, time = merged_logs_table(rows.sparkSession, logs_path, hourly), F.col("timestamp")
+    folders = table.ensure_exists().folders_of(with_log_date(rows))
+    _log.info("merging batch %s into %d folders of %s", batch, len(folders), logs_path)
+    extent = rows.agg(epoch_micros(F.min(time)), epoch_micros(F.max(time))).first()
+    first, last = (from_epoch_micros(F.lit(end or 0)) for end in extent)
+    held = table.read_partitions(folders).where(time.isNull() | time.between(first, last))
+    missing = with_log_date(missing_requests(rows, held)).withColumn("merged_by", F.lit(batch))
+    return table.append(table.rebalanced(missing).sortWithinPartitions(*table.folder_columns, time))
 
 
 def merge_raw(spark: SparkSession, raw_path: str, logs_path: str, batch: str) -> Table:
@@ -90,15 +92,8 @@ def backfill_day(spark: SparkSession, topic: Topic, logs_path: str, day: date) -
 def dedupe_logs(spark: SparkSession, logs_path: str, output_path: str) -> DataFrame:
     """Write a logs table that has each request once, with its former number of `copies`."""
     require_separate(spark, logs_path, output_path)
-    logs = read_logs(spark, logs_path)
-    requests = with_log_date(distinct_requests(logs))
-    table = Table(spark, output_path, requests.schema, ("log_date",))
-    # The aggregation leaves rows of every date in every task. Regrouping them takes a second
-    # shuffle of the whole table, which is worth it only for a long history.
-    dated = logs if "log_date" in logs.columns else with_log_date(logs)
-    if len(partition_values(dated, "log_date")) > _FEW_DATES:
-        requests = table.rebalanced(requests)
-    return table.overwrite(requests).read()
+    requests = with_log_date(distinct_requests(read_logs(spark, logs_path)))
+    return write_table(requests, output_path, "log_date")
 
 
 def replay_topic(spark: SparkSession, topic: Topic, output_path: str) -> RoutedTables:

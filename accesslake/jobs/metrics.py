@@ -13,9 +13,9 @@ from accesslake.operators.trends import daily_metrics, hourly_metrics
 from accesslake.operators.windows import WINDOW_LENGTH, add_metrics, window_metrics
 from accesslake.session import temporary_settings
 from accesslake.sources.catalog import metrics_table, raw_table, read_logs, read_metrics
-from accesslake.sources.journal import apply_once
+from accesslake.sources.journal import Batch, apply_once
 from accesslake.sources.storage import cached, require_separate
-from accesslake.sources.table import Table, partition_values, write_table
+from accesslake.sources.table import Table, write_table
 
 
 def build_metrics(
@@ -31,22 +31,25 @@ def build_metrics(
 
 
 def upsert_metrics(
-    logs: DataFrame, metrics_path: str, batch: str, length: timedelta = WINDOW_LENGTH
+    logs: DataFrame,
+    metrics_path: str,
+    batch: Batch,
+    length: timedelta = WINDOW_LENGTH,
+    hourly: bool = False,
 ) -> Table:
     """Count the requests of `logs` into the metrics table, however late they are.
 
-    Only the dates that they fall on are read and rewritten. A `batch` name is counted once, no
-    matter how often it is applied or where an earlier attempt stopped.
+    Only the folders that they fall in are read and rewritten. A `batch` is counted once, no matter
+    how often it is applied or where an earlier attempt stopped.
     """
-    table = metrics_table(logs.sparkSession, metrics_path)
+    table = metrics_table(logs.sparkSession, metrics_path, hourly)
     addition = window_metrics(logs, length)
 
-    def updated_dates() -> DataFrame:
-        stored = table.read_partitions(partition_values(addition, "window_date"))
-        return add_metrics(stored, addition, batch)
+    def updated_folders() -> DataFrame:
+        return add_metrics(table.read_partitions(table.folders_of(addition)), addition, str(batch))
 
     with cached(addition):
-        apply_once(table, batch, updated_dates)
+        apply_once(table, batch, updated_folders)
     return table
 
 

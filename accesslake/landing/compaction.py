@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from accesslake.functions.times import HOUR, floor_time
-from accesslake.landing.folder import LandingFolder, merged_schema
+from accesslake.landing.folder import EXACT_NAMES, LandingFolder, file_parts
 from accesslake.operators.joins import lookup_join
 from accesslake.schema import with_columns
+from accesslake.session import temporary_settings
 from accesslake.sources.storage import checkpointed, require_separate
 from accesslake.sources.table import Table, write_table
 
@@ -30,14 +31,20 @@ def compact(
 ) -> Compaction:
     """Rewrite a folder's many small files as a few large ones, partitioned by `landed_hour`.
 
-    An hour gets one file per `target_file_bytes` of its sources, each written by its own task. The
-    folder isn't changed, and unreadable files are listed in the table's subfolder `_skipped/files`.
-    A rerun replaces the table. The job fails if it wrote fewer rows than the footers promise.
+    An hour gets one file per `target_file_bytes` of its sources. The task that writes a file reads
+    its sources itself, so no row is shuffled. The folder isn't changed, and unreadable files are
+    listed in the table's subfolder `_skipped/files`. A rerun replaces the table. The job fails if
+    it wrote fewer rows than the footers promise.
+
+    Every column is kept under its exact name. If two differ only in case, readers of the table
+    need `spark.sql.caseSensitive`.
     """
     require_separate(folder.spark, folder.path, output_path)
     landed_hour = floor_time(F.col("modified_at"), HOUR)
     footers = checkpointed(folder.footers().withColumn("landed_hour", landed_hour))
-    schema = merged_schema(footers)
+    schema = folder.merged_schema(footers)
+    if "landed_hour" in schema.names:
+        raise ValueError("some files have a column landed_hour, which the new table needs itself")
     table_schema = with_columns(schema, landed_hour=TimestampNTZType())
     table = Table(folder.spark, output_path, table_schema, ("landed_hour",))
 
@@ -45,23 +52,24 @@ def compact(
     hours = sources.groupBy("landed_hour").agg(
         F.count("*").alias("source_files"),
         F.sum("row_count").alias("source_rows"),
-        F.ceil(F.sum("size_bytes") / target_file_bytes).alias("_shards"),
+        F.ceil(F.sum("size_bytes") / target_file_bytes).alias("shards"),
     )
-    expected_rows, shards = hours.agg(F.zeroifnull(F.sum("source_rows")), F.sum("_shards")).first()
-    routes = sources.join(hours, "landed_hour").select("file_path", "landed_hour", "_shards")
+    expected_rows, shards = hours.agg(F.zeroifnull(F.sum("source_rows")), F.sum("shards")).first()
+    parts = file_parts(lookup_join(sources, hours, ["landed_hour"]), target_file_bytes)
+    shard = F.pmod(F.hash("file_path") + F.col("part"), "shards")
+    parts = parts.repartition(shards or 1, "landed_hour", shard)
+    rows = folder.read(schema, parts.select("file_path", "part", "parts", "landed_hour"))
 
-    # A row's shard depends only on where it came from, so a retried task makes the same choice.
-    rows = folder.read(schema).withColumn("_row", F.col("_metadata.row_index"))
-    shard = F.pmod(F.xxhash64("file_path", "_row"), "_shards")
-    rows = lookup_join(rows, routes, ["file_path"]).repartition(shards or 1, "landed_hour", shard)
     written = Observation()
-    table.overwrite(rows.observe(written, F.count("*").alias("rows")))
+    with temporary_settings(folder.spark, EXACT_NAMES):
+        rows = rows.where(F.col("lost_rows").isNull()).select("row.*", "landed_hour")
+        table.overwrite(rows.observe(written, F.count("*").alias("rows")))
+        summary = checkpointed(_summary(table, hours))
     if written.get["rows"] != expected_rows:
         raise RuntimeError(f"could read only {written.get['rows']} of {expected_rows} landed rows")
 
     unreadable = footers.where(F.col("row_count").isNull()).select("file_path", "size_bytes")
-    skipped = write_table(unreadable, f"{output_path}/_skipped/files")
-    return Compaction(table, skipped, _summary(table, hours))
+    return Compaction(table, write_table(unreadable, f"{output_path}/_skipped/files"), summary)
 
 
 def _summary(table: Table, hours: DataFrame) -> DataFrame:

@@ -1,39 +1,42 @@
 """A landing folder, seen as a table of files and as a table of rows."""
 
-from fnmatch import fnmatchcase
+from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from accesslake.functions.times import from_epoch_micros
-from accesslake.landing import peek
+from accesslake.landing.peek import FolderReader, read_group
 from accesslake.schema import RAW_SCHEMA, columns, with_columns
-from accesslake.sources.storage import Location
-from accesslake.sources.table import as_pattern
+from accesslake.session import temporary_settings
+from accesslake.sources.shipping import ship_library
+from accesslake.sources.storage import Location, checkpointed
+from accesslake.sources.table import literal_path
 
 DATA_FILE_PATTERN = "part-*.parquet"
+EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
-_FILES_PER_TASK = 500
+_TASK_BYTES = 128 * 1024 * 1024
+# Opening a file costs about as much as reading this many bytes of it.
+_OPEN_BYTES = 512 * 1024
+_BATCH_ROWS = 10_000
 _FOOTER = columns(
     row_count=LongType(), columns=ArrayType(columns(name=StringType(), type=StringType()))
 )
 
-# Send the task-side code along with the tasks, so that executors need not have the package.
-cloudpickle.register_pickle_by_value(peek)
-
 
 class LandingFolder:
     """The data files of a folder: those directly in it whose names match `pattern`.
 
-    Only the names are listed in one place, as in any Spark scan. The files are opened in tasks.
+    One task lists the names, since a store hands them out in order. Many tasks open the files.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = DATA_FILE_PATTERN) -> None:
+        ship_library(spark)
         self.spark = spark
         self.path = path
         self.pattern = pattern
@@ -41,68 +44,111 @@ class LandingFolder:
 
     def files(self) -> DataFrame:
         """`file_path`, `size_bytes` and `modified_at`. Spark's own listing omits empty files."""
-        file_system, folder = peek.resolve(self.uri)
-        found = [
-            entry
-            for entry in file_system.get_file_info(FileSelector(folder))
-            if entry.is_file and fnmatchcase(entry.base_name, self.pattern)
-        ]
-        listing = pa.table(
-            {
-                "file_path": pa.array([entry.base_name for entry in found], pa.string()),
-                "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
-                "modified_at": pa.array([entry.mtime_ns // 1000 for entry in found], pa.int64()),
-            }
+        uri, pattern = self.uri, self.pattern
+        listing = self.spark.range(1, numPartitions=1).mapInArrow(
+            lambda _: iter([FolderReader(uri).listing(pattern)]),
+            "file_path string, size_bytes long, modified_at long",
         )
-        files = self.spark.createDataFrame(listing).repartition(len(found) // _FILES_PER_TASK + 1)
-        return files.withColumn("modified_at", from_epoch_micros(F.col("modified_at")))
+        return checkpointed(listing.withColumn("modified_at", from_epoch_micros(F.col("modified_at"))))
 
     def footers(self) -> DataFrame:
         """`files` with each one's `row_count` and `columns`, which are null if it is unreadable."""
-        uri = self.uri
-        arrow_type = to_arrow_type(_FOOTER)
+        uri, arrow_type = self.uri, to_arrow_type(_FOOTER)
 
         @F.arrow_udf(_FOOTER)
         def footer(names: pa.Array) -> pa.Array:
-            return pa.array(list(peek.read_footers(uri, names.to_pylist())), arrow_type)
+            return pa.array(map(FolderReader(uri).footer, names.to_pylist()), arrow_type)
 
         # Marked as nondeterministic, it runs once and is not copied into later filters.
-        files = self.files().withColumn("footer", footer.asNondeterministic()("file_path"))
+        files = _dealt(self.files()).withColumn("footer", footer.asNondeterministic()("file_path"))
         return files.select("*", "footer.*").drop("footer")
 
     def heads(self, rows: int) -> DataFrame:
-        """The first `rows` of each readable file, numbered by `row_position`. No more is read."""
-        head_type = ArrayType(RAW_SCHEMA)
-        uri = self.uri
-        arrow_type = to_arrow_type(head_type)
-
-        @F.arrow_udf(head_type)
+        """The first `rows` of each file, as far as they are sound, numbered by `row_position`."""
+        uri, schema = self.uri, to_arrow_schema(RAW_SCHEMA)
+
+        def leading_rows(reader: FolderReader, name: str) -> Iterator[dict]:
+            with reader.open(name) as file:
+                for group in range(file.num_row_groups if file else 0):
+                    missing = file.metadata.row_group(group).num_rows
+                    for batch in read_group(file, group, schema, rows):
+                        missing -= len(batch)
+                        yield from batch.to_pylist()
+                    if missing:
+                        return
+
+        @F.arrow_udf(ArrayType(RAW_SCHEMA))
         def head(names: pa.Array) -> pa.Array:
-            return pa.array(list(peek.read_heads(uri, names.to_pylist(), rows)), arrow_type)
+            reader = FolderReader(uri)
+            each = [list(islice(leading_rows(reader, name), rows)) for name in names.to_pylist()]
+            return pa.array(each, pa.list_(pa.struct(schema)))
 
-        numbered = self.files().select("file_path", F.posexplode(head("file_path")))
+        numbered = _dealt(self.files()).select("file_path", F.posexplode(head("file_path")))
         return numbered.select("file_path", (F.col("pos") + 1).alias("row_position"), "col.*")
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The rows of all readable files, each with its `file_path`. Columns are found by name."""
-        # A recursive lookup keeps Spark from taking subfolders for partitions. Their files are
-        # then pruned from the scan by path, before they are opened. Given a pattern, Spark reads
-        # the files that are there, not those that a streaming sink's log says should be.
-        reader = self.spark.read.schema(schema).options(
-            pathGlobFilter=self.pattern, recursiveFileLookup=True, ignoreCorruptFiles=True
-        )
-        depth = F.regexp_count("_metadata.file_path", F.lit("/[^/]"))
-        own_depth = F.regexp_count(F.lit(self.uri), F.lit("/[^/]")) + 1
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        rows = reader.parquet(as_pattern(self.path)).where(depth == own_depth)
-        return rows.select(name.alias("file_path"), "*")
-
-
-def merged_schema(footers: DataFrame) -> StructType:
-    """The ingest schema, followed by the other columns that any of the files has."""
-    found = sorted(footers.select(F.inline("columns")).distinct().collect())
-    types = dict(found)
-    if len(types) < len(found):
-        clashing = sorted({name for name, data_type in found if types[name] != data_type})
-        raise ValueError(f"the files disagree on the type of {', '.join(clashing)}")
-    return with_columns(RAW_SCHEMA, **{name: DataType.fromDDL(ddl) for name, ddl in types.items()})
+    def read(self, schema: StructType, parts: DataFrame | None = None) -> DataFrame:
+        """Each row as the struct `row`, after the columns of its part; by default of all files.
+
+        Where rows can't be read, or don't fit `schema`, one row has their number as `lost_rows`
+        instead. Each task reads the `file_parts` that it holds.
+        """
+        parts = _dealt(file_parts(self.files()), "part_bytes") if parts is None else parts
+        result_type = with_columns(parts.schema, row=schema, lost_rows=LongType())
+        uri, rows_schema, result = self.uri, to_arrow_schema(schema), to_arrow_schema(result_type)
+
+        def labelled(part: dict, rows: pa.Array, lost: int | None = None) -> pa.RecordBatch:
+            labels = [pa.repeat(pa.scalar(part[name], result.field(name).type), len(rows)) for name in part]
+            return pa.record_batch([*labels, rows, pa.repeat(pa.scalar(lost, pa.int64()), len(rows))], result)
+
+        def read_part(reader: FolderReader, part: dict) -> Iterator[pa.RecordBatch]:
+            with reader.open(part["file_path"]) as file:
+                for group in range(part["part"], file.num_row_groups if file else 0, part["parts"]):
+                    missing = file.metadata.row_group(group).num_rows
+                    for batch in read_group(file, group, rows_schema, _BATCH_ROWS):
+                        missing -= len(batch)
+                        yield labelled(part, batch.to_struct_array())
+                    if missing:
+                        yield labelled(part, pa.nulls(1, pa.struct(rows_schema)), missing)
+
+        def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reader = FolderReader(uri)
+            for batch in batches:
+                for part in batch.to_pylist():
+                    yield from read_part(reader, part)
+
+        return parts.mapInArrow(read_parts, result_type)
+
+    def merged_schema(self, footers: DataFrame) -> StructType:
+        """The ingest schema, followed by the other columns that any of the files has.
+
+        Each column gets the type that Spark's own reader gives it in one of the files.
+        """
+        kinds = footers.select("file_path", F.inline("columns")).groupBy("name", "type")
+        examples = sorted(kinds.agg(F.min("file_path")).collect())
+        with temporary_settings(self.spark, EXACT_NAMES):
+            schemas = {
+                file: self.spark.read.parquet(literal_path(f"{self.path}/{file}")).schema
+                for file in {file for _, _, file in examples}
+            }
+        types = {name: schemas[file][name].dataType for name, _, file in examples}
+        clashing = {name for name, _, file in examples if schemas[file][name].dataType != types[name]}
+        if clashing:
+            raise ValueError(f"the files disagree on the type of {', '.join(sorted(clashing))}")
+        return with_columns(RAW_SCHEMA, **types)
+
+
+def file_parts(files: DataFrame, part_bytes: int = _TASK_BYTES) -> DataFrame:
+    """Cut each file into `parts` of about `part_bytes`. Part number `part` has every n-th row group."""
+    parts = F.greatest(F.ceil(F.col("size_bytes") / part_bytes), F.lit(1))
+    return files.select(
+        "*",
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+        parts.alias("parts"),
+        (F.col("size_bytes") / parts).alias("part_bytes"),
+    ).drop("size_bytes", "modified_at")
+
+
+def _dealt(files: DataFrame, read_bytes: str = "0") -> DataFrame:
+    """Spread files over as many tasks as opening them, and reading `read_bytes` of each, needs."""
+    work = files.agg(F.sum(F.expr(read_bytes) + _OPEN_BYTES)).first()[0] or 0
+    return files.repartition(int(work // _TASK_BYTES) + 1)

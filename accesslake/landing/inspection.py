@@ -1,22 +1,29 @@
 """What has landed in a folder. An unreadable file never stops any of this."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from accesslake.landing.folder import LandingFolder, merged_schema
+from accesslake.landing.folder import LandingFolder
 from accesslake.schema import LOG_FIELDS
-from accesslake.sources.storage import checkpointed
+from accesslake.sources.storage import checkpointed, require_separate
+from accesslake.sources.table import write_table
+
+_log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 
+_FILES_PER_WARNING = 100
+
 
 def inspect_files(folder: LandingFolder) -> DataFrame:
     """Check each data file: its size, its rows, and whether it is 'ok', 'empty' or 'unreadable'.
 
-    Only footers are read, so the cost goes by the number of files and not by their size.
+    Only footers are read, so the cost goes by the number of files and not by their size. Damage
+    inside a complete file shows when `union_files` reads it.
     """
     rows = F.col("row_count")
     state = F.when(rows > 0, "ok").when(rows == 0, "empty").otherwise("unreadable")
@@ -47,10 +54,22 @@ def preview_files(folder: LandingFolder, rows: int = PREVIEW_ROWS) -> DataFrame:
     return heads.withColumn("in_folder_head", place <= last_of_head.scalar())
 
 
-def union_files(folder: LandingFolder, schema: StructType | None = None) -> DataFrame:
+def union_files(
+    folder: LandingFolder, schema: StructType | None = None, report_path: str | None = None
+) -> DataFrame:
     """Read all readable data files as one table, each row with its `file_path`.
 
-    Columns are matched by name and are null where a file lacks them. Without a `schema`, there is
-    one for every column that any file has.
+    Columns are matched by their exact names and are null where a file lacks them. Without a
+    `schema`, there is one for every column that any file has. A file that gives fewer rows than its
+    footer promises is named in a warning, and with `report_path` in a table of `lost_rows`.
     """
-    return folder.read(schema or merged_schema(folder.footers()))
+    schema = schema or folder.merged_schema(folder.footers())
+    read = checkpointed(folder.read(schema).select("file_path", "row", "lost_rows"))
+    losses = read.dropna(subset="lost_rows")
+    short = losses.groupBy("file_path").agg(F.sum("lost_rows").alias("lost_rows"))
+    if report_path:
+        require_separate(folder.spark, folder.path, report_path)
+        short = write_table(short, report_path)
+    if named := dict(short.orderBy("file_path").take(_FILES_PER_WARNING)):
+        _log.warning("%d files have rows that can't be read, such as %s", short.count(), named)
+    return read.where(F.col("lost_rows").isNull()).select("file_path", "row.*")

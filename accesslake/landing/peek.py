@@ -1,54 +1,97 @@
-"""Reading just the footer or the first rows of a Parquet file, inside a task.
+"""Listing a folder and opening its Parquet files one by one, inside tasks.
 
-Spark's reader can skip a broken file, but can't say which it skipped or what columns one file has.
+Spark's reader can skip a broken file, but can't say which it skipped, how much of it, or what
+columns it has. It also takes a failing store for a broken file, and `IP` for `ip`.
 """
 
-from collections.abc import Iterator
+import io
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyarrow.fs import FileSelector, FileSystem
+
+# What Arrow raises for content that it can't decode. Failures of the store never reach it as these.
+_DAMAGE = (OSError, pa.ArrowInvalid, pa.ArrowNotImplementedError, pa.ArrowTypeError, UnicodeError)
+
+
+class StorageError(RuntimeError):
+    """The store failed to deliver a file's bytes. It fails the task, so that Spark retries it."""
+
+
+class _Source(io.RawIOBase):
+    """A file whose read failures can be told from damage in its content."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file = file
+
+    def _call(self, operation: Callable, *arguments: int):
+        try:
+            return operation(*arguments)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int | None = None) -> bytes:
+        return self._call(self._file.read, size)
+
+    def seek(self, position: int, whence: int = io.SEEK_SET) -> int:
+        return self._call(self._file.seek, position, whence)
 
 
 def resolve(folder_uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
 
 
-def _open(source: pa.NativeFile) -> pq.ParquetFile | None:
-    """None if the content isn't Parquet. A storage failure is raised, so the task is retried."""
-    try:
-        return pq.ParquetFile(source)
-    except pa.ArrowInvalid:
-        return None
-    except OSError as error:
-        if "thrift" in str(error).lower():
-            return None
-        raise
-
-
-def read_footers(folder_uri: str, names: list[str]) -> Iterator[dict]:
-    """For each file its row count and columns, both null if it isn't a complete Parquet file."""
-    file_system, folder = resolve(folder_uri)
-    for name in names:
-        with file_system.open_input_file(f"{folder}/{name}") as source:
-            file = _open(source)
+class FolderReader:
+    """One task's access to the files directly in a folder."""
+
+    def __init__(self, folder_uri: str) -> None:
+        self.file_system, self._folder = resolve(folder_uri)
+
+    def listing(self, pattern: str) -> pa.RecordBatch:
+        """Name, size and modification time in microseconds of the files that match."""
+        entries = self.file_system.get_file_info(FileSelector(self._folder))
+        found = [entry for entry in entries if entry.is_file and fnmatchcase(entry.base_name, pattern)]
+        return pa.record_batch(
+            {
+                "file_path": pa.array([entry.base_name for entry in found], pa.string()),
+                "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
+                "modified_at": pa.array([entry.mtime_ns // 1000 for entry in found], pa.int64()),
+            }
+        )
+
+    @contextmanager
+    def open(self, name: str) -> Iterator[pq.ParquetFile | None]:
+        """The file, or None if it isn't a complete Parquet file."""
+        with self.file_system.open_input_file(f"{self._folder}/{name}") as source:
+            file = None
+            with suppress(*_DAMAGE):
+                file = pq.ParquetFile(_Source(source), coerce_int96_timestamp_unit="us")
+            yield file
+
+    def footer(self, name: str) -> dict:
+        """A file's row count and columns, with their types as Arrow names them; none if unreadable."""
+        with self.open(name) as file:
             if file is None:
-                yield {}
-                continue
-            fields = from_arrow_schema(file.schema_arrow, prefer_timestamp_ntz=True)
-            columns = [{"name": each.name, "type": each.dataType.simpleString()} for each in fields]
-            yield {"row_count": file.metadata.num_rows, "columns": columns}
-
-
-def read_heads(folder_uri: str, names: list[str], rows: int) -> Iterator[list[dict]]:
-    """For each complete Parquet file its first `rows` rows, in stored order."""
-    file_system, folder = resolve(folder_uri)
-    for name in names:
-        with file_system.open_input_file(f"{folder}/{name}") as source:
-            file, head = _open(source), []
-            for batch in file.iter_batches(rows, use_threads=False) if file else ():
-                head += batch.to_pylist()
-                if len(head) >= rows:
-                    break
-            yield head[:rows]
+                return {}
+            columns = [{"name": field.name, "type": str(field.type)} for field in file.schema_arrow]
+            return {"row_count": file.metadata.num_rows, "columns": columns}
+
+
+def read_group(
+    file: pq.ParquetFile, group: int, schema: pa.Schema, batch_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """A row group's rows under `schema`, by exact column names. They end early at any damage."""
+    present = [name for name in schema.names if name in file.schema_arrow.names]
+    with suppress(*_DAMAGE):
+        for batch in file.iter_batches(batch_rows, [group], present, use_threads=False):
+            columns = [
+                batch[name].cast(kind) if name in present else pa.nulls(len(batch), kind)
+                for name, kind in zip(schema.names, schema.types)
+            ]
+            yield pa.record_batch(columns, schema)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslake.functions.measures import floor_div, is_ok, percent
-from accesslake.functions.summaries import Moments, Sums
+from accesslake.functions.summaries import Moments, Sums, statistics_of_moments
 from accesslake.functions.times import DEFAULT_HOURS, EPOCH, HOUR, epoch_micros, micros
 from accesslake.operators.joins import fan_out_join, null_safe_join, row_bytes
 from accesslake.operators.leaders import contender_counts, page_of
-from accesslake.operators.lookback import DEFAULT_LIMIT, statistics_of_moments
+from accesslake.operators.lookback import DEFAULT_LIMIT
 from accesslake.operators.ranges import RANGE, Ranges, summarise_ranges, summarise_ranges_by
 from accesslake.operators.ranking import busiest_ips
 from accesslake.operators.windows import WINDOW_LENGTH

@@ -12,7 +12,7 @@ from accesslake.functions.measures import (
     response_time_statistics,
     status_rates,
 )
-from accesslake.functions.summaries import Moments
+from accesslake.functions.summaries import Moments, statistics_of_moments
 from accesslake.functions.times import EPOCH, MICROSECOND, LookBack, as_utc, time_literal
 from accesslake.operators.joins import null_safe_join
 from accesslake.operators.ranking import busiest_ips, exact_percentile, ranked_values
@@ -145,16 +145,6 @@ def endpoint_response_percentiles(
     return figures.select("endpoint", timed_requests, *statistics_of_moments(), *percentiles)
 
 
-def statistics_of_moments() -> list[Column]:
-    """The columns of `response_time_stats`, from merged `Moments`."""
-    return [
-        F.col("least").alias("min_response_time"),
-        F.col("greatest").alias("max_response_time"),
-        F.col("mean").alias("avg_response_time"),
-        Moments.sample_stddev().alias("stddev_response_time"),
-    ]
-
-
 def user_agent_traffic(logs: DataFrame, look_back: LookBack) -> DataFrame:
     """Report requests, speed, addresses and bytes per user agent, and its share of the traffic."""
     recent = within(logs, look_back)

@@ -10,7 +10,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.functions.measures import load_and_speed, response_time_statistics
+from accesslake.functions.measures import load_and_speed
+from accesslake.functions.summaries import Moments, statistics_of_moments
 from accesslake.functions.times import HOUR, from_instant, interval_text, to_instant
 
 WINDOW_LENGTH = timedelta(minutes=5)
@@ -18,6 +19,10 @@ LATENESS = timedelta(minutes=1)
 
 WINDOW = ("window_start", "window_end")
 
+# Spark's watermark starts at 1970 and drops all that is older. So streams count in a time that is
+# moved on by at least this much, which is also how their progress reports show it.
+_CALENDAR_SHIFT = timedelta(days=730_485)
+
 
 def aggregate_windows(
     logs: DataFrame,
@@ -25,25 +30,44 @@ def aggregate_windows(
     aggregates: Sequence[Column],
     length: timedelta = WINDOW_LENGTH,
     lateness: timedelta = LATENESS,
-    slide: timedelta | None = None,
 ) -> DataFrame:
     """Group by window and `keys`. Rows without a time are in no window.
 
     The result starts with `window_start` and `window_end`. That of a stream also ends with
-    `event_time`, the window's last instant, which carries the watermark on to a further stage.
+    `event_time`, the window's last instant in shifted time, which carries the watermark on to a
+    further stage.
     """
     time = F.col("timestamp")
-    window = F.window(time, interval_text(length), interval_text(slide or length))
     if logs.isStreaming:
-        # State expires by the whole window, and a watermark needs a time with a zone.
-        logs = logs.where(time.isNotNull()).withColumn("timestamp", to_instant(time))
+        # A watermark needs a time with a zone.
+        shifted = to_instant(time + F.lit(_shift(length)))
+        logs = logs.where(time.isNotNull()).withColumn("timestamp", shifted)
         logs = logs.withWatermark("timestamp", interval_text(lateness))
-        grouped = logs.groupBy(window, *keys).agg(*aggregates)
-        start = from_instant(F.col("window.start"))
+    return _per_window(logs, time, keys, aggregates, length, length)
+
+
+def _shift(step: timedelta) -> timedelta:
+    """A whole number of steps, so that shifted windows are still aligned to the clock."""
+    return -(-_CALENDAR_SHIFT // step) * step
+
+
+def _per_window(
+    rows: DataFrame,
+    time: Column,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    length: timedelta,
+    slide: timedelta,
+) -> DataFrame:
+    window = F.window(time, interval_text(length), interval_text(slide))
+    if rows.isStreaming:
+        # State expires by the whole window.
+        grouped = rows.groupBy(window, *keys).agg(*aggregates)
+        start = from_instant(F.col("window.start")) - F.lit(_shift(slide))
         event_time = [F.window_time("window").alias("event_time")]
     else:
         # A batch groups faster by the start alone.
-        grouped = logs.groupBy(window["start"].alias("window_start"), *keys).agg(*aggregates)
+        grouped = rows.groupBy(window["start"].alias("window_start"), *keys).agg(*aggregates)
         start = F.col("window_start")
         event_time = []
     bounds = [start.alias("window_start"), (start + F.lit(length)).alias("window_end")]
@@ -94,9 +118,21 @@ def sliding_response_times(
     slide: timedelta = WINDOW_LENGTH,
     lateness: timedelta = LATENESS,
 ) -> DataFrame:
-    """Response-time statistics of the last `length`, every `slide`."""
-    aggregates = [F.count("*").alias("request_count"), *response_time_statistics()]
-    return aggregate_windows(logs, [], aggregates, length, lateness, slide)
+    """Response-time statistics of the last `length`, every `slide`.
+
+    Requests are summarised once, in panes of one slide, and only the panes are put into each of
+    the windows that overlap there.
+    """
+    if length % slide:
+        raise ValueError("the length of a sliding window must be a multiple of its slide")
+    moments = Moments("response_time")
+    of_rows = [F.count("*").alias("request_count"), *moments.of_rows()]
+    panes = aggregate_windows(logs, [], of_rows, slide, lateness)
+    panes = panes.withColumn("size", F.nullifzero("size"))
+    time = F.col("event_time" if logs.isStreaming else "window_start")
+    merged = [F.sum("request_count").alias("request_count"), *moments.merged()]
+    windows = _per_window(panes, time, [], merged, length, slide)
+    return windows.select(*WINDOW, "request_count", *statistics_of_moments())
 
 
 def with_window_date(windows: DataFrame) -> DataFrame:

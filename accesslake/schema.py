@@ -23,7 +23,7 @@ def columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-def with_columns(schema: StructType, **types: DataType) -> StructType:
+def with_columns(schema: StructType, /, **types: DataType) -> StructType:
     """`schema` with the named columns retyped in place, or added at the end."""
     return columns(**{field.name: field.dataType for field in schema} | types)
 
@@ -118,13 +118,11 @@ TOP_IPS_SCHEMA = columns(
     log_date=DateType(),
 )
 
-# The requests that one micro-batch brought for an hour and address.
-BATCH_COUNTS_SCHEMA = columns(
+HOURLY_COUNTS_SCHEMA = columns(
     hour_start=TimestampNTZType(),
     ip=StringType(),
     request_count=LongType(),
     log_date=DateType(),
-    batch=StringType(),
 )
 
 ANOMALY_SCHEMA = columns(

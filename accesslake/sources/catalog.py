@@ -1,19 +1,21 @@
 """The tables that the jobs keep, and readers for tables that others may have written."""
 
+from dataclasses import replace
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DateType, StringType, StructType, TimestampNTZType
 
 from accesslake.functions.times import LookBack
 from accesslake.schema import (
     ALLOWED_VALUE_SCHEMA,
     ANOMALY_SCHEMA,
-    BATCH_COUNTS_SCHEMA,
     CALL_SCHEMA,
     DATED_LOG_SCHEMA,
     DISTINCT_IPS_SCHEMA,
     ENDPOINT_ANOMALY_SCHEMA,
     EPISODE_SCHEMA,
+    HOURLY_COUNTS_SCHEMA,
     IP_FEATURES_SCHEMA,
     LOG_SCHEMA,
     MESSAGE_SCHEMA,
@@ -41,19 +43,35 @@ def junk_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, with_columns(RAW_SCHEMA, source_file=StringType()))
 
 
-def logs_table(spark: SparkSession, path: str) -> Table:
-    """One row per request, partitioned by the date of its event time."""
-    return Table(spark, path, DATED_LOG_SCHEMA, ("log_date",))
+def early_messages_table(spark: SparkSession, path: str) -> Table:
+    """Messages that are dated too far after their arrival, with that `timestamp`."""
+    schema = with_columns(MESSAGE_SCHEMA, timestamp=TimestampNTZType(), arrival_date=DateType())
+    return Table(spark, path, schema, ("arrival_date",))
+
+
+def resent_table(spark: SparkSession, path: str) -> Table:
+    """The quarantined messages that were sent again, each with its `repaired` text."""
+    return Table(spark, path, with_columns(MESSAGE_SCHEMA, repaired=StringType()))
+
+
+def logs_table(spark: SparkSession, path: str, hourly: bool = False) -> Table:
+    """One row per request, partitioned by the date of its event time.
+
+    Here and below, `hourly` splits a new table's dates by hour. A stored one keeps its layout.
+    """
+    return Table(spark, path, DATED_LOG_SCHEMA, ("log_date",)).as_stored("timestamp", hourly)
 
 
-def merged_logs_table(spark: SparkSession, path: str) -> Table:
+def merged_logs_table(spark: SparkSession, path: str, hourly: bool = False) -> Table:
     """The logs table with `merged_by`: the batch that inserted a row, null for the other rows."""
-    return Table(spark, path, with_columns(DATED_LOG_SCHEMA, merged_by=StringType()), ("log_date",))
+    schema = with_columns(DATED_LOG_SCHEMA, merged_by=StringType())
+    return replace(logs_table(spark, path, hourly), schema=schema)
 
 
-def metrics_table(spark: SparkSession, path: str) -> Table:
+def metrics_table(spark: SparkSession, path: str, hourly: bool = False) -> Table:
     """Requests and mean response time per window and endpoint."""
-    return Table(spark, path, METRICS_SCHEMA, ("window_date",))
+    table = Table(spark, path, METRICS_SCHEMA, ("window_date",))
+    return table.as_stored("time_window.start", hourly)
 
 
 def ip_features_table(spark: SparkSession, path: str) -> Table:
@@ -73,12 +91,12 @@ def response_times_table(spark: SparkSession, path: str) -> Table:
 
 def top_ips_table(spark: SparkSession, path: str) -> Table:
     """The busiest addresses of each hour."""
-    return Table(spark, path, TOP_IPS_SCHEMA, ("log_date",))
+    return Table(spark, path, TOP_IPS_SCHEMA, ("log_date",), hour_of="hour_start")
 
 
-def batch_counts_table(spark: SparkSession, path: str) -> Table:
-    """What each micro-batch added to an address's hourly count."""
-    return Table(spark, path, BATCH_COUNTS_SCHEMA, ("log_date", "batch"))
+def hourly_counts_table(spark: SparkSession, path: str) -> Table:
+    """Each address's requests so far in each hour."""
+    return Table(spark, path, HOURLY_COUNTS_SCHEMA, ("log_date",), hour_of="hour_start")
 
 
 def anomaly_table(spark: SparkSession, path: str) -> Table:

@@ -38,6 +38,11 @@ class DataFolder:
     def topic(self) -> ArchivedTopic:
         return ArchivedTopic(f"{self.path}/log_messages.parquet")
 
+    @property
+    def edge_topic(self) -> ArchivedTopic:
+        """The messages of the edge servers, whose clocks and formats are less reliable."""
+        return ArchivedTopic(f"{self.path}/edge_messages.parquet")
+
     def logs(self, dates_of: LookBack | None = None) -> DataFrame:
         return read_logs(self.spark, self.logs_path, dates_of)
 

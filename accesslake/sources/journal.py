@@ -7,12 +7,14 @@ only a copy, which can be repeated until it has gone through and a receipt is wr
     <table>/_journal/staged/rows-<id>/         the new partitions
     <table>/_journal/staged/rows-<id>/_ready   they are complete; holds the batch name
     <table>/_journal/applied/batch-<name>      the table has them
+    <table>/_journal/applied/stream-<id>.<0|1> the last even and odd micro-batch that it has
 """
 
 import json
 import logging
 from collections.abc import Callable
 from dataclasses import replace
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -27,8 +29,21 @@ _JOURNAL = "_journal"
 _READY = "_ready"
 
 
-def apply_once(table: Table, batch: str, new_partitions: Callable[[], DataFrame]) -> None:
-    """Replace partitions with rows computed from the table itself, once for each batch name.
+class MicroBatch(NamedTuple):
+    """One batch of a streaming query. Only a replay of it has the same stream and number."""
+
+    stream: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.stream}-{self.number}"
+
+
+Batch = str | MicroBatch
+
+
+def apply_once(table: Table, batch: Batch, new_partitions: Callable[[], DataFrame]) -> None:
+    """Replace partitions with rows computed from the table itself, once for each batch.
 
     An update that an earlier run left half done is finished first, and only then is
     `new_partitions` called, so it always reads a consistent table.
@@ -37,7 +52,7 @@ def apply_once(table: Table, batch: str, new_partitions: Callable[[], DataFrame]
     staging = table.location / f"{_JOURNAL}/staged"
     for name in staging.names():
         _publish(table, staging / name)
-    if _receipt(table, batch).exists():
+    if _is_applied(table, batch):
         _log.info("%s already holds batch %s", table.path, batch)
         return
     staged = staging.new_folder("rows")
@@ -52,11 +67,28 @@ def _publish(table: Table, staged: Location) -> None:
     ready = staged / _READY
     if not ready.exists():
         return
-    receipt = _receipt(table, json.loads(ready.read_text())["batch"])
-    if not receipt.exists():
-        table.overwrite_partitions(replace(table, path=staged.path).read())
-        receipt.create_text("")
+    batch = json.loads(ready.read_text())["batch"]
+    batch = batch if isinstance(batch, str) else MicroBatch(*batch)
+    if _is_applied(table, batch):
+        return
+    table.overwrite_partitions(replace(table, path=staged.path).read())
+    if isinstance(batch, str):
+        _receipt(table, f"batch-{batch}").create_text("")
+    else:
+        # With two marks, a write that is cut short still leaves the one of the batch before.
+        _marks(table, batch)[batch.number % 2].overwrite_text(str(batch.number))
+
+
+def _is_applied(table: Table, batch: Batch) -> bool:
+    if isinstance(batch, str):
+        return _receipt(table, f"batch-{batch}").exists()
+    marks = (mark.read_text() for mark in _marks(table, batch) if mark.exists())
+    return any(mark and int(mark) >= batch.number for mark in marks)
+
+
+def _marks(table: Table, batch: MicroBatch) -> list[Location]:
+    return [_receipt(table, f"stream-{batch.stream}.{parity}") for parity in (0, 1)]
 
 
-def _receipt(table: Table, batch: str) -> Location:
-    return Location(table.spark, f"{table.path}/{_JOURNAL}/applied/batch-{quote(batch, safe='')}")
+def _receipt(table: Table, name: str) -> Location:
+    return Location(table.spark, f"{table.path}/{_JOURNAL}/applied/{quote(name, safe='')}")

@@ -60,13 +60,20 @@ class Location:
         if self.exists():
             raise FileExistsError(self.path)
         draft = Location(self._spark, f"{self._path.getParent().toString()}/.draft-{uuid4().hex}")
-        stream = self._fs.create(draft._path, False)
+        draft._write(content)
+        if not self._fs.rename(draft._path, self._path):
+            raise OSError(f"could not create {self.path}")
+
+    def overwrite_text(self, text: str) -> None:
+        """Write a file in place. A crash can leave it cut short."""
+        self._write(text.encode())
+
+    def _write(self, content: bytes) -> None:
+        stream = self._fs.create(self._path, True)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._fs.rename(draft._path, self._path):
-            raise OSError(f"could not create {self.path}")
 
     def new_folder(self, prefix: str) -> "OwnFolder":
         """A subfolder under a name that nothing else uses."""
@@ -79,6 +86,11 @@ class OwnFolder(Location):
     def discard(self) -> None:
         self._fs.delete(self._path, True)
 
+    def publish_as(self, target: Location) -> None:
+        """Make the finished folder appear at once under a path that doesn't exist yet."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not create {target.path}")
+
 
 def require_separate(spark: SparkSession, source_path: str, *output_paths: str) -> None:
     """Refuse outputs that would take the place of the source, or of one another.

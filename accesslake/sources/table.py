@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -11,46 +11,77 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from accesslake.functions.measures import floor_div
+from accesslake.functions.times import HOUR, epoch_micros, micros
 from accesslake.sources.storage import Location
 
 # Names that Spark gives to a streaming sink's list of committed files and to a null partition.
 _SINK_LOG = "_spark_metadata"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+HOUR_COLUMN = "hour_of_day"
+
 _GLOB_SYNTAX = re.compile(r"[*?\[\]{},\\]")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder with a fixed schema and partitioning. One job writes to it at a time."""
+    """A folder with a fixed schema and partitioning. One job writes to it at a time.
+
+    With `hour_of`, the name of a time column, each date's folder is split by that column's hour.
+    A stream that reads back or rewrites what a micro-batch touches then pays for hours, not days.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partitions: tuple[str, ...] = ()
     file_format: str = "parquet"
+    hour_of: str | None = None
 
     @property
     def location(self) -> Location:
         return Location(self.spark, self.path)
 
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        return (*self.partitions, HOUR_COLUMN) if self.hour_of else self.partitions
+
+    def as_stored(self, time: str, hourly: bool) -> "Table":
+        """The table split by the hour of `time` if its folders are, or if it is new and `hourly`."""
+        dates = [name for name in self.location.names() if name.startswith(f"{self.partitions[0]}=")]
+        if dates:
+            hourly = any(name.startswith(HOUR_COLUMN) for name in (self.location / dates[0]).names())
+        return replace(self, hour_of=time if hourly else None)
+
+    def with_hour(self, rows: DataFrame) -> DataFrame:
+        """`rows` with all of the `folder_columns`."""
+        if not self.hour_of or HOUR_COLUMN in rows.columns:
+            return rows
+        hours = floor_div(epoch_micros(F.col(self.hour_of)), micros(HOUR))
+        return rows.withColumn(HOUR_COLUMN, F.pmod(hours, F.lit(24)))
+
     def ensure_exists(self) -> "Table":
         """Make the folder if it is missing, so that the table reads as empty before any write."""
         self.location.make_folder()
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.load(self.path, self.file_format, self.schema)
+        return self._without_hour(self.spark.read.load(self.path, self.file_format, self.schema))
+
+    def folders_of(self, rows: DataFrame) -> list[tuple[str | None, ...]]:
+        """The values of the `folder_columns` of each folder that `rows` fall in."""
+        values = (F.col(column).cast("string") for column in self.folder_columns)
+        return list(map(tuple, self.with_hour(rows).select(*values).distinct().collect()))
 
-    def read_partitions(self, values: Iterable[str | None]) -> DataFrame:
-        """The rows under these values of the first partition column, of a batch-written table.
+    def read_partitions(self, folders: Iterable[Sequence[str | None]]) -> DataFrame:
+        """The rows in some `folders_of` a batch-written table.
 
-        Only their folders are listed. A filter would first list every file of the table, which a
-        job that runs in every micro-batch can't afford.
+        Only those are listed. A filter would first list every file of the table, which a job that
+        runs in every micro-batch can't afford.
         """
-        wanted = {f"{self.partitions[0]}={value or _NULL_PARTITION}" for value in values}
-        folders = [f"{self.path}/{name}" for name in self.location.names() if name in wanted]
-        return self._read_folders(folders) if folders else self._no_rows()
+        paths = [folder.path for folder in map(self._folder, folders) if folder.exists()]
+        return self._read_folders(paths) if paths else self._no_rows()
 
     def read_dates(self, first: date, last: date = date.max) -> DataFrame:
         """The rows from one date to another, of a table whose first partition column is a date."""
@@ -65,7 +96,7 @@ class Table:
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """Shuffle `rows` into few files per partition. A large partition is split among tasks."""
-        return rows.hint("rebalance", *self.partitions)
+        return self.with_hour(rows).hint("rebalance", *self.folder_columns)
 
     def overwrite(self, rows: DataFrame) -> "Table":
         """Make `rows` the whole table."""
@@ -81,14 +112,22 @@ class Table:
         """Make `rows` the content of one partition, even if there are none."""
         (name,) = self.partitions
         written = Observation()
-        rows = rows.withColumn(name, F.lit(value).cast(self.schema[name].dataType))
-        self.overwrite_partitions(rows.observe(written, F.count("*").alias("rows")))
-        if not written.get["rows"]:
-            fields = StructType([field for field in self.schema if field.name != name])
-            folder = replace(self, path=f"{self.path}/{name}={value}", schema=fields, partitions=())
-            folder.overwrite(rows.limit(0))
+        rows = self.with_hour(rows.withColumn(name, F.lit(value).cast(self.schema[name].dataType)))
+        folder = F.array(*(F.col(column).cast("string") for column in self.folder_columns))
+        self.overwrite_partitions(rows.observe(written, F.collect_set(folder).alias("folders")))
+        names = self._folder([value]).names()
+        hours = [[value, name.partition("=")[2]] for name in names if name.startswith(HOUR_COLUMN)]
+        for values in hours if self.hour_of else [[value]]:
+            if values not in written.get["folders"]:
+                self.empty_folder(values)
         return self
 
+    def empty_folder(self, values: Sequence[str | None]) -> None:
+        """Overwrite the folder with these values of the `folder_columns` with no rows."""
+        fields = StructType([field for field in self.schema if field.name not in self.partitions])
+        folder = Table(self.spark, self._folder(values).path, fields, (), self.file_format)
+        folder.overwrite(self._no_rows())
+
     def append(self, rows: DataFrame) -> "Table":
         """Add `rows` as new files."""
         # Appends share a staging folder by default, so that this one would also publish the files
@@ -100,9 +139,9 @@ class Table:
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A streaming writer that appends every row exactly once."""
-        writer = rows.select(self._columns()).writeStream.format(self.file_format)
+        writer = self._as_written(rows).writeStream.format(self.file_format)
         writer = writer.outputMode("append").option("path", self.path)
-        return writer.partitionBy(*self.partitions) if self.partitions else writer
+        return writer.partitionBy(*self.folder_columns) if self.partitions else writer
 
     def require_own_layout(self) -> None:
         """Refuse a folder that holds anything but this table: most likely the path is a mistake."""
@@ -115,19 +154,28 @@ class Table:
                 raise ValueError(f"{self.path} holds {name}, which is no part of this table")
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
+        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
+        return self._without_hour(rows)
+
+    def _without_hour(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(HOUR_COLUMN) if self.hour_of else rows
+
+    def _folder(self, values: Sequence[str | None]) -> Location:
+        names = (f"{key}={value or _NULL_PARTITION}" for key, value in zip(self.folder_columns, values))
+        return Location(self.spark, "/".join([self.path, *names]))
 
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls).limit(0)
 
-    def _columns(self) -> list[str]:
-        return ["`" + name.replace("`", "``") + "`" for name in self.schema.fieldNames()]
+    def _as_written(self, rows: DataFrame) -> DataFrame:
+        names = dict.fromkeys([*self.schema.fieldNames(), *self.folder_columns])
+        return self.with_hour(rows).select(["`" + name.replace("`", "``") + "`" for name in names])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self.require_own_layout()
-        writer = rows.select(self._columns()).write.format(self.file_format)
-        return writer.option("path", self.path).partitionBy(*self.partitions)
+        writer = self._as_written(rows).write.format(self.file_format)
+        return writer.option("path", self.path).partitionBy(*self.folder_columns)
 
 
 def write_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
@@ -136,11 +184,6 @@ def write_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     return table.overwrite(table.rebalanced(rows)).read().select(rows.columns)
 
 
-def partition_values(rows: DataFrame, column: str) -> list[str | None]:
-    """The partitions that `rows` fall in: one value per folder, however many rows there are."""
-    return [row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()]
-
-
 def date_folders(table: Location, column: str, first: date, last: date) -> list[str]:
     """The paths that a scan of some dates has to list: their own folders where that is possible.
 
@@ -156,11 +199,11 @@ def date_folders(table: Location, column: str, first: date, last: date) -> list[
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """`path` as a file stream accepts it: a single file has to be given as a pattern."""
-    return as_pattern(path) if Location(spark, path).is_file() else path
+    folder, separator, name = path.rstrip("/").rpartition("/")
+    is_file = Location(spark, path).is_file()
+    return f"{folder}{separator}{{{literal_path(name)}}}" if is_file else path
 
 
-def as_pattern(path: str) -> str:
+def literal_path(path: str) -> str:
     """A glob pattern that matches just `path`."""
-    folder, separator, name = path.rstrip("/").rpartition("/")
-    escaped = _GLOB_SYNTAX.sub(r"\\\g<0>", name)
-    return f"{folder}{separator}{{{escaped}}}"
+    return _GLOB_SYNTAX.sub(r"\\\g<0>", path)

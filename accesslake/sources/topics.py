@@ -7,14 +7,16 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyspark
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StringType
 
-from accesslake.functions.times import from_instant, time_literal
-from accesslake.schema import MESSAGE_SCHEMA
+from accesslake.functions.times import from_instant
+from accesslake.operators.joins import lookup_join
+from accesslake.schema import MESSAGE_SCHEMA, columns
 from accesslake.sources.storage import Location
 from accesslake.sources.table import Table, stream_path
 
@@ -23,6 +25,10 @@ LATEST = "latest"
 EARLIEST = "earliest"
 
 DEFAULT_TOPIC = "web-logs"
+KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+
+# By default Spark ignores a new file that is dated a week before the newest, as a copied one may be.
+_ANY_AGE = "36500d"
 
 
 class Topic(ABC):
@@ -51,7 +57,7 @@ class WritableTopic(Topic):
 
 @dataclass(frozen=True)
 class KafkaTopic(WritableTopic):
-    """A Kafka topic. The session needs Spark's `spark-sql-kafka-0-10` package.
+    """A Kafka topic. The session needs the package `KAFKA_CONNECTOR`.
 
     `options` go to the connector. Set `minPartitions` to spread a busy topic partition over
     several tasks, and `maxOffsetsPerTrigger` to bound a micro-batch. A task that is retried sends
@@ -100,30 +106,36 @@ class FolderTopic(Topic):
     options: Mapping[str, str] = field(default_factory=dict)
 
     @abstractmethod
-    def _watch(self, spark: SparkSession) -> DataFrame:
+    def _watch(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
         """Every message of the folder, as a stream."""
 
     def stream(self, spark: SparkSession, start: str, checkpoint: str) -> DataFrame:
-        messages = self._watch(spark)
-        backlog_end = self._backlog_end(spark, start, checkpoint)
-        if backlog_end is None:
+        messages = self._watch(spark, {"maxFileAge": _ANY_AGE, **self.options})
+        backlog = self._backlog(spark, start, checkpoint)
+        if backlog is None:
             return messages
-        return messages.where(F.col("broker_time") > time_literal(backlog_end))
+        marked = messages.withColumn("file", _source_file())
+        return lookup_join(marked, backlog, ["file"], "left_anti").drop("file")
 
-    def _backlog_end(self, spark: SparkSession, start: str, checkpoint: str) -> datetime | None:
-        """When the last message to skip arrived.
+    def _backlog(self, spark: SparkSession, start: str, checkpoint: str) -> DataFrame | None:
+        """The files to skip: those that were there at the first start, if that was at 'latest'.
 
-        A file source has no notion of a latest position, so the first start works it out and keeps
-        it with the checkpoint. Restarts reuse it, and so miss nothing that came in between.
+        A file source has no notion of a latest position, and times can't stand in for one, since a
+        new message may be dated before an old one. So the names are kept with the checkpoint.
         """
         record = Location(spark, f"{checkpoint}/start-position.json")
+        backlog = Table(spark, f"{checkpoint}/backlog", columns(file=StringType()))
         if not record.exists():
-            newest = None
             if start == LATEST:
-                newest = self.read(spark).agg(F.max("broker_time")).first()[0]
-            record.create_text(json.dumps({"after": newest.isoformat() if newest else None}))
-        after = json.loads(record.read_text())["after"]
-        return datetime.fromisoformat(after) if after else None
+                waiting = spark.read.options(**self.options).load(self.path, "binaryFile")
+                backlog.overwrite(backlog.rebalanced(waiting.select(_source_file().alias("file"))))
+            record.create_text(json.dumps({"start": start}))
+        return backlog.read() if json.loads(record.read_text()).get("start") == LATEST else None
+
+
+def _source_file() -> Column:
+    """A row's file, without the scheme, which batches and streams may spell differently."""
+    return F.ltrim(F.substring_index("_metadata.file_path", ":/", -1), F.lit("/"))
 
 
 class ArchivedTopic(FolderTopic):
@@ -132,8 +144,8 @@ class ArchivedTopic(FolderTopic):
     def read(self, spark: SparkSession) -> DataFrame:
         return Table(spark, self.path, MESSAGE_SCHEMA).read()
 
-    def _watch(self, spark: SparkSession) -> DataFrame:
-        return Table(spark, self.path, MESSAGE_SCHEMA).read_stream(**self.options)
+    def _watch(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+        return Table(spark, self.path, MESSAGE_SCHEMA).read_stream(**options)
 
 
 class JsonLinesTopic(FolderTopic, WritableTopic):
@@ -148,8 +160,8 @@ class JsonLinesTopic(FolderTopic, WritableTopic):
     def stream_writer(self, values: DataFrame) -> DataStreamWriter:
         return values.writeStream.format("text").option("path", self.path)
 
-    def _watch(self, spark: SparkSession) -> DataFrame:
-        lines = spark.readStream.options(**self.options).text(stream_path(spark, self.path))
+    def _watch(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+        lines = spark.readStream.options(**options).text(stream_path(spark, self.path))
         return self._as_messages(lines)
 
     @staticmethod

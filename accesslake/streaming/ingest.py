@@ -15,6 +15,7 @@ from accesslake.operators.parsing import (
 from accesslake.operators.validation import ValueRules, with_violations
 from accesslake.schema import POSITION_FIELDS
 from accesslake.sources.catalog import junk_table, logs_table, raw_table
+from accesslake.sources.journal import MicroBatch
 from accesslake.sources.routed import validated_messages
 from accesslake.sources.storage import cached
 from accesslake.sources.topics import Topic, WritableTopic
@@ -53,13 +54,13 @@ def start_deduped_ingest(
     """Add each timed event to the logs table once, however far apart its copies arrive.
 
     The table itself is the memory of what has been seen, and each micro-batch is checked against
-    the dates that it touches. Streaming state would either have to forget after a while or grow
+    the hours that it touches. Streaming state would either have to forget after a while or grow
     into a second copy of the table.
     """
 
-    def merge(events: DataFrame, batch: str) -> None:
+    def merge(events: DataFrame, batch: MicroBatch) -> None:
         with cached(events):
-            merge_logs(events, logs_path, batch)
+            merge_logs(events, logs_path, str(batch), hourly=True)
 
     return run.launch_batches(run.events(spark, topic), merge)
 

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from accesslake.functions.times import HOUR, window_start
 from accesslake.jobs.metrics import upsert_metrics
-from accesslake.operators.joins import prefilter
 from accesslake.operators.lookback import DEFAULT_LIMIT
 from accesslake.operators.ranking import busiest_ips
 from accesslake.operators.sketches import SKETCH_SETTINGS, window_distinct_ips
@@ -26,16 +25,16 @@ from accesslake.operators.windows import (
 )
 from accesslake.session import temporary_settings
 from accesslake.sources.catalog import (
-    batch_counts_table,
     distinct_ips_table,
+    hourly_counts_table,
     ip_features_table,
     metrics_table,
     response_times_table,
     top_ips_table,
 )
-from accesslake.sources.journal import apply_once
+from accesslake.sources.journal import MicroBatch, apply_once
 from accesslake.sources.storage import cached
-from accesslake.sources.table import Table, partition_values
+from accesslake.sources.table import Table
 from accesslake.sources.topics import Topic
 from accesslake.streaming.run import StreamRun
 
@@ -114,20 +113,25 @@ def start_metrics_upsert(
 ) -> StreamingQuery:
     """Keep a metrics table that shows open windows at once and corrects old ones for late events.
 
-    After every micro-batch the table is what a batch run over the messages so far would give.
+    After every micro-batch the table is what a batch run over the messages so far would give. A
+    new table is split by hour, and a micro-batch rewrites only the hours that it touches.
     """
     events = run.events(spark, topic, ["endpoint", "response_time"])
-    return follow_into_metrics(events, metrics_path, run, length)
+    return follow_into_metrics(events, metrics_path, run, length, hourly=True)
 
 
 def follow_into_metrics(
-    logs: DataFrame, metrics_path: str, run: StreamRun, length: timedelta = WINDOW_LENGTH
+    logs: DataFrame,
+    metrics_path: str,
+    run: StreamRun,
+    length: timedelta = WINDOW_LENGTH,
+    hourly: bool = False,
 ) -> StreamingQuery:
     """Count each micro-batch of a stream of log rows into the metrics table, exactly once."""
     metrics_table(logs.sparkSession, metrics_path).ensure_exists()
     return run.launch_batches(
         logs.select("timestamp", "endpoint", "response_time"),
-        lambda rows, batch: upsert_metrics(rows, metrics_path, batch, length),
+        lambda rows, batch: upsert_metrics(rows, metrics_path, batch, length, hourly),
     )
 
 
@@ -136,38 +140,23 @@ def start_hourly_top_ips(
 ) -> StreamingQuery:
     """Keep a list of each hour's busiest addresses, counting events of any age.
 
-    The counts behind the list are stored with the checkpoint, and only the dates that a
-    micro-batch touches are read again.
+    The running totals behind the list are stored with the checkpoint, one row per hour and
+    address. A micro-batch reads and rewrites only the hours that it touches.
     """
     lists = top_ips_table(spark, output_path).ensure_exists()
-    history = batch_counts_table(spark, f"{run.checkpoint}/counts").ensure_exists()
+    totals = hourly_counts_table(spark, f"{run.checkpoint}/totals")
 
-    def refresh(events: DataFrame, batch: str) -> None:
+    def refresh(events: DataFrame, batch: MicroBatch) -> None:
         hourly = events.withColumn("hour_start", window_start("timestamp", HOUR))
         counts = hourly.groupBy(*_COUNT_KEYS).agg(F.count("*").alias("request_count"))
-        with cached(counts):
-            apply_once(lists, batch, lambda: _refreshed_lists(counts, batch, history, lists, limit))
-
-    return run.launch_batches(run.events(spark, topic, ["ip"]), refresh)
 
+        def new_totals() -> DataFrame:
+            both = totals.read_partitions(hours).unionByName(counts)
+            return both.groupBy(*_COUNT_KEYS).agg(F.sum("request_count").alias("request_count"))
 
-def _refreshed_lists(
-    counts: DataFrame, batch: str, history: Table, lists: Table, limit: int
-) -> DataFrame:
-    """Add a micro-batch's counts to `history`, and return the new lists of the dates it touches.
+        with cached(counts):
+            hours = totals.folders_of(counts)
+            apply_once(totals, batch, new_totals)
+        lists.overwrite_partitions(busiest_ips(totals.read_partitions(hours), ["hour_start"], limit))
 
-    Counts only grow, so the new leaders are among the old ones and the micro-batch's addresses.
-    """
-    history.overwrite_partitions(history.rebalanced(counts.withColumn("batch", F.lit(batch))))
-    dates = partition_values(counts, "log_date")
-    totals = (
-        prefilter(history.read_partitions(dates), counts, _COUNT_KEYS)
-        .groupBy(*_COUNT_KEYS)
-        .agg(F.sum("request_count").alias("request_count"))
-    )
-    contenders = (
-        totals.unionByName(lists.read_partitions(dates).drop("ip_rank"))
-        .groupBy(*_COUNT_KEYS)
-        .agg(F.max("request_count").alias("request_count"))
-    )
-    return busiest_ips(contenders, ["hour_start"], limit)
+    return run.launch_batches(run.events(spark, topic, ["ip"]), refresh)

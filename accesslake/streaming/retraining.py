@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,11 +13,19 @@ from accesslake.anomaly.grouped import DEFAULT_CLUSTERS
 from accesslake.anomaly.model import FEATURES, ModelStore
 from accesslake.anomaly.scoring import ip_points, score
 from accesslake.anomaly.training import NoTrainingPointsError, TrainingSet
-from accesslake.functions.times import HOUR, LookBack, time_literal
+from accesslake.functions.times import (
+    EPOCH,
+    HOUR,
+    MICROSECOND,
+    LookBack,
+    epoch_micros,
+    time_literal,
+)
 from accesslake.jobs.detection import train_model
 from accesslake.operators.lookback import of_windows_ending
-from accesslake.operators.windows import ip_features, with_window_date
+from accesslake.operators.windows import WINDOW_LENGTH, ip_features, with_window_date
 from accesslake.sources.catalog import read_logs, scored_windows_table
+from accesslake.sources.journal import MicroBatch
 from accesslake.sources.table import Table
 from accesslake.sources.topics import Topic
 from accesslake.streaming.run import StreamRun
@@ -25,6 +33,27 @@ from accesslake.streaming.run import StreamRun
 _log = logging.getLogger(__name__)
 
 
+class RetrainingQuery(StreamingQuery):
+    """A streaming query that ends only with its last refit, and raises the error of a failed one."""
+
+    def __init__(self, query: StreamingQuery, detector: "_RetrainingDetector") -> None:
+        super().__init__(query._jsq)
+        self._detector = detector
+
+    def await_refit(self) -> None:
+        """Wait until the refit that is under way, if any, has saved its model."""
+        self._detector.check_refit(wait=True)
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        has_ended = super().awaitTermination(timeout)
+        self._detector.check_refit(wait=not self.isActive)
+        return has_ended
+
+    def stop(self) -> None:
+        super().stop()
+        self.await_refit()
+
+
 def start_retraining_detector(
     spark: SparkSession,
     topic: Topic,
@@ -36,8 +65,8 @@ def start_retraining_detector(
     retrain_every: timedelta = HOUR,
     k: int = DEFAULT_CLUSTERS,
     threshold: float | None = None,
-    background: bool = False,
-) -> StreamingQuery:
+    wait_for_refits: bool = False,
+) -> RetrainingQuery:
     """Score every closed window, and refit the model whenever it is `retrain_every` behind.
 
     The first model is trained on the logs of `look_back`, unless one is saved already. Later ones
@@ -45,8 +74,8 @@ def start_retraining_detector(
     one query, so open windows stay in its state and none is lost. A model that another job saves
     in `model_path` is picked up in the same way.
 
-    By default a micro-batch waits for the refit, which makes a run repeatable. With `background`
-    the old model goes on scoring until the new one is ready, so that no alert is held up.
+    The old model goes on scoring until the new one is ready, so that no alert is held up. With
+    `wait_for_refits` the next micro-batch waits for it instead, which makes a run repeatable.
 
     All windows are saved, each with the model version that scored it: the anomalies to act on, and
     the others as the material for the next refit.
@@ -63,10 +92,10 @@ def start_retraining_detector(
         retrain_every=retrain_every,
         k=k,
         threshold=threshold,
-        background=background,
+        wait_for_refits=wait_for_refits,
     )
     windows = ip_features(run.events(spark, topic, ["ip", "response_time"]))
-    return run.launch_batches(windows, detector.handle)
+    return RetrainingQuery(run.launch_batches(windows, detector.handle), detector)
 
 
 @dataclass
@@ -80,39 +109,54 @@ class _RetrainingDetector:
     retrain_every: timedelta
     k: int
     threshold: float | None
-    background: bool
+    wait_for_refits: bool
     _trainer: ThreadPoolExecutor = field(default_factory=lambda: ThreadPoolExecutor(1), init=False)
     _refit: Future | None = field(default=None, init=False)
+    _newest_end: datetime | None = field(default=None, init=False)
 
-    def handle(self, windows: DataFrame, batch: str) -> None:
-        """Save a micro-batch's closed windows with their scores, in place of an earlier try.
-
-        A refit sees only earlier micro-batches, so no window is scored by a model that has learnt
-        from it, not even in a replay.
-        """
-        if self._refit is None:
-            self._refit = self._start_refit_if_due(batch)
-        if self._refit is not None and (self._refit.done() or not self.background):
-            self._refit.result()
-            self._refit = None
-        version = self.models.newest_version()
+    def handle(self, windows: DataFrame, batch: MicroBatch) -> None:
+        """Save a micro-batch's closed windows with their scores, in place of an earlier try."""
+        self.check_refit(self.wait_for_refits)
+        version = self._resume(batch) if self._newest_end is None else self.models.newest_version()
         model = self.models.load(version)
         labels = {
             "model_version": F.lit(version),
             "centres": F.lit(model.centres_text()),
-            "batch": F.lit(batch),
+            "batch": F.lit(str(batch)),
         }
-        scored = score(with_window_date(windows), model, self.threshold)
-        self.scored.overwrite_partitions(scored.withColumns(labels))
-
-    def _start_refit_if_due(self, batch: str) -> Future | None:
-        current = self.models.load()
-        trained_until = current.trained_until or self.history.end
-        newest = self._scored_after(trained_until, batch).agg(F.max("window_end")).first()[0]
-        if newest is None or newest - trained_until < self.retrain_every:
-            return None
-        points = self._points_of(replace(self.history, end=newest), batch)
-        return self._trainer.submit(self._train, points, newest, current.scaling is not None)
+        scored = score(with_window_date(windows), model, self.threshold).withColumns(labels)
+        written, end = Observation(), epoch_micros(F.max("window_end")).alias("end")
+        self.scored.overwrite_partitions(scored.observe(written, end))
+        if written.get["end"] is not None:
+            self._newest_end = max(self._newest_end, EPOCH + written.get["end"] * MICROSECOND)
+        if self.check_refit(wait=False):
+            self._start_refit_if_due()
+
+    def check_refit(self, wait: bool) -> bool:
+        """Whether no refit is under way any more. If the last one failed, its error is raised."""
+        refit = self._refit
+        if refit is None:
+            return True
+        if is_over := wait or refit.done():
+            refit.result()
+        return is_over
+
+    def _resume(self, batch: MicroBatch) -> int:
+        """Find out once how far earlier runs got, and return the model version for `batch`.
+
+        A replay keeps the version of its first try, since a newer model may have learnt from it.
+        """
+        since = (self.models.load().trained_until or self.history.end) - WINDOW_LENGTH
+        first_try = F.max(F.when(F.col("batch") == str(batch), F.col("model_version")))
+        newest_end, version = self._scored_after(since).agg(F.max("window_end"), first_try).first()
+        self._newest_end = newest_end or since
+        return version or self.models.newest_version()
+
+    def _start_refit_if_due(self) -> None:
+        current, until = self.models.load(), self._newest_end
+        if until - (current.trained_until or self.history.end) >= self.retrain_every:
+            points = self._points_of(replace(self.history, end=until))
+            self._refit = self._trainer.submit(self._train, points, until, bool(current.scaling))
 
     def _train(self, points: DataFrame, until: datetime, scaled: bool) -> None:
         training = TrainingSet.standardised(points) if scaled else TrainingSet.of(points)
@@ -121,16 +165,13 @@ class _RetrainingDetector:
         except NoTrainingPointsError:
             _log.warning("no windows to retrain on up to %s; the model stays", until)
 
-    def _points_of(self, period: LookBack, batch: str) -> DataFrame:
-        live = self._scored_after(max(period.start, self.history.end), batch)
-        points = live.select(*FEATURES).dropna()
+    def _points_of(self, period: LookBack) -> DataFrame:
+        points = self._scored_after(max(period.start, self.history.end)).select(*FEATURES)
         if period.start >= self.history.end:
             return points
         logs = read_logs(self.scored.spark, self.logs_path, period)
         stored = ip_points(of_windows_ending(logs, period.start, self.history.end))
         return points.unionByName(stored.select(*FEATURES))
 
-    def _scored_after(self, moment: datetime, current_batch: str) -> DataFrame:
-        is_later = F.col("window_end") > time_literal(moment)
-        scored = self.scored.read_dates(moment.date())
-        return scored.where(is_later & (F.col("batch") != current_batch))
+    def _scored_after(self, moment: datetime) -> DataFrame:
+        return self.scored.read_dates(moment.date()).where(F.col("window_end") > time_literal(moment))

@@ -11,13 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from accesslake.functions.times import from_instant, interval_text
 from accesslake.operators.parsing import timed_events
-from accesslake.schema import LOG_FIELDS
-from accesslake.sources.catalog import logs_table
+from accesslake.schema import LOG_FIELDS, LOG_SCHEMA
+from accesslake.sources.journal import MicroBatch
+from accesslake.sources.table import Table
 from accesslake.sources.topics import EARLIEST, LATEST, Topic
 
 _log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 5
+_TOO_EARLY = "too_early"
 
 
 @dataclass(frozen=True)
@@ -31,8 +33,8 @@ class StreamRun:
         interval: The time between micro-batches. Without it they follow as fast as they can.
         max_clock_lead: Skip events that are dated more than this after their arrival. One event
             from the far future would close every window up to its time, and all real events would
-            then be late. Without it nothing is skipped, and the jobs that land every message
-            disregard it.
+            then be late. Skipped events are counted in the `RunReport`, and `clock_guard` keeps
+            them in a quarantine. The jobs that land every message disregard this setting.
     """
 
     checkpoint: str
@@ -57,14 +59,13 @@ class StreamRun:
         self, spark: SparkSession, topic: Topic, fields: Sequence[str] = LOG_FIELDS
     ) -> DataFrame:
         """The topic's messages that have a readable time, as a stream of log rows."""
-        events = timed_events(self.messages(spark, topic), ["broker_time"], fields)
-        return self._credible(events, F.col("broker_time")).drop("broker_time")
+        return self._credible(timed_events(self.messages(spark, topic), ["broker_time"], fields))
 
     def logs(self, spark: SparkSession, logs_path: str) -> DataFrame:
         """A logs table as a stream, from its first file on. A row arrives with its file."""
-        rows = logs_table(spark, logs_path).read_stream()
+        rows = Table(spark, logs_path, LOG_SCHEMA).read_stream(recursiveFileLookup="true")
         arrival = from_instant(F.col("_metadata.file_modification_time"))
-        return self._credible(rows, arrival).drop("log_date")
+        return self._credible(rows.select(*LOG_FIELDS, arrival.alias("broker_time")))
 
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query with this run's trigger and checkpoint."""
@@ -75,21 +76,25 @@ class StreamRun:
         return writer.option("checkpointLocation", self.checkpoint).start()
 
     def launch_batches(
-        self, rows: DataFrame, handle: Callable[[DataFrame, str], object]
+        self, rows: DataFrame, handle: Callable[[DataFrame, MicroBatch], object]
     ) -> StreamingQuery:
         """Pass each micro-batch to `handle`, under a name that only a replay of it has too."""
 
         def named(batch: DataFrame, number: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{query_id}-{number}")
+            handle(batch, MicroBatch(query_id, number))
 
         return self.launch(rows.writeStream.foreachBatch(named))
 
-    def _credible(self, events: DataFrame, arrival: Column) -> DataFrame:
-        if self.max_clock_lead is None:
-            return events
-        time = F.col("timestamp")
-        return events.where(time.isNull() | (time <= arrival + F.lit(self.max_clock_lead)))
+    def is_too_early(self, arrival: Column) -> Column:
+        return F.col("timestamp") > arrival + F.lit(self.max_clock_lead)
+
+    def _credible(self, events: DataFrame) -> DataFrame:
+        if self.max_clock_lead is not None:
+            is_too_early = self.is_too_early(F.col("broker_time"))
+            counted = events.observe(_TOO_EARLY, F.count_if(is_too_early).alias("rows"))
+            events = counted.where(~is_too_early.eqNullSafe(True))
+        return events.drop("broker_time")
 
 
 @dataclass
@@ -103,6 +108,7 @@ class RunReport:
     last_batch: int = -1
     input_rows: int = 0
     late_groups_dropped: int = 0
+    too_early_rows: int = 0
 
     def catch_up_with(self, query: StreamingQuery) -> None:
         """Count in the micro-batches that the query has finished since the last call."""
@@ -112,6 +118,10 @@ class RunReport:
             dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
             if dropped:
                 _log.warning("batch %d dropped late input of %d groups", progress.batchId, dropped)
+            early = progress.observedMetrics.get(_TOO_EARLY, {"rows": 0})["rows"]
+            if early:
+                _log.warning("batch %d skipped %d events dated too far ahead", progress.batchId, early)
+            self.too_early_rows += early
             self.last_batch = progress.batchId
             self.input_rows += progress.numInputRows
             self.late_groups_dropped += dropped

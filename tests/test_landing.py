@@ -1,17 +1,21 @@
 """A landing folder with every kind of file in it. The damaged ones are made up for the tests."""
 
+import io
 import os
 from datetime import timezone
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from accesslake.landing.compaction import compact
-from accesslake.landing.folder import LandingFolder
+from accesslake.landing.folder import EXACT_NAMES, LandingFolder
 from accesslake.landing.inspection import column_drift, inspect_files, preview_files, union_files
+from accesslake.landing.peek import FolderReader, StorageError
 from accesslake.schema import LOG_FIELDS, RAW_SCHEMA
+from accesslake.session import temporary_settings
 from tests.support import arrow_table, at, raw_request, rows_of
 
 ODD_NAME = "part-4 a+b%20é.parquet"
@@ -141,6 +145,46 @@ def test_compaction_fails_rather_than_lose_the_rows_of_a_damaged_page(spark, tmp
         compact(LandingFolder(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
 
 
+def test_sound_files_with_unusual_extra_columns_are_kept_whole(spark, tmp_path):
+    port = pa.array([65_000], pa.uint16())
+    land(tmp_path / "in", "part-0.parquet", requests(1).append_column("port", port))
+    land(tmp_path / "in", "part-1.parquet", requests(2).append_column("IP", [["other"]]))
+    folder = LandingFolder(spark, f"{tmp_path}/in")
+    assert rows_of(inspect_files(folder), "file_state", "row_count") == [("ok", 1)] * 2
+    assert rows_of(column_drift(folder), "extra_columns") == [("IP",), ("port",)]
+    assert rows_of(union_files(folder, RAW_SCHEMA), "ip") == [("192.0.2.1",)] * 2
+    assert rows_of(preview_files(folder), "ip") == [("192.0.2.1",)] * 2
+    united, compacted = union_files(folder), compact(folder, f"{tmp_path}/out")
+    assert rows_of(compacted.summary, "row_count", "total_bytes_sent") == [(2, 3)]
+    expected = [("192.0.2.1", None, 65_000), ("192.0.2.1", "other", None)]
+    with temporary_settings(spark, EXACT_NAMES):
+        for rows in (united, compacted.table.read()):
+            assert rows_of(rows, "ip", "IP", "port") == expected
+
+
+def test_a_damaged_page_stops_nothing_and_its_rows_are_reported(spark, tmp_path, caplog):
+    sound = parquet_bytes(requests(1, 2, 3, 4))
+    land(tmp_path / "in", "part-0.parquet", sound[:4] + b"\xff" * 40 + sound[44:])
+    land(tmp_path / "in", "part-1.parquet", requests(5))
+    folder = LandingFolder(spark, f"{tmp_path}/in")
+    assert rows_of(preview_files(folder), "bytes_sent") == [(5,)]
+    rows = union_files(folder, report_path=f"{tmp_path}/report")
+    assert rows_of(rows, "bytes_sent") == [(4,), (5,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [("part-0.parquet", 3)]
+    assert "part-0.parquet" in caplog.text
+
+
+def test_a_failing_store_is_not_taken_for_a_damaged_file(folder):
+    class Unreachable(io.BytesIO):
+        def read(self, size):
+            raise ConnectionError
+
+    reader = FolderReader(folder.uri)
+    reader.file_system = SimpleNamespace(open_input_file=lambda path: Unreachable(bytes(99)))
+    with pytest.raises(StorageError):
+        reader.footer("part-1.parquet")
+
+
 def test_compaction_refuses_to_replace_its_sources(folder):
     with pytest.raises(ValueError):
         compact(folder, folder.path)

@@ -1,21 +1,29 @@
 """Streaming jobs across deliveries, restarts and replayed micro-batches."""
 
+import os
 from dataclasses import replace
 from datetime import timedelta, timezone
+from itertools import product
+from pathlib import Path
 from threading import Event
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from accesslake.anomaly.model import AnomalyModel, ModelMissingError, ModelStore
+from accesslake.anomaly.training import TrainingSet
 from accesslake.functions.times import LookBack
 from accesslake.jobs.detection import read_anomalies
 from accesslake.jobs.logs import merge_logs
 from accesslake.jobs.reports import endpoint_report
 from accesslake.operators.parsing import timed_events
 from accesslake.operators.validation import ValueRules
-from accesslake.operators.windows import metric_figures
+from accesslake.operators.windows import ip_features, metric_figures
 from accesslake.schema import LOG_SCHEMA, MESSAGE_SCHEMA, RAW_SCHEMA
 from accesslake.sources.catalog import (
+    early_messages_table,
     episodes_table,
     ip_features_table,
     junk_table,
@@ -26,8 +34,9 @@ from accesslake.sources.catalog import (
     top_ips_table,
 )
 from accesslake.sources.routed import validated_messages
-from accesslake.sources.topics import EARLIEST, JsonLinesTopic, KafkaTopic
-from accesslake.streaming import chain, detection, ingest, metrics, retraining
+from accesslake.sources.table import Table
+from accesslake.sources.topics import EARLIEST, ArchivedTopic, JsonLinesTopic, KafkaTopic
+from accesslake.streaming import chain, clock_guard, detection, ingest, metrics, retraining
 from accesslake.streaming.run import StreamRun, await_queries, await_query
 from tests.support import (
     Broker,
@@ -85,6 +94,29 @@ def test_ingest_follows_a_folder_of_lines_until_it_is_stopped(spark, tmp_path, o
     assert await_query(query).input_rows == 2
 
 
+def test_starting_at_latest_skips_the_backlog_by_identity_and_not_by_time(spark, tmp_path, out):
+    def deliver(*positions: tuple[int, int, str]) -> list[tuple]:
+        rows = [dict(zip(MESSAGE_SCHEMA.names, (*p[:2], at(p[2]), b"{}"))) for p in positions]
+        topic = ArchivedTopic(add_file(tmp_path / "a topic", rows, MESSAGE_SCHEMA))
+        run = StreamRun(f"{tmp_path}/checkpoint", drain=True)
+        await_query(ingest.start_ingest(spark, topic, out, run, positions=True))
+        return rows_of(raw_table(spark, out, True).read(), "msg_partition", "msg_offset")
+
+    assert deliver((0, 5, "10:00"), (1, 5, "09:00")) == []
+    assert deliver((0, 6, "10:00"), (1, 6, "09:59:59")) == [(0, 6), (1, 6)]
+    assert deliver((2, 0, "08:00")) == [(0, 6), (1, 6), (2, 0)]
+
+
+def test_a_new_file_of_lines_lands_however_old_its_time_is(spark, tmp_path, out, as_if_large):
+    (tmp_path / "lines").mkdir()
+    topic, run = JsonLinesTopic(f"{tmp_path}/lines"), StreamRun(f"{tmp_path}/checkpoint", drain=True)
+    for name, modified in [("waiting", None), ("fresh", None), ("rotated", (86_400, 86_400))]:
+        (tmp_path / "lines" / name).write_bytes(message("10:00", ip=name))
+        os.utime(tmp_path / "lines" / name, modified)
+        await_query(ingest.start_ingest(spark, topic, out, run))
+    assert rows_of(raw_table(spark, out).read(), "ip") == [("fresh",), ("rotated",)]
+
+
 def test_kafka_options_and_records(spark):
     topic = KafkaTopic("broker:9092", options={"minPartitions": "64"})
     assert topic.source_options("latest") == {
@@ -135,6 +167,43 @@ def test_a_clock_far_ahead_can_be_kept_from_closing_every_window(spark, broker,
     assert rows_of(windows, "window_start", "request_count") == [(at("10:00"), 2)]
 
 
+@pytest.mark.parametrize("minutes", [5, 11])
+def test_events_from_before_1970_get_the_windows_of_a_batch(spark, broker, run, out, minutes):
+    times, length = ["0002-01-01 00:00", "1969-12-31 23:00", "09:00"], timedelta(minutes=minutes)
+    broker.deliver(*map(message, [*times, "10:00"]))
+    await_query(metrics.start_ip_features(spark, broker.topic, out, run, length))
+    in_batch = ip_features(logs_frame(spark, map(request, times)), length)
+    assert rows_of(ip_features_table(spark, out).read(), *in_batch.columns) == rows_of(in_batch)
+
+
+def test_the_clock_guard_accounts_for_every_message(spark, broker, tmp_path, run, out):
+    guarded, quarantine = replace(run, max_clock_lead=timedelta(minutes=1)), f"{tmp_path}/early"
+    early = [message("2099-01-01 00:00"), message("2025-03-06 00:01:01")]
+    for values in (
+        [message("10:00"), early[0], None, message("10:07")],
+        [message("10:01"), message("10:01"), message("10:06"), early[1], message("2025-03-06 00:01")],
+    ):
+        broker.deliver(*values)
+        for skipped in (1, 0):
+            queries = clock_guard.start_guarded_ip_features(spark, broker.topic, out, quarantine, guarded)
+            assert await_queries(*queries)[1].too_early_rows == skipped
+            forget_last_commit(f"{run.checkpoint}/quarantine")
+    held = rows_of(early_messages_table(spark, quarantine).read(), "msg_offset", "value")
+    assert held == [(1, early[0]), (7, early[1])]
+    windows = rows_of(ip_features_table(spark, out).read(), "window_start", "request_count")
+    assert windows == [(at("10:00"), 1), (at("10:05"), 2)]
+    messages = broker.topic.read(spark)
+    account = clock_guard.account_for_messages(messages, out, quarantine, guarded.max_clock_lead)
+    assert account.first().asDict() == {
+        "messages": 9,
+        "kept": 4,
+        "quarantined": 2,
+        "late": 2,
+        "without_time": 1,
+        "unaccounted": 0,
+    }
+
+
 def test_publishing_sends_each_new_row_once(spark, tmp_path, run, out):
     for time in ("10:00", "11:00"):
         logs_path = add_file(tmp_path / "logs", [request(time)], LOG_SCHEMA)
@@ -226,6 +295,30 @@ def test_an_address_enters_the_top_list_with_all_its_earlier_requests(spark, bro
     ]
 
 
+@pytest.mark.parametrize(
+    "start_job", [ingest.start_deduped_ingest, metrics.start_metrics_upsert, metrics.start_hourly_top_ips]
+)
+def test_a_micro_batch_reads_no_more_as_the_day_goes_on(spark, broker, run, out, monkeypatch, start_job):
+    read_partitions, reads = Table.read_partitions, []
+
+    def measured(table: Table, folders: list) -> DataFrame:
+        rows = read_partitions(table, folders)
+        files = [urlparse(uri).path for uri in rows.inputFiles()]
+        reads.append((len(files), sum(pq.read_metadata(file).num_rows for file in files)))
+        return rows
+
+    monkeypatch.setattr(Table, "read_partitions", measured)
+    query = start_job(spark, broker.topic, out, replace(run, drain=False))
+    try:
+        for hour, minute in product(range(0, 20, 2), (0, 30)):
+            broker.deliver(*(message(f"{hour:02}:{minute:02}", ip=ip, endpoint=ip) for ip in "abc"))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(reads) >= 20 and set(reads) == {(0, 0), (1, 3)}
+    assert len(list(Path(out).parent.rglob("applied/[!.]*"))) <= 2
+
+
 def test_each_message_is_routed_to_exactly_one_table(spark, broker, run, out):
     lists = {"endpoint": "/", "user_agent": "agent/1"}
     allowed = [{"field_name": name, "allowed_value": value} for name, value in lists.items()]
@@ -283,6 +376,7 @@ def test_a_running_detector_learns_new_traffic_and_loses_no_window(spark, broker
         StreamRun(f"{tmp_path}/checkpoint"),
         LookBack(at("10:00"), hours=2),
         retrain_every=timedelta(hours=1),
+        wait_for_refits=True,
     )
     try:
         for times in (["11:00", "11:10"], ["11:11", "13:00", "13:10"], ["13:20"]):
@@ -327,7 +421,6 @@ def test_windows_are_scored_while_a_refit_runs(spark, broker, tmp_path, out, mon
         out,
         StreamRun(f"{tmp_path}/checkpoint"),
         LookBack(at("09:00")),
-        background=True,
     )
     try:
         assert versions_after("11:00", "11:10") == [1]
@@ -340,6 +433,39 @@ def test_windows_are_scored_while_a_refit_runs(spark, broker, tmp_path, out, mon
         query.stop()
 
 
+@pytest.fixture
+def start_retraining(spark, broker, tmp_path, run, out):
+    ModelStore(spark, f"{tmp_path}/model").save(AnomalyModel(((1, 1),), trained_until=at("09:00")))
+    paths = (add_file(tmp_path / "logs", [], LOG_SCHEMA), f"{tmp_path}/model", out)
+    broker.deliver(message("11:00", response_time=9.0), message("11:10"))
+    history = LookBack(at("09:00"))
+    return lambda: retraining.start_retraining_detector(spark, broker.topic, *paths, run, history)
+
+
+def test_a_refit_that_fails_after_the_last_batch_is_raised(start_retraining, monkeypatch):
+    has_ended = Event()
+
+    def failing_fit(training: TrainingSet, k: int) -> None:
+        assert has_ended.wait(120)
+        raise MemoryError
+
+    monkeypatch.setattr(TrainingSet, "fit", failing_fit)
+    query = start_retraining()
+    query.processAllAvailable()
+    has_ended.set()
+    with pytest.raises(MemoryError):
+        await_query(query)
+
+
+def test_a_replay_is_not_scored_by_a_model_that_learnt_from_it(spark, start_retraining, tmp_path, run, out):
+    await_query(start_retraining())
+    assert ModelStore(spark, f"{tmp_path}/model").versions() == [1, 2]
+    forget_last_commit(run.checkpoint)
+    await_query(start_retraining())
+    scored = scored_windows_table(spark, out).read()
+    assert rows_of(scored, "model_version", "is_anomaly") == [(1, True)]
+
+
 def test_the_chain_gives_the_same_report_wherever_it_was_stopped(spark, broker, out):
     def report() -> list[tuple]:
         return rows_of(chain.catch_up_and_report(spark, broker.topic, out, LookBack(at("12:00"))))
