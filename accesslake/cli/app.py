@@ -18,6 +18,7 @@ from accesslake.cli.inputs import INPUTS
 from accesslake.cli.options import add_option
 from accesslake.landing.compaction import Compaction
 from accesslake.session import create_session
+from accesslake.sources.topics import KAFKA_CONNECTOR
 from accesslake.streaming.run import await_queries
 
 
@@ -59,8 +60,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("accesslake").setLevel(logging.INFO)
+    settings = {"spark.jars.packages": KAFKA_CONNECTOR} if vars(arguments).get("brokers") else {}
     try:
-        run(create_session(f"accesslake {arguments.command}"), arguments)
+        run(create_session(f"accesslake {arguments.command}", settings), arguments)
     except ValueError as refusal:
         raise SystemExit(f"accesslake {arguments.command}: {refusal}") from refusal
 

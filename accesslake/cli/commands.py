@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from accesslake.anomaly import endpoints, incidents, scoring, selection, tuning
-from accesslake.jobs import detection, logs, metrics, quality, reports
+from accesslake.jobs import detection, logs, metrics, quality, reports, retention
 from accesslake.landing import compaction, inspection
 from accesslake.operators import (
     audits,
@@ -12,11 +12,12 @@ from accesslake.operators import (
     lookback,
     sessions,
     sketches,
+    transitions,
     trends,
     validation,
     windows,
 )
-from accesslake.streaming import chain, ingest, retraining
+from accesslake.streaming import chain, clock_guard, ingest, retraining
 from accesslake.streaming import detection as live_detection
 from accesslake.streaming import metrics as live_metrics
 
@@ -32,6 +33,7 @@ COMMAND_GROUPS: dict[str, dict[str, Callable]] = {
         "merge-raw": logs.merge_raw,
         "backfill": logs.backfill_day,
         "dedupe": logs.dedupe_logs,
+        "expire": retention.expire_logs,
         "replay": logs.replay_topic,
         "publish": logs.publish_logs,
         "live-publish": ingest.start_publishing,
@@ -45,6 +47,7 @@ COMMAND_GROUPS: dict[str, dict[str, Callable]] = {
         "live-metrics": live_metrics.start_window_metrics,
         "live-upsert": live_metrics.start_metrics_upsert,
         "live-features": live_metrics.start_ip_features,
+        "live-guarded-features": clock_guard.start_guarded_ip_features,
         "live-distinct-ips": live_metrics.start_distinct_ips,
         "live-response-times": live_metrics.start_response_times,
         "live-top-ips": live_metrics.start_hourly_top_ips,
@@ -68,12 +71,16 @@ COMMAND_GROUPS: dict[str, dict[str, Callable]] = {
         "outages": trends.outages,
         "user-agents": lookback.user_agent_traffic,
         "sessions": sessions.ip_sessions,
+        "transitions": transitions.endpoint_transitions,
         "hourly-percentiles": sketches.hourly_response_percentiles,
         "distinct-ips": sketches.distinct_ips_by_look_back,
         "heavy-ips": sketches.daily_heavy_ips,
     },
     "Data quality": {
         "quarantine": quality.quarantine_messages,
+        "repair": quality.repair_messages,
+        "live-clock-quarantine": clock_guard.start_clock_quarantine,
+        "account": clock_guard.account_for_messages,
         "validate": quality.validate_logs,
         "violations": validation.violations_by_hour,
         "census": audits.field_census,

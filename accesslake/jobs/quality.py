@@ -1,16 +1,19 @@
-"""Jobs that set bad data aside."""
+"""Jobs that set bad data aside, and repair it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslake.operators.audits import faulty_messages
+from accesslake.operators.joins import null_safe_join
 from accesslake.operators.parsing import with_log_date
+from accesslake.operators.repairs import repaired_messages
 from accesslake.operators.validation import ValueRules, with_violations
-from accesslake.sources.catalog import read_logs
+from accesslake.schema import MESSAGE_SCHEMA
+from accesslake.sources.catalog import read_logs, resent_table
 from accesslake.sources.routed import RoutedTables, validated_logs
-from accesslake.sources.storage import require_separate
-from accesslake.sources.table import write_table
-from accesslake.sources.topics import Topic
+from accesslake.sources.storage import checkpointed, require_separate
+from accesslake.sources.table import Table, write_table
+from accesslake.sources.topics import Topic, WritableTopic
 
 
 def quarantine_messages(spark: SparkSession, topic: Topic, quarantine_path: str) -> DataFrame:
@@ -22,6 +25,29 @@ def quarantine_messages(spark: SparkSession, topic: Topic, quarantine_path: str)
     return write_table(faulty_messages(topic.read(spark)), quarantine_path, "reason")
 
 
+def repair_messages(
+    spark: SparkSession, quarantine_path: str, resent_path: str, destination: WritableTopic
+) -> DataFrame:
+    """Resend the quarantined messages whose fault has one clear reading, such as a quoted number.
+
+    The quarantine isn't changed. What was sent is noted in `resent_path` and never sent again; a
+    run that dies between the two repeats its messages. Returns every quarantined message with its
+    `outcome`, 'resent' or 'kept', and the `repaired` text.
+    """
+    require_separate(spark, quarantine_path, resent_path)
+    identity = MESSAGE_SCHEMA.names
+    faulty = Table(spark, quarantine_path, MESSAGE_SCHEMA).read().select(identity)
+    resent = resent_table(spark, resent_path).ensure_exists()
+    waiting = null_safe_join(faulty, resent.read().hint("merge"), identity, "left_anti")
+    repaired = checkpointed(resent.rebalanced(repaired_messages(waiting)))
+    if not repaired.isEmpty():
+        destination.publish(repaired.select(F.col("repaired").alias("value")))
+        resent.append(repaired)
+    outcome = F.when(F.col("repaired").isNull(), "kept").otherwise("resent")
+    known = resent.read().distinct().hint("merge")
+    return null_safe_join(faulty, known, identity, "left").withColumn("outcome", outcome)
+
+
 def validate_logs(
     spark: SparkSession, logs_path: str, output_path: str, rules: ValueRules
 ) -> RoutedTables:

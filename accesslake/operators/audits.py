@@ -20,7 +20,12 @@ from accesslake.schema import LOG_FIELDS, RAW_SCHEMA, with_columns
 
 
 def faulty_messages(messages: DataFrame) -> DataFrame:
-    """The messages that ingest can't fully read, each with the first `reason` that applies.
+    """The messages that ingest can't fully read, each with its `reason`."""
+    return with_fault(messages).dropna(subset="reason")
+
+
+def with_fault(messages: DataFrame) -> DataFrame:
+    """Add the first `reason` why ingest can't fully read a message; null if it can.
 
     - empty: it has no bytes.
     - not_object: it isn't a complete JSON object.
@@ -43,7 +48,7 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
         .when(parse_event_time(F.col("timestamp")).isNull(), "bad_time")
     )
     parsed = messages.select("*", expand_once(record))
-    return parsed.select(*messages.columns, reason.alias("reason")).dropna(subset="reason")
+    return parsed.select(*messages.columns, reason.alias("reason"))
 
 
 def field_census(messages: DataFrame) -> DataFrame:

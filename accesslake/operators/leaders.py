@@ -1,26 +1,29 @@
 """Request counts from which the busiest addresses of many time ranges can be ranked.
 
-Counting every address in every range is the quickest way while the ranges are few, as they are
-when dashboards refresh together. But it grows with ranges times addresses. So when they are many,
-the addresses that can't possibly lead are ruled out first, for whole families of similar ranges.
+Counting every address in every range would cost ranges times addresses. Instead, addresses are
+counted once per cell of a coarse grid. The cells' leaders set a bar for each range, only counts that
+are large against that bar are carried to it, and the few addresses that could still clear it are
+counted exactly. This is the threshold algorithm of Cao and Wang (2004), with cells for nodes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.functions.measures import single_bit
 from accesslake.functions.summaries import Sums
+from accesslake.functions.times import epoch_micros
 from accesslake.operators.joins import fan_out_join, lookup_join
-from accesslake.operators.ranges import RANGE, Ranges, summarise_ranges, summarise_ranges_by
+from accesslake.operators.lookback import within
+from accesslake.operators.ranges import RANGE, Ranges, summarise_ranges
 from accesslake.operators.ranking import busiest_ips
 from accesslake.sources.storage import checkpointed
 
-FEW_RANGES = 1000
-
-# A range is snapped to a grid on which it is 8 to 16 steps long.
-_STEP_BITS = 4
-_INNER = ("inner_start", "inner_end")
-_OUTER = ("outer_start", "outer_end")
+# A range lies on the grid on which it is 4 to 16 cells long. A cell lasts 2^level microseconds.
+_MAX_CELLS = 17
+_MAX_PAGES = 32
+_CELL = ("level", "cell")
+# Ranges that touch the same cells, and want lists of about the same length, share one bar.
+_FAMILY = ("level", "first_cell", "last_cell", "last_page")
+_ROW_BYTES = 160
 
 
 def contender_counts(logs: DataFrame, calls: DataFrame, longest_list: int) -> DataFrame:
@@ -28,14 +31,11 @@ def contender_counts(logs: DataFrame, calls: DataFrame, longest_list: int) -> Da
 
     `calls` have a range and a positive `row_limit`, of which `longest_list` is the greatest.
     """
-    ranges = Ranges.of(calls)
-    if ranges.count <= FEW_RANGES:
-        return summarise_ranges_by(logs, ranges, _requests(), "ip")
     # The missing address competes too. Within a struct it matches like any other.
     address = {"address": F.struct("ip")}
     contenders = checkpointed(_contenders(logs, calls, longest_list)).withColumns(address)
-    ranges = Ranges.of(contenders, "address")
-    counts = summarise_ranges(logs.withColumns(address), ranges, _requests())
+    sums = Sums(request_count=F.count("*"))
+    counts = summarise_ranges(logs.withColumns(address), Ranges.of(contenders, "address"), sums)
     return counts.select(*RANGE, "address.ip", "request_count").dropna(subset="request_count")
 
 
@@ -44,46 +44,80 @@ def page_of(rank: str) -> Column:
     return F.length(F.bin(rank))
 
 
-def _requests() -> Sums:
-    return Sums(request_count=F.count("*"))
-
-
 def _contenders(logs: DataFrame, calls: DataFrame, longest_list: int) -> DataFrame:
     """Each range with the addresses that may be on its list.
 
-    A range lies between an inner and an outer range on a coarse grid. Those that share both, and
-    want lists of about the same length, are a family. If the last place on the list takes n
-    requests in the inner range, it takes at least n in every range of the family. So an address
-    with fewer than n even in the outer range is out.
+    Cell counts up to a family's `floor` are left behind. That in every cell makes less than half
+    of the bar, so an address can clear the bar only through counts that are carried.
+    """
+    ranges = checkpointed(_on_grid(calls.groupBy(*RANGE).agg(F.max("row_limit").alias("row_limit"))))
+    measured = Ranges.of(ranges)
+    cover_bytes = measured.count * _MAX_CELLS * _ROW_BYTES
+    families = ranges.groupBy(*_FAMILY).agg(F.max("row_limit").alias("row_limit"))
+    counts = checkpointed(_cell_counts(within(logs, measured.extent), families, cover_bytes))
+
+    cells, bar, floor = F.col("last_cell") - F.col("first_cell") + 1, F.col("bar"), F.col("floor")
+    barred = _with_bars(families, counts, longest_list, cover_bytes)
+    barred = barred.withColumn("floor", F.floor((bar - 1) / (2 * cells)))
+    contenders = (
+        fan_out_join(counts, _per_cell(barred), _CELL, "ip", cover_bytes)
+        .where(F.col("request_count") > floor)
+        .groupBy(*_FAMILY, bar, floor, "ip")
+        .agg(F.sum(F.col("request_count") - floor).alias("above_floor"))
+        .where(F.col("above_floor") + cells * floor >= bar)
+    )
+    return fan_out_join(contenders, ranges, _FAMILY, "ip", cover_bytes).select("ip", *RANGE)
+
+
+def _cell_of(time: Column | str) -> Column:
+    return F.call_function("shiftright", time, "level")
+
+
+def _on_grid(ranges: DataFrame) -> DataFrame:
+    length = F.col("range_end") - F.col("range_start") + 1
+    level = F.greatest(F.length(F.bin(length)) - 3, F.lit(0)).bitwiseAND(-2)
+    return (
+        ranges.where(length > 0)
+        .withColumn("level", level)
+        .withColumns({"first_cell": _cell_of("range_start"), "last_cell": _cell_of("range_end")})
+        .withColumn("last_page", page_of("row_limit"))
+    )
+
+
+def _per_cell(families: DataFrame) -> DataFrame:
+    return families.withColumn("cell", F.explode(F.sequence("first_cell", "last_cell")))
+
+
+def _cell_counts(logs: DataFrame, families: DataFrame, cover_bytes: int) -> DataFrame:
+    """Requests per address in each cell that some range touches. There are 32 levels at most."""
+    levels = F.lit([row.level for row in families.select("level").distinct().collect()])
+    placed = logs.select("ip", "timestamp", F.explode(levels.cast("array<int>")).alias("level"))
+    placed = placed.withColumn("cell", _cell_of(epoch_micros(F.col("timestamp"))))
+    touched = _per_cell(families).select(*_CELL).distinct()
+    in_cells = lookup_join(placed, touched, _CELL, max_bytes=cover_bytes)
+    return in_cells.groupBy(*_CELL, "ip").agg(F.count("*").alias("request_count"))
+
+
+def _with_bars(
+    families: DataFrame, counts: DataFrame, longest_list: int, cover_bytes: int
+) -> DataFrame:
+    """Add `bar`: a count that the last place on the list reaches in every range of the family.
+
+    It adds up what the leaders of each cell have there, over the cells that all those ranges hold
+    whole. It is 0 if they are too few to fill the list.
     """
-    family = [*_INNER, *_OUTER, "page"]
-    ranges = _snapped(calls.groupBy(*RANGE).agg(F.max("row_limit").alias("row_limit")))
-    ranges = ranges.withColumn("page", page_of("row_limit"))
-    families = checkpointed(ranges.groupBy(*family).agg(F.max("row_limit").alias("ip_rank")))
-
-    def counts_in(bounds: tuple[str, str]) -> DataFrame:
-        coarse = Ranges.of(families.select(*bounds).toDF(*RANGE))
-        counts = summarise_ranges_by(logs, coarse, _requests(), "ip")
-        return counts.withColumnsRenamed(dict(zip(RANGE, bounds)))
-
-    places = busiest_ips(counts_in(_INNER), _INNER, longest_list)
-    places = places.select(*_INNER, "ip_rank", F.col("request_count").alias("needed"))
-    bars = checkpointed(families.join(places.hint("merge"), [*_INNER, "ip_rank"], "left"))
-
-    clears_bar = F.col("request_count") >= F.zeroifnull("needed")
-    contenders = lookup_join(counts_in(_OUTER), bars, _OUTER).where(clears_bar)
-    return fan_out_join(contenders, ranges, family, spread_by="ip").select("ip", *RANGE)
-
-
-def _snapped(ranges: DataFrame) -> DataFrame:
-    """Add the widest range of the grid that is within each range, and the narrowest around it."""
-    start, stop = F.col("range_start"), F.col("range_end") + 1
-    step = single_bit(F.greatest(F.length(F.bin(stop - start)) - _STEP_BITS, F.lit(0)))
-    return ranges.where(start < stop).withColumns(
-        {
-            "inner_start": start + F.pmod(-start, step),
-            "inner_end": stop - F.pmod(stop, step) - 1,
-            "outer_start": start - F.pmod(start, step),
-            "outer_end": stop + F.pmod(-stop, step) - 1,
-        }
+    is_whole = F.col("cell").between(F.col("first_cell") + 1, F.col("last_cell") - 1)
+    pages = _per_cell(families).where(is_whole | (F.col("level") == 0))
+    pages = pages.withColumn("page", F.explode(F.sequence(F.lit(1), "last_page")))
+    leaders = busiest_ips(counts, _CELL, longest_list).withColumn("page", page_of("ip_rank"))
+    known = (
+        fan_out_join(leaders, pages, [*_CELL, "page"], "ip", cover_bytes * _MAX_PAGES)
+        .groupBy(*_FAMILY, "row_limit", "ip")
+        .agg(F.sum("request_count").alias("request_count"))
+    )
+    last_places = busiest_ips(known, _FAMILY, longest_list).where("ip_rank = row_limit")
+    return (
+        families.unionByName(last_places, allowMissingColumns=True)
+        .groupBy(*_FAMILY)
+        .agg(F.zeroifnull(F.max("request_count")).alias("bar"))
     )

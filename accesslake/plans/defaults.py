@@ -9,6 +9,8 @@ from accesslake.functions.times import LookBack
 HISTORY_DAY = LookBack(datetime(2025, 3, 5, 23, 2))
 TOPIC_DAY = LookBack(datetime(2025, 3, 6, 23, 2))
 
+EXPIRY_RUNS = (datetime(2025, 3, 4, 15, 2), datetime(2025, 3, 5, 15, 2))
+
 PROXY_IP = "203.0.113.7"
 
 # Light, moderate and heavy users, as (request_count, avg_response_time).

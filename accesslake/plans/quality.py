@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from accesslake.jobs import quality
 from accesslake.operators import audits, delivery, validation
+from accesslake.operators.parsing import parse_messages
 from accesslake.plans import sql_parts as sql
 from accesslake.schema import LOG_FIELDS, POSITION_FIELDS
 from accesslake.sources.data_folder import DataFolder
 from accesslake.sources.storage import work_folder
+from accesslake.sources.topics import JsonLinesTopic
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,16 @@ WHERE reason IS NOT NULL
 """
 
 
+def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each faulty message of the edge servers, and the fields of those resent."""
+    work = work_folder(spark, "repairs")
+    quality.quarantine_messages(spark, DataFolder(spark, data_dir).edge_topic, f"{work}/quarantine")
+    destination = JsonLinesTopic(f"{work}/topic")
+    outcomes = quality.repair_messages(spark, f"{work}/quarantine", f"{work}/resent", destination)
+    resent = outcomes.withColumn("value", F.col("repaired"))
+    return parse_messages(resent, keep=[*POSITION_FIELDS, "outcome"])
+
+
 def validate_log_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows that break a value rule, from the quarantine that they were written to."""
     data = DataFolder(spark, data_dir)

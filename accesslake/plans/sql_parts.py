@@ -92,6 +92,7 @@ RAW_MESSAGES = f"""(
 
 TYPED_MESSAGES = typed(RAW_MESSAGES)
 EVENTS = f"(SELECT * FROM {TYPED_MESSAGES} WHERE timestamp IS NOT NULL)"
+EDGE_EVENTS = EVENTS.replace("log_messages", "edge_messages")
 
 VALUE_RULES = {
     "ip": r"""regexp_full_match(ip, '(\d{1,3}\.){3}\d{1,3}')

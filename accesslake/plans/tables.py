@@ -1,18 +1,20 @@
 """Plans that build and maintain the logs and metrics tables in batch."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslake.functions.measures import load_and_speed
-from accesslake.jobs import logs, metrics
+from accesslake.functions.times import floor_time
+from accesslake.jobs import logs, metrics, retention
 from accesslake.operators.parsing import parse_messages, timed_rows
-from accesslake.operators.windows import metric_figures
+from accesslake.operators.windows import WINDOW_LENGTH, metric_figures
 from accesslake.plans import sql_parts as sql
-from accesslake.plans.defaults import TOPIC_DAY
+from accesslake.plans.defaults import EXPIRY_RUNS, TOPIC_DAY
 from accesslake.schema import LOG_FIELDS
-from accesslake.sources.catalog import logs_table
+from accesslake.sources.catalog import logs_table, metrics_table
 from accesslake.sources.data_folder import DataFolder
 from accesslake.sources.storage import work_folder
 from accesslake.sources.topics import JsonLinesTopic
@@ -86,6 +88,45 @@ def dedupe_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPE_LOGS_SQL = f"SELECT {sql.FIELDS}, count(*) AS copies FROM access_logs GROUP BY ALL"
 
 
+def expire_old_logs(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = EXPIRY_RUNS
+) -> DataFrame:
+    """Each window's requests that are still logged, beside those that now live on as metrics.
+
+    The stored logs are first copied into a table of the run's own, which keeps 24 hours.
+    """
+    work = work_folder(spark, "expiry")
+    table = logs.import_logs(spark, DataFolder(spark, data_dir).logs_path, f"{work}/logs")
+    for run_time in run_times:
+        retention.expire_logs(spark, table.path, f"{work}/metrics", run_time)
+    start = floor_time(F.col("timestamp"), WINDOW_LENGTH)
+    kept = table.read().withColumns({"window_start": start, "is_kept": F.lit(True)})
+    expired = metrics_table(spark, f"{work}/metrics").read()
+    expired = expired.withColumn("window_start", F.col("time_window.start"))
+    return (
+        kept.unionByName(expired, allowMissingColumns=True)
+        .groupBy("window_start", "endpoint")
+        .agg(
+            F.count("is_kept").alias("kept_requests"),
+            F.zeroifnull(F.sum("request_count")).alias("expired_requests"),
+            F.avg("response_time").alias("kept_response_time"),
+            F.max("avg_response_time").alias("expired_response_time"),
+        )
+    )
+
+
+EXPIRE_OLD_LOGS_SQL = f"""
+SELECT {sql.WINDOW_START} AS window_start, endpoint,
+    count(*) FILTER (is_kept) AS kept_requests, count(*) FILTER (NOT is_kept) AS expired_requests,
+    avg(response_time) FILTER (is_kept) AS kept_response_time,
+    avg(response_time) FILTER (NOT is_kept) AS expired_response_time
+FROM (
+    SELECT *, (timestamp < TIMESTAMP '{EXPIRY_RUNS[-1]}' - INTERVAL 24 HOUR) IS NOT TRUE AS is_kept
+    FROM access_logs)
+GROUP BY 1, 2
+"""
+
+
 def publish_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs published as JSON lines: each message, and the fields that it reads back as."""
     topic = JsonLinesTopic(work_folder(spark, "published"))

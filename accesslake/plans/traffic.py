@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslake.jobs.metrics import build_ip_sketches
-from accesslake.operators import sessions, sketches, trends
+from accesslake.operators import sessions, sketches, transitions, trends
 from accesslake.plans import sql_parts as sql
 from accesslake.sources.data_folder import DataFolder
 from accesslake.sources.storage import work_folder
@@ -123,6 +123,24 @@ FROM numbered GROUP BY ip, visit
 """
 
 
+def endpoint_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visitors go from each endpoint within half an hour, and how often they leave."""
+    return transitions.endpoint_transitions(DataFolder(spark, data_dir).logs())
+
+
+ENDPOINT_TRANSITIONS_SQL = """
+SELECT from_endpoint, to_endpoint, count(*) AS transition_count, count(DISTINCT ip) AS distinct_ips,
+    100e0 * count(*) / sum(count(*)) OVER (PARTITION BY from_endpoint) AS transition_share
+FROM (
+    SELECT ip, endpoint AS from_endpoint,
+        CASE WHEN lead(timestamp) OVER in_order <= timestamp + INTERVAL 30 MINUTE
+            THEN lead(endpoint) OVER in_order END AS to_endpoint
+    FROM access_logs WHERE timestamp IS NOT NULL AND ip IS NOT NULL AND endpoint IS NOT NULL
+    WINDOW in_order AS (PARTITION BY ip ORDER BY timestamp, endpoint))
+GROUP BY from_endpoint, to_endpoint
+"""
+
+
 def approx_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the site's median and tail response times per hour."""
     return sketches.hourly_response_percentiles(DataFolder(spark, data_dir).logs())

@@ -21,6 +21,7 @@ SCHEMAS = {
     "access_logs": LOG_SCHEMA,
     "raw_logs": RAW_SCHEMA,
     "log_messages": MESSAGE_SCHEMA,
+    "edge_messages": MESSAGE_SCHEMA,
     "endpoint_windows": columns(
         endpoint=StringType(),
         time_window=WINDOW_TYPE,
@@ -103,8 +104,8 @@ def _as_raw(rng: random.Random, request: dict) -> dict:
     return request | {"timestamp": rng.choice(texts)}
 
 
-def _messages(rng: random.Random) -> list[dict]:
-    events = [_request(rng, _TOPIC_MARKS) for _ in range(500)]
+def _messages(rng: random.Random, marks: list[str]) -> list[dict]:
+    events = [_request(rng, marks) for _ in range(500)]
     objects = [_as_raw(rng, event) for event in events + events[:60]]
     objects += [rng.choice(objects) | fields for fields in _ODD_FIELDS]
     values = [json.dumps(each, indent=rng.choice([None, 1])).encode() for each in objects]
@@ -156,10 +157,11 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     tables = {
         "access_logs": logs,
         "raw_logs": [_as_raw(rng, row) for row in landed] + junk + flood,
-        "log_messages": _messages(rng),
+        "log_messages": _messages(rng, _TOPIC_MARKS),
         "endpoint_windows": windows + windows[:20] + [windows[0] | {"endpoint": "/once"}],
         "metric_requests": [_call(rng, request_id) for request_id in range(400)],
         "allowed_values": [{"field_name": name, "allowed_value": value} for name, value in allowed],
+        "edge_messages": _messages(rng, [*_TOPIC_MARKS, "1970-01-01 00:00", "2099-01-01 00:00"]),
     }
     return _write(folder, tables)
 

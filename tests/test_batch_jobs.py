@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 
 from accesslake.anomaly.model import AnomalyModel, ModelStore
-from accesslake.jobs import detection, logs, metrics, quality
+from accesslake.jobs import detection, logs, metrics, quality, retention
+from accesslake.operators.parsing import with_log_date
 from accesslake.operators.validation import ValueRules
 from accesslake.operators.windows import metric_figures
 from accesslake.schema import LOG_SCHEMA, RAW_SCHEMA
-from accesslake.sources.catalog import junk_table
+from accesslake.sources.catalog import junk_table, logs_table, metrics_table
 from accesslake.sources.storage import SHARED_FOLDER_SETTING, work_folder
 from accesslake.sources.table import Table
 from accesslake.sources.topics import JsonLinesTopic
@@ -110,6 +111,39 @@ def test_backfill_without_events_empties_the_date(spark, tmp_path):
     assert rows_of(table.read(), "ip") == [("kept",)]
 
 
+def test_batch_jobs_keep_to_the_hourly_layout_of_a_live_table(spark, tmp_path):
+    path, broker = f"{tmp_path}/logs", Broker(tmp_path / "topic")
+    logs.merge_logs(logs_frame(spark, [request("10:00")]), path, "live", hourly=True)
+    logs.merge_logs(logs_frame(spark, map(request, ["10:00", YESTERDAY, None])), path, "by hand")
+    broker.deliver(message("11:00"))
+    table = logs.backfill_day(spark, broker.topic, path, date(2025, 3, 5))
+    assert rows_of(table.read(), "timestamp") == [(None,), (at(YESTERDAY),), (at("11:00"),)]
+    assert all(file.parent.name.startswith("hour_of_day=") for file in files_in(path))
+
+
+@pytest.mark.parametrize("hourly, swaps", [(False, 1), (False, 2), (True, 2)])
+def test_an_interrupted_expiry_is_finished_by_the_next(spark, tmp_path, monkeypatch, hourly, swaps):
+    times = [None, "2025-03-01 10:00", "09:00", "10:01:59", "10:02", "10:04", "2025-03-06 09:00"]
+    paths = (f"{tmp_path}/logs", f"{tmp_path}/metrics")
+    logs_table(spark, paths[0], hourly).overwrite(with_log_date(logs_frame(spark, map(request, times))))
+    untouched, swap, done = files_in(f"{paths[0]}/log_date=2025-03-06"), Table.overwrite_partitions, []
+
+    def crash(table, rows):
+        done.append(swap(table, rows))
+        if len(done) == swaps:
+            raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "overwrite_partitions", crash)
+        retention.expire_logs(spark, *paths, at("12:02"), retention_hours=2)
+    for _ in range(2):
+        retention.expire_logs(spark, *paths, at("12:04"), retention_hours=2)
+    kept = rows_of(logs_table(spark, paths[0]).read(), "timestamp")
+    assert kept == [(None,), (at("10:04"),), (at(times[-1]),)] and untouched < files_in(paths[0])
+    expired = rows_of(metrics_table(spark, paths[1]).read(), "time_window.start", "request_count")
+    assert expired == [(at(times[1]), 1), (at("09:00"), 1), (at("10:00"), 2)]
+
+
 def test_replay_sets_aside_the_lines_that_are_neither_blank_nor_events(spark, tmp_path):
     # The junk lines are made up for the test.
     lines = [message("10:00"), b"", b" \t", b'{"timestamp": "soon"}', b"[]", b"\xff junk", b"{}"]

@@ -58,3 +58,13 @@ def test_every_command_is_documented_with_its_function():
     for command, function in COMMANDS.items():
         module = function.__module__.removeprefix("accesslake.")
         assert f"| `{command}` | `{module}.{function.__name__}` |" in documented
+
+
+@pytest.mark.parametrize("topic, packages", [("--brokers b:9092", 1), ("--lines-path lines", 0)])
+def test_naming_brokers_requests_the_kafka_connector(spark, monkeypatch, topic, packages):
+    sessions = []
+    monkeypatch.setattr(cli.app, "create_session", lambda name, settings: sessions.append(settings))
+    monkeypatch.setattr(cli.app, "run", lambda session, arguments: None)
+    cli.main(f"ingest {topic} --raw-path raw --checkpoint checkpoint".split())
+    connector = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{spark.version}"
+    assert list(sessions[0].items()) == [("spark.jars.packages", connector)] * packages

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from accesslake.operators.joins import (
     fan_out_join,
     fits_broadcast,
     lookup_join,
+    null_safe_join,
     prefilter,
     split_busiest,
 )
@@ -24,12 +26,16 @@ from accesslake.operators.ranges import RANGE, Ranges, summarise_ranges, summari
 from accesslake.operators.ranking import exact_percentile, ranked_values
 from accesslake.operators.running import running_sum
 from accesslake.operators.sessions import ip_sessions
+from accesslake.operators.transitions import endpoint_transitions
 from accesslake.plans.calls import ANSWER_TOP_IP_REQUESTS_SQL, answer_top_ip_requests
-from accesslake.plans.traffic import IP_SESSIONS_SQL
+from accesslake.plans.traffic import ENDPOINT_TRANSITIONS_SQL, IP_SESSIONS_SQL
+from accesslake.schema import CALL_SCHEMA
 from accesslake.session import temporary_settings
 from accesslake.sources.data_folder import DataFolder
 from tests.support import (
+    arrow_table,
     assert_same_table,
+    at,
     frame,
     logs_frame,
     physical_plan,
@@ -175,20 +181,55 @@ def test_sessions_are_the_same_whichever_addresses_count_as_busy(spark, odd_dir,
     assert_same_table(sessions.toArrow(), run_sql(odd_dir, IP_SESSIONS_SQL))
 
 
-def test_ruling_out_addresses_changes_no_top_list(spark, data_dir, either_size, monkeypatch):
-    monkeypatch.setattr(leaders, "FEW_RANGES", 0)
+@pytest.mark.parametrize("tasks", [1, 50])
+def test_transitions_are_the_same_whichever_addresses_count_as_busy(spark, odd_dir, tasks):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        transitions = endpoint_transitions(DataFolder(spark, odd_dir).logs())
+    assert_same_table(transitions.toArrow(), run_sql(odd_dir, ENDPOINT_TRANSITIONS_SQL))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_large_look_up_splits_its_hot_keys(spark, as_if_large, how):
+    key = F.when(F.col("id") % 3 == 1, 7).when(F.col("id") % 3 == 2, F.col("id"))
+    rows = spark.range(3000).withColumn("key", key)
+    table = frame(spark, [{"key": k, "note": 1} for k in (None, 7, *range(8, 99))], "key int, note int")
+    joined = lookup_join(rows, table, ["key"], how).withColumn("task", F.spark_partition_id())
+    assert rows_of(joined.drop("task")) == rows_of(null_safe_join(rows, table, ["key"], how))
+    assert len(set(rows_of(joined.where("key = 7"), "task"))) >= 6
+
+
+def test_ruling_out_addresses_changes_no_top_list(spark, data_dir, either_size):
     answers = answer_top_ip_requests(spark, data_dir)
     assert_same_table(answers.toArrow(), run_sql(data_dir, ANSWER_TOP_IP_REQUESTS_SQL))
 
 
-def test_many_ranges_are_not_counted_for_every_address(spark):
+def test_top_lists_of_calls_at_many_different_times(spark, sample_dir, tmp_path):
+    rng = random.Random(5)
+    calls = [
+        {
+            "request_id": number,
+            "requested_at": at("23:00") - rng.uniform(0, 260_000) * TICK,
+            "route": "top-ips",
+            "look_back_hours": rng.choice([0, 1, 2, 6, 24, 72, 10**6]),
+            "row_limit": rng.choice([1, 3, 10, 40]),
+        }
+        for number in range(1500)
+    ]
+    pq.write_table(arrow_table(calls, CALL_SCHEMA), tmp_path / "metric_requests.parquet")
+    (tmp_path / "access_logs.parquet").symlink_to(f"{sample_dir}/access_logs.parquet")
+    answers = answer_top_ip_requests(spark, str(tmp_path))
+    assert_same_table(answers.toArrow(), run_sql(str(tmp_path), ANSWER_TOP_IP_REQUESTS_SQL))
+
+
+@pytest.mark.parametrize("ranges", [3, 1001])
+def test_ranges_are_not_counted_for_every_address(spark, ranges):
     day = 86_400 * 10**6
     steady = [request(EPOCH + step * 600 * TICK, ip="steady") for step in range(288)]
     passing = [request(EPOCH + step * 300 * TICK, ip=str(step)) for step in range(500)]
-    calls = spark.range(leaders.FEW_RANGES + 1).select(
+    calls = spark.range(ranges).select(
         (F.col("id") * 60_000_001).alias("range_start"),
         (F.col("id") * 60_000_001 + day).alias("range_end"),
         F.lit(1).alias("row_limit"),
     )
     counts = leaders.contender_counts(logs_frame(spark, steady + passing), calls, 1)
-    assert rows_of(counts.groupBy("ip").count()) == [("steady", leaders.FEW_RANGES + 1)]
+    assert rows_of(counts.groupBy("ip").count()) == [("steady", ranges)]
