@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 last return the columns of their input. `sf_dir` holds `documents.parquet` and `labels.parquet`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from accesslake.llm.documents import carrying_rows, restoring_rows
 from accesslake.llm.line_dedup import remove_shared_lines
 from accesslake.llm.simhash import drop_near_duplicates
 from accesslake.llm.substring_dedup import remove_repeats
-from accesslake.sources.storage import Location, work_folder
+from accesslake.session import create_session
+from accesslake.sources.storage import Location, require_separate, work_folder
+from accesslake.sources.table import Table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,16 +54,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
-    home, previous = Location(spark, work_folder(spark, "corpus")), None
-    docs = plans.read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, and return the layout of the sequences.
+
+    Each stage's result is written to a folder of its name and read back. These folders lie in
+    `output_dir`, or else in a new place in the shared folder. A run that finds finished stages
+    there goes on after them.
+    """
+    home = Location(spark, output_dir or work_folder(spark, "corpus"))
+    require_separate(spark, sf_dir, *((home / name).path for name, _ in STAGES))
+    docs, is_resuming = plans.read_table(spark, sf_dir, "documents"), True
     for name, stage in STAGES:
-        result, folder = stage(spark, docs, sf_dir), home.new_folder(name)
-        result.write.parquet(folder.path)
-        if previous is not None:
-            previous.discard()
-        docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
+        folder = home / name
+        is_resuming = is_resuming and (folder / "_SUCCESS").exists()
+        if not is_resuming:
+            result = stage(spark, docs, sf_dir)
+            Table(spark, folder.path, result.schema).overwrite(result)
+        docs = spark.read.parquet(folder.path)
     return docs
 
 
@@ -72,3 +83,15 @@ def _after_cuts(cut: DataFrame, docs: DataFrame) -> DataFrame:
         n_chars = F.when(was_cut, length).otherwise(F.col("row.n_chars"))
         left = left.withColumn("row", F.col("row").withField("n_chars", n_chars))
     return restoring_rows(left, docs)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="the folder for the stages' tables")
+    arguments = parser.parse_args()
+    run(create_session("accesslake corpus"), arguments.data_dir, arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
