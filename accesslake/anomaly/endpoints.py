@@ -17,7 +17,7 @@ from accesslake.anomaly.lloyd import pinned_points, plane_points
 from accesslake.anomaly.model import FEATURES
 from accesslake.anomaly.scoring import CALIBRATION_MARGIN, DEFAULT_NORMAL_SHARE, DEFAULT_THRESHOLD
 from accesslake.functions.centres import CENTRES_TYPE, nearest, squared_distances
-from accesslake.operators.joins import lookup_join
+from accesslake.operators.joins import lookup_join, null_safe_join
 from accesslake.operators.windows import metric_figures
 from accesslake.sources.storage import checkpointed
 
@@ -27,7 +27,7 @@ NO_MODEL = "no_model"
 MIN_WINDOWS = 30
 
 _KEYS = ["endpoint"]
-# The unit of each feature is its standard deviation, but at least a request and a tenth of a second.
+# A feature's unit is its standard deviation, but at least a request or a tenth of a second.
 _LEAST_UNITS = {"count_unit": 1.0, "time_unit": 0.1}
 
 
@@ -42,7 +42,8 @@ def endpoint_models(
     `centres` is JSON text. An endpoint with fewer than `k` distinct points has one for each.
     """
     points = plane_points(pinned_points(metrics, _KEYS), _KEYS)
-    assessed = assess_per_group(points, fit_per_group(points, _KEYS, [k], seed), _KEYS, k, threshold)
+    models = fit_per_group(points, _KEYS, [k], seed)
+    assessed = assess_per_group(points, models, _KEYS, k, threshold)
     return assessed.select("endpoint", "point_count", "centres", "cost", "anomaly_count")
 
 
@@ -71,7 +72,8 @@ def endpoint_detectors(
     threshold = F.greatest(usual, F.lit(DEFAULT_THRESHOLD)).alias("threshold")
     models = fit_per_group(points, _KEYS, [k], seed)
     assessed = assess_per_group(points, models, _KEYS, k, DEFAULT_THRESHOLD, threshold)
-    return lookup_join(assessed.select("endpoint", "point_count", "centres", "threshold"), units, _KEYS)
+    detectors = assessed.select("endpoint", "point_count", "centres", "threshold")
+    return null_safe_join(detectors, units.hint("merge"), _KEYS, "inner")
 
 
 def endpoint_anomalies(metrics: DataFrame, detectors: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def endpoint_anomalies(metrics: DataFrame, detectors: DataFrame) -> DataFrame:
     and is listed only in the second case.
     """
     detectors = detectors.select(
-        "endpoint", F.from_json("centres", CENTRES_TYPE).alias("centres"), "threshold", *_LEAST_UNITS
+        *_KEYS, F.from_json("centres", CENTRES_TYPE).alias("centres"), "threshold", *_LEAST_UNITS
     )
     most_centres = detectors.agg(F.max(F.size("centres"))).first()[0] or 1
     distances = squared_distances(*_in_units(), F.col("centres"), most_centres)

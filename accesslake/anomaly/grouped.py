@@ -8,7 +8,6 @@ rows of it. The centres are then iterated on all points, across the cluster, unt
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from accesslake.anomaly.lloyd import improve, with_clusters
 from accesslake.anomaly.seeding import first_centres
 from accesslake.functions.centres import CENTRES_TYPE
-from accesslake.operators.joins import lookup_join, total_bytes
+from accesslake.operators.joins import lookup_join, null_safe_join, total_bytes
 from accesslake.sources.shipping import ship_library
 from accesslake.sources.storage import checkpointed
 
@@ -52,7 +51,7 @@ def fit_per_group(
         moving = models.where("NOT settled").drop("settled")
         if not (size := total_bytes(moving)):
             return reduce(DataFrame.unionByName, finished)
-    raise UnsettledFitError(f"{moving.count()} models did not settle in {MAX_ITERATIONS} iterations")
+    raise UnsettledFitError(f"{moving.count()} models still move after {MAX_ITERATIONS} iterations")
 
 
 def _with_group_rows(
@@ -86,7 +85,8 @@ def _starting_centres(
     @F.arrow_udf(CENTRES_TYPE)
     def choose(cells: pa.Array, wanted: pa.Array) -> pa.Array:
         tables = (group.values.flatten().to_numpy().reshape(-1, 3) for group in cells)
-        centres = [first_centres(t[:, :2], t[:, 2], k, seed) for t, k in zip(tables, np.array(wanted))]
+        each = zip(tables, wanted.to_pylist())
+        centres = [first_centres(table[:, :2], table[:, 2], k, seed) for table, k in each]
         return pa.array(centres, pa.list_(pa.list_(pa.float64())))
 
     return (
@@ -102,7 +102,12 @@ def _starting_centres(
 
 
 def assess_per_group(
-    points: DataFrame, models: DataFrame, keys: Sequence[str], k: int, threshold: float, *more: Column
+    points: DataFrame,
+    models: DataFrame,
+    keys: Sequence[str],
+    k: int,
+    threshold: float,
+    *more: Column,
 ) -> DataFrame:
     """How well each group's points fit its model, with the `centres` as JSON text.
 
@@ -120,4 +125,5 @@ def assess_per_group(
             *more,
         )
     )
-    return lookup_join(fits, models.select(*keys, F.to_json("centres").alias("centres")), keys)
+    texts = models.select(*keys, F.to_json("centres").alias("centres"))
+    return null_safe_join(fits, texts.hint("merge"), keys, "inner")

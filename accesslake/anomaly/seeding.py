@@ -14,12 +14,15 @@ def first_centres(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) ->
     if len(cells) <= k:
         return sorted(cells.tolist())
     random = np.random.default_rng(seed)
-    attempts = (_recentre(cells, weights, _draw(cells, weights, k, random)) for _ in range(_ATTEMPTS))
-    best = min(attempts, key=lambda centres: _squared_distances(cells, centres).min(axis=0) @ weights)
+    draws = (_draw(cells, weights, k, random) for _ in range(_ATTEMPTS))
+    attempts = (_recentre(cells, weights, centres) for centres in draws)
+    best = min(attempts, key=lambda each: _squared_distances(cells, each).min(axis=0) @ weights)
     return sorted(best.tolist())
 
 
-def _draw(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _draw(
+    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
     centres, odds = cells[:0], weights
     while len(centres) < k:
         ladder = np.cumsum(odds)

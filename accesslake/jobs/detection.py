@@ -105,7 +105,8 @@ def export_anomalies(
     """
     run_time = run_time or utc_now()
     model = ModelStore(spark, model_path).load()
-    period = LookBack.between(after - WINDOW_LENGTH if after else datetime.min, until or datetime.max)
+    start = after - WINDOW_LENGTH if after else datetime.min
+    period = LookBack.between(start, until or datetime.max)
     logs = of_windows_ending(read_logs(spark, logs_path, period), after, until)
     records = as_anomaly_records(find_anomalies(logs, model, threshold), run_time)
     anomaly_table(spark, output_path).overwrite_partition(run_stamp(run_time), records)

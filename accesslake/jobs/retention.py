@@ -53,7 +53,8 @@ def _expire(logs: Table, metrics_path: str, cutoff: datetime, batch: str) -> Non
         return logs.read_dates(date.min, cutoff.date()).where(is_expired)
 
     upsert_metrics(expired(), metrics_path, batch)
-    apply_once(logs, batch, lambda: logs.read_dates(cutoff.date(), cutoff.date()).where(~is_expired))
+    day = cutoff.date()
+    apply_once(logs, batch, lambda: logs.read_dates(day, day).where(~is_expired))
     # The folders that still have expired requests now have no others.
     for values in logs.folders_of(expired()):
         logs.empty_folder(values)

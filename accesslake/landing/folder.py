@@ -49,7 +49,8 @@ class LandingFolder:
             lambda _: iter([FolderReader(uri).listing(pattern)]),
             "file_path string, size_bytes long, modified_at long",
         )
-        return checkpointed(listing.withColumn("modified_at", from_epoch_micros(F.col("modified_at"))))
+        modified_at = from_epoch_micros(F.col("modified_at"))
+        return checkpointed(listing.withColumn("modified_at", modified_at))
 
     def footers(self) -> DataFrame:
         """`files` with each one's `row_count` and `columns`, which are null if it is unreadable."""
@@ -97,8 +98,11 @@ class LandingFolder:
         uri, rows_schema, result = self.uri, to_arrow_schema(schema), to_arrow_schema(result_type)
 
         def labelled(part: dict, rows: pa.Array, lost: int | None = None) -> pa.RecordBatch:
-            labels = [pa.repeat(pa.scalar(part[name], result.field(name).type), len(rows)) for name in part]
-            return pa.record_batch([*labels, rows, pa.repeat(pa.scalar(lost, pa.int64()), len(rows))], result)
+            labels = {
+                name: pa.repeat(pa.scalar(value, result.field(name).type), len(rows))
+                for name, value in (part | {"lost_rows": lost}).items()
+            }
+            return pa.record_batch(labels | {"row": rows}, schema=result)
 
         def read_part(reader: FolderReader, part: dict) -> Iterator[pa.RecordBatch]:
             with reader.open(part["file_path"]) as file:
@@ -130,15 +134,16 @@ class LandingFolder:
                 file: self.spark.read.parquet(literal_path(f"{self.path}/{file}")).schema
                 for file in {file for _, _, file in examples}
             }
-        types = {name: schemas[file][name].dataType for name, _, file in examples}
-        clashing = {name for name, _, file in examples if schemas[file][name].dataType != types[name]}
+        found = [(name, schemas[file][name].dataType) for name, _, file in examples]
+        types = dict(found)
+        clashing = {name for name, data_type in found if data_type != types[name]}
         if clashing:
             raise ValueError(f"the files disagree on the type of {', '.join(sorted(clashing))}")
         return with_columns(RAW_SCHEMA, **types)
 
 
 def file_parts(files: DataFrame, part_bytes: int = _TASK_BYTES) -> DataFrame:
-    """Cut each file into `parts` of about `part_bytes`. Part number `part` has every n-th row group."""
+    """Cut each file into `parts` of about `part_bytes`, which take its row groups in turn."""
     parts = F.greatest(F.ceil(F.col("size_bytes") / part_bytes), F.lit(1))
     return files.select(
         "*",

@@ -56,7 +56,7 @@ class FolderReader:
     def listing(self, pattern: str) -> pa.RecordBatch:
         """Name, size and modification time in microseconds of the files that match."""
         entries = self.file_system.get_file_info(FileSelector(self._folder))
-        found = [entry for entry in entries if entry.is_file and fnmatchcase(entry.base_name, pattern)]
+        found = [each for each in entries if each.is_file and fnmatchcase(each.base_name, pattern)]
         return pa.record_batch(
             {
                 "file_path": pa.array([entry.base_name for entry in found], pa.string()),
@@ -75,7 +75,7 @@ class FolderReader:
             yield file
 
     def footer(self, name: str) -> dict:
-        """A file's row count and columns, with their types as Arrow names them; none if unreadable."""
+        """A file's row count and columns, with Arrow's names for their types, if it is readable."""
         with self.open(name) as file:
             if file is None:
                 return {}

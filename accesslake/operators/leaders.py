@@ -1,7 +1,7 @@
 """Request counts from which the busiest addresses of many time ranges can be ranked.
 
 Counting every address in every range would cost ranges times addresses. Instead, addresses are
-counted once per cell of a coarse grid. The cells' leaders set a bar for each range, only counts that
+counted once per cell of a coarse grid. The cells' leaders set each range a bar, only counts that
 are large against that bar are carried to it, and the few addresses that could still clear it are
 counted exactly. This is the threshold algorithm of Cao and Wang (2004), with cells for nodes.
 """
@@ -50,7 +50,8 @@ def _contenders(logs: DataFrame, calls: DataFrame, longest_list: int) -> DataFra
     Cell counts up to a family's `floor` are left behind. That in every cell makes less than half
     of the bar, so an address can clear the bar only through counts that are carried.
     """
-    ranges = checkpointed(_on_grid(calls.groupBy(*RANGE).agg(F.max("row_limit").alias("row_limit"))))
+    ranges = calls.groupBy(*RANGE).agg(F.max("row_limit").alias("row_limit"))
+    ranges = checkpointed(_on_grid(ranges))
     measured = Ranges.of(ranges)
     cover_bytes = measured.count * _MAX_CELLS * _ROW_BYTES
     families = ranges.groupBy(*_FAMILY).agg(F.max("row_limit").alias("row_limit"))

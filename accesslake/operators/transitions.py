@@ -30,10 +30,11 @@ def endpoint_transitions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataF
     is_soon = F.col("following.timestamp") <= F.col("timestamp") + F.lit(gap)
     onward = (F.when(is_soon, F.col("following.endpoint")), F.lit(1).cast("long"))
     to_itself = (F.col("endpoint"), F.col("copies") - 1)
+    moves = F.stack(F.lit(2), *onward, *to_itself).alias("to_endpoint", "moves")
     pairs = checkpointed(
         steps.withColumn("following", following)
         .where(F.col("copies") > 0)
-        .select("ip", "endpoint", F.stack(F.lit(2), *onward, *to_itself).alias("to_endpoint", "moves"))
+        .select("ip", "endpoint", moves)
         .where(F.col("moves") > 0)
         .groupBy(F.col("endpoint").alias("from_endpoint"), "to_endpoint")
         .agg(F.sum("moves").alias("transition_count"), F.count_distinct("ip").alias("distinct_ips"))

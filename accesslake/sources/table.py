@@ -48,10 +48,11 @@ class Table:
         return (*self.partitions, HOUR_COLUMN) if self.hour_of else self.partitions
 
     def as_stored(self, time: str, hourly: bool) -> "Table":
-        """The table split by the hour of `time` if its folders are, or if it is new and `hourly`."""
-        dates = [name for name in self.location.names() if name.startswith(f"{self.partitions[0]}=")]
+        """Split by the hour of `time` if its folders are, or if it is new and `hourly`."""
+        home = self.location
+        dates = [name for name in home.names() if name.startswith(f"{self.partitions[0]}=")]
         if dates:
-            hourly = any(name.startswith(HOUR_COLUMN) for name in (self.location / dates[0]).names())
+            hourly = any(name.startswith(HOUR_COLUMN) for name in (home / dates[0]).names())
         return replace(self, hour_of=time if hourly else None)
 
     def with_hour(self, rows: DataFrame) -> DataFrame:
@@ -161,7 +162,8 @@ class Table:
         return rows.drop(HOUR_COLUMN) if self.hour_of else rows
 
     def _folder(self, values: Sequence[str | None]) -> Location:
-        names = (f"{key}={value or _NULL_PARTITION}" for key, value in zip(self.folder_columns, values))
+        pairs = zip(self.folder_columns, values)
+        names = (f"{column}={value or _NULL_PARTITION}" for column, value in pairs)
         return Location(self.spark, "/".join([self.path, *names]))
 
     def _no_rows(self) -> DataFrame:

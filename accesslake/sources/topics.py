@@ -27,7 +27,7 @@ EARLIEST = "earliest"
 DEFAULT_TOPIC = "web-logs"
 KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
-# By default Spark ignores a new file that is dated a week before the newest, as a copied one may be.
+# By default Spark ignores a new file dated a week before the newest, as a copied one may be.
 _ANY_AGE = "36500d"
 
 

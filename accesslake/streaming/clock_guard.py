@@ -59,7 +59,7 @@ def account_for_messages(
     length: timedelta = WINDOW_LENGTH,
     lateness: timedelta = LATENESS,
 ) -> DataFrame:
-    """Count how many messages the guarded features kept, quarantined, dropped late or couldn't time.
+    """Count the messages that the guarded features kept, quarantined, dropped or couldn't time.
 
     It holds the two tables against the `messages` that the job has read, so run it once the job
     has caught up. A closed window's messages that its rows don't count were late; those of open
@@ -81,9 +81,10 @@ def account_for_messages(
         return F.zeroifnull(F.sum(count))
 
     written = ip_features_table(spark, output_path).read().agg(total("request_count")).first()[0]
+    quarantined = early_messages_table(spark, quarantine_path).read().count()
     outcomes = {
         "kept": total(F.when(~is_closed, F.col("messages"))) + written,
-        "quarantined": F.lit(early_messages_table(spark, quarantine_path).read().count()).cast("long"),
+        "quarantined": F.lit(quarantined).cast("long"),
         "late": total(F.when(is_closed, F.col("messages"))) - written,
         "without_time": total("without_time"),
     }

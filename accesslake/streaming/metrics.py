@@ -157,6 +157,7 @@ def start_hourly_top_ips(
         with cached(counts):
             hours = totals.folders_of(counts)
             apply_once(totals, batch, new_totals)
-        lists.overwrite_partitions(busiest_ips(totals.read_partitions(hours), ["hour_start"], limit))
+        leaders = busiest_ips(totals.read_partitions(hours), ["hour_start"], limit)
+        lists.overwrite_partitions(leaders)
 
     return run.launch_batches(run.events(spark, topic, ["ip"]), refresh)

@@ -34,7 +34,7 @@ _log = logging.getLogger(__name__)
 
 
 class RetrainingQuery(StreamingQuery):
-    """A streaming query that ends only with its last refit, and raises the error of a failed one."""
+    """A streaming query that ends only with its last refit, and raises a failed one's error."""
 
     def __init__(self, query: StreamingQuery, detector: "_RetrainingDetector") -> None:
         super().__init__(query._jsq)
@@ -174,4 +174,5 @@ class _RetrainingDetector:
         return points.unionByName(stored.select(*FEATURES))
 
     def _scored_after(self, moment: datetime) -> DataFrame:
-        return self.scored.read_dates(moment.date()).where(F.col("window_end") > time_literal(moment))
+        scored = self.scored.read_dates(moment.date())
+        return scored.where(F.col("window_end") > time_literal(moment))

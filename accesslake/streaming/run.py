@@ -120,7 +120,7 @@ class RunReport:
                 _log.warning("batch %d dropped late input of %d groups", progress.batchId, dropped)
             early = progress.observedMetrics.get(_TOO_EARLY, {"rows": 0})["rows"]
             if early:
-                _log.warning("batch %d skipped %d events dated too far ahead", progress.batchId, early)
+                _log.warning("batch %d skipped %d events from fast clocks", progress.batchId, early)
             self.too_early_rows += early
             self.last_batch = progress.batchId
             self.input_rows += progress.numInputRows

@@ -125,8 +125,10 @@ def test_batch_jobs_keep_to_the_hourly_layout_of_a_live_table(spark, tmp_path):
 def test_an_interrupted_expiry_is_finished_by_the_next(spark, tmp_path, monkeypatch, hourly, swaps):
     times = [None, "2025-03-01 10:00", "09:00", "10:01:59", "10:02", "10:04", "2025-03-06 09:00"]
     paths = (f"{tmp_path}/logs", f"{tmp_path}/metrics")
-    logs_table(spark, paths[0], hourly).overwrite(with_log_date(logs_frame(spark, map(request, times))))
-    untouched, swap, done = files_in(f"{paths[0]}/log_date=2025-03-06"), Table.overwrite_partitions, []
+    stored = with_log_date(logs_frame(spark, map(request, times)))
+    logs_table(spark, paths[0], hourly).overwrite(stored)
+    untouched = files_in(f"{paths[0]}/log_date=2025-03-06")
+    swap, done = Table.overwrite_partitions, []
 
     def crash(table, rows):
         done.append(swap(table, rows))

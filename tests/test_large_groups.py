@@ -192,7 +192,8 @@ def test_transitions_are_the_same_whichever_addresses_count_as_busy(spark, odd_d
 def test_a_large_look_up_splits_its_hot_keys(spark, as_if_large, how):
     key = F.when(F.col("id") % 3 == 1, 7).when(F.col("id") % 3 == 2, F.col("id"))
     rows = spark.range(3000).withColumn("key", key)
-    table = frame(spark, [{"key": k, "note": 1} for k in (None, 7, *range(8, 99))], "key int, note int")
+    notes = [{"key": key, "note": 1} for key in (None, 7, *range(8, 99))]
+    table = frame(spark, notes, "key int, note int")
     joined = lookup_join(rows, table, ["key"], how).withColumn("task", F.spark_partition_id())
     assert rows_of(joined.drop("task")) == rows_of(null_safe_join(rows, table, ["key"], how))
     assert len(set(rows_of(joined.where("key = 7"), "task"))) >= 6

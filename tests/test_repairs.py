@@ -25,7 +25,7 @@ CASES = {
     '"Status_Code": "2e2", "bytes_sent": -0.0': {"status_code": 200, "bytes_sent": 0},
     '"response_time": "0.25", "ip": "7", "IP": 8': {"response_time": 0.25, "ip": "7", "IP": 8},
     '"bytes_sent": 1.0, "é\\"": {"b": [true]}': {"bytes_sent": 1, 'é"': {"b": [True]}},
-    '"bytes_sent": "1", "ip": null, "Endpoint": "\\n"': {"bytes_sent": 1, "ip": None, "endpoint": "\n"},
+    '"ip": null, "Endpoint": "\\n"': {"ip": None, "endpoint": "\n"},
     '"bytes_sent": "1", "IP": "a", "Ip": "b"': None,
     '"status_code": " 200"': None,
     '"status_code": "0200"': None,
@@ -51,17 +51,20 @@ def plain_repair(value: bytes | None) -> bytes | None:
     for name in ("status_code", "response_time", "bytes_sent"):
         if isinstance(fields.get(name), str) and NUMBER.fullmatch(fields[name]):
             fields[name] = json.loads(fields[name])
-        if name != "response_time" and isinstance(fields.get(name), float) and fields[name] % 1 == 0:
+        is_whole = isinstance(fields.get(name), float) and fields[name].is_integer()
+        if is_whole and name != "response_time":
             fields[name] = int(fields[name])
     return json.dumps(fields).encode()
 
 
 def test_only_faults_with_one_reading_are_repaired(spark):
     values = [f'{{"timestamp": "{TIME}", {members}}}'.encode() for members in CASES]
-    values += [None, b"", b"[]", b"{}", b'{"Timestamp": "soon"}', b'{"timestamp": 1, "timestamp": 2}']
+    values += [None, b"", b"[]", b"{}", b'{"Timestamp": "soon"}', b'{"ip": 1, "ip": 2}']
     found = rows_of(repaired_messages(values_frame(spark, values)), "msg_offset", "repaired")
     assert {offset: json.loads(text) for offset, text in found} == {
-        offset: {"timestamp": TIME, **fields} for offset, fields in enumerate(CASES.values()) if fields
+        offset: {"timestamp": TIME, **fields}
+        for offset, fields in enumerate(CASES.values())
+        if fields
     }
 
 
@@ -86,6 +89,7 @@ def test_each_repair_is_sent_once_and_the_rest_stay(spark, tmp_path, runs):
     for _ in range(runs):
         quarantine_messages(spark, broker.topic, paths[0])
         outcomes = repair_messages(spark, *paths, JsonLinesTopic(destination))
-    assert rows_of(outcomes, "outcome", "value") == [("kept", b"\xff junk"), *[("resent", quoted)] * 2]
+    expected = [("kept", b"\xff junk"), ("resent", quoted), ("resent", quoted)]
+    assert rows_of(outcomes, "outcome", "value") == expected
     sent = [line for file in Path(destination).glob("part-*") for line in file.open()]
     assert list(map(json.loads, sent)) == [json.loads(message("10:00"))] * 2

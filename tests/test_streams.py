@@ -109,7 +109,8 @@ def test_starting_at_latest_skips_the_backlog_by_identity_and_not_by_time(spark,
 
 def test_a_new_file_of_lines_lands_however_old_its_time_is(spark, tmp_path, out, as_if_large):
     (tmp_path / "lines").mkdir()
-    topic, run = JsonLinesTopic(f"{tmp_path}/lines"), StreamRun(f"{tmp_path}/checkpoint", drain=True)
+    topic = JsonLinesTopic(f"{tmp_path}/lines")
+    run = StreamRun(f"{tmp_path}/checkpoint", drain=True)
     for name, modified in [("waiting", None), ("fresh", None), ("rotated", (86_400, 86_400))]:
         (tmp_path / "lines" / name).write_bytes(message("10:00", ip=name))
         os.utime(tmp_path / "lines" / name, modified)
@@ -181,11 +182,12 @@ def test_the_clock_guard_accounts_for_every_message(spark, broker, tmp_path, run
     early = [message("2099-01-01 00:00"), message("2025-03-06 00:01:01")]
     for values in (
         [message("10:00"), early[0], None, message("10:07")],
-        [message("10:01"), message("10:01"), message("10:06"), early[1], message("2025-03-06 00:01")],
+        [*map(message, ["10:01", "10:01", "10:06"]), early[1], message("2025-03-06 00:01")],
     ):
         broker.deliver(*values)
         for skipped in (1, 0):
-            queries = clock_guard.start_guarded_ip_features(spark, broker.topic, out, quarantine, guarded)
+            tables = (out, quarantine)
+            queries = clock_guard.start_guarded_ip_features(spark, broker.topic, *tables, guarded)
             assert await_queries(*queries)[1].too_early_rows == skipped
             forget_last_commit(f"{run.checkpoint}/quarantine")
     held = rows_of(early_messages_table(spark, quarantine).read(), "msg_offset", "value")
@@ -296,9 +298,12 @@ def test_an_address_enters_the_top_list_with_all_its_earlier_requests(spark, bro
 
 
 @pytest.mark.parametrize(
-    "start_job", [ingest.start_deduped_ingest, metrics.start_metrics_upsert, metrics.start_hourly_top_ips]
+    "start_job",
+    [ingest.start_deduped_ingest, metrics.start_metrics_upsert, metrics.start_hourly_top_ips],
 )
-def test_a_micro_batch_reads_no_more_as_the_day_goes_on(spark, broker, run, out, monkeypatch, start_job):
+def test_a_micro_batch_reads_no_more_as_the_day_goes_on(
+    spark, broker, run, out, monkeypatch, start_job
+):
     read_partitions, reads = Table.read_partitions, []
 
     def measured(table: Table, folders: list) -> DataFrame:
@@ -457,7 +462,9 @@ def test_a_refit_that_fails_after_the_last_batch_is_raised(start_retraining, mon
         await_query(query)
 
 
-def test_a_replay_is_not_scored_by_a_model_that_learnt_from_it(spark, start_retraining, tmp_path, run, out):
+def test_a_replay_is_not_scored_by_a_model_that_learnt_from_it(
+    spark, start_retraining, tmp_path, run, out
+):
     await_query(start_retraining())
     assert ModelStore(spark, f"{tmp_path}/model").versions() == [1, 2]
     forget_last_commit(run.checkpoint)
