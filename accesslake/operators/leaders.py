@@ -47,8 +47,8 @@ def page_of(rank: str) -> Column:
 def _contenders(logs: DataFrame, calls: DataFrame, longest_list: int) -> DataFrame:
     """Each range with the addresses that may be on its list.
 
-    Cell counts up to a family's `floor` are left behind. That in every cell makes less than half
-    of the bar, so an address can clear the bar only through counts that are carried.
+    Cell counts up to a family's `floor` are left behind. That in every cell makes half of the
+    bar at most, so an address can clear the bar only through counts that are carried.
     """
     ranges = calls.groupBy(*RANGE).agg(F.max("row_limit").alias("row_limit"))
     ranges = checkpointed(_on_grid(ranges))
@@ -59,7 +59,7 @@ def _contenders(logs: DataFrame, calls: DataFrame, longest_list: int) -> DataFra
 
     cells, bar, floor = F.col("last_cell") - F.col("first_cell") + 1, F.col("bar"), F.col("floor")
     barred = _with_bars(families, counts, longest_list, cover_bytes)
-    barred = barred.withColumn("floor", F.floor((bar - 1) / (2 * cells)))
+    barred = barred.withColumn("floor", F.floor(bar / (2 * cells)))
     contenders = (
         fan_out_join(counts, _per_cell(barred), _CELL, "ip", cover_bytes)
         .where(F.col("request_count") > floor)
