@@ -59,7 +59,7 @@ def _class_table() -> np.ndarray:
 
 
 def _classify(points: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
-    classes = _class_table()[points]
+    classes = _class_table().take(points)
     is_white = classes == WHITE
     last = np.flatnonzero(is_white[:-1] & ~is_white[1:] & ~opens_text[1:-1])
     classes[last] = np.where(points[last] == ord(" "), LAST_SPACE, LAST_WHITE)
@@ -110,11 +110,16 @@ def _transition_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _opens_piece(classes: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
     of_class, then, opens = _transition_tables()
-    prefixes = of_class[classes]
+    prefixes = of_class.take(classes)
     prefixes[opens_text] = then[FRESH, prefixes[opens_text]]
     # A prefix is finished once it is constant: nothing before it can change its result.
     reach = 1
     while prefixes.max(initial=0) >= len(_STATES):
-        prefixes[reach:] = then[prefixes[:-reach], prefixes[reach:]]
+        prefixes[reach:] = _look_up(then, prefixes[:-reach], prefixes[reach:])
         reach *= 2
-    return opens[np.where(opens_text, FRESH, np.roll(prefixes, 1)), classes]
+    return _look_up(opens, np.where(opens_text, FRESH, np.roll(prefixes, 1)), classes)
+
+
+def _look_up(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """`table[rows, columns]`, which is several times slower when written that way."""
+    return table.take(rows.astype(np.uint16) * table.shape[1] + columns)

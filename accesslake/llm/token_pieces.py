@@ -1,25 +1,22 @@
 """Tokenise documents with a `tokenizers` file, and cut them into pieces that fit a sequence."""
 
 import json
+from codecs import charmap_decode
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from accesslake.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, owners
+from accesslake.llm.arrays import binary_column, flat_values, list_column, offsets_of, owners
 from accesslake.llm.documents import map_texts, valid_text
 from accesslake.llm.piece_cache import PieceCache
+from accesslake.llm.pretokenize import split_pieces
 from accesslake.llm.tokenizer_files import read_vocabulary
 
-_STRETCHES_PER_CALL = 4096
-
-_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
-_IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
-# White space outside ASCII begins with one of the four bytes left out here.
-_OPENS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Per piece: doc_id, `piece` (from 0), `start`, `length` and `ids`.
@@ -56,41 +53,48 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
 
 class _Encoder:
-    """A tokenizer's definition as it is broadcast. Each worker loads it on first use."""
+    """A tokenizer's definition as it is broadcast. Each worker loads it on first use.
+
+    A plain byte-level tokenizer's model is asked only for the pieces that the worker hasn't met
+    before. Any other kind encodes whole texts.
+    """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._can_cut = _is_plain_byte_level(json.loads(definition))
+        self._is_byte_level = _is_plain_byte_level(json.loads(definition))
 
     @cached_property
-    def _cache(self) -> PieceCache:
+    def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    @cached_property
+    def _cache(self) -> PieceCache:
+        tokenize, alphabet = self._tokenizer.model.tokenize, _byte_alphabet()
 
-        def encode(stretches: list[bytes]):
-            for start in range(0, len(stretches), _STRETCHES_PER_CALL):
-                texts = list(map(bytes.decode, stretches[start : start + _STRETCHES_PER_CALL]))
-                for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                    yield encoding.ids
+        def encode(piece: bytes) -> list[int]:
+            return [token.id for token in tokenize(charmap_decode(piece, "strict", alphabet)[0])]
 
-        return PieceCache(encode)
+        return PieceCache(lambda pieces: map(encode, pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset among them."""
-        data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_offsets] = True
-        if self._can_cut:
-            # No byte-level token spans these places, so the words between them can be cached.
-            opens_visible = _OPENS_VISIBLE[data[1:]]
-            is_last_newline = (data[:-1] == ord("\n")) & opens_visible
-            is_cut[:-2] |= is_last_newline | ((data[:-1] == ord(" ")) & opens_visible)
-            is_cut[1:-1] |= is_last_newline | (_IS_ALPHANUMERIC[data[:-1]] & _IS_PUNCTUATION[data[1:]])
-        cuts = np.flatnonzero(is_cut)
-        ids, offsets = self._cache.ids(binary_column(data, cuts))
-        return ids, offsets[np.searchsorted(cuts, text_offsets)]
+        if self._is_byte_level:
+            pieces, piece_offsets = split_pieces(texts)
+            ids, offsets = self._cache.ids(pieces)
+            return ids, offsets[piece_offsets]
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return flat_values(pa.array([each.ids for each in encodings], pa.list_(pa.int32())))
+
+
+def _byte_alphabet() -> str:
+    """The character that stands for each byte: itself if it is visible, else one from U+0100 on."""
+    characters = set(ByteLevel.alphabet())
+    spare = map(chr, count(0x100))
+    return "".join(chr(byte) if chr(byte) in characters else next(spare) for byte in range(256))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
