@@ -83,15 +83,25 @@ def gather_cliques(
     centre = F.slice("centres", ((F.col("clique") - 1) * dimensions + 1).cast("int"), dimensions)
     cliques = checkpointed(
         joined.groupBy("home", "clique")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("size"), F.max("apart").alias("radius"))
+        .agg(
+            F.min("vec_id").alias("node"),
+            F.count("*").alias("size"),
+            F.max("apart").alias("radius"),
+        )
         .join(centres.hint("merge"), "home")
         .select("home", "clique", "node", "size", centre.alias("centre"), "radius")
     )
     alone = assigned.where(F.col("clique").isNull()).withColumns(
-        {"node": F.col("vec_id"), "size": F.lit(1), "centre": F.col("embedding"), "radius": F.lit(0.0)}
+        {
+            "node": F.col("vec_id"),
+            "size": F.lit(1),
+            "centre": F.col("embedding"),
+            "radius": F.lit(0.0),
+        }
     )
     members = lookup_join(joined, cliques.drop("centre"), ["home", "clique"])
-    of_member, of_node = ("vec_id", "embedding", "node", "size"), ("node", "size", "centre", "radius")
+    of_member = ("vec_id", "embedding", "node", "size")
+    of_node = ("node", "size", "centre", "radius")
     return (
         members.select(*of_member).union(alone.select(*of_member)),
         cliques.select(*of_node).union(alone.select(*of_node)),

@@ -58,7 +58,8 @@ class CrossPolytopes:
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The buckets as `[vector, table, probe]`, the vector's own first."""
         shape = (len(vectors), self.tables, 1)
-        buckets = np.broadcast_to(mix(np.arange(1, self.tables + 1, dtype=np.uint64))[:, None], shape)
+        table_names = mix(np.arange(1, self.tables + 1, dtype=np.uint64))
+        buckets = np.broadcast_to(table_names[:, None], shape)
         costs = np.zeros(shape, np.float32)
         for polytope, axes in enumerate(self.axes):
             corners, penalties = self._nearest_corners(self._rotate(vectors, polytope)[..., :axes])

@@ -46,7 +46,7 @@ def paragraph_digests(text: str) -> list[int]:
 
 
 def fingerprint(text: Column | str, cells: int = DEFAULT_CELLS) -> Column:
-    """A text's fingerprint, as 16 bytes per cell. It resolves about half as many changes as cells."""
+    """A text's fingerprint, of 16 bytes per cell. Two cells resolve about one change."""
     _prepare(cells)
 
     @F.arrow_udf("binary")
@@ -58,7 +58,9 @@ def fingerprint(text: Column | str, cells: int = DEFAULT_CELLS) -> Column:
     return sketch_texts(valid_text(text))
 
 
-def compare_fingerprints(old: Column | str, new: Column | str, cells: int = DEFAULT_CELLS) -> Column:
+def compare_fingerprints(
+    old: Column | str, new: Column | str, cells: int = DEFAULT_CELLS
+) -> Column:
     """The changes between two stored fingerprints, without their texts.
 
     A struct of `similarity` (the paragraphs' Jaccard index; 1 for two empty texts), the sorted

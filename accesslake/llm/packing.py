@@ -64,7 +64,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -92,7 +92,8 @@ class _RoundPlan:
         """None once no piece is waiting."""
         pieces, gaps = counts = np.zeros((2, capacity + 1), np.int64)
         is_gap = F.col("sequence_id").isNotNull()
-        by_size = state.groupBy(is_gap.cast("int"), F.when(is_gap, F.col("gap")).otherwise(F.col("size")))
+        extent = F.when(is_gap, F.col("gap")).otherwise(F.col("size"))
+        by_size = state.groupBy(is_gap.cast("int"), extent)
         for kind, size, count in by_size.count().dropna().collect():
             counts[kind, size] = count
         if not pieces.any():
@@ -111,7 +112,8 @@ class _RoundPlan:
         per_new = int(capacity // fit[-1])
         left_over = max(0, int(_from_top(pieces - slots).max()))
         new = min(_sequences_needed(pieces, gaps), -(-left_over // per_new))
-        return cls(capacity, fit, per_gap, _from_top(pieces) - pieces, _from_top(slots), new, per_new)
+        larger = _from_top(pieces) - pieces
+        return cls(capacity, fit, per_gap, larger, _from_top(slots), new, per_new)
 
 
 def _from_top(counts: np.ndarray) -> np.ndarray:

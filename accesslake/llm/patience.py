@@ -8,7 +8,7 @@ Match = tuple[int, int]
 
 
 def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int, int, int]]:
-    """The aligned blocks in order, each as its start in `old`, its start in `new` and its length."""
+    """The aligned blocks in order, each as its starts in `old` and in `new`, and its length."""
     blocks = []
     for left, right in sorted(_align(old, new)):
         if blocks and (left - blocks[-1][0]) == (right - blocks[-1][1]) == blocks[-1][2]:
@@ -35,7 +35,8 @@ def _align(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[Match]:
         matches += anchors
         if anchors:
             starts = [(left, right), *((a + 1, b + 1) for a, b in anchors)]
-            gaps += [(*start, *end) for start, end in zip(starts, [*anchors, (left_end, right_end)])]
+            ends = [*anchors, (left_end, right_end)]
+            gaps += [(*start, *end) for start, end in zip(starts, ends)]
     return matches
 
 

@@ -28,6 +28,7 @@ _PROBE_COST = 128
 # Partitions are counted in groups of at most this many bits, which bounds the statistics.
 _HISTOGRAM_BITS = 13
 _CODES_PER_STEP = 2048
+_PROBES_PER_STEP = 500_000
 
 
 def hamming_links(codes: DataFrame, distance: int, tile_side: int = 1024) -> DataFrame:
@@ -124,9 +125,11 @@ class Partitioning:
             own = number << (BITS // 2) | _value(bits, partition)
             yield batch(own, codes, False)
             for flips in range(limits.max() + 1):
-                masks, reaches = _masks(len(partition), flips), limits >= flips
-                near = (own[reaches, None] ^ masks).ravel()
-                yield batch(near, codes[reaches].repeat(len(masks)), True)
+                masks, reaching = _masks(len(partition), flips), np.flatnonzero(limits >= flips)
+                steps = len(reaching) * len(masks) // _PROBES_PER_STEP + 1
+                for rows in np.array_split(reaching, steps):
+                    near = (own[rows, None] ^ masks).ravel()
+                    yield batch(near, codes[rows].repeat(len(masks)), True)
 
 
 def allocate(costs: np.ndarray) -> np.ndarray:

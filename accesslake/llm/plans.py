@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from accesslake.llm.bpe import BytePairCodec, packed_ids
 from accesslake.llm.embedding_dedup import embedding_groups
 from accesslake.llm.line_dedup import remove_shared_lines
-from accesslake.llm.packing import pack
+from accesslake.llm.packing import assemble_sequences, pack
 from accesslake.llm.simhash import simhash_groups
 from accesslake.llm.substring_dedup import remove_repeats
 from accesslake.llm.token_pieces import token_pieces
@@ -89,7 +89,8 @@ windows AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage
     FROM words
     WINDOW ahead AS (
-        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {REPEAT_WORDS - 1} FOLLOWING)
+        PARTITION BY doc_id ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND {REPEAT_WORDS - 1} FOLLOWING)
     QUALIFY count(*) OVER ahead = {REPEAT_WORDS}),
 repeats AS (SELECT * FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
 removed AS (SELECT doc_id, unnest(range(place, place + {REPEAT_WORDS})) AS place FROM repeats),
@@ -120,11 +121,19 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_urls(pages, rules, learn_url_templates(examples))
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    tokenizer = tokenizer_file(PACKING_TOKENIZER_FILE)
+    return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences of `packing_layout` with their token ids, ready to be saved for training."""
+    return assemble_sequences(pack(_pieces(docs), SEQUENCE_TOKENS))
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
-    tokenizer = tokenizer_file(PACKING_TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:

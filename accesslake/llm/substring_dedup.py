@@ -48,7 +48,9 @@ from accesslake.sources.shipping import ship_library
 # A symbol is high-level if it spans this many windows' worth of words.
 _HIGH_LEVEL_WINDOWS = 4
 _SHARDS_PER_BUCKET = 8
-_RESULTS = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
+_RESULTS = (
+    "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
+)
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -91,7 +93,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = CHUNK_B
 
     symbols = shards.groupBy("shard").applyInArrow(sight_symbols, SIGHTINGS_SCHEMA)
     windows = revisit(symbols, sight_windows, SIGHTINGS_SCHEMA)
-    result = revisit(windows, cut, StructType.fromDDL(_RESULTS).add("row", shards.schema["row"].dataType))
+    result = revisit(windows, cut, StructType.fromDDL(_RESULTS).add(shards.schema["row"]))
     return restoring_rows(result, docs, "n_words", "n_removed", "removed")
 
 
@@ -137,7 +139,8 @@ class _Shard:
         anchored = self._sightings(anchors[starts], starts, counts, WANTS_FIRST)
         # Nothing can rule out a window without an anchor, so it is always compared.
         anchored["flags"][anchors[starts] == 0] |= LATER
-        return np.concatenate([*sightings, anchored]), mix(np.concatenate([*routes, anchors[starts]]))
+        routes.append(anchors[starts])
+        return np.concatenate([*sightings, anchored]), mix(np.concatenate(routes))
 
     def doubtful_windows(self, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sightings of the revealed windows. Proven ones ride along as settled spans.
@@ -164,12 +167,13 @@ class _Shard:
         first, counts = self._runs(self._covered(spans, beyond=self.window - 1))
         end, doc = first + counts, self._doc_of(first)
         is_tail = end == words.offsets[doc + 1]
-        before = np.where(first > words.offsets[doc], words.ends[first - 1], words.text_offsets[doc])
+        is_head = first == words.offsets[doc]
+        before = np.where(is_head, words.text_offsets[doc], words.ends[first - 1])
         after = words.starts[np.minimum(end, len(words) - 1)]
         cut_from = np.where(is_tail, before, words.starts[first])
         cut_to = np.where(is_tail, words.text_offsets[doc + 1], after)
 
-        bounds = np.concatenate([[0], np.column_stack([cut_from, cut_to]).ravel(), [len(words.data)]])
+        bounds = np.r_[0, np.column_stack([cut_from, cut_to]).ravel(), len(words.data)]
         is_kept = np.repeat(np.arange(len(bounds) - 1) % 2 == 0, np.diff(bounds))
         cut_offsets = np.searchsorted(first, words.offsets)
         text_offsets = words.text_offsets - offsets_of(cut_to - cut_from)[cut_offsets]

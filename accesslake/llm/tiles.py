@@ -1,7 +1,7 @@
 """Bring the probes of a hash bucket together with its members, in tiles of a bounded size.
 
 An entry has a `bucket`, a `node` that identifies it, and `is_probe`. A crowded bucket's members and
-probes are each split into shares, and every pair of shares is a tile of its own. So each probe meets
+probes are each split into shares, and every pair of shares is a tile of its own. So a probe meets
 each member of its bucket exactly once, and no task holds more than a tile.
 """
 

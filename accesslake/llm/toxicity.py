@@ -40,7 +40,9 @@ class ToxicityModel:
     neighbours: int
     calibration: tuple[float, float] = (0.0, -np.inf)
 
-    def vote(self, numbers: np.ndarray, cosines: np.ndarray, counts: np.ndarray) -> tuple[float, list]:
+    def vote(
+        self, numbers: np.ndarray, cosines: np.ndarray, counts: np.ndarray
+    ) -> tuple[float, list]:
         """The weighted share of toxic votes, and who cast them. Without a neighbour it is 0.
 
         An entry with more examples than there are seats left fills them with its own toxic share.
@@ -181,7 +183,9 @@ def _build_model(
     return replace(model, calibration=platt_scaling(votes, labels, weights))
 
 
-def platt_scaling(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+def platt_scaling(
+    votes: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[float, float]:
     """Slope and intercept of the logistic curve from vote to probability, by Newton's method.
 
     The targets are softened by the class sizes (Platt, 1999), so perfect votes give a finite curve.

@@ -25,7 +25,9 @@ def host_and_path(url: Column | str) -> list[Column]:
     return [_lowered(host).alias("host"), path.alias("path")]
 
 
-def learn_url_templates(examples: DataFrame, settings: TreeSettings = TreeSettings()) -> TemplateTree:
+def learn_url_templates(
+    examples: DataFrame, settings: TreeSettings = TreeSettings()
+) -> TemplateTree:
     """Grow the template tree from rows of `url` and `is_bad`, which is null without a label."""
     return grow_tree(examples.select(*host_and_path("url"), "is_bad"), settings)
 
@@ -57,6 +59,7 @@ def judge_urls(
 
     best = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule.path)))
     is_rejected = (F.col("labelled") >= min_labelled) & (F.col("purity") >= max_purity)
+    learnt = F.when(is_rejected, "block").otherwise("allow")
     return (
         lookup_join(located, decisions, keys)
         .withColumn("best", best)
@@ -65,7 +68,7 @@ def judge_urls(
             "host",
             "path",
             F.concat("best.host", "best.path").alias("rule"),
-            F.ifnull("best.verdict", F.when(is_rejected, "block").otherwise("allow")).alias("verdict"),
+            F.ifnull("best.verdict", learnt).alias("verdict"),
             "template",
             "purity",
         )

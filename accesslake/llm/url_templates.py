@@ -47,7 +47,7 @@ class TemplateTree:
     templates: DataFrame
 
     def route(self, shapes: DataFrame) -> DataFrame:
-        """Add its `template`, `labelled` and `purity` to each host and shape, also an unseen one."""
+        """Add `template`, `labelled` and `purity` to each host and shape, also an unseen one."""
         routed = shapes.withColumn("template", F.lit(""))
         for depth, branches in enumerate(self.levels):
             routed = _descend(routed, depth, branches)
@@ -99,7 +99,8 @@ def _named_branches(shapes: DataFrame, depth: int, settings: TreeSettings) -> Da
     children = at_depth.groupBy(*_NODE, "segment").agg(*_totals())
     families = at_depth.groupBy(*_NODE).agg(*_totals("all_"))
 
-    labelled, bad, all_labelled, all_bad = map(F.col, ("labelled", "bad", "all_labelled", "all_bad"))
+    labelled, bad = F.col("labelled"), F.col("bad")
+    all_labelled, all_bad = F.col("all_labelled"), F.col("all_bad")
     rate, pooled = F.try_divide(bad, labelled), F.try_divide(all_bad, all_labelled)
     others = all_labelled - labelled
     variance = pooled * (1 - pooled) * F.try_divide(F.try_divide(all_labelled, labelled), others)

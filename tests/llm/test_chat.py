@@ -36,7 +36,10 @@ def replay(events: list[tuple]) -> dict:
     chats = {}
     for conv_id, _, message_id, kind, role, text in sorted(set(events)):
         message = chats.setdefault(conv_id, {}).setdefault(message_id, [role, "", True])
-        message[1:] = (message[1] + text, message[2]) if kind == "delta" else (text, kind != "delete")
+        if kind == "delta":
+            message[1] += text
+        else:
+            message[1:] = text, kind != "delete"
     final = {key: [(r, t) for r, t, alive in chat.values() if alive] for key, chat in chats.items()}
     return {key: turns for key, turns in final.items() if turns}
 
@@ -67,11 +70,13 @@ def test_random_logs_match_a_replay_also_across_segments(spark, as_if_large):
         events.append((conv_id, seq, f"{seq // 500}-{number}", kind, role, text))
     events += rng.sample(events, 300)
     rng.shuffle(events)
-    segments = render_segments(fold_events(spark.createDataFrame(events, EVENTS)), TEMPLATE, span=64)
+    log = spark.createDataFrame(events, EVENTS)
+    segments = render_segments(fold_events(log), TEMPLATE, span=64)
     chats = join_segments(segments)
     assert read_back(chats) == replay(events)
+    assert sorted(format_chats(log).collect()) == sorted(chats.collect())
     for chat in chats.collect():
-        assert [chat.formatted.count(control) for control in CONTROLS] == [chat.n_turns] * 3 + [0] * 3
+        assert list(map(chat.formatted.count, CONTROLS)) == [chat.n_turns] * 3 + [0] * 3
 
 
 def test_odd_events(spark):
@@ -99,7 +104,7 @@ def test_every_row_of_a_table_of_turns_is_a_turn(spark):
     assert found == {1: [("user", "a"), ("user", "a"), ("user", "b"), ("assistant", "")]}
 
 
-@pytest.mark.parametrize("reserved", [("###",), ("<",), ("a\\b",), ("</s>",), ("x</s>",), ("</s>x",)])
+@pytest.mark.parametrize("reserved", ["###", "<", "a\\b", "</s>", "x</s>", "</s>x"])
 def test_control_strings_that_could_not_be_escaped_are_refused(reserved):
     with pytest.raises(ValueError):
-        ChatTemplate(reserved=reserved)
+        ChatTemplate(reserved=(reserved,))

@@ -3,9 +3,11 @@ import random
 import pytest
 
 import corpus_pipeline
+from accesslake.llm.plans import training_sequences
 from tests.llm.support import invented_words, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+LABELS = "doc_id long, toxic int"
 TOXIC, COPY, BORROWS_LINE, NEAR_COPY, BORROWS_PASSAGE, NULL, EMPTY = range(1000, 1007)
 
 
@@ -31,12 +33,13 @@ def planted_dir(spark, tmp_path_factory) -> str:
     rows = [(n, text, None, "web", text and len(text) or 0) for n, text in texts.items()]
     spark.createDataFrame(rows + rows[5:6], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n % 10 == 0)) for n in range(200)]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
 def test_each_stage_removes_its_own_case_and_nothing_else(spark, planted_dir):
-    docs = with_clashes(spark.read.parquet(f"{planted_dir}/documents.parquet"), "score", "n_removed")
+    docs = spark.read.parquet(f"{planted_dir}/documents.parquet")
+    docs = with_clashes(docs, "score", "n_removed")
     effects = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before = {row.doc_id: row for row in docs.collect()}
@@ -54,13 +57,23 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, planted_dir):
     ]
 
 
-def test_a_run_packs_each_survivor_once(spark, planted_dir):
-    first_pieces = corpus_pipeline.run(spark, planted_dir).where("piece = 0").collect()
-    clean = [number for number in range(200) if number % 10]
-    assert sorted(row.doc_id for row in first_pieces) == [*clean, BORROWS_LINE, BORROWS_PASSAGE, NULL]
+def test_a_resumed_run_packs_each_survivor_once(spark, planted_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:2])
+        corpus_pipeline.run(spark, planted_dir, str(tmp_path))
+    finished = set(tmp_path.rglob("part-*"))
+    layout = corpus_pipeline.run(spark, planted_dir, str(tmp_path))
+    assert finished < set(tmp_path.rglob("part-*"))
+    survivors = [*(n for n in range(200) if n % 10), BORROWS_LINE, BORROWS_PASSAGE, NULL]
+    assert sorted(row.doc_id for row in layout.where("piece = 0").collect()) == survivors
+
+    sequences = training_sequences(spark.read.parquet(f"{tmp_path}/substring_dedup"))
+    placed = sequences.selectExpr("sequence_id", "inline(arrays_zip(doc_ids, offsets))")
+    expected = layout.select("sequence_id", "doc_id", "offset")
+    assert sorted(placed.collect()) == sorted(expected.collect())
 
 
 def test_a_run_over_empty_tables(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -53,7 +53,8 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
 
 def test_a_crowd_is_searched_as_a_few_nodes(spark):
     rng = np.random.default_rng(12)
-    frame = spark.createDataFrame(enumerate(crowd(rng, rng.normal(size=64), 4000, 0.08).tolist()), SCHEMA)
+    vectors = crowd(rng, rng.normal(size=64), 4000, 0.08)
+    frame = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
     hashes = CrossPolytopes.tuned(64, 4000, acos(0.9), recall=0.999, probes=4, seed=42)
     members, nodes = gather_cliques(frame, hashes, acos(0.9))
     assert members.count() == 4000 and nodes.count() < 400
@@ -62,8 +63,9 @@ def test_a_crowd_is_searched_as_a_few_nodes(spark):
 def test_odd_rows(spark):
     inf, nan = float("inf"), float("nan")
     unusable = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [1.0, -inf]]
-    rows = [*enumerate(unusable), (None, [1.0, 1.0]), (10, [1.0, 1.0]), (10, [1.0, 1.0]), (10, None)]
-    rows += [(11, [1e300, 1e300]), (12, [1e-300, 1e-300]), (13, [-1.0, -1.0]), (14, [1.0, 1.0, 0.0])]
+    rows = [*enumerate(unusable), (None, [1.0, 1.0]), (13, [-1.0, -1.0]), (14, [1.0, 1.0, 0.0])]
+    rows += [(10, [1.0, 1.0]), (10, [1.0, 1.0]), (10, None)]
+    rows += [(11, [1e300, 1e300]), (12, [1e-300, 1e-300])]
     frame = with_clashes(spark.createDataFrame(rows, SCHEMA), "home", "kept")
     expected = [(n, 0, n, True) for n in (*range(len(unusable)), 13, 14)]
     expected += [(n, 2, 10, n == 10) for n in (10, 11, 12)]
@@ -78,7 +80,8 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 
 def test_the_sample_matches_brute_force(spark, sample_dir):
     table = plans.read_table(spark, sample_dir, "embeddings").orderBy("vec_id").collect()
-    ids, expected = [row.vec_id for row in table], brute_force(np.array([r.embedding for r in table]))
+    ids = [row.vec_id for row in table]
+    expected = brute_force(np.array([row.embedding for row in table]))
     found = sorted(plans.embedding_near_dedup(spark, sample_dir).collect())
     assert found == [(ids[n], links, ids[root], kept) for n, links, root, kept in expected]
 

@@ -30,7 +30,8 @@ def by_sets(old: str | None, new: str | None) -> tuple:
 
 def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     rng = random.Random(13)
-    pairs = [(None, None), (None, ""), ("", " \n"), (None, "é"), ("a\na", "a"), ("a\nb", "b \r\n\na")]
+    pairs = [(None, None), (None, ""), ("", " \n"), (None, "é")]
+    pairs += [("a\na", "a"), ("a\nb", "b \r\n\na")]
     for _ in range(300):
         pairs.append(tuple(paragraphs(rng.choices(range(60), k=rng.randrange(90))) for _ in "ab"))
     versions = with_clashes(spark.createDataFrame(pairs * 2, SCHEMA), "similarity")
@@ -43,7 +44,8 @@ def test_the_cells_follow_the_size_of_the_change_and_not_of_the_text(spark):
     long_text = paragraphs(range(100_000))
     pairs = [(long_text, paragraphs(range(shift, 100_000 + shift))) for shift in (3, 3000)]
     stored = compare_fingerprints(fingerprint("old"), fingerprint("new"))
-    small, large = spark.createDataFrame(pairs, SCHEMA).select(stored, compare_versions("old", "new")).collect()
+    versions = spark.createDataFrame(pairs, SCHEMA)
+    small, large = versions.select(stored, compare_versions("old", "new")).collect()
     assert small[0] == small[1] == (*by_sets(*pairs[0]), 32)
     assert large[0] is None and large[1] == (*by_sets(*pairs[1]), 8192)
 

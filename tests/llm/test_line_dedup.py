@@ -78,7 +78,8 @@ def test_odd_rows(spark):
     found = result.select("doc_id", "text", "n_lines", "n_removed").collect()
     assert unordered(found) == unordered(whole + [(6, "own", 2, 1)] * 2)
     assert result.columns == [*docs.columns[:-1], "n_lines", "n_removed", "blocks"]
-    assert result.where("n_removed > 0").select("lines", "blocks").first() == ("extra", [(1, 1, 5, 0)])
+    cut = result.where("n_removed > 0").first()
+    assert (cut.lines, cut.blocks) == ("extra", [(1, 1, 5, 0)])
     assert remove_shared_lines(docs.limit(0)).collect() == []
 
 
@@ -90,7 +91,8 @@ def test_the_sample_loses_its_repeated_lines_and_no_others(spark, sample_dir):
         own, deleted = [line.strip() for line in lines[row.doc_id]], set()
         for start, length, source_id, source_start in row.blocks:
             source = lines[source_id][source_start : source_start + length]
-            assert source_id < row.doc_id and own[start : start + length] == [*map(str.strip, source)]
+            assert source_id < row.doc_id
+            assert own[start : start + length] == [line.strip() for line in source]
             deleted.update(range(start, start + length))
         kept = [line for number, line in enumerate(lines[row.doc_id]) if number not in deleted]
         assert (row.text, row.n_removed) == ("\n".join(kept), len(deleted))

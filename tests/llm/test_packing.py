@@ -58,7 +58,8 @@ def expected_pieces(name: str, rows: list[tuple], capacity: int) -> list[tuple]:
 def test_rounds_pack_about_as_tightly_as_sequential_best_fit(spark, as_if_large, draw):
     rng = random.Random(4)
     lengths = [draw(rng) for _ in range(3000)]
-    rows = pack(spark.createDataFrame(enumerate(lengths), "doc_id long, length long"), 512).collect()
+    pieces = spark.createDataFrame(enumerate(lengths), "doc_id long, length long")
+    rows = pack(pieces, 512).collect()
     assert sorted((row.doc_id, row.length) for row in rows) == list(enumerate(lengths))
     assert count_sequences(rows, 512) <= 1.01 * sequential_best_fit(lengths, 512) + 1
 
@@ -107,5 +108,6 @@ def test_the_sample_is_packed_whole(spark, sample_dir):
     docs = plans.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     pieces = expected_pieces(plans.PACKING_TOKENIZER_FILE, docs, 2048)
     rows = plans.best_fit_packing(spark, sample_dir).collect()
-    assert unordered(row[:5] for row in rows) == unordered((*p[:4], zlib.crc32(p[4])) for p in pieces)
+    expected = ((*piece[:4], zlib.crc32(piece[4])) for piece in pieces)
+    assert unordered(row[:5] for row in rows) == unordered(expected)
     assert count_sequences(rows, 2048) <= 1.01 * sequential_best_fit([p[3] for p in pieces], 2048)

@@ -42,7 +42,7 @@ def test_a_third_of_near_copies_and_odd_texts(spark, as_if_large):
     base = invented_words(rng, 300)
     texts = [None, "", " \t", "One", "oNE", "É a", "é a", " ".join(invented_words(rng, 130_000))]
     for number in range(600):
-        words = base + invented_words(rng, number % 7) if number % 3 == 0 else invented_words(rng, 9)
+        words = invented_words(rng, 9) if number % 3 else base + invented_words(rng, number % 7)
         texts.append(" ".join(words))
     rows = list(zip(rng.sample(range(-999, 999), len(texts)), texts))
     found = simhash_groups(with_clashes(documents(spark, rows), "first", "fingerprint")).collect()
@@ -53,7 +53,8 @@ def test_a_third_of_near_copies_and_odd_texts(spark, as_if_large):
 def test_no_link_is_lost_among_skewed_codes(spark, monkeypatch, widths):
     monkeypatch.setattr(pigeonhole, "partition_widths", lambda count, distance: widths)
     rng = random.Random(7)
-    codes = {rng.getrandbits(26) << 38 for _ in range(700)} | {rng.getrandbits(64) for _ in range(99)}
+    codes = {rng.getrandbits(26) << 38 for _ in range(700)}
+    codes |= {rng.getrandbits(64) for _ in range(99)}
     for code in rng.sample(sorted(codes), 300):
         codes.add(code ^ sum(1 << bit for bit in rng.sample(range(64), rng.choice([4, 5]))))
     unsigned = np.array(sorted(codes), np.uint64)

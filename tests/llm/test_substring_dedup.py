@@ -30,7 +30,8 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
 
 def outcome(result) -> list[tuple]:
     rows = result.collect()
-    return unordered((r.doc_id, r.n_words, r.n_removed, (r.text or "").encode().split()) for r in rows)
+    counts = ((row.doc_id, row.n_words, row.n_removed) for row in rows)
+    return unordered((*each, (row.text or "").encode().split()) for each, row in zip(counts, rows))
 
 
 @pytest.mark.parametrize("window, vocabulary", [(13, 5000), (13, 2), (5, 6), (1, 900), (50, 40)])
@@ -84,7 +85,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_copies_of_a_passage_share_their_interior_symbols():
     rng = random.Random(3)
     passage = invented_words(rng, 2000)
-    words = Words.of(pa.array([" ".join(invented_words(rng, n) + passage + ["end"]) for n in (3, 50)]))
+    texts = [" ".join([*invented_words(rng, lead), *passage, "end"]) for lead in (3, 50)]
+    words = Words.of(pa.array(texts))
     lengths = [{}, {}]
     for _, pairs in recompress(word_names(words), words.offsets):
         for name, start, end in zip(pairs.names, pairs.starts, pairs.ends):
@@ -98,5 +100,6 @@ def test_the_sample_matches_its_sql_and_shuffles_the_texts_once(spark, sample_di
     database = duckdb.connect()
     database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
     result = plans.substring_dedup(spark, sample_dir)
-    assert unordered(result.collect()) == unordered(database.sql(plans.SUBSTRING_DEDUP_SQL).fetchall())
+    expected = database.sql(plans.SUBSTRING_DEDUP_SQL).fetchall()
+    assert unordered(result.collect()) == unordered(expected)
     assert executed_plan(result).count("ReusedExchange") == 2

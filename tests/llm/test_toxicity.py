@@ -90,7 +90,9 @@ def test_odd_labels_and_a_bounded_sample(spark, corpus):
     assert toxic == 75 and clean in (80, 81)
 
 
-@pytest.mark.parametrize("known, low, high", [("false", 0, 0), ("toxic = 0", 0, 0.01), ("toxic = 1", 0.9, 1)])
+@pytest.mark.parametrize(
+    "known, low, high", [("false", 0, 0), ("toxic = 0", 0, 0.01), ("toxic = 1", 0.9, 1)]
+)
 def test_labels_of_one_kind_or_none(corpus, known, low, high):
     docs, labels = corpus
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(known)))

@@ -82,7 +82,8 @@ def test_odd_rules_and_an_empty_table(spark, bare_tree):
     rules = [("allow", "a.test", "/"), ("block", "A.test", "/"), ("block", "b.test", None)] * 2
     rules += [("block", None, "/"), (None, "c.test", "/"), ("maybe", "c.test", "/")]
     rows = judged(spark, ["http://a.test/", "http://b.test", "http://c.test/"], bare_tree, rules)
-    assert [row[3:5] for row in rows] == [("a.test/", "block"), ("b.test", "block"), (None, "allow")]
+    expected = [("a.test/", "block"), ("b.test", "block"), (None, "allow")]
+    assert [row[3:5] for row in rows] == expected
     assert judged(spark, [], bare_tree, rules) == []
 
 
