@@ -111,6 +111,9 @@ class _RoundPlan:
 
         per_new = int(capacity // fit[-1])
         left_over = max(0, int(_from_top(pieces - slots).max()))
+        if per_new == 1:
+            # Shorter pieces wait for the gaps that those over half a sequence are about to leave.
+            left_over = int(pieces[capacity // 2 + 1 :].sum())
         new = min(_sequences_needed(pieces, gaps), -(-left_over // per_new))
         larger = _from_top(pieces) - pieces
         return cls(capacity, fit, per_gap, larger, _from_top(slots), new, per_new)
