@@ -27,7 +27,7 @@ STEM_LENGTHS = range(4, 8)
 OTHER_WORDS = "<other>"
 
 _WORD = re.compile(r"\w+")
-_MIN_HOLDERS = 3
+_MIN_HOLDERS = 5
 _MIN_ODDS_RATIO = 20
 _TERMS_PER_TALLY = 300_000
 
