@@ -59,14 +59,15 @@ def test_calibration_recovers_the_true_curve():
 def test_unlabelled_documents_are_classified_with_their_evidence(corpus, model):
     for row in score_toxicity(corpus[0].where("doc_id >= 600"), model).collect():
         is_toxic = row.doc_id % 8 == 0
-        assert (row.score >= 0.3) == is_toxic == bool(set(row.terms) & set(INSULTS))
+        assert (row.score >= 0.3) == is_toxic
+        assert set(row.terms) == {f"{word[:4]}*" for word in INSULTS if word in row.text}
         assert sum(voter.votes for voter in row.evidence) == 7
         assert row.evidence[0].doc_id < 600 and (row.evidence[0].doc_id % 8 == 0) == is_toxic
 
 
 def test_document_frequencies_cover_unlabelled_documents_too(corpus, model):
     holders = corpus[0].where(F.col("text").contains("blorp")).count()
-    idf = model.idf[model.vocabulary.terms.index("blorp")]
+    idf = model.idf[model.vocabulary.terms.index("blor*")]
     assert idf == pytest.approx(np.log(801 / (holders + 1)) + 1)
 
 
