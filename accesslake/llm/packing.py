@@ -23,6 +23,8 @@ from accesslake.sources.storage import checkpointed
 
 # `monotonically_increasing_id` keeps a row's number in its partition in this many low bits.
 _ROW_BITS = 33
+# Rounds shrink fast, and tasks with fewer rows than this would mostly write empty shuffle blocks.
+_MIN_TASK_ROWS = 20_000
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -46,7 +48,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     outcomes, opened = [state.limit(0)], 0
     while (plan := _RoundPlan.of(state, capacity)) is not None:
-        state = checkpointed(_update_gaps(_match(_sorted_line(state, plan), plan, opened)))
+        matched = _match(_sorted_line(state, plan), plan, opened).coalesce(plan.tasks)
+        state = checkpointed(_update_gaps(matched, capacity).coalesce(plan.tasks))
         outcomes.append(state)
         opened += plan.new_sequences
     placed = reduce(DataFrame.unionByName, outcomes).where(F.col("offset").isNotNull())
@@ -87,6 +90,11 @@ class _RoundPlan:
     new_sequences: int
     pieces_per_new_sequence: int
 
+    @property
+    def tasks(self) -> int:
+        """The most tasks that the round's pieces and slots are worth."""
+        return int(self.larger_pieces[0] + self.fitting_slots[0]) // _MIN_TASK_ROWS + 1
+
     @classmethod
     def of(cls, state: DataFrame, capacity: int) -> "_RoundPlan | None":
         """None once no piece is waiting."""
@@ -160,6 +168,7 @@ def _sorted_line(state: DataFrame, plan: _RoundPlan) -> DataFrame:
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("place", F.monotonically_increasing_id())
+        .coalesce(plan.tasks)
     )
     partition = F.shiftright("place", _ROW_BITS)
     rows = dict(line.groupBy(partition).count().collect())
@@ -188,16 +197,15 @@ def _match(line: DataFrame, plan: _RoundPlan, opened: int) -> DataFrame:
         F.when(is_slot, 0).otherwise(size).alias("size"),
         taken("sequence_id", opened + new_number),
         taken("gap", F.lit(plan.capacity)),
-        F.lit(plan.capacity).alias("capacity"),
     )
 
 
-def _update_gaps(matched: DataFrame) -> DataFrame:
+def _update_gaps(matched: DataFrame, capacity: int) -> DataFrame:
     """The next state: placed pieces have an offset, and each sequence's last row its new gap."""
     is_waiting = F.col("sequence_id").isNull()
     inside = Window.partitionBy("sequence_id", F.when(is_waiting, F.col("key"))).orderBy("position")
     left = F.col("gap") - F.sum("size").over(inside)
-    offset = F.col("capacity") - left - F.col("size")
+    offset = capacity - left - F.col("size")
     return matched.select(
         "key",
         "doc_id",
