@@ -1,4 +1,4 @@
-"""Connected components of a large graph, by alternating star contractions (Kiveris et al., 2014)."""
+"""Connected components, by alternating star contractions (Kiveris et al., 2014)."""
 
 from collections.abc import Iterator
 
@@ -7,14 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.operators.joins import lookup_join
+from accesslake.operators.joins import salted_join
 from accesslake.sources.shipping import ship_library
-from accesslake.sources.storage import Location, work_folder
+from accesslake.sources.storage import Location, checkpointed, work_folder
 
 EDGE_SCHEMA = "node long, parent long"
 
 _MAX_ROUNDS = 200
-_EDGE_BYTES = 64
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,10 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if previous is not None:
             previous.discard()
         edges, previous = spark.read.schema(EDGE_SCHEMA).parquet(folder.path), folder
-        nodes, unsettled = _count_nodes(edges)
-        if not unsettled:
+        if _are_stars(edges):
             return edges.withColumnRenamed("parent", "root")
-        edges = _small_star(_large_star(edges, nodes), nodes)
+        edges = _small_star(checkpointed(_large_star(edges)))
     raise RuntimeError(f"the components did not settle in {_MAX_ROUNDS} rounds")
 
 
@@ -60,26 +58,26 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "parent": parents})
 
 
-def _count_nodes(edges: DataFrame) -> tuple[int, int]:
-    """All nodes, and those that are neither the centre of a star nor a leaf of just one."""
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either the centre of a star or a leaf of just one."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("as_child", "end"))
     roles = ends.groupBy("end").agg(F.sum("as_child").alias("parents"), F.count("*").alias("links"))
-    return roles.agg(F.count("*"), F.count_if((F.col("parents") > 0) & (F.col("links") > 1))).first()
+    return not roles.where((F.col("parents") > 0) & (F.col("links") > 1)).count()
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(edges: DataFrame, nodes: int) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's children to its lowest parent."""
     lowest = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    moved = lookup_join(edges, lowest, ["parent"], "left", max_bytes=nodes * _EDGE_BYTES)
+    moved = salted_join(edges, lowest, ["parent"], "left")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
-def _small_star(edges: DataFrame, nodes: int) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node's other parents to its lowest parent."""
-    moved = lookup_join(edges, _lowest_parents(edges), ["node"], max_bytes=nodes * _EDGE_BYTES)
+    moved = salted_join(edges, _lowest_parents(edges), ["node"])
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return moved.select(child.alias("node"), F.col("lowest").alias("parent"))

@@ -4,14 +4,14 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from accesslake.llm.components import connected_components
 from accesslake.llm.documents import carrying_rows, map_texts, restoring_rows
 from accesslake.llm.pigeonhole import BITS, hamming_links
-from accesslake.operators.joins import lookup_join, null_safe_join
+from accesslake.operators.joins import null_safe_join, salted_join
 from accesslake.sources.storage import checkpointed
 
 _SEED = 42
@@ -49,7 +49,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Keep one row, with all its columns, of each group of `simhash_groups`: the smallest doc_id.
 
     Among rows with that same id, the hash of the text decides, and repeated rows leave one.
@@ -58,11 +60,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     grouped = _group(carried.drop("row"), shingle_words, max_distance)
     identity = ["doc_id", "text_hash"]
     kept = grouped.where(_rank().eqNullSafe(F.col("first"))).select(*identity).hint("merge")
-    rows = null_safe_join(carried.withColumn("text_hash", F.xxhash64("text")), kept, identity, "semi")
+    hashed = carried.withColumn("text_hash", F.xxhash64("text"))
+    rows = null_safe_join(hashed, kept, identity, "semi")
     return restoring_rows(rows.dropDuplicates(identity), docs)
 
 
-def _rank():
+def _rank() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
 
 
@@ -82,11 +85,8 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
 
     leaves = connected_components(hamming_links(codes, max_distance))
     linked = leaves.select(F.explode(F.array("node", "root")).alias("code"), "root").distinct()
-    rooted = checkpointed(codes.join(linked.hint("merge"), "code", "left"))
-    firsts = rooted.dropna(subset="root").groupBy("root").agg(F.min("first").alias("of_group"))
-    classes = checkpointed(
-        lookup_join(rooted, firsts, ["root"], "left").select(
-            "code", F.coalesce("of_group", "first").alias("first")
-        )
-    )
-    return lookup_join(rows, classes, ["code"])
+    linked = checkpointed(codes.join(linked.hint("merge"), "code"))
+    firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
+    reached = salted_join(linked.drop("first"), firsts, ["root"]).drop("root")
+    classes = codes.unionByName(reached).groupBy("code").agg(F.min("first").alias("first"))
+    return salted_join(rows, classes, ["code"])
