@@ -19,12 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslake.llm.arrays import offsets_of
+from accesslake.llm.sizing import tasks_for
 from accesslake.sources.storage import checkpointed
 
 # `monotonically_increasing_id` keeps a row's number in its partition in this many low bits.
 _ROW_BITS = 33
-# Rounds shrink fast, and tasks with fewer rows than this would mostly write empty shuffle blocks.
-_MIN_TASK_ROWS = 20_000
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -93,7 +92,7 @@ class _RoundPlan:
     @property
     def tasks(self) -> int:
         """The most tasks that the round's pieces and slots are worth."""
-        return int(self.larger_pieces[0] + self.fitting_slots[0]) // _MIN_TASK_ROWS + 1
+        return tasks_for(int(self.larger_pieces[0] + self.fitting_slots[0]))
 
     @classmethod
     def of(cls, state: DataFrame, capacity: int) -> "_RoundPlan | None":
