@@ -11,21 +11,19 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from accesslake.llm.documents import carrying_rows, restoring_rows
 from accesslake.llm.patience import common_blocks
+from accesslake.llm.sizing import stored
 from accesslake.llm.words import WHITE_SPACE
-from accesslake.operators.joins import lookup_join
+from accesslake.operators.joins import null_safe_join, salted_join
 from accesslake.sources.shipping import ship_library
-from accesslake.sources.storage import checkpointed
 
+_MIN_TASK_DOCUMENTS = 5000
 _IDENTITY = ["doc_id", "text_hash"]
 _BLOCKS = "array<struct<start: int, length: int, source_id: long, source_start: int>>"
-_BLOCKS_IN_ARROW = pa.list_(
-    pa.struct(
-        {"start": pa.int32(), "length": pa.int32(), "source_id": pa.int64(), "source_start": pa.int32()}
-    )
-)
 
 
 def remove_shared_lines(docs: DataFrame, min_block_chars: int = 40, rare: int = 50) -> DataFrame:
@@ -46,15 +44,16 @@ def remove_shared_lines(docs: DataFrame, min_block_chars: int = 40, rare: int =
     """
     ship_library(docs.sparkSession)
     carried = carrying_rows(docs).withColumn("text_hash", F.xxhash64("text"))
-    outlines = checkpointed(_outlines(carried))
-    pairs = _pairs(outlines, min_block_chars, rare)
-    blocks = checkpointed(_aligned_blocks(pairs, outlines, min_block_chars))
+    outlines = stored(_outlines(carried), _MIN_TASK_DOCUMENTS)
+    pairs = stored(_pairs(outlines, min_block_chars, rare))
+    blocks = _aligned_blocks(pairs, outlines, min_block_chars)
 
     lines, kept = F.col("lines"), F.col("kept")
-    deleted = F.flatten(F.transform("blocks", lambda b: F.sequence(b.start, b.start + b.length - 1)))
+    numbers = F.transform("blocks", lambda b: F.sequence(b.start, b.start + b.length - 1))
+    deleted = F.flatten(numbers)
     rest = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
     result = (
-        lookup_join(carried, blocks, _IDENTITY, "left")
+        null_safe_join(carried, blocks.hint("merge"), _IDENTITY, "left")
         .withColumn("lines", _lines())
         .withColumn("kept", F.array_except(F.transform(lines, lambda _, number: number), deleted))
         .select(
@@ -91,10 +90,10 @@ def _pairs(outlines: DataFrame, min_block_chars: int, rare: int) -> DataFrame:
     """Each document with the `source_id` of every earlier one that it should be aligned with."""
     lines = (
         outlines.select(*_IDENTITY, F.posexplode(F.arrays_zip("hashes", "sizes")))
-        .select(*_IDENTITY, "pos", F.col("col.hashes").alias("line"), F.col("col.sizes").alias("size"))
+        .selectExpr(*_IDENTITY, "pos", "col.hashes AS line", "col.sizes AS size")
         .where(F.col("size") > 0)
     )
-    shared = checkpointed(
+    shared = (
         outlines.select("doc_id", F.explode(F.array_distinct("hashes")).alias("line"))
         .groupBy("line")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("source_id"))
@@ -104,7 +103,7 @@ def _pairs(outlines: DataFrame, min_block_chars: int, rare: int) -> DataFrame:
     in_stretch = Window.partitionBy(*_IDENTITY, "stretch")
     is_rare = F.col("holders") <= F.greatest(F.lit(rare), F.min("holders").over(in_stretch))
     return (
-        lookup_join(lines, shared, ["line"])
+        salted_join(lines, shared, ["line"])
         .where(F.col("source_id") < F.col("doc_id"))
         .withColumn("stretch", F.col("pos") - F.row_number().over(in_text))
         .withColumn("pairs", is_rare | (F.col("size") >= min_block_chars))
@@ -116,6 +115,7 @@ def _pairs(outlines: DataFrame, min_block_chars: int, rare: int) -> DataFrame:
 
 def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, min_block_chars: int) -> DataFrame:
     """The `blocks` to delete, for each document that has any."""
+    arrow_type = to_arrow_type(DataType.fromDDL(_BLOCKS))
 
     def blocks_of(source_id: int, source: list[int], hashes: list[int], sizes: list[int]) -> list:
         chars = [0, *accumulate(sizes)]
@@ -129,13 +129,11 @@ def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, min_block_chars: int)
         for batch in batches:
             rows = zip(*batch.select(["source_id", "source", "hashes", "sizes"]).columns)
             found = [blocks_of(*(value.as_py() for value in row)) for row in rows]
-            yield batch.select(_IDENTITY).append_column("blocks", pa.array(found, _BLOCKS_IN_ARROW))
+            yield batch.select(_IDENTITY).append_column("blocks", pa.array(found, arrow_type))
 
-    pairs = checkpointed(pairs)
     sources = outlines.select(F.col("doc_id").alias("source_id"), F.col("hashes").alias("source"))
-    wanted = pairs.select("source_id").distinct().hint("merge")
     return (
-        lookup_join(pairs, checkpointed(sources.join(wanted, "source_id", "semi")), ["source_id"])
+        salted_join(pairs, sources, ["source_id"])
         .join(outlines.hint("merge"), _IDENTITY)
         .mapInArrow(align, f"doc_id long, text_hash long, blocks {_BLOCKS}")
         .select(*_IDENTITY, F.explode("blocks").alias("block"))
