@@ -23,11 +23,13 @@ from accesslake.llm.arrays import binary_column, flat_bytes, portions
 from accesslake.llm.cliques import ANGLE_MARGIN, angles, gather_cliques, matrix
 from accesslake.llm.components import connected_components, star_edges
 from accesslake.llm.cross_polytope import CrossPolytopes, unit_rows
+from accesslake.llm.sizing import stored
 from accesslake.llm.tiles import deal_tiles, read_tiles
-from accesslake.operators.joins import lookup_join
+from accesslake.operators.joins import salted_join
 from accesslake.sources.shipping import ship_library
 from accesslake.sources.storage import checkpointed
 
+_MIN_TASK_VECTORS = 2000
 _TILE_SIDE = 512
 _BLOCK_MEMBERS = 256
 _VALUES_PER_STEP = 1 << 20
@@ -45,7 +47,7 @@ def embedding_groups(
     probes: int = 4,
     seed: int = 42,
 ) -> DataFrame:
-    """Per vec_id: `n_links`, `component_id` (the smallest id reachable) and `kept` (it is that one).
+    """Per vec_id: `n_links`, `component_id` (the smallest id reachable), `kept` (it is that one).
 
     No pair below `min_cosine` is linked. A pair right at it is found with probability `recall`,
     and closer ones more surely. The number of buckets and tables follows the size of the table.
@@ -59,10 +61,11 @@ def embedding_groups(
     ship_library(embeddings.sparkSession)
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     usable = F.when(is_finite & F.exists("embedding", lambda x: x != 0), F.col("embedding"))
-    vectors = checkpointed(
+    vectors = stored(
         embeddings.where(F.col("vec_id").isNotNull())
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max(usable).alias("embedding"))
+        .agg(F.max(usable).alias("embedding")),
+        _MIN_TASK_VECTORS,
     )
     length, angle = F.zeroifnull(F.array_size("embedding")), acos(min_cosine)
     counts = dict(vectors.where(length > 0).groupBy(length).count().where("count > 1").collect())
@@ -81,12 +84,13 @@ def embedding_groups(
 def _group(vectors: DataFrame, search: "_Search") -> DataFrame:
     members, nodes = gather_cliques(vectors, search.hashes, search.angle)
     entries = nodes.mapInArrow(
-        search.enter, "bucket long, is_probe boolean, node long, size long, radius double, code binary"
+        search.enter,
+        "bucket long, is_probe boolean, node long, size long, radius double, code binary",
     )
-    in_buckets = checkpointed(deal_tiles(entries, _TILE_SIDE).mapInArrow(search.compare, _FINDINGS))
+    in_buckets = stored(deal_tiles(entries, _TILE_SIDE).mapInArrow(search.compare, _FINDINGS))
     doubts = in_buckets.where(F.col("kind") == _DOUBT).drop("kind")
     by_members = _block_pairs(doubts, members).mapInArrow(search.compare_members, _FINDINGS)
-    findings = in_buckets.union(checkpointed(by_members))
+    findings = in_buckets.union(stored(by_members))
 
     def links(kind: int, key: str) -> DataFrame:
         found = findings.where(F.col("kind") == kind).groupBy(F.col("first").alias(key))
@@ -96,9 +100,9 @@ def _group(vectors: DataFrame, search: "_Search") -> DataFrame:
     linked = links(_NODE_LINKS, "node").join(connected_components(edges), "node", "full")
     n_links = F.col("size") - 1 + F.zeroifnull("node_links") + F.zeroifnull("vec_id_links")
     return (
-        lookup_join(members.drop("embedding"), checkpointed(linked), ["node"], "left")
+        salted_join(members.drop("embedding"), linked, ["node"], "left")
         .join(links(_VECTOR_LINKS, "vec_id").hint("merge"), "vec_id", "left")
-        .select("vec_id", n_links.alias("n_links"), F.coalesce("root", "node").alias("component_id"))
+        .select("vec_id", n_links.alias("n_links"), F.ifnull("root", "node").alias("component_id"))
     )
 
 
@@ -107,14 +111,12 @@ def _block_pairs(doubts: DataFrame, members: DataFrame) -> DataFrame:
     wanted = doubts.select(F.explode(F.array("first", "second")).alias("node")).distinct()
     block = F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("size") / _BLOCK_MEMBERS))
     blocks = checkpointed(
-        lookup_join(members, checkpointed(wanted), ["node"])
+        salted_join(members, wanted, ["node"])
         .groupBy("node", block.alias("block"))
         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("members"))
     )
     first, second = (blocks.toDF(end, f"{end}_block", f"{end}_members") for end in doubts.columns)
-    # Shuffling in between spreads the blocks of a large clique over the tasks.
-    halves = lookup_join(doubts, first, ["first"]).repartition("first", "first_block", "second")
-    return lookup_join(halves, second, ["second"])
+    return salted_join(salted_join(doubts, first, ["first"]), second, ["second"])
 
 
 def _findings(kind: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -146,7 +148,8 @@ class _Search:
                 centres = unit_rows(matrix(nodes["centre"], dimensions))
                 codes = np.rint(127 * centres / np.abs(centres).max(axis=1, keepdims=True))
                 rounding = angles((centres * unit_rows(codes)).sum(axis=1))
-                packed = binary_column(codes.astype(np.int8), np.arange(len(nodes) + 1) * dimensions)
+                offsets = np.arange(len(nodes) + 1) * dimensions
+                packed = binary_column(codes.astype(np.int8), offsets)
                 buckets = self.hashes.buckets(codes)
                 buckets = np.concatenate([buckets[..., :1], buckets], axis=-1)
                 rows, _, places = np.indices(buckets.shape).reshape(3, -1)
@@ -195,7 +198,7 @@ class _Search:
     def _meet_first(
         self, pairs: np.ndarray, nodes: np.ndarray, codes: np.ndarray, bucket: int
     ) -> np.ndarray:
-        """Whether no earlier table, nor this one from the smaller node's side, has each pair too."""
+        """Whether no earlier table, nor this one from the smaller node's side, has each pair."""
         rows, places = np.unique(pairs, return_inverse=True)
         member, probe = places.reshape(pairs.shape)
         is_first, is_open = np.zeros(len(member), bool), np.ones(len(member), bool)
