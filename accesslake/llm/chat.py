@@ -7,23 +7,39 @@ An event has `conv_id`, a number `seq` that orders it within its conversation, a
 - `delta`: this event's text is appended, as when an answer is streamed.
 - `delete`: the message goes, unless a later event starts it afresh.
 
-A very long conversation is folded per message and rendered per segment, both across many tasks.
-Only `join_segments` brings a conversation into one row, and then as a few finished strings.
+Logs are partitioned by conversation once, and all steps reuse that partitioning. One so long that
+it would swamp a task is instead folded per message and rendered per segment, in many tasks. Only
+`join_segments` brings it into one row, and then as a few finished strings.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslake.llm.chat_template import ChatTemplate
+from accesslake.operators.joins import split_busiest
 
 EVENT_COLUMNS = ("conv_id", "seq", "message_id", "kind", "role", "text")
 # In the order in which events with the same `seq` take effect.
 KINDS = ("message", "regenerate", "edit", "delta", "delete")
 
 
-def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Per conversation: conv_id, `n_turns`, the `formatted` text and its `loss_spans`."""
-    return join_segments(render_segments(fold_events(events), template))
+def format_chats(
+    rows: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    to_events: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Per conversation: conv_id, `n_turns`, the `formatted` text and its `loss_spans`.
+
+    `rows` are events, or else `to_events`, such as `turn_events`, makes them so once they are
+    partitioned. `fold_events` says what becomes of odd events. A conversation with no message
+    left gives no row.
+    """
+    longest, others = split_busiest(rows, "conv_id")
+    parts = (others.repartition("conv_id"), longest)
+    messages = (fold_events(to_events(part) if to_events else part) for part in parts)
+    return DataFrame.unionByName(*(join_segments(render_segments(m, template)) for m in messages))
 
 
 def turn_events(turns: DataFrame) -> DataFrame:
@@ -87,6 +103,7 @@ def render_segments(messages: DataFrame, template: ChatTemplate, span: int = 102
     """
     keys = ["conv_id", "segment"]
     in_order = Window.partitionBy(*keys).orderBy("seq", "message_id")
+    turn = F.concat(template.header(F.col("role")), "text", F.lit(template.turn_end))
     end = F.sum(F.length("turn")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     text_start = F.col("end") - len(template.turn_end) - F.col("length")
     loss_span = F.when(F.col("is_trained"), _span(text_start, F.col("length")))
@@ -97,7 +114,7 @@ def render_segments(messages: DataFrame, template: ChatTemplate, span: int = 102
             F.floor(F.col("seq") / span).alias("segment"),
             "seq",
             "message_id",
-            F.concat(template.header(F.col("role")), "text", F.lit(template.turn_end)).alias("turn"),
+            turn.alias("turn"),
             F.length("text").alias("length"),
             F.col("role").isin(*template.trained_roles).alias("is_trained"),
         )
