@@ -1,7 +1,7 @@
 """Turn short, often repeated pieces of text into ids, working out each distinct piece once."""
 
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from itertools import islice
 
 import numpy as np
@@ -17,7 +17,7 @@ _MAX_PIECE_BYTES = 32
 class PieceCache:
     """Remembers what `encode` gives for a piece. It lives as long as its Python worker."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[Sequence[int]]]) -> None:
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[Iterable[int]]]) -> None:
         self._encode = encode
         self._known: dict[bytes, bytes] = {}
 

@@ -55,12 +55,15 @@ class Vocabulary:
     @cached_property
     def _cache(self) -> PieceCache:
         number_of = {term: number for number, term in enumerate(self.terms)}.get
+        shortest = STEM_LENGTHS[0]
+        beginnings = {term[:shortest] for term in self.terms}
 
-        def numbers(piece: bytes) -> list[int]:
-            each = (filter(None, map(number_of, word_terms(word))) for word in _words(piece))
-            return [min(chosen, default=0) for chosen in each]
+        def number(word: str) -> int:
+            if word[:shortest] not in beginnings:
+                return 0
+            return min(filter(None, map(number_of, word_terms(word))), default=0)
 
-        return PieceCache(lambda pieces: map(numbers, pieces))
+        return PieceCache(lambda pieces: (map(number, _words(piece)) for piece in pieces))
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's distinct term numbers in order, their counts, and the texts' offsets."""
