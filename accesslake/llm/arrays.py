@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Tasks work on this much input at a time, whatever the size of the batches that Spark sends.
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 
 
 def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

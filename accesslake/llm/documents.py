@@ -61,5 +61,7 @@ def map_texts(
                 for field in added_fields:
                     result = result.append_column(field, pa.array(columns[field.name], field.type))
                 yield result
+            # Workers outlive their tasks, and share the executor's memory with later stages.
+            pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(task, StructType([*kept, *added_type]))

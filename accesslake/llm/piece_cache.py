@@ -9,8 +9,8 @@ import pyarrow as pa
 
 from accesslake.llm.arrays import flat_bytes
 
-# Together these bound a worker's cache, to about 130 MB for ordinary words.
-_MAX_PIECES = 800_000
+# Together these bound a worker's cache, to about 70 MB for ordinary words.
+_MAX_PIECES = 400_000
 _MAX_PIECE_BYTES = 32
 
 

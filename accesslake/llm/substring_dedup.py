@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from accesslake.llm.arrays import (
-    CHUNK_BYTES,
     binary_column,
     covered,
     list_column,
@@ -45,6 +44,8 @@ from accesslake.llm.words import Words
 from accesslake.operators.joins import shuffle_partitions, total_bytes
 from accesslake.sources.shipping import ship_library
 
+SHARD_BYTES = 2 * 1024 * 1024
+
 # A symbol is high-level if it spans this many windows' worth of words.
 _HIGH_LEVEL_WINDOWS = 4
 _SHARDS_PER_BUCKET = 8
@@ -53,7 +54,7 @@ _RESULTS = (
 )
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = CHUNK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Cut every word under a window of `window` words that a smaller doc_id has as well.
 
     Returns each row with its `text` cut, plus `n_words`, `n_removed`, and the `removed` spans of
