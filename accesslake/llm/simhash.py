@@ -58,11 +58,9 @@ def drop_near_duplicates(
     """
     carried = carrying_rows(docs)
     grouped = _group(carried.drop("row"), shingle_words, max_distance)
-    identity = ["doc_id", "text_hash"]
-    kept = grouped.where(_rank().eqNullSafe(F.col("first"))).select(*identity).hint("merge")
-    hashed = carried.withColumn("text_hash", F.xxhash64("text"))
-    rows = null_safe_join(hashed, kept, identity, "semi")
-    return restoring_rows(rows.dropDuplicates(identity), docs)
+    kept = grouped.where(_rank() == F.col("first")).select("first").hint("merge")
+    ranked = carried.withColumn("text_hash", F.xxhash64("text")).withColumn("first", _rank())
+    return restoring_rows(ranked.join(kept, "first", "semi").dropDuplicates(["first"]), docs)
 
 
 def _rank() -> Column:
