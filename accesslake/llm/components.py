@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslake.llm.sizing import tasks_for
 from accesslake.operators.joins import salted_join
 from accesslake.sources.shipping import ship_library
 from accesslake.sources.storage import Location, checkpointed, work_folder
@@ -24,17 +25,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     ship_library(spark)
-    edges = edges.select("node", "parent").dropna().distinct().mapInArrow(_contract, EDGE_SCHEMA)
+    edges = checkpointed(edges.select("node", "parent").dropna())
+    tasks = tasks_for(edges.count())
+    edges = edges.coalesce(tasks)
     home, previous = Location(spark, work_folder(spark, "components")), None
     for _ in range(_MAX_ROUNDS):
         folder = home.new_folder("round")
-        edges.distinct().write.parquet(folder.path)
+        shortened = edges.distinct().coalesce(tasks).mapInArrow(_shorten, EDGE_SCHEMA)
+        shortened.write.parquet(folder.path)
         if previous is not None:
             previous.discard()
         edges, previous = spark.read.schema(EDGE_SCHEMA).parquet(folder.path), folder
         if _are_stars(edges):
             return edges.withColumnRenamed("parent", "root")
-        edges = _small_star(checkpointed(_large_star(edges)))
+        edges = _small_star(checkpointed(_large_star(edges).coalesce(tasks))).coalesce(tasks)
     raise RuntimeError(f"the components did not settle in {_MAX_ROUNDS} rounds")
 
 
@@ -52,10 +56,11 @@ def star_edges(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
     return nodes[is_leaf], nodes[root[is_leaf]]
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes, parents = star_edges(batch["node"].to_numpy(), batch["parent"].to_numpy())
-        yield pa.record_batch({"node": nodes, "parent": parents})
+def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's edges as stars. They don't depend on the order of the rows, so a retry agrees."""
+    edges = [np.array([batch["node"].to_numpy(), batch["parent"].to_numpy()]) for batch in batches]
+    if edges:
+        yield pa.record_batch(list(star_edges(*np.hstack(edges))), ["node", "parent"])
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -11,7 +11,8 @@ from xxhash import xxh64_intdigest
 from accesslake.llm.components import connected_components
 from accesslake.llm.documents import carrying_rows, map_texts, restoring_rows
 from accesslake.llm.pigeonhole import BITS, hamming_links
-from accesslake.operators.joins import null_safe_join, salted_join
+from accesslake.llm.sizing import stored
+from accesslake.operators.joins import salted_join
 from accesslake.sources.storage import checkpointed
 
 _SEED = 42
@@ -79,11 +80,11 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
     rows = checkpointed(map_texts(hashed, fingerprints, "code long"))
     # Copies collapse here, so that the search sees each fingerprint once.
-    codes = checkpointed(rows.groupBy("code").agg(F.min(_rank()).alias("first")))
+    codes = stored(rows.groupBy("code").agg(F.min(_rank()).alias("first")))
 
     leaves = connected_components(hamming_links(codes, max_distance))
     linked = leaves.select(F.explode(F.array("node", "root")).alias("code"), "root").distinct()
-    linked = checkpointed(codes.join(linked.hint("merge"), "code"))
+    linked = stored(codes.join(linked.hint("merge"), "code"))
     firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
     reached = salted_join(linked.drop("first"), firsts, ["root"]).drop("root")
     classes = codes.unionByName(reached).groupBy("code").agg(F.min("first").alias("first"))
