@@ -6,7 +6,6 @@ aligned on line hashes alone; the texts are only touched again to apply the resu
 """
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from accesslake.llm.documents import carrying_rows, restoring_rows
-from accesslake.llm.patience import common_blocks
+from accesslake.llm.patience import shared_blocks
 from accesslake.llm.sizing import stored
 from accesslake.llm.words import WHITE_SPACE
 from accesslake.operators.joins import null_safe_join, salted_join
@@ -36,7 +35,7 @@ def remove_shared_lines(docs: DataFrame, min_block_chars: int = 40, rare: int =
     A line that at most `rare` documents hold pairs each with its first holder. So does a line that
     is a block by itself, and the rarest line of every stretch of shared lines, so that boilerplate
     and mass copies are caught too. Short common lines, such as a closing brace or a blank line, go
-    only as part of a block. An alignment keeps order: of two blocks that swapped places, one stays.
+    only as part of a block. A block goes wherever the later document has it, and each time.
 
     A null text stays null and has no lines; an empty one has one. Repeats within one text, or
     between rows with the same id, don't count, and repeated rows are cut alike. A row without an
@@ -118,11 +117,9 @@ def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, min_block_chars: int)
     arrow_type = to_arrow_type(DataType.fromDDL(_BLOCKS))
 
     def blocks_of(source_id: int, source: list[int], hashes: list[int], sizes: list[int]) -> list:
-        chars = [0, *accumulate(sizes)]
         return [
             (start, length, source_id, source_start)
-            for source_start, start, length in common_blocks(source, hashes)
-            if chars[start + length] - chars[start] >= max(min_block_chars, 1)
+            for source_start, start, length in shared_blocks(source, hashes, sizes, min_block_chars)
         ]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,11 +3,41 @@
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
+from itertools import accumulate, compress
 
 Match = tuple[int, int]
+Block = tuple[int, int, int]
 
+_TAKEN = object()
 
-def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int, int, int]]:
+
+def shared_blocks(
+    old: Sequence[Hashable], new: Sequence[Hashable], sizes: Sequence[int], min_size: int
+) -> list[Block]:
+    """Disjoint blocks of `new` that `old` has too, each with `sizes` of `min_size` or more in all.
+
+    One alignment keeps order, so it can't hold a block that moved or that `new` has twice. Each
+    shared item that it leaves over anchors a block of its own, the rarest items first.
+    """
+    before, rest, blocks = [0, *accumulate(sizes)], list(new), []
+
+    def take(left: int, right: int, length: int) -> None:
+        if before[right + length] - before[right] >= max(min_size, 1):
+            blocks.append((left, right, length))
+            rest[right : right + length] = [_TAKEN] * length
+
+    for block in common_blocks(old, new):
+        take(*block)
+    if left_over := set(old).intersection(compress(rest, sizes)):
+        places = _places(old, 0, len(old))
+        anchors = [right for right, item in enumerate(rest) if item in left_over]
+        for right in sorted(anchors, key=lambda right: len(places[new[right]])):
+            if rest[right] is not _TAKEN:
+                take(*_block_around(old, rest, places[new[right]][0], right))
+    return blocks
+
+
+def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[Block]:
     """The aligned blocks in order, each as its starts in `old` and in `new`, and its length."""
     blocks = []
     for left, right in sorted(_align(old, new)):
@@ -40,6 +70,15 @@ def _align(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[Match]:
     return matches
 
 
+def _block_around(old: Sequence[Hashable], new: Sequence[Hashable], left: int, right: int) -> Block:
+    while left and right and old[left - 1] == new[right - 1]:
+        left, right = left - 1, right - 1
+    length, most = 0, min(len(old) - left, len(new) - right)
+    while length < most and old[left + length] == new[right + length]:
+        length += 1
+    return left, right, length
+
+
 def _places(items: Sequence[Hashable], start: int, end: int) -> dict[Hashable, list[int]]:
     places = defaultdict(list)
     for place in range(start, end):

@@ -3,7 +3,7 @@ from hypothesis import strategies as st
 
 from accesslake.llm import plans
 from accesslake.llm.line_dedup import remove_shared_lines
-from accesslake.llm.patience import common_blocks
+from accesslake.llm.patience import common_blocks, shared_blocks
 from tests.llm.support import documents, unordered, with_clashes
 
 
@@ -41,6 +41,24 @@ def test_unique_items_anchor_before_frequent_ones():
     assert common_blocks("xU}}}y", "z}}}Uw") == [(1, 4, 1)]
 
 
+@settings(deadline=None, database=None)
+@given(st.text("ABCde ", max_size=25), st.text("ABCde ", max_size=25))
+def test_every_shared_item_that_is_a_block_by_itself_is_taken_once(old, new):
+    sizes, taken = [3 if item.isupper() else len(item.strip()) for item in new], []
+    for left, right, length in shared_blocks(old, new, sizes, 3):
+        assert old[left : left + length] == new[right : right + length]
+        assert sum(sizes[right : right + length]) >= 3
+        taken += range(right, right + length)
+    assert len(taken) == len(set(taken))
+    assert set(taken) >= {place for place, item in enumerate(new) if item.isupper() and item in old}
+
+
+def test_blocks_that_moved_or_recur_go_too(spark):
+    menu, legal = ([f"{name} item {number}" for number in range(4)] for name in ("menu", "legal"))
+    texts = [[*menu, "first", *legal], [*legal, "own", *menu, "more", *legal, "last", menu[1]]]
+    assert cleaned(spark, texts) == [texts[0], ["own", "more", "last", menu[1]]]
+
+
 def test_short_lines_go_only_inside_a_block(spark):
     block = ["def area(side):", "", "    return side * side  # square", "}"]
     texts = [["first", *block, "Thanks."], ["second", *block, "own"], ["}", "third", "Thanks."]]
@@ -50,9 +68,7 @@ def test_short_lines_go_only_inside_a_block(spark):
 def test_a_document_is_aligned_with_each_of_its_sources(spark):
     a, b, c, d = map(long_line, "abcd")
     texts = [[a, b], [c, d], [d + " \r", "own", "  " + a], [b, a]]
-    found = cleaned(spark, texts)
-    assert found[:3] == [[a, b], [c, d], ["own"]]
-    assert len(found[3]) == 1
+    assert cleaned(spark, texts) == [[a, b], [c, d], ["own"], []]
 
 
 def test_mass_copies_and_boilerplate_leave_one_copy(spark, as_if_large):
@@ -65,7 +81,7 @@ def test_mass_copies_and_boilerplate_leave_one_copy(spark, as_if_large):
 def test_a_very_long_document(spark):
     lines = [long_line(number) for number in range(40_000)]
     edited = [line if number % 1000 else f"edit {number}" for number, line in enumerate(lines)]
-    assert cleaned(spark, [lines, edited]) == [lines, edited[::1000]]
+    assert cleaned(spark, [lines, edited, lines[::-1]]) == [lines, edited[::1000], []]
 
 
 def test_odd_rows(spark):
@@ -86,7 +102,7 @@ def test_odd_rows(spark):
 def test_the_sample_loses_its_repeated_lines_and_no_others(spark, sample_dir):
     docs = plans.read_table(spark, sample_dir, "documents").collect()
     lines = {doc.doc_id: doc.text.split("\n") for doc in docs}
-    seen, repeats, missed = set(), 0, 0
+    seen, repeats = set(), 0
     for row in plans.line_dedup(spark, sample_dir).orderBy("doc_id").collect():
         own, deleted = [line.strip() for line in lines[row.doc_id]], set()
         for start, length, source_id, source_start in row.blocks:
@@ -96,8 +112,8 @@ def test_the_sample_loses_its_repeated_lines_and_no_others(spark, sample_dir):
             deleted.update(range(start, start + length))
         kept = [line for number, line in enumerate(lines[row.doc_id]) if number not in deleted]
         assert (row.text, row.n_removed) == ("\n".join(kept), len(deleted))
-        repeated = {line for line in own if len(line) >= 40} & seen
+        repeated = {number for number, line in enumerate(own) if len(line) >= 40 and line in seen}
+        assert repeated <= deleted
         repeats += len(repeated)
-        missed += len(repeated - {own[number] for number in deleted})
         seen.update(own)
-    assert repeats > 500 and missed <= 0.02 * repeats
+    assert repeats > 500
