@@ -9,6 +9,13 @@ _START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Let Spark drop the checkpoints that a long-running job is done with.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # With a class loader per session, every stream would compile the same generated code again,
+    # and the compiler would make a remote call for each class that it can't find.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One round of an iterative job generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line of each column expression takes several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
