@@ -4,6 +4,7 @@ A ragged column is held as its values end to end, plus `offsets` with one entry
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,12 @@ def flat_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
 
 
+def row_lists(column: pa.Array) -> Iterator[list]:
+    """The rows of a list column of numbers as Python lists, one at a time."""
+    values, offsets = flat_values(column)
+    return (values[start:end].tolist() for start, end in pairwise(offsets.tolist()))
+
+
 def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The slices of `data` between consecutive byte offsets, without copying them."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]

@@ -3,6 +3,9 @@
 A line that several documents share points each of them to its first holder, and to no one else. So
 a group of n copies makes n - 1 pairs, and a document has no more partners than lines. The pairs are
 aligned on line hashes alone; the texts are only touched again to apply the result.
+
+Documents are paired and aligned by the page, and most have just one. So an alignment has a bounded
+size, also when a book quotes a million documents or is quoted by them.
 """
 
 from collections.abc import Iterator
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from accesslake.llm.arrays import row_lists
 from accesslake.llm.documents import carrying_rows, restoring_rows
 from accesslake.llm.patience import shared_blocks
 from accesslake.llm.sizing import stored
@@ -20,32 +24,39 @@ from accesslake.llm.words import WHITE_SPACE
 from accesslake.operators.joins import null_safe_join, salted_join
 from accesslake.sources.shipping import ship_library
 
-_MIN_TASK_DOCUMENTS = 5000
+_MIN_TASK_PAGES = 5000
 _IDENTITY = ["doc_id", "text_hash"]
+_PAGE = [*_IDENTITY, "page"]
+_SOURCE_PAGE = ["source_id", "source_hash", "source_page"]
 _BLOCKS = "array<struct<start: int, length: int, source_id: long, source_start: int>>"
 
 
-def remove_shared_lines(docs: DataFrame, min_block_chars: int = 40, rare: int = 50) -> DataFrame:
+def remove_shared_lines(
+    docs: DataFrame, min_block_chars: int = 40, rare: int = 50, page_lines: int = 128
+) -> DataFrame:
     """Delete the blocks of `min_block_chars` or more that align with a smaller doc_id.
 
     Returns each row with its `text` cut, plus `n_lines`, `n_removed` and the `blocks`, which say
     where the deleted lines came from and may overlap. Lines end at a line feed, and are compared
     and measured without the white space around them.
 
-    A line that at most `rare` documents hold pairs each with its first holder. So does a line that
-    is a block by itself, and the rarest line of every stretch of shared lines, so that boilerplate
+    A line that at most `rare` pages hold pairs each with its first holder. So does a line that is
+    a block by itself, and the rarest line of every stretch of shared lines, so that boilerplate
     and mass copies are caught too. Short common lines, such as a closing brace or a blank line, go
-    only as part of a block. A block goes wherever the later document has it, and each time.
+    only as part of a block. A block goes wherever the later document has it, and each time. A page
+    has `page_lines` lines and is aligned with both its neighbours, so blocks can cross its edges.
 
     A null text stays null and has no lines; an empty one has one. Repeats within one text, or
     between rows with the same id, don't count, and repeated rows are cut alike. A row without an
     id is neither earlier nor later than any other.
     """
+    if page_lines < 1:
+        raise ValueError("a page needs at least one line")
     ship_library(docs.sparkSession)
     carried = carrying_rows(docs).withColumn("text_hash", F.xxhash64("text"))
-    outlines = stored(_outlines(carried), _MIN_TASK_DOCUMENTS)
-    pairs = stored(_pairs(outlines, min_block_chars, rare))
-    blocks = _aligned_blocks(pairs, outlines, min_block_chars)
+    pages = stored(_pages(_outlines(carried), page_lines), _MIN_TASK_PAGES)
+    pairs = stored(_pairs(_own_lines(pages, page_lines), min_block_chars, rare))
+    blocks = _aligned_blocks(pairs, pages, min_block_chars)
 
     lines, kept = F.col("lines"), F.col("kept")
     numbers = F.transform("blocks", lambda b: F.sequence(b.start, b.start + b.length - 1))
@@ -85,55 +96,79 @@ def _outlines(carried: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(outlines: DataFrame, min_block_chars: int, rare: int) -> DataFrame:
-    """Each document with the `source_id` of every earlier one that it should be aligned with."""
+def _pages(outlines: DataFrame, page_lines: int) -> DataFrame:
+    """Per `page`, the outline of it and its neighbours, which begins at line number `first`."""
+    page, first = F.col("page"), F.col("first")
+    last_page = ((F.size("hashes") - 1) / page_lines).cast("int")
+    return (
+        outlines.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
+        .withColumn("first", F.greatest(page - 1, F.lit(0)) * page_lines)
+        .select(*_PAGE, "first", *_outline_from(first, (page + 2) * page_lines - first))
+    )
+
+
+def _own_lines(pages: DataFrame, page_lines: int) -> DataFrame:
+    """Each page's outline without its neighbours."""
+    before = F.col("page") * page_lines - F.col("first")
+    return pages.select(*_PAGE, *_outline_from(before, F.lit(page_lines)))
+
+
+def _outline_from(start: Column, length: Column) -> list[Column]:
+    return [F.slice(name, start + 1, length).alias(name) for name in ("hashes", "sizes")]
+
+
+def _pairs(pages: DataFrame, min_block_chars: int, rare: int) -> DataFrame:
+    """Each page with every page of an earlier document that it should be aligned with."""
     lines = (
-        outlines.select(*_IDENTITY, F.posexplode(F.arrays_zip("hashes", "sizes")))
-        .selectExpr(*_IDENTITY, "pos", "col.hashes AS line", "col.sizes AS size")
+        pages.select(*_PAGE, F.posexplode(F.arrays_zip("hashes", "sizes")))
+        .selectExpr(*_PAGE, "pos", "col.hashes AS line", "col.sizes AS size")
         .where(F.col("size") > 0)
     )
+    holder = F.struct(*(F.col(own).alias(name) for own, name in zip(_PAGE, _SOURCE_PAGE)))
     shared = (
-        outlines.select("doc_id", F.explode(F.array_distinct("hashes")).alias("line"))
+        pages.select(*_PAGE, F.explode(F.array_distinct("hashes")).alias("line"))
         .groupBy("line")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("source_id"))
+        .agg(F.count("*").alias("holders"), F.min(holder).alias("first_holder"))
         .where(F.col("holders") > 1)
+        .select("line", "holders", "first_holder.*")
     )
-    in_text = Window.partitionBy(*_IDENTITY).orderBy("pos")
-    in_stretch = Window.partitionBy(*_IDENTITY, "stretch")
+    in_page = Window.partitionBy(*_PAGE).orderBy("pos")
+    in_stretch = Window.partitionBy(*_PAGE, "stretch")
     is_rare = F.col("holders") <= F.greatest(F.lit(rare), F.min("holders").over(in_stretch))
     return (
         salted_join(lines, shared, ["line"])
         .where(F.col("source_id") < F.col("doc_id"))
-        .withColumn("stretch", F.col("pos") - F.row_number().over(in_text))
+        .withColumn("stretch", F.col("pos") - F.row_number().over(in_page))
         .withColumn("pairs", is_rare | (F.col("size") >= min_block_chars))
         .where("pairs")
-        .select(*_IDENTITY, "source_id")
+        .select(*_PAGE, *_SOURCE_PAGE)
         .distinct()
     )
 
 
-def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, min_block_chars: int) -> DataFrame:
+def _aligned_blocks(pairs: DataFrame, pages: DataFrame, min_block_chars: int) -> DataFrame:
     """The `blocks` to delete, for each document that has any."""
-    arrow_type = to_arrow_type(DataType.fromDDL(_BLOCKS))
-
-    def blocks_of(source_id: int, source: list[int], hashes: list[int], sizes: list[int]) -> list:
-        return [
-            (start, length, source_id, source_start)
-            for source_start, start, length in shared_blocks(source, hashes, sizes, min_block_chars)
-        ]
+    found_type = "array<struct<source_start: int, start: int, length: int>>"
+    arrow_type = to_arrow_type(DataType.fromDDL(found_type))
+    places = [*_IDENTITY, "first", "source_id", "source_first"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*batch.select(["source_id", "source", "hashes", "sizes"]).columns)
-            found = [blocks_of(*(value.as_py() for value in row)) for row in rows]
-            yield batch.select(_IDENTITY).append_column("blocks", pa.array(found, arrow_type))
-
-    sources = outlines.select(F.col("doc_id").alias("source_id"), F.col("hashes").alias("source"))
+            outlines = zip(*map(row_lists, batch.select(["source", "hashes", "sizes"]).columns))
+            found = [shared_blocks(*sides, min_block_chars) for sides in outlines]
+            yield batch.select(places).append_column("found", pa.array(found, arrow_type))
+
+    sources = pages.select(*_PAGE, "first", "hashes").toDF(*_SOURCE_PAGE, "source_first", "source")
+    sides = salted_join(pairs, sources, _SOURCE_PAGE).join(pages.hint("merge"), _PAGE)
+    block = F.struct(
+        (F.col("first") + F.col("start")).alias("start"),
+        "length",
+        "source_id",
+        (F.col("source_first") + F.col("source_start")).alias("source_start"),
+    )
     return (
-        salted_join(pairs, sources, ["source_id"])
-        .join(outlines.hint("merge"), _IDENTITY)
-        .mapInArrow(align, f"doc_id long, text_hash long, blocks {_BLOCKS}")
-        .select(*_IDENTITY, F.explode("blocks").alias("block"))
+        sides.mapInArrow(align, f"{sides.select(places).schema.toDDL()}, found {found_type}")
+        .select(*places, F.inline("found"))
         .groupBy(*_IDENTITY)
-        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+        .agg(F.sort_array(F.collect_set(block)).alias("blocks"))
     )

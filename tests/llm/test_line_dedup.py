@@ -1,3 +1,4 @@
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -84,6 +85,35 @@ def test_a_very_long_document(spark):
     assert cleaned(spark, [lines, edited, lines[::-1]]) == [lines, edited[::1000], []]
 
 
+@pytest.mark.parametrize("page_lines", [4, 7])
+def test_blocks_of_short_lines_go_wherever_pages_end(spark, page_lines):
+    def numbered(name: str, count: int) -> list[str]:
+        return [f"{name}, line {number}" for number in range(count)]
+
+    texts, expected = [], []
+    for shift in range(8):
+        for length in (3, 4, 30):
+            block = numbered(f"{shift}-{length:02}", length)
+            source = [*numbered(f"source {len(texts)}", 3 * shift), *block]
+            before, after = (numbered(f"{side} {len(texts)}", shift) for side in ("head", "tail"))
+            texts += [source, [*before, *block, *after]]
+            expected += [source, texts[-1] if len("".join(block)) < 40 else before + after]
+    assert cleaned(spark, texts, page_lines=page_lines) == expected
+
+
+def test_long_documents_that_quote_or_are_quoted_by_thousands(spark):
+    count = 10_000
+    book, notes = ([long_line((name, number)) for number in range(count)] for name in "bn")
+    texts = [book, *map(list, zip(book, notes)), ["own", *notes]]
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    rows = remove_shared_lines(docs).collect()
+    first, *quoting, digest = sorted(rows)
+    assert (first.n_removed, digest.text) == (0, "own")
+    assert [row.text for row in quoting] == notes
+    assert [row.blocks for row in quoting] == [[(0, 1, 0, number)] for number in range(count)]
+    assert digest.blocks == [(number, 1, number, 1) for number in range(1, count + 1)]
+
+
 def test_odd_rows(spark):
     a, b = map(long_line, "ab")
     whole = [(1, None, 0, 0), (2, "", 1, 0), (3, "", 1, 0), (4, f"{a}\n{a}", 2, 0), (4, a, 1, 0)]
