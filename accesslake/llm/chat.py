@@ -64,7 +64,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     An event that was logged twice counts once, and one of a null or unknown kind is ignored. A
     null seq comes last, and ties take effect in the order of `KINDS`, then of their text. A null
     text is empty. The role is the first that an event of the message names, or else empty. Null
-    ids group like any other value. Other columns are ignored.
+    ids group like any other value. Bytes that aren't UTF-8 once the deltas are joined become
+    U+FFFD. Other columns are ignored.
     """
     message = ["conv_id", "message_id"]
     whole_message = Window.partitionBy(*message)
@@ -91,7 +92,7 @@ def fold_events(events: DataFrame) -> DataFrame:
             F.max("last_start.rank").alias("last_rank"),
         )
         .where(~F.col("last_rank").eqNullSafe(KINDS.index("delete") + 1))
-        .drop("last_rank")
+        .select(*message, "seq", *(F.make_valid_utf8(n).alias(n) for n in ("role", "text")))
     )
 
 

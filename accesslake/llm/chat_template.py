@@ -6,6 +6,8 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRIDE_CHARS = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -73,5 +75,20 @@ class ChatTemplate:
 
     def read_spans(self, formatted: Column, spans: Column) -> Column:
         """The array of the unescaped texts under a loss mask."""
-        texts = F.transform(spans, lambda span: formatted.substr(span.start + 1, span.length))
-        return F.transform(texts, self.unescape)
+        return F.transform(_substrings(formatted, spans), self.unescape)
+
+
+def _substrings(text: Column, spans: Column) -> Column:
+    """The parts of `text` under `spans`, in time that is linear however many there are.
+
+    `substr` walks UTF-8 from its start, so each span is taken from just the strides it touches.
+    """
+
+    def cut(strides: Column, span: Column) -> Column:
+        bounds = ((at / _STRIDE_CHARS).cast("int") for at in (span.start, span.start + span.length))
+        touched = F.transform(F.sequence(*bounds), lambda number: F.get(strides, number))
+        return F.array_join(touched, "").substr(span.start % _STRIDE_CHARS + 1, span.length)
+
+    # As the only element of an array, the strides are computed once and not once per span.
+    once = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_STRIDE_CHARS}}}+"), 0))
+    return F.transform(once, lambda strides: F.transform(spans, lambda span: cut(strides, span)))[0]

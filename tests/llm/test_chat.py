@@ -97,6 +97,27 @@ def test_odd_events(spark):
     assert format_chats(frame.limit(0)).collect() == []
 
 
+def test_deltas_may_split_a_character_and_stray_bytes_shift_no_span(spark):
+    # The broken bytes are made up for the test.
+    parts = [("a", "é".encode()[:1]), ("a", "é".encode()[1:]), ("b", b"\xf0cut"), ("c", b"whole")]
+    events = [(1, seq, name, "delta", "assistant", part) for seq, (name, part) in enumerate(parts)]
+    log = spark.createDataFrame(events, EVENTS.replace("text string", "text binary"))
+    found = read_back(format_chats(log.withColumn("text", F.col("text").cast("string"))))
+    assert [text for _, text in found[1]] == ["é", "\ufffdcut", "whole"]
+
+
+def test_a_conversation_of_very_many_turns(spark):
+    count, turn = 60_000, F.col("id")
+    turns = spark.range(count).select(
+        F.lit(1).alias("conv_id"),
+        turn.alias("turn"),
+        F.lit("assistant").alias("role"),
+        F.concat(turn, F.repeat(F.lit("é😀\r\n"), (turn % 9).cast("int"))).alias("text"),
+    )
+    found = read_back(format_chats(turns, to_events=turn_events))
+    assert found == {1: [("assistant", str(n) + "é😀\r\n" * (n % 9)) for n in range(count)]}
+
+
 def test_every_row_of_a_table_of_turns_is_a_turn(spark):
     rows = [(1, 1, "assistant", ""), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
