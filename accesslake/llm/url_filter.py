@@ -1,7 +1,8 @@
 """Allow or block pages by their URL: by explicit rules first, and else by learned path templates.
 
 Everything is plain Spark SQL. Pages are counted per host and path shape before anything is
-shuffled, and are themselves joined only once, to the decisions for their host and shape.
+shuffled, and are themselves joined only once, to the decision for all pages like them. Rules are
+found by joining on parent domains and path prefixes, so a host may have any number of them.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -50,28 +51,32 @@ def judge_urls(
     and `block`, are ignored, and a null path fits all. Repeated rules count once; repeated pages
     and null ids pass through. Other columns are ignored.
     """
-    keys = ["host", "shape"]
-    located = pages.select("page_id", *host_and_path("url"))
-    located = located.withColumn("shape", path_shape(F.col("path"), tree.max_depth))
-    shapes = checkpointed(located.select(*keys).distinct())
-    by_host = checkpointed(_rules_by_host(shapes.select("host").distinct(), rules))
-    decisions = checkpointed(lookup_join(tree.route(shapes), by_host, ["host"], "left"))
-
-    best = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule.path)))
+    rules = rules.where(F.col("verdict").isin("allow", "block") & F.col("host").isNotNull()).select(
+        _lowered("host").alias("domain"), F.ifnull("path", F.lit("")).alias("path"), "verdict"
+    )
+    most_labels, longest = rules.agg(F.max(_label_count("domain")), F.max(F.length("path"))).first()
+    # No rule looks further into a path than its `head`.
+    keys = ["host", "head", "shape"]
+    located = pages.select("page_id", *host_and_path("url")).withColumns(
+        {
+            "head": F.left("path", F.lit(longest or 0)),
+            "shape": path_shape(F.col("path"), tree.max_depth),
+        }
+    )
+    kinds = checkpointed(located.select(*keys).distinct())
+    ruled = checkpointed(_best_rules(kinds.drop("shape").distinct(), rules, most_labels or 1))
+    decisions = checkpointed(lookup_join(tree.route(kinds), ruled, ["host", "head"], "left"))
+
     is_rejected = (F.col("labelled") >= min_labelled) & (F.col("purity") >= max_purity)
     learnt = F.when(is_rejected, "block").otherwise("allow")
-    return (
-        lookup_join(located, decisions, keys)
-        .withColumn("best", best)
-        .select(
-            "page_id",
-            "host",
-            "path",
-            F.concat("best.host", "best.path").alias("rule"),
-            F.ifnull("best.verdict", learnt).alias("verdict"),
-            "template",
-            "purity",
-        )
+    return lookup_join(located, decisions, keys).select(
+        "page_id",
+        "host",
+        "path",
+        "rule",
+        F.ifnull("verdict", learnt).alias("verdict"),
+        "template",
+        "purity",
     )
 
 
@@ -79,26 +84,30 @@ def _lowered(host: Column | str) -> Column:
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each host's `rules`: those of its own name and of its parent domains, ordered by rank."""
-    rules = rules.where(F.col("verdict").isin("allow", "block") & F.col("host").isNotNull()).select(
-        _lowered("host").alias("domain"), F.ifnull("path", F.lit("")).alias("path"), "verdict"
-    )
+def _label_count(host: str) -> Column:
+    return F.size(F.split(host, r"\."))
 
-    def label_count(name: str) -> Column:
-        return F.size(F.split(name, r"\."))
 
-    most_labels = rules.agg(F.max(label_count("domain"))).first()[0] or 1
-    counts = F.sequence(F.lit(1), F.least(label_count("host"), F.lit(most_labels)))
-    domains = hosts.withColumn("labels", F.explode(counts)).select(
-        "host", F.expr("substring_index(host, '.', -labels)").alias("domain")
+def _best_rules(heads: DataFrame, rules: DataFrame, most_labels: int) -> DataFrame:
+    """The winning `rule` and its `verdict`, for each host and head of a path that some rule fits.
+
+    A head is looked up once per parent domain and length that a rule of that domain has.
+    """
+    counts = F.sequence(F.lit(1), F.least(_label_count("host"), F.lit(most_labels)))
+    domains = heads.withColumn("labels", F.explode(counts)).select(
+        "host", "head", F.expr("substring_index(host, '.', -labels)").alias("domain")
     )
-    ranked = F.struct(
-        (F.length("domain") + F.length("path")).alias("length"),
-        F.length("domain").alias("host_length"),
-        "verdict",
-        F.col("domain").alias("host"),
-        "path",
+    lengths = rules.select("domain", F.length("path").alias("length")).distinct()
+    prefixes = (
+        lookup_join(domains, lengths, ["domain"])
+        .where(F.col("length") <= F.length("head"))
+        .withColumn("path", F.left("head", "length"))
+    )
+    rule = F.concat("domain", "path")
+    ranked = F.struct(F.length(rule), F.length("domain"), "verdict", rule.alias("rule"))
+    return (
+        lookup_join(prefixes, rules, ["domain", "path"])
+        .groupBy("host", "head")
+        .agg(F.max(ranked).alias("best"))
+        .select("host", "head", "best.rule", "best.verdict")
     )
-    fitting = lookup_join(domains, rules, ["domain"])
-    return fitting.groupBy("host").agg(F.collect_set(ranked).alias("rules"))

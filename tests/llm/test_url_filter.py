@@ -78,6 +78,15 @@ def test_hosts_paths_and_the_longest_rule(spark, bare_tree):
     assert [row[1:5] for row in rows] == list(expected.values()) * 2
 
 
+def test_a_host_with_very_many_rules(spark, bare_tree, as_if_large):
+    count = 30_000
+    rules = [(("allow", "block")[n % 2], "forum.test", f"/u/{n}") for n in range(count)]
+    urls = [f"http://www.forum.test/u/{n}/posts" for n in range(2 * count)]
+    longest = [rules[n if n < count else n // 10] for n in range(2 * count)]
+    rows = judged(spark, urls, bare_tree, rules)
+    assert [row[3:5] for row in rows] == [(host + path, verdict) for verdict, host, path in longest]
+
+
 def test_odd_rules_and_an_empty_table(spark, bare_tree):
     rules = [("allow", "a.test", "/"), ("block", "A.test", "/"), ("block", "b.test", None)] * 2
     rules += [("block", None, "/"), (None, "c.test", "/"), ("maybe", "c.test", "/")]
