@@ -14,6 +14,7 @@ from accesslake.llm.tokenizer_files import tokenizer_file
 from accesslake.llm.toxicity import fit_toxicity, score_toxicity
 from accesslake.llm.url_filter import host_and_path, judge_urls, learn_url_templates
 from accesslake.llm.words import single_spaced
+from accesslake.operators.joins import salted_join
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -114,7 +115,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     number = F.regexp_extract(host_and_path("url")[1], r"/([0-9]+)(/|\.\w+)?$", 1)
     named = pages.select("url", number.try_cast("long").alias("doc_id"))
     has_number = F.col("doc_id").isNotNull()
-    examples = named.where(has_number).join(labels.hint("merge"), "doc_id", "left")
+    examples = salted_join(named.where(has_number), labels, ["doc_id"], "left")
     examples = examples.unionByName(named.where(~has_number), allowMissingColumns=True)
     rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.range(1, numPartitions=1).select(F.inline(rows)).toDF("verdict", "host", "path")
