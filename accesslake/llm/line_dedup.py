@@ -41,7 +41,7 @@ def remove_shared_lines(
     and measured without the white space around them.
 
     A line that at most `rare` pages hold pairs each with its first holder. So does a line that is
-    a block by itself, and the rarest line of every stretch of shared lines, so that boilerplate
+    a block by itself, and the rarest line per source in a shared stretch, so that boilerplate
     and mass copies are caught too. Short common lines, such as a closing brace or a blank line, go
     only as part of a block. A block goes wherever the later document has it, and each time. A page
     has `page_lines` lines and is aligned with both its neighbours, so blocks can cross its edges.
@@ -133,7 +133,7 @@ def _pairs(pages: DataFrame, min_block_chars: int, rare: int) -> DataFrame:
         .select("line", "holders", "first_holder.*")
     )
     in_page = Window.partitionBy(*_PAGE).orderBy("pos")
-    in_stretch = Window.partitionBy(*_PAGE, "stretch")
+    in_stretch = Window.partitionBy(*_PAGE, "stretch", *_SOURCE_PAGE)
     is_rare = F.col("holders") <= F.greatest(F.lit(rare), F.min("holders").over(in_stretch))
     return (
         salted_join(lines, shared, ["line"])

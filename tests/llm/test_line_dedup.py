@@ -79,6 +79,12 @@ def test_mass_copies_and_boilerplate_leave_one_copy(spark, as_if_large):
     assert cleaned(spark, texts, rare=5) == [*texts[:2], *expected[2:]]
 
 
+def test_a_common_menu_goes_next_to_a_rarer_shared_line(spark):
+    menu = [f"menu item {number}" for number in range(4)]
+    texts = [*([*menu, f"own {n}"] for n in range(60)), ["Thanks."], [*menu, "Thanks."]]
+    assert cleaned(spark, texts) == [texts[0], *(text[-1:] for text in texts[1:])]
+
+
 def test_a_very_long_document(spark):
     lines = [long_line(number) for number in range(40_000)]
     edited = [line if number % 1000 else f"edit {number}" for number, line in enumerate(lines)]
