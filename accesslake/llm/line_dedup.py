@@ -1,8 +1,9 @@
 """Delete from each document the blocks of lines that align with an earlier document.
 
-A line that several documents share points each of them to its first holder, and to no one else. So
-a group of n copies makes n - 1 pairs, and a document has no more partners than lines. The pairs are
-aligned on line hashes alone; the texts are only touched again to apply the result.
+A rare line that several documents share points each of them to its first holder. So does each
+shortest run of lines that makes a block, however common it is. A group of n copies thus makes n - 1
+pairs, and a document has at most three partners per line. The pairs are aligned on line hashes
+alone; the texts are only touched again to apply the result.
 
 Documents are paired and aligned by the page, and most have just one. So an alignment has a bounded
 size, also when a book quotes a million documents or is quoted by them.
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from accesslake.llm.arrays import row_lists
+from accesslake.llm.arrays import flat_values, owners, row_lists
 from accesslake.llm.documents import carrying_rows, restoring_rows
+from accesslake.llm.line_runs import run_hashes, shortest_runs
 from accesslake.llm.patience import shared_blocks
 from accesslake.llm.sizing import stored
 from accesslake.llm.words import WHITE_SPACE
@@ -28,6 +30,8 @@ _MIN_TASK_PAGES = 5000
 _IDENTITY = ["doc_id", "text_hash"]
 _PAGE = [*_IDENTITY, "page"]
 _SOURCE_PAGE = ["source_id", "source_hash", "source_page"]
+_LINE = [*_IDENTITY, "start"]
+_SOURCE_LINE = ["source_id", "source_hash", "source_start"]
 _BLOCKS = "array<struct<start: int, length: int, source_id: long, source_start: int>>"
 
 
@@ -40,11 +44,11 @@ def remove_shared_lines(
     where the deleted lines came from and may overlap. Lines end at a line feed, and are compared
     and measured without the white space around them.
 
-    A line that at most `rare` pages hold pairs each with its first holder. So does a line that is
-    a block by itself, and the rarest line per source in a shared stretch, so that boilerplate
-    and mass copies are caught too. Short common lines, such as a closing brace or a blank line, go
-    only as part of a block. A block goes wherever the later document has it, and each time. A page
-    has `page_lines` lines and is aligned with both its neighbours, so blocks can cross its edges.
+    A line goes exactly if it lies in a block that an earlier document has too, wherever and however
+    often either has it. So short lines, such as a closing brace or a blank line, go only as part of
+    a block. `rare` and `page_lines` don't change what goes, only which sources `blocks` names: a
+    page of `page_lines` lines is aligned with the first holders of its shared runs, and of its
+    lines that at most `rare` pages hold.
 
     A null text stays null and has no lines; an empty one has one. Repeats within one text, or
     between rows with the same id, don't count, and repeated rows are cut alike. A row without an
@@ -54,9 +58,13 @@ def remove_shared_lines(
         raise ValueError("a page needs at least one line")
     ship_library(docs.sparkSession)
     carried = carrying_rows(docs).withColumn("text_hash", F.xxhash64("text"))
-    pages = stored(_pages(_outlines(carried), page_lines), _MIN_TASK_PAGES)
-    pairs = stored(_pairs(_own_lines(pages, page_lines), min_block_chars, rare))
-    blocks = _aligned_blocks(pairs, pages, min_block_chars)
+    outlines = stored(_outlines(carried), _MIN_TASK_PAGES)
+    pages = stored(_pages(outlines, page_lines), _MIN_TASK_PAGES)
+    runs = stored(_shared_runs(_runs(outlines, min_block_chars)))
+    by_line = _rare_line_pairs(_own_lines(pages, page_lines), min_block_chars, rare)
+    pairs = stored(_run_pairs(runs, page_lines).union(by_line).distinct())
+    # An alignment can miss a run whose lines recur, or that is longer than its pages.
+    blocks = _merged_blocks(_aligned_blocks(pairs, pages, min_block_chars).unionByName(runs))
 
     lines, kept = F.col("lines"), F.col("kept")
     numbers = F.transform("blocks", lambda b: F.sequence(b.start, b.start + b.length - 1))
@@ -117,40 +125,71 @@ def _outline_from(start: Column, length: Column) -> list[Column]:
     return [F.slice(name, start + 1, length).alias(name) for name in ("hashes", "sizes")]
 
 
-def _pairs(pages: DataFrame, min_block_chars: int, rare: int) -> DataFrame:
-    """Each page with every page of an earlier document that it should be aligned with."""
-    lines = (
-        pages.select(*_PAGE, F.posexplode(F.arrays_zip("hashes", "sizes")))
-        .selectExpr(*_PAGE, "pos", "col.hashes AS line", "col.sizes AS size")
-        .where(F.col("size") > 0)
+def _runs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """The `start`, `length` and hash of every shortest `run` of lines that makes a block."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, offsets = flat_values(batch["sizes"])
+            starts, lengths = shortest_runs(sizes, offsets, min_block_chars)
+            rows = owners(offsets)[starts]
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(rows) for name in _IDENTITY},
+                    "start": pa.array(starts - offsets[rows], pa.int32()),
+                    "length": pa.array(lengths, pa.int32()),
+                    "run": run_hashes(flat_values(batch["hashes"])[0], starts, lengths),
+                }
+            )
+
+    identity = outlines.select(_IDENTITY).schema.toDDL()
+    return outlines.mapInArrow(find, f"{identity}, start int, length int, run long")
+
+
+def _shared_runs(runs: DataFrame) -> DataFrame:
+    """The runs that an earlier document has too, each with the place where it first appeared."""
+    place = F.struct(*(F.col(own).alias(name) for own, name in zip(_LINE, _SOURCE_LINE)))
+    shared = (
+        runs.groupBy("run")
+        .agg(F.min(place).alias("first_place"), F.max("doc_id").alias("last_id"))
+        .where(F.col("first_place.source_id") < F.col("last_id"))
+        .select("run", "first_place.*")
     )
+    found = salted_join(runs, shared, ["run"])
+    return found.where(F.col("source_id") < F.col("doc_id")).drop("run")
+
+
+def _run_pairs(runs: DataFrame, page_lines: int) -> DataFrame:
+    """The page on which each shared run begins, with that of its source."""
+    page, source_page = ((F.col(at) / page_lines).cast("int") for at in ("start", "source_start"))
+    paged = runs.withColumns({"page": page, "source_page": source_page})
+    return paged.select(*_PAGE, *_SOURCE_PAGE)
+
+
+def _rare_line_pairs(pages: DataFrame, min_block_chars: int, rare: int) -> DataFrame:
+    """Each page with the first holders of its rare short lines. Longer lines are runs."""
+    outline = F.arrays_zip("hashes", "sizes")
+    short = F.filter(outline, lambda line: line.sizes.between(1, min_block_chars - 1))
+    lines = pages.select(*_PAGE, F.explode(F.array_distinct(short.hashes)).alias("line"))
     holder = F.struct(*(F.col(own).alias(name) for own, name in zip(_PAGE, _SOURCE_PAGE)))
     shared = (
-        pages.select(*_PAGE, F.explode(F.array_distinct("hashes")).alias("line"))
-        .groupBy("line")
+        lines.groupBy("line")
         .agg(F.count("*").alias("holders"), F.min(holder).alias("first_holder"))
-        .where(F.col("holders") > 1)
-        .select("line", "holders", "first_holder.*")
+        .where(F.col("holders").between(2, rare))
+        .select("line", "first_holder.*")
     )
-    in_page = Window.partitionBy(*_PAGE).orderBy("pos")
-    in_stretch = Window.partitionBy(*_PAGE, "stretch", *_SOURCE_PAGE)
-    is_rare = F.col("holders") <= F.greatest(F.lit(rare), F.min("holders").over(in_stretch))
     return (
         salted_join(lines, shared, ["line"])
         .where(F.col("source_id") < F.col("doc_id"))
-        .withColumn("stretch", F.col("pos") - F.row_number().over(in_page))
-        .withColumn("pairs", is_rare | (F.col("size") >= min_block_chars))
-        .where("pairs")
         .select(*_PAGE, *_SOURCE_PAGE)
-        .distinct()
     )
 
 
 def _aligned_blocks(pairs: DataFrame, pages: DataFrame, min_block_chars: int) -> DataFrame:
-    """The `blocks` to delete, for each document that has any."""
+    """A row for each block that the alignment of a pair of pages finds."""
     found_type = "array<struct<source_start: int, start: int, length: int>>"
     arrow_type = to_arrow_type(DataType.fromDDL(found_type))
-    places = [*_IDENTITY, "first", "source_id", "source_first"]
+    places = [*_IDENTITY, "first", "source_id", "source_hash", "source_first"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,15 +199,31 @@ def _aligned_blocks(pairs: DataFrame, pages: DataFrame, min_block_chars: int) ->
 
     sources = pages.select(*_PAGE, "first", "hashes").toDF(*_SOURCE_PAGE, "source_first", "source")
     sides = salted_join(pairs, sources, _SOURCE_PAGE).join(pages.hint("merge"), _PAGE)
-    block = F.struct(
-        (F.col("first") + F.col("start")).alias("start"),
-        "length",
-        "source_id",
-        (F.col("source_first") + F.col("source_start")).alias("source_start"),
-    )
     return (
         sides.mapInArrow(align, f"{sides.select(places).schema.toDDL()}, found {found_type}")
         .select(*places, F.inline("found"))
+        .withColumn("start", F.col("first") + F.col("start"))
+        .withColumn("source_start", F.col("source_first") + F.col("source_start"))
+        .select(*_LINE, "length", *_SOURCE_LINE)
+    )
+
+
+def _merged_blocks(found: DataFrame) -> DataFrame:
+    """The `blocks` of each document that has any. Those that touch on both sides become one."""
+    start, end, shift = F.col("start"), F.col("end"), F.col("shift")
+    diagonal = [*_IDENTITY, "source_id", "source_hash", "shift"]
+    along = Window.partitionBy(*diagonal).orderBy("start")
+    reached = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    block = F.struct(
+        start, (end - start).alias("length"), "source_id", (start + shift).alias("source_start")
+    )
+    return (
+        found.repartition(*_IDENTITY)
+        .withColumns({"end": start + F.col("length"), "shift": F.col("source_start") - start})
+        .withColumn("follows_gap", start > reached)
+        .withColumn("block", F.count_if("follows_gap").over(along))
+        .groupBy(*diagonal, "block")
+        .agg(F.min(start).alias("start"), F.max(end).alias("end"))
         .groupBy(*_IDENTITY)
         .agg(F.sort_array(F.collect_set(block)).alias("blocks"))
     )

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,6 +20,17 @@ def cleaned(spark, texts: list[list[str]], **settings) -> list[list[str]]:
     return [row.text.split("\n") if row.n_lines > row.n_removed else [] for row in rows]
 
 
+def brute_force(texts: list[list[str]]) -> list[list[str]]:
+    seen, kept = set(), []
+    for text in texts:
+        spans = [(start, end) for end in range(len(text) + 1) for start in range(end)]
+        blocks = {(start, end): tuple(text[start:end]) for start, end in spans}
+        gone = {at for span, block in blocks.items() if block in seen for at in range(*span)}
+        kept.append([line for at, line in enumerate(text) if at not in gone])
+        seen.update(block for block in blocks.values() if len("".join(block)) >= 40)
+    return kept
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abcdef", max_size=25), st.text("abcdef", max_size=25))
 def test_blocks_are_equal_on_both_sides_and_in_order(old, new):
@@ -85,6 +98,22 @@ def test_a_common_menu_goes_next_to_a_rarer_shared_line(spark):
     assert cleaned(spark, texts) == [texts[0], *(text[-1:] for text in texts[1:])]
 
 
+def test_a_block_goes_though_each_of_its_lines_first_appeared_alone(spark):
+    a, b, c, licence = "a" * 25, "b" * 25, long_line("c"), "Free to use."
+    sources = [[a], [b], [c], [licence], [a, b]]
+    texts = [*sources, [a, b], [a, b], [c, licence], [c, licence]]
+    assert cleaned(spark, texts) == [*sources, [], [], [licence], []]
+
+
+@pytest.mark.parametrize("options", [{}, {"rare": 0, "page_lines": 2}])
+def test_blocks_of_frequent_lines_match_brute_force(spark, as_if_large, options):
+    rng = random.Random(20)
+    lines = [letter * size for letter, size in zip("abcdefghi", (0, 1, 5, 9, 14, 20, 20, 39, 40))]
+    texts = [rng.choices(lines, k=rng.randint(1, 25)) for _ in range(200)]
+    texts += [[f"own {n}", "y" * 20, *[""] * 20, "z" * 20] for n in range(2)]
+    assert cleaned(spark, texts, **options) == brute_force(texts)
+
+
 def test_a_very_long_document(spark):
     lines = [long_line(number) for number in range(40_000)]
     edited = [line if number % 1000 else f"edit {number}" for number, line in enumerate(lines)]
