@@ -2,7 +2,7 @@
 
 All vectors within half the linking angle of one centre link with each other, by the triangle
 inequality. Centres are looked for in a small sample of each crowded hash bucket. They only save
-work: a vector that joins no clique is searched for by itself, with the same result.
+work: a vector that joins no clique is searched for by itself, and one that joins loses no link.
 """
 
 from collections.abc import Iterator

@@ -5,8 +5,9 @@ cross-polytope buckets, as centres of one byte per dimension with a radius that
 members and that rounding. The triangle inequality verifies or rejects nearly every candidate pair
 there. Pairs that it leaves in doubt are verified on the members' own values in double precision.
 
-A pair counts only in the first bucket in which it meets. So buckets yield link counts and spanning
-forests, and the links of a large group are never listed.
+Two single vectors count only in the first bucket in which they meet. So buckets yield link counts
+and spanning forests, and the links of a large group are never listed. A clique enters the buckets
+of all its members, so it meets whatever any of them would. Its pairs are listed and counted once.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from math import acos
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslake.llm.arrays import binary_column, flat_bytes, portions
@@ -25,7 +26,7 @@ from accesslake.llm.components import connected_components, star_edges
 from accesslake.llm.cross_polytope import CrossPolytopes, unit_rows
 from accesslake.llm.sizing import stored
 from accesslake.llm.tiles import deal_tiles, read_tiles
-from accesslake.operators.joins import salted_join
+from accesslake.operators.joins import lookup_join, salted_join
 from accesslake.sources.shipping import ship_library
 from accesslake.sources.storage import checkpointed
 
@@ -35,8 +36,9 @@ _BLOCK_MEMBERS = 256
 _VALUES_PER_STEP = 1 << 20
 
 # Kinds of finding: every member of node `first` has `second` more links; vector `first` has; two
-# nodes are connected; or the members of two nodes have to be compared.
-_NODE_LINKS, _VECTOR_LINKS, _EDGE, _DOUBT = range(4)
+# nodes are connected; the members of two nodes have to be compared; or all of those link.
+_NODE_LINKS, _VECTOR_LINKS, _EDGE, _DOUBT, _ALL_LINK = range(5)
+_ENTRIES = "bucket long, is_probe boolean, node long, size long, radius double, code binary"
 _FINDINGS = "kind long, first long, second long"
 
 
@@ -83,14 +85,13 @@ def embedding_groups(
 
 def _group(vectors: DataFrame, search: "_Search") -> DataFrame:
     members, nodes = gather_cliques(vectors, search.hashes, search.angle)
-    entries = nodes.mapInArrow(
-        search.enter,
-        "bucket long, is_probe boolean, node long, size long, radius double, code binary",
-    )
+    entries = _entries(members, nodes, search)
     in_buckets = stored(deal_tiles(entries, _TILE_SIDE).mapInArrow(search.compare, _FINDINGS))
-    doubts = in_buckets.where(F.col("kind") == _DOUBT).drop("kind")
+    listed = in_buckets.where(F.col("kind").isin(_DOUBT, _ALL_LINK))
+    pairs = stored(listed.groupBy("first", "second").agg(F.min("kind").alias("kind")))
+    doubts, sure = (pairs.where(F.col("kind") == kind).drop("kind") for kind in (_DOUBT, _ALL_LINK))
     by_members = _block_pairs(doubts, members).mapInArrow(search.compare_members, _FINDINGS)
-    findings = in_buckets.union(stored(by_members))
+    findings = in_buckets.union(stored(by_members.union(_sure_findings(sure, nodes))))
 
     def links(kind: int, key: str) -> DataFrame:
         found = findings.where(F.col("kind") == kind).groupBy(F.col("first").alias(key))
@@ -106,6 +107,33 @@ def _group(vectors: DataFrame, search: "_Search") -> DataFrame:
     )
 
 
+def _entries(members: DataFrame, nodes: DataFrame, search: "_Search") -> DataFrame:
+    """Each node once in every bucket that any of its vectors lies in, and once in each probed."""
+    is_clique = F.col("size") > 1
+    in_cliques = lookup_join(members.where(is_clique), nodes.where(is_clique), ["node", "size"])
+    of_cliques = in_cliques.mapInArrow(search.enter_cliques, _ENTRIES)
+    of_cliques = stored(of_cliques.dropDuplicates(["bucket", "is_probe", "node"]))
+    alone = nodes.where(~is_clique).withColumn("embedding", F.col("centre"))
+    return alone.mapInArrow(search.enter, _ENTRIES).union(of_cliques)
+
+
+def _sure_findings(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edge and both link counts of each pair of nodes whose members all link."""
+    sizes = nodes.where(F.col("size") > 1).select("node", "size")
+    for end in ("first", "second"):
+        pairs = lookup_join(pairs, sizes.toDF(end, f"{end}_size"), [end], "left")
+
+    def finding(kind: int, first: str, second: str) -> Column:
+        return F.struct(F.lit(kind), first, second).cast(f"struct<{_FINDINGS}>")
+
+    found = F.array(
+        finding(_EDGE, "first", "second"),
+        finding(_NODE_LINKS, "first", "second_size"),
+        finding(_NODE_LINKS, "second", "first_size"),
+    )
+    return pairs.fillna(1, ["first_size", "second_size"]).select(F.inline(found))
+
+
 def _block_pairs(doubts: DataFrame, members: DataFrame) -> DataFrame:
     """For each doubtful pair of nodes, every block of one's members beside each of the other's."""
     wanted = doubts.select(F.explode(F.array("first", "second")).alias("node")).distinct()
@@ -128,9 +156,13 @@ def _findings_batch(found: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(list(columns), ["kind", "first", "second"])
 
 
+def _codes(points: np.ndarray) -> np.ndarray:
+    return np.rint(127 * points / np.abs(points).max(axis=1, keepdims=True))
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The three steps that run in tasks."""
+    """The steps that run in tasks."""
 
     hashes: CrossPolytopes
     min_cosine: float
@@ -140,17 +172,18 @@ class _Search:
         return acos(self.min_cosine)
 
     def enter(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each node as a member of its own bucket in every table, and as a probe of the nearest."""
+        """Per table, each node as a member of its embedding's bucket and a probe of the nearest."""
         dimensions = self.hashes.dimensions
         for batch in batches:
             values = np.full(len(batch), dimensions * self.hashes.tables)
             for nodes in map(batch.__getitem__, portions(values, _VALUES_PER_STEP)):
                 centres = unit_rows(matrix(nodes["centre"], dimensions))
-                codes = np.rint(127 * centres / np.abs(centres).max(axis=1, keepdims=True))
+                codes = _codes(centres)
                 rounding = angles((centres * unit_rows(codes)).sum(axis=1))
                 offsets = np.arange(len(nodes) + 1) * dimensions
                 packed = binary_column(codes.astype(np.int8), offsets)
-                buckets = self.hashes.buckets(codes)
+                points = unit_rows(matrix(nodes["embedding"], dimensions))
+                buckets = self.hashes.buckets(_codes(points))
                 buckets = np.concatenate([buckets[..., :1], buckets], axis=-1)
                 rows, _, places = np.indices(buckets.shape).reshape(3, -1)
                 yield pa.record_batch(
@@ -164,6 +197,12 @@ class _Search:
                     }
                 )
 
+    def enter_cliques(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Like `enter`, with fewer repeats: the members of a clique mostly share their buckets."""
+        for entries in map(pa.table, self.enter(batches)):
+            distinct = entries.group_by(entries.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
     def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort each tile's pairs of nodes into sure links, doubts and the rest."""
         for batch, tiles in read_tiles(batches):
@@ -181,17 +220,20 @@ class _Search:
                 if not len(near[0]):
                     continue
                 pairs = np.array(near) + [[members.start], [probes.start]]
-                is_first = self._meet_first(pairs, nodes, codes, buckets[members.start])
-                pairs, apart = pairs[:, is_first], angles(cosines[near][is_first])
-                slack = radii[pairs].sum(axis=0)
-                sure = pairs[:, apart + slack <= self.angle]
-                doubtful = pairs[:, (apart + slack > self.angle) & (apart - slack <= self.angle)]
-                linked, places = np.unique(sure.ravel(), return_inverse=True)
-                partners = np.bincount(places, sizes[sure[::-1]].ravel()).astype(np.int64)
+                counts = (sizes[pairs] > 1).any(axis=0)
+                if not counts.all():
+                    bucket = buckets[members.start]
+                    counts[~counts] = self._meet_first(pairs[:, ~counts], nodes, codes, bucket)
+                pairs, apart = pairs[:, counts], angles(cosines[near][counts])
+                slack, has_clique = radii[pairs].sum(axis=0), (sizes[pairs] > 1).any(axis=0)
+                is_sure = apart + slack <= self.angle
+                sure, listed = pairs[:, is_sure & ~has_clique], pairs[:, is_sure & has_clique]
+                doubtful = pairs[:, ~is_sure & (apart - slack <= self.angle)]
                 found += [
-                    _findings(_NODE_LINKS, nodes[linked], partners),
+                    _findings(_NODE_LINKS, *np.unique(nodes[sure], return_counts=True)),
                     _findings(_EDGE, *star_edges(*nodes[sure])),
-                    _findings(_DOUBT, *nodes[doubtful]),
+                    _findings(_ALL_LINK, *np.sort(nodes[listed], axis=0)),
+                    _findings(_DOUBT, *np.sort(nodes[doubtful], axis=0)),
                 ]
             yield _findings_batch(found)
 

@@ -3,7 +3,7 @@ from math import acos
 import numpy as np
 import pytest
 
-from accesslake.llm import plans
+from accesslake.llm import cliques, plans
 from accesslake.llm.cliques import gather_cliques
 from accesslake.llm.cross_polytope import CrossPolytopes, hadamard, unit_rows
 from accesslake.llm.embedding_dedup import embedding_groups
@@ -51,6 +51,24 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert 0.99 * 12_000 <= sum(row.n_links for row in rows if row.vec_id % 2) <= 12_000
 
 
+def test_cliques_lose_no_links_of_their_outer_members(spark, monkeypatch):
+    rng, crowds, outsiders = np.random.default_rng(13), [], []
+    for centre in unit_rows(rng.normal(size=(40, 64))):
+        aside = rng.normal(size=(60, 64))
+        aside = unit_rows(aside - np.outer(aside @ centre, centre))
+        rim, beyond = (np.cos(at) * centre + np.sin(at) * aside for at in np.radians([12, 37.5]))
+        crowds += [crowd(rng, centre, 140, 0.001), rim]
+        outsiders.append(beyond)
+    vectors = np.vstack(outsiders + crowds)
+    frame = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+    found = sorted(embedding_groups(frame).collect())
+    assert sum(row.n_links > 0 for row in found[:2400]) >= 0.999 * 2400
+    monkeypatch.setattr(cliques, "_CROWD", len(found) + 1)
+    one_by_one, points = sorted(embedding_groups(frame).collect()), unit_rows(vectors)
+    for row, alone, point in zip(found, one_by_one, points, strict=True):
+        assert alone.n_links <= row.n_links <= (points @ point >= 0.9).sum() - 1
+
+
 def test_a_crowd_is_searched_as_a_few_nodes(spark):
     rng = np.random.default_rng(12)
     vectors = crowd(rng, rng.normal(size=64), 4000, 0.08)
