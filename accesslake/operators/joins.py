@@ -20,6 +20,9 @@ from accesslake.sources.storage import checkpointed
 BROADCAST_LIMIT_SETTING = "spark.accesslake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+SORT_TASK_SETTING = "spark.accesslake.sortTaskBytes"
+DEFAULT_SORT_TASK_BYTES = 32 * 1024 * 1024
+
 # Bytes that a row and each of its fields take in a hash table, apart from their text.
 _ROW_OVERHEAD = 48
 _FIELD_OVERHEAD = 8
@@ -52,6 +55,19 @@ def total_bytes(frame: DataFrame) -> int:
     return frame.agg(F.zeroifnull(F.sum(row_bytes(frame)))).first()[0]
 
 
+def sort_tasks(frame: DataFrame) -> int:
+    """Measure `frame`, and give the number of tasks in which each sorts a fixed amount of it.
+
+    Spark sizes tasks by compressed bytes, and makes no more of them than shuffle partitions. Short
+    rows take many times those bytes in a sort, and again in each hash table that the sort feeds.
+    A small frame is still spread over the cores.
+    """
+    spark = frame.sparkSession
+    task_bytes = int(spark.conf.get(SORT_TASK_SETTING, str(DEFAULT_SORT_TASK_BYTES)))
+    fewest = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(fewest, ceil(total_bytes(frame) / task_bytes))
+
+
 def fits_broadcast(frame: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether `frame` is within the limit. A known upper bound can save measuring it."""
     limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -166,14 +182,16 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     )
 
 
-def split_busiest(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_busiest(rows: DataFrame, key: str, min_tasks: int = 1) -> tuple[DataFrame, DataFrame]:
     """The rows of the frequent values of `key`, and all other rows, which are safe to group by it.
 
-    A value is frequent if it alone would make up more than a tenth of an average task. There can't
-    be more than ten of those per shuffle partition, which bounds the broadcast.
+    A value is frequent if it alone would make up more than a tenth of an average task, with one
+    task per shuffle partition and at least `min_tasks`. There can't be more than ten such values
+    per task, which bounds the broadcast.
     """
+    tasks = max(min_tasks, shuffle_partitions(rows.sparkSession))
     counts = rows.groupBy(key).count()
-    average_task = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    average_task = counts.agg(F.sum("count")).scalar() / tasks
     is_frequent = F.col("count") > average_task * _FREQUENT_SHARE
     frequent = checkpointed(counts.where(is_frequent).select(key))
     return (

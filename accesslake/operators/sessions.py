@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from accesslake.functions.measures import load_and_speed
 from accesslake.functions.times import window_start
-from accesslake.operators.joins import split_busiest
+from accesslake.operators.joins import sort_tasks, split_busiest
 from accesslake.operators.running import with_run_start
 from accesslake.sources.storage import checkpointed
 
@@ -20,10 +20,15 @@ def ip_sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     A request more than `gap` after the address's last one starts a new visit, and a visit may go
     on for any length of time. Requests without an address or a time are in none.
 
-    Most addresses are simply sorted by time, which takes one shuffle. The busiest, such as a proxy,
-    would not fit in a task that way and are condensed first. Both ways give the same visits.
+    Most addresses are simply sorted by time, which takes one shuffle into tasks of a fixed size.
+    The busiest, such as a proxy, would not fit in a task that way and are condensed first. Both
+    ways give the same visits.
     """
-    busiest, others = split_busiest(logs.dropna(subset=["ip", "timestamp"]), "ip")
+    requests = logs.select("ip", "timestamp", "endpoint", "response_time")
+    requests = requests.dropna(subset=["ip", "timestamp"])
+    tasks = sort_tasks(requests)
+    busiest, others = split_busiest(requests, "ip", tasks)
+    others = others.repartition(tasks, "ip")
     return _sessions_by_sorting(others, gap).unionByName(_sessions_by_slots(busiest, gap))
 
 

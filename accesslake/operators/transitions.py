@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from accesslake.functions.measures import percent
 from accesslake.functions.times import SECOND, window_start
-from accesslake.operators.joins import lookup_join, split_busiest
+from accesslake.operators.joins import lookup_join, sort_tasks, split_busiest
 from accesslake.operators.sessions import SESSION_GAP
 from accesslake.sources.storage import checkpointed
 
@@ -22,9 +22,12 @@ def endpoint_transitions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataF
     `gap`. Otherwise it ends a visit, and `to_endpoint` is null. Requests without a time, an
     address or an endpoint take no part. Each endpoint's shares add up to 100.
     """
-    busiest, others = split_busiest(logs.select("ip", *_STEP).dropna(), "ip")
+    requests = logs.select("ip", *_STEP).dropna()
+    tasks = sort_tasks(requests)
+    busiest, others = split_busiest(requests, "ip", tasks)
     whole = others.withColumn("copies", F.lit(1))
     steps = whole.unionByName(_in_slots(busiest), allowMissingColumns=True)
+    steps = steps.repartition(tasks, "ip", "slot")
 
     following = F.lead(F.struct(*_STEP)).over(Window.partitionBy("ip", "slot").orderBy(*_STEP))
     is_soon = F.col("following.timestamp") <= F.col("timestamp") + F.lit(gap)

@@ -8,6 +8,7 @@ from datetime import timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslake.functions.summaries import Moments, Sums
@@ -15,6 +16,7 @@ from accesslake.functions.times import EPOCH, MICROSECOND
 from accesslake.operators import leaders
 from accesslake.operators.joins import (
     BROADCAST_LIMIT_SETTING,
+    SORT_TASK_SETTING,
     fan_out_join,
     fits_broadcast,
     lookup_join,
@@ -188,6 +190,56 @@ def test_transitions_are_the_same_whichever_addresses_count_as_busy(spark, odd_d
     assert_same_table(transitions.toArrow(), run_sql(odd_dir, ENDPOINT_TRANSITIONS_SQL))
 
 
+SMALL_SORTS = {"spark.sql.shuffle.partitions": "1", SORT_TASK_SETTING: "20000"}
+
+
+def visitors(spark, count: int, path: str = "/") -> DataFrame:
+    """Each visitor calls `path` and then the basket. A crawler adds a tenth as many requests."""
+    rows = [
+        request(time, ip=f"2001:db8::{number:x}", endpoint=endpoint)
+        for number in range(count)
+        for time, endpoint in (("10:00", path), ("10:01", "/basket"))
+    ]
+    return logs_frame(spark, rows + [request("10:00", endpoint="/feed")] * (count // 5)).coalesce(1)
+
+
+@pytest.mark.parametrize(
+    ("count", "path_length", "most_visitors"), [(500, 1, 150), (2000, 1, 150), (500, 500, 50)]
+)
+def test_a_session_task_does_not_grow_with_the_logs(spark, count, path_length, most_visitors):
+    with temporary_settings(spark, SMALL_SORTS):
+        sessions = ip_sessions(visitors(spark, count, "/" * path_length))
+        rows = sessions.select(F.spark_partition_id(), "request_count").collect()
+    assert Counter(requests for _, requests in rows) == {2: count, count // 5: 1}
+    sorted_visitors = Counter(task for task, requests in rows if requests == 2)
+    assert max(sorted_visitors.values()) <= most_visitors
+    (crawler_task,) = (task for task, requests in rows if requests > 2)
+    assert crawler_task not in sorted_visitors
+
+
+def test_transitions_of_larger_logs_take_more_tasks(spark):
+    context, widest_stage = spark.sparkContext, {}
+    for count in (500, 2000):
+        group = f"transitions of {count} visitors"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            with temporary_settings(spark, SMALL_SORTS):
+                transitions = rows_of(endpoint_transitions(visitors(spark, count)))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert [row[:4] for row in transitions] == [
+            ("/", "/basket", count, count),
+            ("/basket", None, count, count),
+            ("/feed", None, 1, 1),
+            ("/feed", "/feed", count // 5 - 1, 1),
+        ]
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        widest_stage[count] = max(stage.numTasks for stage in stages if stage)
+    assert widest_stage[2000] >= 3 * widest_stage[500]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_look_up_splits_its_hot_keys(spark, as_if_large, how):
     key = F.when(F.col("id") % 3 == 1, 7).when(F.col("id") % 3 == 2, F.col("id"))
