dedupe_logs: shuffle the requests once instead of twice

Symptom: Removing repeats from 40 MB of logs wrote and read 341 MB of shuffle.
Evidence: Whole rows were shuffled to group the copies (169 MB) and again to lay the table out by date (172 MB).
Fix: Measure each date, then deal its rows to tasks of a fixed size that sort, merge and write them. Hot requests, and logs that are mostly copies, are still counted before the shuffle.
Effect: at 1 GB of input CPU 497 -> 443 s, shuffle 3.48 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.40 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 604 -> 42 MB; at 6 GB of input CPU 2137 -> 2001 s, shuffle 21.49 -> 10.60 GB, spill 10.34 -> 0.00 GB, read 6.00 -> 8.50 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 476 -> 496 s, shuffle 3.43 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.36 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 42 MB.

@@ -92,8 +92,8 @@ def backfill_day(spark: SparkSession, topic: Topic, logs_path: str, day: date) -
 def dedupe_logs(spark: SparkSession, logs_path: str, output_path: str) -> DataFrame:
     """Write a logs table that has each request once, with its former number of `copies`."""
     require_separate(spark, logs_path, output_path)
-    requests = with_log_date(distinct_requests(read_logs(spark, logs_path)))
-    return write_table(requests, output_path, "log_date")
+    requests = distinct_requests(read_logs(spark, logs_path), by_date=True)
+    return write_table(requests, output_path, "log_date", laid_out=True)
 
 
 def replay_topic(spark: SparkSession, topic: Topic, output_path: str) -> RoutedTables:

@@ -1,19 +1,44 @@
 """Repeated requests. Having no id, two are the same if all seven fields are equal, nulls too.
 
-Both operators are aggregations, so the copies of a request shrink to one row in each task before
-the shuffle, however many there are.
+In both operators, a request with very many copies shrinks to one row in each task before the
+shuffle, so that no task has to hold them all.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from math import ceil
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslake.operators.joins import prefilter
+from accesslake.operators.joins import prefilter, row_bytes, sort_task_bytes
+from accesslake.operators.parsing import with_log_date
 from accesslake.schema import LOG_FIELDS
 
+# Requests are measured in this many hash buckets. One with very many copies crowds its bucket.
+_BUCKETS = 4096
+# A bucket's count of distinct requests may be rough, since only the sum over the buckets is used.
+_BUCKET_COUNT_ERROR = 0.3
+
+_ROUTE_SCHEMA = pa.schema({"_date": pa.int64(), "_first_task": pa.int32(), "_shares": pa.int32()})
 
-def distinct_requests(logs: DataFrame) -> DataFrame:
-    """Each request once, with its number of `copies`."""
-    return logs.groupBy(*LOG_FIELDS).agg(F.count("*").alias("copies"))
+
+def distinct_requests(logs: DataFrame, by_date: bool = False) -> DataFrame:
+    """Each request once, with its number of `copies`.
+
+    With `by_date`, the rows also have `log_date` and come laid out for a table partitioned by it.
+    The logs are then measured first, so that one shuffle can bring together both the copies of a
+    request and the requests of a date.
+    """
+    if not by_date:
+        return _count_copies(logs)
+    logs = logs.select(*LOG_FIELDS)
+    sizes = _measure(logs)
+    if sizes.mostly_copies:
+        # Two shuffles of what is left after counting cost less than one of all rows.
+        return with_log_date(_count_copies(logs)).hint("rebalance", "log_date")
+    rows = _count_crowded(logs, sizes.crowded_buckets)
+    return _merge_copies(with_log_date(_deal_out(rows, sizes.date_bytes)))
 
 
 def missing_requests(batch: DataFrame, held: DataFrame) -> DataFrame:
@@ -27,3 +52,99 @@ def missing_requests(batch: DataFrame, held: DataFrame) -> DataFrame:
     )
     requests = both.groupBy(*LOG_FIELDS).agg(F.bool_or("is_held").alias("is_held"))
     return requests.where(~F.col("is_held")).drop("is_held")
+
+
+@dataclass(frozen=True)
+class _Sizes:
+    """What a scan of the logs tells.
+
+    A bucket is crowded if it exceeds the average by more than a task's bytes. `mostly_copies` says
+    whether over half of the rows in the other buckets are repeats.
+    """
+
+    date_bytes: dict[int, int]
+    crowded_buckets: list[int]
+    mostly_copies: bool
+
+
+def _date_key() -> Column:
+    """A number for `log_date`, even if that is null or lies beyond Python's calendar."""
+    return F.xxhash64("log_date")
+
+
+def _bucket(buckets: Column | int = _BUCKETS) -> Column:
+    """A number below `buckets` that all copies of a request share."""
+    return F.pmod(F.xxhash64(*LOG_FIELDS), buckets)
+
+
+def _measure(logs: DataFrame) -> _Sizes:
+    """Scan the logs once, and collect one row per date and one per bucket."""
+    rows = with_log_date(logs).select(
+        _date_key().alias("date"),
+        _bucket().alias("bucket"),
+        F.xxhash64(*LOG_FIELDS).alias("request"),
+        row_bytes(logs).alias("size"),
+    )
+    groups = rows.groupingSets([["date"], ["bucket"]], "date", "bucket")
+    totals = groups.agg(
+        F.sum("size").alias("size"),
+        F.count("*").alias("rows"),
+        F.approx_count_distinct("request", _BUCKET_COUNT_ERROR).alias("requests"),
+    ).collect()
+    buckets = [row for row in totals if row.bucket is not None]
+    limit = sum(row.size for row in buckets) / _BUCKETS + sort_task_bytes(logs.sparkSession)
+    others = [row for row in buckets if row.size <= limit]
+    return _Sizes(
+        date_bytes={row.date: row.size for row in totals if row.date is not None},
+        crowded_buckets=[row.bucket for row in buckets if row.size > limit],
+        mostly_copies=sum(row.rows for row in others) > 2 * sum(row.requests for row in others),
+    )
+
+
+def _count_copies(logs: DataFrame) -> DataFrame:
+    return logs.groupBy(*LOG_FIELDS).agg(F.count("*").alias("copies"))
+
+
+def _count_crowded(logs: DataFrame, buckets: list[int]) -> DataFrame:
+    """Count the `copies` of the requests in some buckets. Every other row is one copy."""
+    rows = logs.withColumn("copies", F.lit(1))
+    if not buckets:
+        return rows
+    is_crowded = _bucket().isin(buckets)
+    return rows.where(~is_crowded).unionByName(_count_copies(logs.where(is_crowded)))
+
+
+def _deal_out(rows: DataFrame, date_bytes: dict[int, int]) -> DataFrame:
+    """Shuffle each row to its `_task`. A large date gets several tasks, and small ones share.
+
+    The broadcast has one row per date, however many requests there are.
+    """
+    spark = rows.sparkSession
+    task_bytes = sort_task_bytes(spark)
+    routes, tasks, room = [], 0, 0
+    for date, size in sorted(date_bytes.items()):
+        shares = ceil(size / task_bytes)
+        if size > room:
+            tasks, room = tasks + shares, task_bytes
+        room -= size
+        routes.append({"_date": date, "_first_task": tasks - shares, "_shares": shares})
+
+    route_table = spark.createDataFrame(pa.Table.from_pylist(routes, _ROUTE_SCHEMA))
+    routed = with_log_date(rows).join(F.broadcast(route_table), _date_key() == F.col("_date"))
+    task = (F.col("_first_task") + _bucket(F.col("_shares"))).cast("int").alias("_task")
+    return routed.select(*rows.columns, task).repartitionById(max(tasks, 1), "_task")
+
+
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    """Add up each request's `copies` within its task.
+
+    The window's one sort also serves the write. A grouping would add two hash tables to that sort.
+    """
+    request = Window.partitionBy("log_date", *LOG_FIELDS, "_task").orderBy("copies")
+    all_copies = request.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = rows.withColumns(
+        {"copies": F.sum("copies").over(all_copies), "_place": F.row_number().over(request)}
+    )
+    requests = merged.where(F.col("_place") == 1).select(*LOG_FIELDS, "copies", "log_date")
+    # -0.0 equals 0.0. Adding zero gives the latter whichever came first, as a grouping does.
+    return requests.withColumn("response_time", F.col("response_time") + 0.0)

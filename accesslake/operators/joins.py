@@ -55,6 +55,11 @@ def total_bytes(frame: DataFrame) -> int:
     return frame.agg(F.zeroifnull(F.sum(row_bytes(frame)))).first()[0]
 
 
+def sort_task_bytes(spark: SparkSession) -> int:
+    """How many `row_bytes` one task should sort."""
+    return int(spark.conf.get(SORT_TASK_SETTING, str(DEFAULT_SORT_TASK_BYTES)))
+
+
 def sort_tasks(frame: DataFrame) -> int:
     """Measure `frame`, and give the number of tasks in which each sorts a fixed amount of it.
 
@@ -63,9 +68,8 @@ def sort_tasks(frame: DataFrame) -> int:
     A small frame is still spread over the cores.
     """
     spark = frame.sparkSession
-    task_bytes = int(spark.conf.get(SORT_TASK_SETTING, str(DEFAULT_SORT_TASK_BYTES)))
     fewest = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return max(fewest, ceil(total_bytes(frame) / task_bytes))
+    return max(fewest, ceil(total_bytes(frame) / sort_task_bytes(spark)))
 
 
 def fits_broadcast(frame: DataFrame, max_bytes: int | None = None) -> bool:

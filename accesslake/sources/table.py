@@ -180,10 +180,13 @@ class Table:
         return writer.option("path", self.path).partitionBy(*self.folder_columns)
 
 
-def write_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
-    """Make `rows` the Parquet table at `path`, in files of a good size, and return that table."""
+def write_table(rows: DataFrame, path: str, *partitions: str, laid_out: bool = False) -> DataFrame:
+    """Make `rows` the Parquet table at `path`, in files of a good size, and return that table.
+
+    Rows that are already `laid_out` by partition aren't shuffled again.
+    """
     table = Table(rows.sparkSession, path, rows.schema, partitions)
-    return table.overwrite(table.rebalanced(rows)).read().select(rows.columns)
+    return table.overwrite(rows if laid_out else table.rebalanced(rows)).read().select(rows.columns)
 
 
 def date_folders(table: Location, column: str, first: date, last: date) -> list[str]:
